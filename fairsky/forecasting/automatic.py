@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.forecasting import arima
-from fairsky.forecasting.moments import residual_moments
-from fairsky.forecasting.profiles import CYCLE, daily_profiles, with_interval
+from fairsky.forecasting.profiles import CYCLE, with_interval
 from fairsky.functions.times import hour_start
 from fairsky.functions.values import NOISE
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
@@ -85,8 +84,8 @@ def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFra
             F.expr("max(step_size) AS step_size"),
         )
     )
-    fits = arima.best_fits(arima.candidate_fits(residual_moments(cleaned, CYCLE + 1), max_order, seasonal=True))
-    return arima.assemble_models(daily_profiles(cleaned), fits).join(cycles, list(SERIES)).join(repairs, list(SERIES))
+    models = arima.train_models(cleaned, max_order=max_order, seasonal=True)
+    return models.join(cycles, list(SERIES)).join(repairs, list(SERIES))
 
 
 def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:

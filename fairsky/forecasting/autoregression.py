@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.forecasting.arima import roll_forward
-from fairsky.forecasting.moments import HAS_DYNAMICS, residual_moments
-from fairsky.forecasting.profiles import daily_profiles, with_interval
+from fairsky.forecasting.moments import HAS_DYNAMICS, summarise_series
+from fairsky.forecasting.profiles import with_interval
 from fairsky.functions.values import snap_to_zero
 from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, SERIES
 
@@ -15,37 +15,18 @@ MAX_AR_ORDER = 5
 
 
 def select_autoregressions(panel: DataFrame, max_order: int = MAX_AR_ORDER) -> DataFrame:
-    """Per series with dynamics, the order `p` with the lowest AICc, its coefficients `phi` and its `sigma2`.
-
-    The Levinson-Durbin recursion gives each order from the one before, all as column expressions.
-    """
-    fits = residual_moments(panel, max_order).where(HAS_DYNAMICS)
-    fits = fits.selectExpr("*", "cast(array() AS array<double>) AS phi_0", "autocov[0] AS sigma2_0")
-    for p in range(1, max_order + 1):
-        phi, sigma2 = f"phi_{p - 1}", f"sigma2_{p - 1}"
-        unexplained = " - ".join([f"autocov[{p}]", *(f"{phi}[{j - 1}] * autocov[{p - j}]" for j in range(1, p))])
-        fits = fits.selectExpr("*", f"try_divide({unexplained}, {sigma2}) AS partial_{p}").selectExpr(
-            "*",
-            f"array_append(zip_with({phi}, reverse({phi}), (a, b) -> a - partial_{p} * b), partial_{p}) AS phi_{p}",
-            f"{sigma2} * (1 - partial_{p} * partial_{p}) AS sigma2_{p}",
-        )
-    candidates = ", ".join(
-        f"struct(n_hours * ln(sigma2_{p}) + 2 * n_hours * {p + 1} / (n_hours - {p + 2}) AS aicc, "
-        f"{p} AS p, phi_{p} AS phi, sigma2_{p} AS sigma2)"
-        for p in range(max_order + 1)
-    )
-    best = fits.withColumn("best", F.expr(f"array_min(filter(array({candidates}), fit -> fit.aicc IS NOT NULL))"))
-    return best.select(*SERIES, "n_hours", "best.p", "best.phi", "best.sigma2", "best.aicc")
+    """Per series with dynamics, the order `p` with the lowest AICc, its coefficients `phi` and its `sigma2`."""
+    return _with_best_order(panel, max_order).select(*SERIES, "n_hours", "p", "phi", "sigma2", "aicc")
 
 
 def autoregressive_forecast(
     panel: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL
 ) -> DataFrame:
     """Roll each selected autoregression forward from its last value, taking residuals in gaps as 0."""
-    models = select_autoregressions(panel).join(daily_profiles(panel), list(SERIES)).selectExpr(
+    models = _with_best_order(panel, MAX_AR_ORDER).selectExpr(
         *SERIES,
         "profile",
-        "transform(recent, residual -> coalesce(residual, 0)) AS recent",
+        "transform(recent, residual -> nanvl(residual, 0)) AS recent",
         "phi AS ar",
         "cast(array() AS array<double>) AS ma",
         "0 AS d",
@@ -57,3 +38,23 @@ def autoregressive_forecast(
     value = snap_to_zero(F.col("forecast_value")).alias("forecast_value")
     forecasts = roll_forward(models).select(*SERIES, "forecast_timestamp", value, "standard_error")
     return with_interval(forecasts, confidence_level)
+
+
+def _with_best_order(panel: DataFrame, max_order: int) -> DataFrame:
+    """The Levinson-Durbin recursion gives each order from the one before, all as column expressions."""
+    fits = summarise_series(panel).where(HAS_DYNAMICS)
+    fits = fits.selectExpr("*", "cast(array() AS array<double>) AS phi_0", "autocov[0] AS sigma2_0")
+    for p in range(1, max_order + 1):
+        phi, sigma2 = f"phi_{p - 1}", f"sigma2_{p - 1}"
+        unexplained = " - ".join([f"autocov[{p}]", *(f"{phi}[{j - 1}] * autocov[{p - j}]" for j in range(1, p))])
+        fits = fits.selectExpr("*", f"try_divide({unexplained}, {sigma2}) AS partial_{p}").selectExpr(
+            "*",
+            f"array_append(zip_with({phi}, reverse({phi}), (a, b) -> a - partial_{p} * b), partial_{p}) AS phi_{p}",
+            f"{sigma2} * (1 - partial_{p} * partial_{p}) AS sigma2_{p}",
+        )
+    candidates = ", ".join(
+        f"struct(n_hours * ln(sigma2_{p}) + 2 * n_hours * {p + 1} / (n_hours - {p + 2}) AS aicc, "
+        f"{p} AS p, phi_{p} AS phi, sigma2_{p} AS sigma2)"
+        for p in range(max_order + 1)
+    )
+    return fits.selectExpr("*", f"inline(array(array_min(filter(array({candidates}), fit -> fit.aicc IS NOT NULL))))")

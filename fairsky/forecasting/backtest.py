@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.forecasting import arima, regressor
-from fairsky.forecasting.profiles import CYCLE
+from fairsky.forecasting.profiles import usual_value
 from fairsky.functions.times import epoch_hour, hour_start
 from fairsky.operators.forecast_table import LOWER, UPPER
 from fairsky.operators.panel import TRAINING_START, long_series, training_panel
@@ -22,9 +22,8 @@ def series_backtest(weather: DataFrame, split: datetime) -> DataFrame:
     reach = actual.groupBy(*SERIES).agg(F.max("hour").alias("final_hour"))
     models = arima.train_models(training_panel(weather, before=split)).join(reach, list(SERIES))
     forecasts = arima.forecast(models.withColumn("steps", F.col("final_hour") - epoch_hour("last_ts")), "steps")
-    baseline = F.expr(f"profile[int(pmod(hour, {CYCLE}))] AS baseline")
     return (
-        forecasts.select(*SERIES, "hour", "forecast_value", LOWER, UPPER, baseline)
+        forecasts.select(*SERIES, "hour", "forecast_value", LOWER, UPPER, usual_value().alias("baseline"))
         .join(actual.hint("shuffle_hash"), [*SERIES, "hour"])
         .select(*SERIES, hour_start("hour").alias("ts"), "actual", "forecast_value", LOWER, UPPER, "baseline")
     )

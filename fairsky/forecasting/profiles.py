@@ -19,71 +19,56 @@ CYCLE = 24
 # Two full days: the least from which a daily cycle can be told apart from noise.
 MIN_VALUES = 48
 
-_PER_HOUR_OF_DAY = {
-    "n": "count({p})",
-    "mean": "avg({p})",
-    "variance": "var_pop({p})",
-    "lowest": "min({p})",
-    "highest": "max({p})",
-    "first_hour": "min(nvl2({p}, hour, NULL))",
-    "last_hour": "max(nvl2({p}, hour, NULL))",
-    "last_value": "max_by({p}, nvl2({p}, hour, NULL))",
-}
 
+def profile_forecast(
+    panel: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL
+) -> DataFrame:
+    """Repeat each long enough series' hour-of-day means after its last value, with a constant interval.
 
-def daily_profiles(panel: DataFrame, daily_cycle: bool = True) -> DataFrame:
-    """One row per series of an hourly panel.
-
-    Besides its size, period and range, a row has the `profile` (the mean of each hour of day, or the overall
-    mean where that hour has no values or there is no `daily_cycle`), the `residual_squares` around the hourly
-    means, and the `recent` residuals: those of its last 24 hours, oldest first and null in gaps.
+    An hour of day without values takes the mean of the whole series.
     """
     names = parameters_in(panel)
-    statistics = each_parameter(*(f"{sql} AS {{p}}_{name}" for name, sql in _PER_HOUR_OF_DAY.items()), names=names)
-    level = "coalesce(try_element_at(hour_means, phase), mean)" if daily_cycle else "mean"
-    # The last 24 hours fall on different hours of day, so each is the latest value of its group.
-    residual = f"try_element_at(last_values, hour) - profile[int(pmod(hour, {CYCLE}))]"
-    return (
+    profiles = (
         panel.groupBy(*POINT, F.expr(f"int(pmod(hour, {CYCLE})) AS phase"))
-        .agg(*statistics)
-        .select(*POINT, "phase", parameter_rows(names, **{name: f"{{p}}_{name}" for name in _PER_HOUR_OF_DAY}))
-        .where("n > 0")
+        .agg(
+            *each_parameter(
+                "count({p}) AS {p}_n",
+                "avg({p}) AS {p}_mean",
+                "var_pop({p}) AS {p}_variance",
+                "max(nvl2({p}, hour, NULL)) AS {p}_last",
+                names=names,
+            )
+        )
+        .select(*POINT, "phase", parameter_rows(names, n="{p}_n", mean="{p}_mean", variance="{p}_variance", last="{p}_last"))
         .groupBy(*SERIES)
         .agg(
             F.expr("sum(n) AS n_hours"),
-            F.expr("min(first_hour) AS first_hour"),
-            F.expr("max(last_hour) AS last_hour"),
-            F.expr("min(lowest) AS lowest"),
-            F.expr("max(highest) AS highest"),
-            F.expr("sum(n * mean) / sum(n) AS mean"),
+            F.expr("max(last) AS last_hour"),
+            F.expr("try_divide(sum(n * mean), sum(n)) AS mean"),
             F.expr("sum(n * variance) AS residual_squares"),
             F.expr("map_from_entries(collect_list(struct(phase, mean))) AS hour_means"),
-            F.expr("map_from_entries(collect_list(struct(last_hour, last_value))) AS last_values"),
         )
-        .withColumn("profile", F.expr(f"transform(sequence(0, {CYCLE - 1}), phase -> {level})"))
-        .withColumn("recent", F.expr(f"transform(sequence(last_hour - {CYCLE - 1}, last_hour), hour -> {residual})"))
-        .drop("hour_means", "last_values")
-    )
-
-
-def profile_forecast(
-    profiles: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL
-) -> DataFrame:
-    """Repeat each long enough series' daily cycle after its last value, with a constant interval."""
-    return (
-        spread(profiles.where(F.col("n_hours") >= MIN_VALUES), *POINT)
-        .withColumn("standard_error", snap_to_zero(F.expr("sqrt(residual_squares / (n_hours - 1))")))
-        .withColumn("hour", F.expr(f"explode(sequence(last_hour + 1, last_hour + {horizon}))"))
+        .where(F.col("n_hours") >= MIN_VALUES)
         .select(
             *SERIES,
-            hour_start("hour").alias("forecast_timestamp"),
-            F.expr(f"profile[int(pmod(hour, {CYCLE}))] AS forecast_value"),
-            "standard_error",
+            "last_hour",
+            F.expr(f"transform(sequence(0, {CYCLE - 1}), phase -> coalesce(hour_means[phase], mean)) AS profile"),
+            snap_to_zero(F.expr("sqrt(residual_squares / (n_hours - 1))")).alias("standard_error"),
         )
+    )
+    return (
+        spread(profiles, *POINT)
+        .withColumn("hour", F.expr(f"explode(sequence(last_hour + 1, last_hour + {horizon}))"))
+        .select(*SERIES, hour_start("hour").alias("forecast_timestamp"), usual_value().alias("forecast_value"), "standard_error")
         .transform(with_interval, confidence_level)
     )
 
 
+def usual_value() -> Column:
+    """What a row's `profile` of 24 means gives for its `hour`."""
+    return F.expr(f"profile[int(pmod(hour, {CYCLE}))]")
+
+
 def with_interval(forecasts: DataFrame, confidence_level: float) -> DataFrame:
     """Add the bounds of the normal prediction interval at the given level."""
     if not 0 < confidence_level < 1:

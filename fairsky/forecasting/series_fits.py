@@ -1,24 +1,14 @@
-"""Two fits that need a series' values in full rather than a few sums of them.
-
-Spark groups the hourly panel by point, so a task holds at most 8,784 rows for each year of history.
-"""
+"""Two fits that have no form as aggregates: a search over a recursion, and a two-way least-squares problem."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fairsky.forecasting.per_series import map_series
 from fairsky.forecasting.profiles import CYCLE, MIN_VALUES
 from fairsky.functions.values import snap_to_zero
-from fairsky.functions.wide import parameters_in
-from fairsky.operators.partitioning import spread
-from fairsky.parameters import POINT
 
 MAX_THETA = 0.99
 
@@ -28,36 +18,17 @@ _THETA_MEMORY = 4096
 
 def moving_average_weights(panel: DataFrame) -> DataFrame:
     """Per series, the `theta` of an ARIMA(0,1,1) model that minimises the sum of squared errors `sse`."""
-    fits = _fit_each_series(panel, _fit_theta, "theta double, sse double")
+    fits = map_series(panel, _fit_theta, "theta double, sse double", MIN_VALUES)
     return fits.withColumn("sse", snap_to_zero(F.col("sse")))
 
 
 def level_and_cycle(panel: DataFrame) -> DataFrame:
     """Per series, the hour-of-day effects that fit best together with a free level for each date."""
-    fits = _fit_each_series(panel, _fit_effects, "n_days bigint, hour_effects array<double>, remainder_rms double")
+    fields = "n_days bigint, hour_effects array<double>, remainder_rms double"
+    fits = map_series(panel, _fit_effects, fields, MIN_VALUES)
     return fits.withColumn("remainder_rms", snap_to_zero(F.col("remainder_rms"), 1e-6))
 
 
-def _fit_each_series(panel: DataFrame, fit: Callable[[np.ndarray, np.ndarray], dict], fields: str) -> DataFrame:
-    """Call `fit(hours, values)`, in time order, for every series that is long enough."""
-    names = parameters_in(panel)
-    schema = StructType.fromDDL(f"lat double, lon double, parameter string, n_hours bigint, {fields}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_point(point: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("hour")
-        hours, results = rows["hour"].to_numpy(), []
-        for name in names:
-            values = rows[name].to_numpy()
-            known = ~np.isnan(values)
-            if known.sum() >= MIN_VALUES:
-                series = {"lat": point[0], "lon": point[1], "parameter": name, "n_hours": known.sum()}
-                results.append(series | fit(hours[known], values[known]))
-        return pa.Table.from_pylist(results, arrow_schema)
-
-    return spread(panel.select(*POINT, "hour", *names), *POINT).groupBy(*POINT).applyInArrow(fit_point, schema)
-
-
 def _fit_theta(_: np.ndarray, values: np.ndarray) -> dict:
     """Search a grid that is densest near ±1, where the sum changes fastest, and refine each of its dips."""
     changes = np.diff(values)

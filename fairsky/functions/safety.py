@@ -41,7 +41,7 @@ class Rule:
     caution: float
     unsafe: float | None
     hazard: str
-    only_above_temperature: float | None = None
+    only_above_temperature: int | None = None
 
     @property
     def direction(self) -> str:
@@ -104,7 +104,8 @@ ACTIVITY_CLASSES = tuple(RULES)
 def activity_class(text: str) -> Column:
     """The class of a free activity text; anything unknown, null included, is 'general'."""
     # Besides A to Z, only the dotted I and the Kelvin sign lower-case to one of the letters that make up words.
-    folded = F.replace(F.replace(F.expr(text), F.lit("İ"), F.lit("i̇")), F.lit("K"), F.lit("k"))
+    folded = F.translate(F.expr(text), "\N{KELVIN SIGN}", "k")
+    folded = F.replace(folded, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i\N{COMBINING DOT ABOVE}"))
     matches = [
         F.when(folded.rlike(f"(?i)(?<![a-z])({'|'.join(stems)})"), name) for name, stems in ACTIVITY_STEMS.items()
     ]

@@ -26,6 +26,7 @@ HOURLY_QUARANTINE = "rejected_hourly_payloads"
 DAILY_QUARANTINE = "rejected_daily_payloads"
 
 WEATHER_TABLE_SCHEMA = f"{WEATHER_DATA}, month date"
+_PREVIEW_ROWS = 5
 _ROLLING_SCHEMA = f"{WEATHER_DATA}, origin string, refreshed_on date, month date"
 
 
@@ -63,16 +64,17 @@ def load_weather_table(weather: DataFrame, warehouse: Warehouse) -> JobResult:
         F.expr("max(ts) AS last_ts"),
         F.expr(f"{nulls} AS null_values"),
     )
-    first_month = min(_months_of(warehouse, WEATHER_TABLE), default=None)
-    preview = table.where(F.col("month") == first_month).drop("month").orderBy("ts", *POINT).limit(5)
+    earliest_months = sorted(_months_of(warehouse, WEATHER_TABLE))[:_PREVIEW_ROWS]
+    preview = table.where(F.col("month").isin(earliest_months)).drop("month").orderBy("ts", *POINT).limit(_PREVIEW_ROWS)
     described = asdict(warehouse.describe(WEATHER_TABLE, WEATHER_TABLE_SCHEMA))
     return finished("weather table load", by_date, **described, preview=records(preview))
 
 
-def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> None:
+def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the rolling panel with a history reduced to one row per point and hour."""
     rows = one_row_per_hour(weather).withColumns(_bookkeeping("kept", None))
-    warehouse.write(ROLLING_TABLE, clustered(rows, ["month"], ["ts"]), ["month"])
+    panel = warehouse.write(ROLLING_TABLE, clustered(rows, ["month"], ["ts"]), ["month"])
+    return finished("rolling panel start", panel, path=warehouse.path(ROLLING_TABLE))
 
 
 def refresh_rolling_panel(payloads: DataFrame, locations: DataFrame, warehouse: Warehouse, run_date: date) -> JobResult:

@@ -10,9 +10,10 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsky.functions.geo import haversine_sql
 from fairsky.plans.reporting import log, with_iso_times
 from fairsky.session import checkpointed
 
@@ -34,6 +35,13 @@ class Answer:
         return self.error is None
 
 
+def register_functions(spark: SparkSession) -> None:
+    """Let this session's SQL call `distance_km(lat1, lon1, lat2, lon2)`; it is inlined, not a UDF."""
+    arguments = ("lat1", "lon1", "lat2", "lon2")
+    signature = ", ".join(f"{name} double" for name in arguments)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION distance_km({signature}) RETURN {haversine_sql(*arguments)}")
+
+
 def ask(
     question: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None, row_cap: int = ROW_CAP
 ) -> Answer:

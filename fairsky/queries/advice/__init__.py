@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsky.forecasting.profiles import daily_profiles, profile_forecast
+from fairsky.forecasting.profiles import profile_forecast
 from fairsky.functions.safety import activity_class
 from fairsky.operators import advisor, assessment, good_weather, narrative, risk
 from fairsky.operators.interpolation import ForecastField
@@ -62,7 +62,7 @@ def activity_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_to_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts without any issued forecast, from each point's usual day."""
     weather, requests = read_tables(spark, data_dir, "weather_data", "activity_requests")
-    field = ForecastField(profile_forecast(daily_profiles(training_panel(weather))))
+    field = ForecastField(profile_forecast(training_panel(weather)))
     return assessment.assess(check_requests(requests), field).select(*_VERDICT)
 
 

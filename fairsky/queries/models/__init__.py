@@ -19,7 +19,7 @@ def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPSS test of each series around its daily cycle."""
-    return moments.stationarity(moments.residual_moments(training_panel(_weather(spark, data_dir))))
+    return moments.stationarity(moments.summarise_series(training_panel(_weather(spark, data_dir))))
 
 
 def trend_season_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def moving_average_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline that any model has to beat: two weeks of each series' usual day."""
-    return profiles.profile_forecast(profiles.daily_profiles(training_panel(_weather(spark, data_dir))))
+    return profiles.profile_forecast(training_panel(_weather(spark, data_dir)))
 
 
 def ar_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:

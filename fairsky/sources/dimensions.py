@@ -1,4 +1,4 @@
-"""Small fixed tables: the parameter registry and a starter set of locations."""
+"""The library's fixed tables as DataFrames, for use in SQL questions and as a first list of locations."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairsky.functions.safety import RULES
 from fairsky.parameters import PARAMETERS
 from fairsky.sources.schemas import TABLE_SCHEMAS
 
-# The cities that are fetched when no locations are configured: name, lat, lon.
+# The cities to start with when no locations are configured: name, lat, lon.
 DEFAULT_LOCATIONS = (
     ("Davao City, Philippines", 7.07, 125.61),
     ("Cebu City, Philippines", 10.32, 123.90),
@@ -29,3 +30,24 @@ def default_locations(spark: SparkSession) -> DataFrame:
     """The starter cities in the shape of the `locations` table."""
     rows = [(location_id, *location) for location_id, location in enumerate(DEFAULT_LOCATIONS, start=1)]
     return spark.createDataFrame(rows, TABLE_SCHEMAS["locations"])
+
+
+def safety_rules(spark: SparkSession) -> DataFrame:
+    """Every threshold of every activity class."""
+    rows = [
+        (name, rule.parameter, rule.comparison, float(bound), severity, rule.only_above_temperature, rule.hazard)
+        for name, rules in RULES.items()
+        for rule in rules
+        for severity, bound in enumerate((rule.caution, rule.unsafe), start=1)
+        if bound is not None
+    ]
+    schema = (
+        "activity_class string, parameter string, comparison string, threshold double, severity int, "
+        "only_above_temperature int, hazard string"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def dimension_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """All fixed tables by name."""
+    return {build.__name__: build(spark) for build in (parameter_registry, default_locations, safety_rules)}

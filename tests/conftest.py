@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fairsky.operators.partitioning import HOT_KEY_ROWS_SETTING
 from fairsky.session import SHARED_FOLDER_SETTING, build_session
 from fairsky.sources.warehouse import Warehouse
 
@@ -12,6 +13,7 @@ from fairsky.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -37,3 +39,14 @@ def small_data():
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.for_one_run(spark)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Take the paths meant for large data: nothing counts as small, and a few rows make a key hot."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
