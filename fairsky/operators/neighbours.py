@@ -28,6 +28,9 @@ CELL_EDGES_KM = tuple(9600 / 4**level for level in range(11))
 # Cells are split until none has more sites than this. It tunes the search and never changes a result.
 CELL_CAPACITY = 48
 
+# A radius discards most sites of the cells around a target at no cost, so those cells may be this much fuller.
+_DIRECT_JOIN_ALLOWANCE = 3
+
 # Added to upper bounds, so that sites which tie at six decimals are never pruned.
 _TIE_MARGIN_KM = 1e-5
 _AXES = "xyz"
@@ -49,7 +52,9 @@ class SiteIndex:
 
     def __init__(self, sites: DataFrame, cell_capacity: int = CELL_CAPACITY):
         self.sites = checkpointed(_as_sites(sites))
-        self.leaf_level = _first_uncrowded_level(self.sites, cell_capacity)
+        fullest = _fullest_cells(self.sites)
+        self.leaf_level = _first_level_within(fullest, cell_capacity)
+        self._direct_level = _first_level_within(fullest, _DIRECT_JOIN_ALLOWANCE * cell_capacity)
 
     def nearest(
         self, targets: DataFrame, keys: Sequence[str], k: int, radius_km: float = math.inf, skip_own: bool = False
@@ -64,7 +69,8 @@ class SiteIndex:
         meet a short list that is proven to hold their neighbours.
         """
         targets = _placed(targets, keys)
-        if self.leaf_level <= _level_spanning(radius_km):
+        uncrowded_from = self._direct_level if math.isfinite(radius_km) else self.leaf_level
+        if uncrowded_from <= _level_spanning(radius_km):
             candidates = _in_nearby_cells(targets, self.sites, keys, radius_km)
         else:
             targets = checkpointed(targets)
@@ -152,8 +158,8 @@ def _level_spanning(radius_km: float) -> int:
     return max((level for level, edge in enumerate(CELL_EDGES_KM) if edge >= 2 * radius_km), default=0)
 
 
-def _first_uncrowded_level(sites: DataFrame, capacity: int) -> int:
-    """The coarsest level whose fullest cell is within capacity, or as empty as splitting can make it."""
+def _fullest_cells(sites: DataFrame) -> dict[int, int]:
+    """For each level, the number of points in its fullest cell."""
     cells = F.array(*(_cell_of("site_", level) for level in range(len(CELL_EDGES_KM))))
     occupancy = (
         sites.select("site_x", "site_y", "site_z")
@@ -162,7 +168,11 @@ def _first_uncrowded_level(sites: DataFrame, capacity: int) -> int:
         .groupBy("level", "cell")
         .count()
     )
-    fullest = dict(occupancy.groupBy("level").max("count").collect())
+    return dict(occupancy.groupBy("level").max("count").collect())
+
+
+def _first_level_within(fullest: dict[int, int], capacity: int) -> int:
+    """The coarsest level whose fullest cell is within capacity, or as empty as splitting can make it."""
     attainable = max(capacity, min(fullest.values(), default=0))
     return min((level for level, count in fullest.items() if count <= attainable), default=0)
 

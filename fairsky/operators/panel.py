@@ -20,6 +20,8 @@ from fairsky.parameters import PARAMETER_NAMES, PARAMETERS, POINT, SERIES, VALUE
 
 TRAINING_START = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
+_MASK_HOURS = 48
+
 
 def null_invalid_readings(weather: DataFrame) -> DataFrame:
     """The same rows and columns, with null in place of NaN, infinite and fill values."""
@@ -34,7 +36,7 @@ def valid_readings(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -
 
 def hourly_means(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -> DataFrame:
     """The hourly panel of mean valid readings, with their number in `<parameter>_readings`, and `n_rows`."""
-    means = each_parameter("avg({p}) AS {p}", "count({p}) AS {p}_readings", names=names)
+    means = each_parameter("try_divide(sum({p}), count({p})) AS {p}", "count({p}) AS {p}_readings", names=names)
     hours = valid_readings(weather, names).groupBy(*POINT, epoch_hour("ts").alias("hour"))
     return hours.agg(F.expr("count(*) AS n_rows"), *means)
 
@@ -72,25 +74,53 @@ def one_row_per_hour(weather: DataFrame) -> DataFrame:
     )
 
 
-def gap_runs(panel: DataFrame) -> DataFrame:
-    """Every unbroken run of hours that a series lacks between two of its values."""
+def gap_runs(weather: DataFrame) -> DataFrame:
+    """Every unbroken run of hours without a valid reading between two hours of a series that have one.
+
+    Only presence matters, so readings are folded into one bit mask per point, parameter and 48 hours before
+    the shuffle. The masks give the stretches of present hours, and the gaps lie between those.
+    """
+    bit = f"shiftleft(1L, int(pmod(hour, {_MASK_HOURS})))"
+
+    def edges(shift: str) -> str:
+        return f"filter(sequence(0, {_MASK_HOURS - 1}), place -> bit_get(mask & ~{shift}(mask, 1), place) = 1)"
+
+    stretches = (
+        f"if(bit_count(mask) = {_MASK_HOURS}, array(struct(0 AS first, {_MASK_HOURS - 1} AS last)), "
+        f"zip_with({edges('shiftleft')}, {edges('shiftright')}, (first, last) -> struct(first, last)))"
+    )
+    previous = F.lag("last").over(Window.partitionBy(*SERIES).orderBy("first"))
     return (
-        _with_previous_value(panel)
-        .where("hour - previous_hour > 1")
+        valid_readings(weather)
+        .withColumn("hour", epoch_hour("ts"))
+        .groupBy(*POINT, F.expr(f"hour - pmod(hour, {_MASK_HOURS}) AS base"))
+        .agg(*each_parameter(f"bit_or(nvl2({{p}}, {bit}, NULL)) AS {{p}}"))
+        .select(*POINT, "base", parameter_rows(mask="{p}"))
+        .selectExpr(*SERIES, "base", f"inline({stretches})")
+        .selectExpr(*SERIES, "base + first AS first", "base + last AS last")
+        .withColumn("previous", previous)
+        .where("first - previous > 1")
         .select(
             *SERIES,
-            hour_start("previous_hour + 1").alias("gap_start"),
-            hour_start("hour - 1").alias("gap_end"),
-            F.expr("hour - previous_hour - 1 AS missing_hours"),
+            hour_start("previous + 1").alias("gap_start"),
+            hour_start("first - 1").alias("gap_end"),
+            F.expr("first - previous - 1 AS missing_hours"),
         )
     )
 
 
 def fill_gaps(panel: DataFrame) -> DataFrame:
-    """Every hour from a series' first value to its last, with gaps bridged by straight lines."""
+    """Every hour from a series' first value to its last, with gaps bridged by straight lines.
+
+    Each value emits the hours since its predecessor, which one sort of the wide rows finds for all parameters.
+    """
+    names = parameters_in(panel)
+    earlier = Window.partitionBy(*POINT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    previous = {f"{name}_before": F.expr(f"last({name}, true)").over(earlier) for name in names}
+    previous |= {f"{name}_seen": F.expr(f"last(nvl2({name}, hour, NULL), true)").over(earlier) for name in names}
     bridge = "previous_value + (value - previous_value) * (grid_hour - previous_hour) / (hour - previous_hour)"
     return (
-        _with_previous_value(panel)
+        long_series(panel.withColumns(previous), previous_hour="{p}_seen", previous_value="{p}_before")
         .withColumn("grid_hour", F.expr("explode(sequence(coalesce(previous_hour + 1, hour), hour))"))
         .select(
             *SERIES,
@@ -99,12 +129,3 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
             F.expr("grid_hour != hour AS filled"),
         )
     )
-
-
-def _with_previous_value(panel: DataFrame) -> DataFrame:
-    """The long series with the hour and value of each value's predecessor, from one sort of the wide rows."""
-    names = parameters_in(panel)
-    earlier = Window.partitionBy(*POINT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    previous = {f"{name}_before": F.expr(f"last({name}, true)").over(earlier) for name in names}
-    previous |= {f"{name}_seen": F.expr(f"last(nvl2({name}, hour, NULL), true)").over(earlier) for name in names}
-    return long_series(panel.withColumns(previous), previous_hour="{p}_seen", previous_value="{p}_before")

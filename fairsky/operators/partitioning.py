@@ -32,9 +32,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
-    """`spread` a table that has too few files to keep all cores busy; larger ones are not shuffled."""
-    few_files = 0 < len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *keys) if few_files else scan
+    """`spread` a file scan that has too few splits to keep all cores busy; a larger one is not shuffled."""
+    few_splits = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if few_splits else scan
 
 
 def clustered(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

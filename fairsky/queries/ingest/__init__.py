@@ -29,7 +29,7 @@ def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the hourly answers delivered, including codes for which the panel has no column."""
     answers, locations = read_tables(spark, data_dir, "api_payloads", "locations")
-    return payloads.hourly_readings(payloads.parse_payloads(answers.distinct(), locations))
+    return payloads.hourly_readings(payloads.parse_payloads(answers, locations, drop_repeats=True))
 
 
 def weather_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

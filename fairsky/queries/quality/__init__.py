@@ -32,7 +32,7 @@ def missing_dates_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours to fetch again, per series."""
-    return panel.gap_runs(panel.hourly_means(read_table(spark, data_dir, "weather_data")))
+    return panel.gap_runs(read_table(spark, data_dir, "weather_data"))
 
 
 def value_range_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,17 @@ _SERIES_PATH = "$.properties.parameter"
 _SERIES_SCHEMA = "map<string, map<string, variant>>"
 
 
-def parse_payloads(payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add to every answer its location, its `series` by code and its `outcome`: accepted, or why not."""
+def parse_payloads(payloads: DataFrame, locations: DataFrame, drop_repeats: bool = False) -> DataFrame:
+    """Add to every answer its location, its `series` by code and its `outcome`: accepted, or why not.
+
+    Dropping repeated deliveries shuffles the bodies. Only `hourly_readings` needs it; the other readers
+    absorb repeats after they have reduced the data.
+    """
     keep_last_of_repeated_keys(payloads.sparkSession)
     points = locations.selectExpr("location_id", "lat", "lon", "name AS location_name")
-    located = lookup_join(spread_scan(payloads, "payload_id"), points, ["location_id"], ["payload_id"], "left")
+    answers = spread_scan(payloads, "payload_id")
+    answers = answers.distinct() if drop_repeats else answers
+    located = lookup_join(answers, points, ["location_id"], ["payload_id"], "left")
     # Exploding a single element keeps later filters from being pushed into the parse and repeating it.
     documents = located.withColumn("document", F.explode(F.array(json_object("body"))))
     series = F.explode(F.array(F.try_variant_get("document", _SERIES_PATH, _SERIES_SCHEMA)))
