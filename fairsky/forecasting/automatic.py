@@ -16,7 +16,6 @@ from fairsky.forecasting.profiles import CYCLE, with_interval
 from fairsky.functions.times import hour_start
 from fairsky.functions.values import NOISE
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
-from fairsky.operators.panel import long_series
 from fairsky.operators.partitioning import lookup_join
 from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, POINT, SERIES
 from fairsky.session import checkpointed
@@ -35,9 +34,8 @@ class Cycle:
     def phase_sql(self) -> str:
         return f"int(pmod(hour, {self.hours}) * {self.phases} div {self.hours})"
 
-    @property
-    def effect_sql(self) -> str:
-        return f"coalesce(try_element_at({self.name}_effects, {self.phase_sql}), 0)"
+    def effect_sql(self, prefix: str = "") -> str:
+        return f"coalesce({prefix}{self.name}_effects[{self.phase_sql}], 0)"
 
 
 DAILY = Cycle("daily", 24, 24, 1)
@@ -54,7 +52,9 @@ SPIKE_DEVIATIONS = 6
 # A step must explain at least this share of the variance that the cycles leave.
 STEP_SHARE = 0.5
 
-_SLOW_EFFECTS = f"({WEEKLY.effect_sql} + {YEARLY.effect_sql})"
+_TIMELINE = "PARTITION BY lat, lon ORDER BY hour"
+_EARLIER = f"OVER ({_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE = f"OVER ({_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFrame:
@@ -62,28 +62,18 @@ def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFra
     names = parameters_in(panel)
     panel = checkpointed(panel.select(*POINT, "hour", *names))
     cycles = checkpointed(detect_cycles(panel))
-    cleaned = checkpointed(
-        _clean(long_series(panel), cycles)
-        .groupBy(*POINT, "hour")
-        .agg(
-            *each_parameter(
-                "max(if(parameter = '{p}', value, NULL)) AS {p}",
-                "count_if(parameter = '{p}' AND spike) AS {p}_spikes",
-                "max(if(parameter = '{p}', step_size, NULL)) AS {p}_step",
-                names=names,
-            )
-        )
+    cleaned = checkpointed(_level_steps(_replace_spikes(_remove_cycles(panel, cycles))))
+    totals = each_parameter(
+        "max(nvl2({p}, hour, NULL)) - min(nvl2({p}, hour, NULL)) + 1 - count({p}) AS {p}_missing",
+        "count_if({p}_spike) AS {p}_spikes",
+        "timestamp_seconds(max(nvl2({p}_step, hour, NULL)) * 3600) AS {p}_step_ts",
+        "max({p}_step) AS {p}_step",
+        names=names,
     )
-    repairs = (
-        long_series(cleaned, spikes="{p}_spikes", step_size="{p}_step")
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("max(hour) - min(hour) + 1 - count(*) AS n_missing_hours"),
-            F.expr("sum(spikes) AS n_spikes"),
-            hour_start("max(nvl2(step_size, hour, NULL))").alias("step_ts"),
-            F.expr("max(step_size) AS step_size"),
-        )
+    rows = parameter_rows(
+        names, n_missing_hours="{p}_missing", n_spikes="{p}_spikes", step_ts="{p}_step_ts", step_size="{p}_step"
     )
+    repairs = cleaned.groupBy(*POINT).agg(*totals).select(*POINT, rows)
     models = arima.train_models(cleaned, max_order=max_order, seasonal=True)
     return models.join(cycles, list(SERIES)).join(repairs, list(SERIES))
 
@@ -91,7 +81,7 @@ def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFra
 def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:
     """Forecast from `search_models`, putting the weekly and yearly cycles back."""
     steps = arima.forecast(models, horizon, confidence_level)
-    steps = steps.withColumn("forecast_value", F.expr(f"forecast_value + {_SLOW_EFFECTS}"))
+    steps = steps.withColumn("forecast_value", F.expr(f"forecast_value + {WEEKLY.effect_sql()} + {YEARLY.effect_sql()}"))
     return with_interval(steps, confidence_level).select(*arima.FORECAST_COLUMNS)
 
 
@@ -115,6 +105,7 @@ def detect_cycles(panel: DataFrame) -> DataFrame:
             F.expr("map_from_entries(collect_list(struct(phase, effect))) AS effects"),
         )
         .withColumn("strength", F.expr(f"if(total > {NOISE}, explained / total, 0)"))
+        .withColumn("effects", F.expr(f"transform(sequence(0, {CYCLE - 1}), phase -> try_element_at(effects, phase))"))
     )
     summary = []
     for place, cycle in enumerate(CYCLES):
@@ -126,51 +117,65 @@ def detect_cycles(panel: DataFrame) -> DataFrame:
     return by_cycle.groupBy(*SERIES).agg(*summary).withColumn("seasonal_periods", F.expr(f"array_compact(array({periods}))"))
 
 
-def _clean(series: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Each value without slow cycles, spikes and the step, with `spike` and, at the step, its `step_size`."""
-    timeline = Window.partitionBy(*SERIES).orderBy("hour")
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    effects = cycles.select(*SERIES, *(f"{cycle.name}_effects" for cycle in CYCLES))
-    residuals = (
-        lookup_join(series, effects, SERIES, ["hour"])
-        .withColumn("daily", F.expr(DAILY.effect_sql))
-        .selectExpr(*SERIES, "hour", "daily", f"value - daily - {_SLOW_EFFECTS} AS residual")
+def _remove_cycles(panel: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Take the detected cycles out of every value, keeping the daily one aside in `<parameter>_daily`."""
+    names = parameters_in(panel)
+    effects = [f"first(if(parameter = '{{p}}', {c.name}_effects, NULL), true) AS {{p}}_{c.name}_effects" for c in CYCLES]
+    by_point = checkpointed(cycles.groupBy(*POINT).agg(*each_parameter(*effects, names=names)))
+    remainder = " - ".join(["{p}", *(cycle.effect_sql("{p}_") for cycle in CYCLES)])
+    columns = each_parameter(f"{remainder} AS {{p}}", DAILY.effect_sql("{p}_") + " AS {p}_daily", names=names)
+    return lookup_join(panel, by_point, POINT, ["hour"]).select(*POINT, "hour", *columns)
+
+
+def _replace_spikes(panel: DataFrame) -> DataFrame:
+    """Replace each `<parameter>_spike` by its nearer neighbour. At either end, the mean is the other neighbour."""
+    neighbours = _derive(
+        panel,
+        before=f"coalesce(last({{p}}, true) {_EARLIER}, avg({{p}}) {_WHOLE})",
+        after=f"coalesce(lead({{p}}) IGNORE NULLS OVER ({_TIMELINE}), avg({{p}}) {_WHOLE})",
+        deviation=f"stddev_pop({{p}}) {_WHOLE}",
     )
-    # At either end of a series, the two nearest values on the one side stand in for its neighbours.
-    despiked = (
-        residuals.withColumns(
-            {
-                "before": F.coalesce(F.lag("residual").over(timeline), F.lead("residual", 2).over(timeline)),
-                "after": F.coalesce(F.lead("residual").over(timeline), F.lag("residual", 2).over(timeline)),
-                "deviation": F.stddev_pop("residual").over(whole),
-            }
-        )
-        .withColumn("median", F.expr("greatest(least(before, after), least(greatest(before, after), residual))"))
-        .withColumn("spike", F.expr(f"abs(residual - median) > {SPIKE_DEVIATIONS} * deviation + {NOISE}"))
-        .selectExpr(*SERIES, "hour", "daily", "spike", "if(spike, median, residual) AS residual")
+    median = "greatest(least({p}_before, {p}_after), least(greatest({p}_before, {p}_after), {p}))"
+    flagged = _derive(neighbours, spike=f"abs({{p}} - {median}) > {SPIKE_DEVIATIONS} * {{p}}_deviation + {NOISE}")
+    kept = f"if({{p}}_spike, {median}, {{p}}) AS {{p}}", "{p}_daily", "{p}_spike"
+    return flagged.select(*POINT, "hour", *each_parameter(*kept, names=parameters_in(panel)))
+
+
+def _level_steps(panel: DataFrame) -> DataFrame:
+    """Lift what precedes a series' clearest step to the level after it, and put the daily cycle back.
+
+    A gradual trend also separates the means of two sides, but a step does most of that from one value to the
+    next. `<parameter>_step` holds its size at the hour where it occurs.
+    """
+    sides = _derive(
+        panel,
+        n=f"count({{p}}) {_WHOLE}",
+        mean=f"avg({{p}}) {_WHOLE}",
+        variance=f"var_pop({{p}}) {_WHOLE}",
+        n_before=f"count({{p}}) {_EARLIER}",
+        mean_before=f"avg({{p}}) {_EARLIER}",
+        previous=f"last({{p}}, true) {_EARLIER}",
     )
-    sides = despiked.withColumns(
-        {
-            "n": F.count("*").over(whole),
-            "n_before": F.count("*").over(earlier),
-            "mean": F.avg("residual").over(whole),
-            "mean_before": F.avg("residual").over(earlier),
-            "variance": F.var_pop("residual").over(whole),
-            "jump": F.col("residual") - F.lag("residual").over(timeline),
-        }
+    shifts = _derive(
+        sides,
+        n_after="{p}_n - {p}_n_before",
+        shift="try_divide(({p}_mean - {p}_mean_before) * {p}_n, {p}_n - {p}_n_before)",
     )
-    # A gradual trend also separates the means of the two sides; a step does most of it within one hour.
-    is_step = f"least(n_before, n - n_before) >= {CYCLE} AND share >= {STEP_SHARE} AND try_divide(jump, shift) > 0.5"
-    return (
-        sides.withColumn("shift", F.expr("(mean - mean_before) * n / (n - n_before)"))
-        .withColumn("share", F.expr(f"shift * shift * n_before * (n - n_before) / (n * n * (variance + {NOISE}))"))
-        .withColumn("step", F.expr(f"max(if({is_step}, struct(share, hour, shift), NULL))").over(whole))
-        .selectExpr(
-            *SERIES,
-            "hour",
-            "spike",
-            "daily + residual + if(hour < step.hour, step.shift, 0) AS value",
-            "if(hour = step.hour, step.shift, NULL) AS step_size",
-        )
+    explained = "pow(try_divide({p}_shift, {p}_n), 2) * {p}_n_before * {p}_n_after"
+    is_step = (
+        f"least({{p}}_n_before, {{p}}_n_after) >= {CYCLE} AND {explained} > {STEP_SHARE} * {{p}}_variance + {NOISE} "
+        "AND try_divide({p} - {p}_previous, {p}_shift) > 0.5"
+    )
+    steps = _derive(shifts, best=f"max(if({is_step}, struct({explained}, hour, {{p}}_shift AS shift), NULL)) {_WHOLE}")
+    kept = (
+        "{p} + {p}_daily + if(hour < {p}_best.hour, {p}_best.shift, 0) AS {p}",
+        "if(hour = {p}_best.hour, {p}_best.shift, NULL) AS {p}_step",
+        "{p}_spike",
     )
+    return steps.select(*POINT, "hour", *each_parameter(*kept, names=parameters_in(panel)))
+
+
+def _derive(panel: DataFrame, **templates: str) -> DataFrame:
+    """Add a column `<parameter>_<name>` for each parameter and named SQL template."""
+    named = (f"{sql} AS {{p}}_{name}" for name, sql in templates.items())
+    return panel.select("*", *each_parameter(*named, names=parameters_in(panel)))

@@ -57,7 +57,7 @@ def profile_forecast(
         )
     )
     return (
-        spread(profiles, *POINT)
+        spread(profiles)
         .withColumn("hour", F.expr(f"explode(sequence(last_hour + 1, last_hour + {horizon}))"))
         .select(*SERIES, hour_start("hour").alias("forecast_timestamp"), usual_value().alias("forecast_value"), "standard_error")
         .transform(with_interval, confidence_level)

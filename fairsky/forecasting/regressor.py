@@ -63,7 +63,7 @@ def future_scaffold(weather: DataFrame, horizon: int = HORIZON_HOURS) -> DataFra
     points = weather.groupBy(*POINT).agg(F.max("ts").alias("ts"))
     origin = points.agg(F.max(epoch_hour("ts"))).scalar()
     return (
-        spread(points.select(*POINT, origin.alias("origin")), *POINT)
+        spread(points.select(*POINT, origin.alias("origin")))
         .withColumn("hour_offset", F.expr(f"explode(sequence(1, {horizon}))"))
         .withColumn("hour", F.expr("origin + hour_offset"))
         .select(*POINT, hour_start("hour").alias("forecast_timestamp"), "hour_offset", "hour")

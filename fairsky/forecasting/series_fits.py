@@ -12,8 +12,13 @@ from fairsky.functions.values import snap_to_zero
 
 MAX_THETA = 0.99
 
-# Beyond this many hours, even the largest weight has decayed below double precision.
-_THETA_MEMORY = 4096
+# The weights that are tried. They lie densest near ±1, where the sum of squares changes fastest.
+_THETAS = np.tanh(np.arctanh(MAX_THETA) * np.linspace(-1, 1, 801)).clip(-MAX_THETA, MAX_THETA)
+
+# Powers of -theta, as 64 small steps times 64 large ones; beyond that, all are below double precision.
+_STEPS = 64
+_SMALL_STEPS = (-_THETAS[:, None]) ** np.arange(_STEPS)
+_LARGE_STEPS = _SMALL_STEPS**_STEPS
 
 
 def moving_average_weights(panel: DataFrame) -> DataFrame:
@@ -30,24 +35,22 @@ def level_and_cycle(panel: DataFrame) -> DataFrame:
 
 
 def _fit_theta(_: np.ndarray, values: np.ndarray) -> dict:
-    """Search a grid that is densest near ±1, where the sum changes fastest, and refine each of its dips."""
+    """Score all weights at once, without running the recursion.
+
+    The errors are a geometric filter of the changes. Their squares, summed forever, follow from the lag
+    products of the changes; the part past the last value follows from the last error, and is taken off.
+    """
+
+    def power_series(terms: np.ndarray) -> np.ndarray:
+        blocks = np.pad(terms, (0, -len(terms) % _STEPS)).reshape(-1, _STEPS)[:_STEPS]
+        return (_SMALL_STEPS @ blocks.T * _LARGE_STEPS[:, : len(blocks)]).sum(axis=1)
+
     changes = np.diff(values)
     spectrum = np.fft.rfft(changes, 1 << (2 * len(changes)).bit_length())
-    lag_sums = np.fft.irfft(abs(spectrum) ** 2)[: min(len(changes), _THETA_MEMORY)]
-    latest_first = changes[::-1][: len(lag_sums)]
-
-    def squared_errors(thetas: np.ndarray) -> np.ndarray:
-        """The errors are a geometric filter of the changes: sum them forever, less the tail past the end."""
-        powers = np.vander(-thetas, len(lag_sums), increasing=True)
-        tail = (thetas * (powers @ latest_first)) ** 2
-        return (2 * (powers @ lag_sums) - lag_sums[0] - tail) / (1 - thetas**2)
-
-    coarse, spacing = np.linspace(-np.arctanh(MAX_THETA), np.arctanh(MAX_THETA), 33, retstep=True)
-    sums = np.pad(squared_errors(np.tanh(coarse)), 1, constant_values=np.inf)
-    dips = coarse[(sums[1:-1] < sums[:-2]) & (sums[1:-1] <= sums[2:])]
-    thetas = np.tanh(dips[:, None] + np.linspace(-spacing, spacing, 49)).ravel().clip(-MAX_THETA, MAX_THETA)
-    sums = squared_errors(thetas)
-    return {"theta": thetas[sums.argmin()], "sse": sums.min()}
+    lag_products = np.fft.irfft(abs(spectrum) ** 2)[: len(changes)]
+    past_the_end = (_THETAS * power_series(changes[::-1])) ** 2
+    sums = (2 * power_series(lag_products) - lag_products[0] - past_the_end) / (1 - _THETAS**2)
+    return {"theta": _THETAS[sums.argmin()], "sse": sums.min()}
 
 
 def _fit_effects(hours: np.ndarray, values: np.ndarray) -> dict:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fairsky.functions.times import epoch_hour, hour_start
 from fairsky.functions.values import valid
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
+from fairsky.operators.partitioning import spread
 from fairsky.parameters import PARAMETER_NAMES, PARAMETERS, POINT, SERIES, VALUE_COLUMNS
 
 TRAINING_START = datetime(2022, 1, 1, tzinfo=timezone.utc)
@@ -90,11 +91,14 @@ def gap_runs(weather: DataFrame) -> DataFrame:
         f"zip_with({edges('shiftleft')}, {edges('shiftright')}, (first, last) -> struct(first, last)))"
     )
     previous = F.lag("last").over(Window.partitionBy(*SERIES).orderBy("first"))
-    return (
+    masks = (
         valid_readings(weather)
         .withColumn("hour", epoch_hour("ts"))
         .groupBy(*POINT, F.expr(f"hour - pmod(hour, {_MASK_HOURS}) AS base"))
         .agg(*each_parameter(f"bit_or(nvl2({{p}}, {bit}, NULL)) AS {{p}}"))
+    )
+    return (
+        spread(masks)
         .select(*POINT, "base", parameter_rows(mask="{p}"))
         .selectExpr(*SERIES, "base", f"inline({stretches})")
         .selectExpr(*SERIES, "base + first AS first", "base + last AS last")

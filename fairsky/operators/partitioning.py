@@ -24,7 +24,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` over all tasks, ahead of a step that makes much work out of few bytes.
+    """Deal rows to all tasks, by `keys` if any, ahead of a step that makes much work out of few bytes.
 
     Adaptive execution sizes partitions by bytes, so on its own it would hand such a step to a few tasks.
     """
