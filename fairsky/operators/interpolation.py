@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fairsky.functions.times import epoch_hour, hour_date, hour_start
 from fairsky.functions.values import snap_to_zero
-from fairsky.functions.wide import each_parameter, parameter_rows, translate
+from fairsky.functions.wide import each_parameter, parameter_rows
 from fairsky.operators.forecast_table import forecast_panel, valid_forecasts
-from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex, pairs_within
+from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex
 from fairsky.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread
 from fairsky.parameters import PARAMETER_NAMES, POINT
 from fairsky.session import checkpointed
@@ -35,6 +35,9 @@ _PARAMETER_BIT = {name: 1 << place for place, name in enumerate(PARAMETER_NAMES)
 _TARGET_COLUMNS = ("lat", "lon", "first_hour", "last_hour")
 _SITE_HOUR = ["site_lat", "site_lon", "hour"]
 
+# An hour before any that a timestamp can hold; unlike null, it can serve as a join key.
+_NEVER = -(2**40)
+
 
 class ForecastField:
     """A forecast table prepared for interpolation, to be reused for any number of target sets.
@@ -161,27 +164,36 @@ def leave_one_out_errors(field: ForecastField) -> DataFrame:
 
 
 def radius_coverage(
-    targets: DataFrame, forecasts: DataFrame, keys: Sequence[str], radius_km: float = SEARCH_RADIUS_KM
+    targets: DataFrame,
+    forecasts: DataFrame,
+    keys: Sequence[str],
+    radius_km: float = SEARCH_RADIUS_KM,
+    cell_capacity: int = CELL_CAPACITY,
 ) -> DataFrame:
     """Per target, the valid forecast rows and points within the radius during its hours, and how far they are.
 
     Targets that ask the same question are answered once. A point is counted in the first layer in which it
-    has a row in range, so the pairs fold into plain sums where they arise and are never shuffled.
+    has a row in range, which makes the number of distinct points a plain sum that whole cells can add to.
     """
-    rows = valid_forecasts(forecasts).select(
-        *POINT, epoch_hour("forecast_timestamp").alias("hour"), translate("parameter", _PARAMETER_BIT).alias("present")
+    rows = valid_forecasts(forecasts).select(*POINT, epoch_hour("forecast_timestamp").alias("hour"), F.expr("1 AS present"))
+    row_counts = {f"rows_{offset}": offset for offset in range(_LAYER_HOURS)}
+    layers = _site_layers(
+        rows,
+        F.expr("max(hour) AS latest_hour"),
+        *(F.expr(f"count_if(pmod(hour, {_LAYER_HOURS}) = {offset}) AS {name}") for name, offset in row_counts.items()),
     )
-    previous = F.lag("latest_hour").over(Window.partitionBy(*POINT).orderBy("layer"))
-    sites = checkpointed(_site_layers(rows, F.max("hour").alias("latest_hour")).withColumn("previous_hour", previous))
+    previous = F.lag("latest_hour", default=_NEVER).over(Window.partitionBy(*POINT).orderBy("layer"))
+    index = SiteIndex(layers.withColumns({"previous_hour": previous, "points": F.expr("1L")}), cell_capacity)
 
     targets = checkpointed(targets.select(*keys, *_TARGET_COLUMNS))
-    questions = _target_layers(targets.select(*_TARGET_COLUMNS).distinct(), _layer_span(sites))
+    questions = _target_layers(checkpointed(targets.select(*_TARGET_COLUMNS).distinct()), _layer_span(index.sites))
+    in_range = " + ".join(f"bit_get(wanted, {offset * _HOUR_BITS}) * {name}" for name, offset in row_counts.items())
     answers = (
-        pairs_within(questions, sites, _TARGET_COLUMNS, radius_km)
+        index.within(questions, _TARGET_COLUMNS, radius_km, ["previous_hour"], ["points", *row_counts])
         .groupBy(*_TARGET_COLUMNS)
         .agg(
-            F.expr("sum(bit_count(slots)) AS n_records"),
-            F.expr("count_if(previous_hour IS NULL OR previous_hour < first_hour) AS n_points"),
+            F.expr(f"sum({in_range}) AS n_records"),
+            F.expr("sum(if(previous_hour < first_hour, points, 0)) AS n_points"),
             F.expr("min(distance_km) AS nearest_km"),
             F.expr("max(distance_km) AS furthest_km"),
         )

@@ -1,30 +1,30 @@
-"""Radius and k-nearest joins on the globe, built from equi-joins on cells.
+"""Exact k-nearest and radius joins on the globe that never pair all targets with all sites of a crowded region.
 
 *Targets* look for *sites*. A site need not have data for everything, so the nearest sites can differ from
 one hour or parameter to the next. What can be asked for is divided into numbered `layer`s of up to 63 slots;
 a site row has a bit mask of the `slots` it can fill, a target row a mask of those it has `wanted`. One row
 per target, layer and site thus settles all slots of the layer at once.
 
-Cells are cubes in the space around the earth's centre, so the date line and the poles need no special case.
-Each level's cubes are a quarter as wide as those of the level before.
+Where no cell is crowded, targets simply meet the sites in the cells around them. Otherwise the search walks
+down the levels of cells, and at each level drops what the boxes around the cells show to be irrelevant.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fairsky.functions.geo import EARTH_RADIUS_KM, chord_km, haversine_km, position_km
+from fairsky.functions.geo import chord_km, haversine_km, position_km
 from fairsky.functions.values import millionths
+from fairsky.operators import cells
+from fairsky.operators.cells import CHORD, GREATEST_CHORD, LEAST_CHORD, SITE, cell_of
 from fairsky.operators.partitioning import lookup_join, spread
 from fairsky.session import checkpointed
 
-# From one cube per octant down to nine metres.
-CELL_EDGES_KM = tuple(9600 / 4**level for level in range(11))
-
 # Cells are split until none has more sites than this. It tunes the search and never changes a result.
 CELL_CAPACITY = 48
 
@@ -33,90 +33,126 @@ _DIRECT_JOIN_ALLOWANCE = 3
 
 # Added to upper bounds, so that sites which tie at six decimals are never pruned.
 _TIE_MARGIN_KM = 1e-5
-_AXES = "xyz"
-
 
-def pairs_within(targets: DataFrame, sites: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
-    """Pair each target row with the sites within the radius that can fill one of its slots.
-
-    `targets` has its `keys`, `lat`, `lon`, `layer` and `wanted`; `sites` has `lat`, `lon`, `layer` and `slots`.
-    A pair has the columns of both (the site's point as `site_lat` and `site_lon`) and `distance_km`, and
-    its `slots` are those that are both wanted and offered.
-    """
-    candidates = _in_nearby_cells(_placed(targets, keys), checkpointed(_as_sites(sites)), keys, radius_km)
-    return _in_reach(candidates, radius_km)
+_FOUND = ("site_lat", "site_lon", "distance_km")
 
 
 class SiteIndex:
-    """Sites prepared for any number of k-nearest searches. See `pairs_within` for the columns."""
+    """Sites (`lat`, `lon`, `layer`, `slots`) prepared for any number of searches.
+
+    Targets have their `keys`, `lat`, `lon`, `layer` and `wanted`; their other columns are carried along.
+    """
 
     def __init__(self, sites: DataFrame, cell_capacity: int = CELL_CAPACITY):
-        self.sites = checkpointed(_as_sites(sites))
-        fullest = _fullest_cells(self.sites)
-        self.leaf_level = _first_level_within(fullest, cell_capacity)
-        self._direct_level = _first_level_within(fullest, _DIRECT_JOIN_ALLOWANCE * cell_capacity)
+        placed = sites.withColumns(position_km("lat", "lon", SITE))
+        self.sites = checkpointed(placed.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"}))
+        self._fullest = cells.fullest_cells(self.sites)
+        self._capacity = cell_capacity
 
     def nearest(
         self, targets: DataFrame, keys: Sequence[str], k: int, radius_km: float = math.inf, skip_own: bool = False
     ) -> DataFrame:
         """Pair each target row with the sites that are among the `k` nearest for some slot.
 
-        `slots` tells for which slots that is so, and `nearest_slots` for which the site is the very nearest.
-        Distances that are equal at six decimals go by latitude, then longitude. With `skip_own`, a site at
-        exactly the target's point is left out.
-
-        Where no cell is crowded, targets simply meet the sites in the cells around them. Otherwise they
-        meet a short list that is proven to hold their neighbours.
+        A pair has `site_lat`, `site_lon` and `distance_km`, the `slots` for which the site is among the
+        nearest, and the `nearest_slots` for which it is the very nearest. Distances that are equal at six
+        decimals go by latitude, then longitude. With `skip_own`, a site at the target's own point is left out.
         """
-        targets = _placed(targets, keys)
-        uncrowded_from = self._direct_level if math.isfinite(radius_km) else self.leaf_level
-        if uncrowded_from <= _level_spanning(radius_km):
-            candidates = _in_nearby_cells(targets, self.sites, keys, radius_km)
+        placed = spread(targets, *keys).withColumns(position_km("lat", "lon"))
+        if levels := self._levels_to_walk(radius_km):
+            placed = checkpointed(placed)
+            tile_level = min(levels[-1] + 1, cells.FINEST_LEVEL)
+            shortlists = checkpointed(self._shortlists(placed, levels, tile_level, k + skip_own, radius_km))
+            tiled = spread(placed, *keys).withColumn("tile", cell_of(tile_level))
+            candidates = lookup_join(tiled, shortlists, ["layer", "tile"], keys)
         else:
-            targets = checkpointed(targets)
-            shortlists = checkpointed(self._shortlists(targets, k + skip_own, radius_km))
-            tiled = spread(targets, *keys).withColumn("tile", _cell_of("", self._tile_level))
-            candidates = lookup_join(tiled, shortlists, ["layer", "tile"], keys).drop("tile")
+            candidates = self._in_nearby_cells(placed, keys, radius_km)
 
-        pairs = _in_reach(candidates, radius_km)
+        pairs = _in_reach(candidates, radius_km).selectExpr(*targets.columns, *_FOUND, "slots & wanted AS offered")
         if skip_own:
             pairs = pairs.where("site_lat != lat OR site_lon != lon")
-        pairs = pairs.withColumns({"closeness": millionths("distance_km"), "offered": F.col("slots")})
         outward = Window.partitionBy(*keys, "layer").orderBy("closeness", "site_lat", "site_lon")
-        return (
-            _with_filled_slots(pairs, outward, k)
-            .withColumns({"nearest_slots": F.expr("slots & ~filled_1"), "slots": F.expr(f"slots & ~filled_{k}")})
-            .where("slots != 0")
-            .drop("closeness", "offered", *(f"filled_{times}" for times in range(1, k + 1)))
-        )
-
-    @property
-    def _tile_level(self) -> int:
-        return min(self.leaf_level + 1, len(CELL_EDGES_KM) - 1)
-
-    def _shortlists(self, targets: DataFrame, k: int, radius_km: float) -> DataFrame:
+        ordered = _with_filled_slots(pairs.withColumn("closeness", millionths("distance_km")), outward, k)
+        masks = f"offered & ~filled_{k} AS slots", "offered & ~filled_1 AS nearest_slots"
+        return ordered.selectExpr(*targets.columns, *_FOUND, *masks).where("slots != 0")
+
+    def within(
+        self, targets: DataFrame, keys: Sequence[str], radius_km: float, traits: Sequence[str], counts: Sequence[str]
+    ) -> DataFrame:
+        """Account for all sites within the radius of each target row that can fill one of its slots.
+
+        A result row stands for one site, or for all those of a cell that lies wholly within the radius and
+        that agree in `slots` and the `traits` columns. Summing a `counts` column over a target's rows counts
+        each site once. `distance_km` is null for cells, but the nearest and the furthest site have a row.
+        """
+        alike = ["slots", *traits]
+        result = [*targets.columns, *alike, *counts]
+        placed = spread(targets, *keys).withColumns(position_km("lat", "lon"))
+        levels = self._levels_to_walk(radius_km)
+        if not levels:
+            return _in_reach(self._in_nearby_cells(placed, keys, radius_km), radius_km).select(*result, "distance_km")
+
+        around = cells.with_cells_in_reach(cells.as_boxes(placed), radius_km)
+        frontier = around.selectExpr(*placed.columns, "cell AS parent_cell", "false AS counted")
+        parent_level, on, whole_cells = levels[0], ["layer", "parent_cell"], []
+        for level in levels:
+            by_cell = self.sites.groupBy("layer", *alike, *_cell_and_parent("cell", level, parent_level, SITE))
+            groups = checkpointed(by_cell.agg(*cells.box_bounds(SITE), *(F.sum(c).alias(c) for c in counts)))
+            met = cells.as_boxes(lookup_join(frontier, groups, on, keys))
+            met = _compare_with_radius(met, keys, radius_km)
+            met = checkpointed(met.select(*placed.columns, *alike, *counts, "cell", "counted", "inside", "open"))
+            whole_cells.append(met.where("inside AND NOT counted").selectExpr(*result, "double(NULL) AS distance_km"))
+            frontier = met.where("open").selectExpr(*placed.columns, *alike, "cell AS parent_cell", "inside AS counted")
+            parent_level, on = level, ["layer", "parent_cell", *alike]
+
+        single_sites = self.sites.withColumn("parent_cell", cell_of(parent_level, SITE))
+        pairs = _in_reach(lookup_join(frontier, single_sites, on, keys), radius_km)
+        pairs = pairs.withColumns({count: F.expr(f"if(counted, 0, {count})") for count in counts})
+        return reduce(DataFrame.unionByName, whole_cells, pairs.select(*result, "distance_km"))
+
+    def _levels_to_walk(self, radius_km: float) -> range:
+        """From the level that spans the radius to the first uncrowded one; none if a direct join will do."""
+
+        def first_level_within(capacity: int) -> int:
+            attainable = max(capacity, min(self._fullest.values(), default=0))
+            return min((level for level, count in self._fullest.items() if count <= attainable), default=0)
+
+        top = cells.level_spanning(radius_km)
+        allowance = _DIRECT_JOIN_ALLOWANCE if math.isfinite(radius_km) else 1
+        crowded = first_level_within(allowance * self._capacity) > top
+        return range(top, first_level_within(self._capacity) + 1 if crowded else top)
+
+    def _in_nearby_cells(self, placed: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+        listed = self.sites.withColumn("cell", cell_of(cells.level_spanning(radius_km), SITE))
+        return lookup_join(cells.with_cells_in_reach(cells.as_boxes(placed), radius_km), listed, ["layer", "cell"], keys)
+
+    def _shortlists(self, placed: DataFrame, levels: range, tile_level: int, k: int, radius_km: float) -> DataFrame:
         """For each *tile*, a cell that holds targets, the sites that may be among the nearest of any of them.
 
-        Tiles and site cells are split level by level, and every level drops the pairs that cannot matter.
-        A tile keeps a few cells whether it lies inside a dense cluster or an ocean away from it, and the
-        work depends on the number of tiles, not on how many targets share one.
+        Tiles and site cells are split together. A tile keeps a few cells whether it lies inside a dense
+        cluster or an ocean away from it, and the work depends on the number of tiles, not of targets.
         """
-        top = _level_spanning(radius_km)
-        around = _with_cells_in_reach(_tiles(targets, top, top), "{axis}_min", "{axis}_max", top, radius_km)
-        pairs = _prune(around.join(_cells(self.sites, top, top), ["layer", "cell"]), k, radius_km)
 
-        def split(parents: DataFrame, tiles: DataFrame, cells: DataFrame) -> DataFrame:
+        def tiles(level: int, parent_level: int) -> DataFrame:
+            grouped = placed.groupBy("layer", *_cell_and_parent("tile", level, parent_level))
+            return grouped.agg(F.expr("bit_or(wanted) AS wanted"), *cells.box_bounds())
+
+        def site_cells(level: int, parent_level: int) -> DataFrame:
+            grouped = self.sites.groupBy("layer", *_cell_and_parent("cell", level, parent_level, SITE))
+            return grouped.agg(F.expr("bit_or(slots) AS slots"), *cells.box_bounds(SITE))
+
+        def split(parents: DataFrame, child_tiles: DataFrame, child_cells: DataFrame) -> DataFrame:
             kept = parents.selectExpr("layer", "tile AS parent_tile", "cell AS parent_cell")
-            children = kept.join(tiles, ["layer", "parent_tile"]).join(cells, ["layer", "parent_cell"])
+            children = kept.join(child_tiles, ["layer", "parent_tile"]).join(child_cells, ["layer", "parent_cell"])
             return _prune(children, k, radius_km)
 
-        for level in range(top + 1, self.leaf_level + 1):
-            pairs = split(pairs, _tiles(targets, level, level - 1), _cells(self.sites, level, level - 1))
-
-        as_boxes = {f"site_{axis}_{end}": F.col(f"site_{axis}") for axis in _AXES for end in ("min", "max")}
-        single_sites = self.sites.withColumns({"parent_cell": _cell_of("site_", self.leaf_level), **as_boxes})
-        pairs = split(pairs, _tiles(targets, self._tile_level, self.leaf_level), single_sites)
-        return pairs.select("tile", *self.sites.columns)
+        top, leaf = levels[0], levels[-1]
+        around = cells.with_cells_in_reach(tiles(top, top), radius_km)
+        pairs = _prune(around.join(site_cells(top, top), ["layer", "cell"]), k, radius_km)
+        for level in levels[1:]:
+            pairs = split(pairs, tiles(level, level - 1), site_cells(level, level - 1))
+        single_sites = cells.as_boxes(self.sites, SITE).withColumn("parent_cell", cell_of(leaf, SITE))
+        return split(pairs, tiles(tile_level, leaf), single_sites).select("tile", *self.sites.columns)
 
 
 def nearest_points(
@@ -131,81 +167,16 @@ def nearest_points(
     index = SiteIndex(points.selectExpr("lat", "lon", "0L AS layer", "1L AS slots"), cell_capacity)
     pairs = index.nearest(targets.selectExpr("*", "0L AS layer", "1L AS wanted"), keys, k, radius_km)
     outward = Window.partitionBy(*keys).orderBy(millionths("distance_km"), "site_lat", "site_lon")
-    rank = F.row_number().over(outward).alias("neighbour_rank")
-    return pairs.select(*targets.columns, rank, "site_lat", "site_lon", "distance_km")
-
-
-def _placed(targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return spread(targets, *keys).withColumns(position_km("lat", "lon"))
-
-
-def _as_sites(sites: DataFrame) -> DataFrame:
-    placed = sites.withColumns(position_km("lat", "lon", "site_"))
-    return placed.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
-
-
-def _cell_id(indices: Sequence[str]) -> Column:
-    """Three cube indices in one number; at every level, each fits in 21 bits."""
-    return F.expr("shiftleft({}, 42) + shiftleft({}, 21) + {}".format(*indices))
+    return pairs.select(*targets.columns, F.row_number().over(outward).alias("neighbour_rank"), *_FOUND)
 
 
-def _cell_of(prefix: str, level: int) -> Column:
-    return _cell_id([f"floor({prefix}{axis} / {CELL_EDGES_KM[level]}D)" for axis in _AXES])
-
-
-def _level_spanning(radius_km: float) -> int:
-    """The finest level at which a ball of this radius touches at most two cubes along each axis."""
-    return max((level for level, edge in enumerate(CELL_EDGES_KM) if edge >= 2 * radius_km), default=0)
-
-
-def _fullest_cells(sites: DataFrame) -> dict[int, int]:
-    """For each level, the number of points in its fullest cell."""
-    cells = F.array(*(_cell_of("site_", level) for level in range(len(CELL_EDGES_KM))))
-    occupancy = (
-        sites.select("site_x", "site_y", "site_z")
-        .distinct()
-        .select(F.posexplode(cells).alias("level", "cell"))
-        .groupBy("level", "cell")
-        .count()
-    )
-    return dict(occupancy.groupBy("level").max("count").collect())
-
-
-def _first_level_within(fullest: dict[int, int], capacity: int) -> int:
-    """The coarsest level whose fullest cell is within capacity, or as empty as splitting can make it."""
-    attainable = max(capacity, min(fullest.values(), default=0))
-    return min((level for level, count in fullest.items() if count <= attainable), default=0)
-
-
-def _with_cells_in_reach(boxes: DataFrame, low: str, high: str, level: int, radius_km: float) -> DataFrame:
-    """One row per box and `cell` within the radius; `low` and `high` name its bounds along an `{axis}`."""
-    reach, edge, limit = f"{chord_km(radius_km)}D", f"{CELL_EDGES_KM[level]}D", f"{EARTH_RADIUS_KM}D"
-    for axis in _AXES:
-        first = f"floor(greatest({low.format(axis=axis)} - {reach}, -{limit}) / {edge})"
-        last = f"floor(least({high.format(axis=axis)} + {reach}, {limit}) / {edge})"
-        boxes = boxes.withColumn(f"index_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    indices = [f"index_{axis}" for axis in _AXES]
-    return boxes.withColumn("cell", _cell_id(indices)).drop(*indices)
-
-
-def _in_nearby_cells(targets: DataFrame, sites: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
-    level = _level_spanning(radius_km)
-    around = _with_cells_in_reach(targets, "{axis}", "{axis}", level, radius_km)
-    return lookup_join(around, sites.withColumn("cell", _cell_of("site_", level)), ["layer", "cell"], keys).drop("cell")
-
-
-def _length(component: str) -> str:
-    """SQL for the length of a vector, from a template for its component along an `{axis}`."""
-    return "sqrt(" + " + ".join(f"pow({component.format(axis=axis)}, 2)" for axis in _AXES) + ")"
+def _cell_and_parent(name: str, level: int, parent_level: int, prefix: str = "") -> tuple[Column, Column]:
+    return cell_of(level, prefix).alias(name), cell_of(parent_level, prefix).alias(f"parent_{name}")
 
 
 def _in_reach(candidates: DataFrame, radius_km: float) -> DataFrame:
-    return (
-        candidates.withColumn("slots", F.expr("slots & wanted"))
-        .where(f"slots != 0 AND {_length('{axis} - site_{axis}')} <= {chord_km(radius_km)}D")
-        .withColumn("distance_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
-        .drop("wanted", *_AXES, *(f"site_{axis}" for axis in _AXES))
-    )
+    near = candidates.where(f"slots & wanted != 0 AND {CHORD} <= {chord_km(radius_km)}D")
+    return near.withColumn("distance_km", haversine_km("lat", "lon", "site_lat", "site_lon"))
 
 
 def _with_filled_slots(rows: DataFrame, order: WindowSpec, k: int) -> DataFrame:
@@ -219,19 +190,10 @@ def _with_filled_slots(rows: DataFrame, order: WindowSpec, k: int) -> DataFrame:
     return rows
 
 
-def _boxes(points: DataFrame, prefix: str, mask: str, name: str, level: int, parent_level: int) -> DataFrame:
-    """Per layer and cell, the tight box around its points and the union of their masks."""
-    bounds = [f"{end}({prefix}{axis}) AS {prefix}{axis}_{end}" for axis in _AXES for end in ("min", "max")]
-    cells = _cell_of(prefix, parent_level).alias(f"parent_{name}"), _cell_of(prefix, level).alias(name)
-    return points.groupBy("layer", *cells).agg(*map(F.expr, [f"bit_or({mask}) AS {mask}", *bounds]))
-
-
-def _tiles(targets: DataFrame, level: int, parent_level: int) -> DataFrame:
-    return _boxes(targets, "", "wanted", "tile", level, parent_level)
-
-
-def _cells(sites: DataFrame, level: int, parent_level: int) -> DataFrame:
-    return _boxes(sites, "site_", "slots", "cell", level, parent_level)
+def _boxes_in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of boxes that may hold a match, with the `least` and the `greatest` distance between them."""
+    bounded = pairs.selectExpr("*", f"{LEAST_CHORD} AS least", f"{GREATEST_CHORD} + {_TIE_MARGIN_KM} AS greatest")
+    return bounded.where(f"slots & wanted != 0 AND least <= {chord_km(radius_km)}D")
 
 
 def _prune(pairs: DataFrame, k: int, radius_km: float) -> DataFrame:
@@ -240,11 +202,19 @@ def _prune(pairs: DataFrame, k: int, radius_km: float) -> DataFrame:
     Going outward from the tile, a cell is *entered* at the least distance between their boxes and *passed*
     at the greatest. It is needless if, on entering it, all its slots have been offered by `k` passed cells.
     """
-    least = _length("greatest({axis}_min - site_{axis}_max, site_{axis}_min - {axis}_max, 0)")
-    greatest = _length("greatest({axis}_max - site_{axis}_min, site_{axis}_max - {axis}_min)")
-    crossings = (
-        pairs.where(f"slots & wanted != 0 AND {least} <= {chord_km(radius_km)}D")
-        .selectExpr("*", f"stack(2, {least}, 0L, {greatest} + {_TIE_MARGIN_KM}, slots) AS (reach, offered)")
-    )
-    outward = Window.partitionBy("layer", "tile").orderBy("reach")
+    crossings = _boxes_in_reach(pairs, radius_km).selectExpr("*", "stack(2, least, 0L, greatest, slots) AS (at, offered)")
+    outward = Window.partitionBy("layer", "tile").orderBy("at")
     return _with_filled_slots(crossings, outward, k).where(f"offered = 0 AND slots & wanted & ~filled_{k} != 0")
+
+
+def _compare_with_radius(pairs: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+    """Mark the cells that lie wholly `inside` a target's radius, and those that stay `open` for a closer look.
+
+    A cell stays open if the radius cuts through it, or if it may hold the nearest or the furthest site.
+    """
+    target = Window.partitionBy(*keys)
+    nearest_at_most = F.expr("min(if(inside, greatest, NULL))").over(target)
+    furthest_at_least = F.expr("max(if(inside, least, NULL))").over(target)
+    undecided = ~F.col("inside") | (F.col("least") <= nearest_at_most) | (F.col("greatest") >= furthest_at_least)
+    in_reach = _boxes_in_reach(pairs, radius_km).selectExpr("*", f"greatest <= {chord_km(radius_km)}D AS inside")
+    return in_reach.withColumn("open", undecided)

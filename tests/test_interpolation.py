@@ -113,9 +113,10 @@ def test_a_point_never_helps_to_estimate_itself(patchy):
     assert {series: row["mae"] for series, row in found.items()} == pytest.approx(expected)
 
 
-def test_radius_coverage_matches_brute_force(spark, as_if_large, patchy):
+@pytest.mark.parametrize("capacity", [1000, 12])
+def test_radius_coverage_matches_brute_force(spark, as_if_large, patchy, capacity):
     forecasts, slots, asked = patchy
-    found = rows(radius_coverage(targets_table(spark, asked), forecasts, ["id"]), "id")
+    found = rows(radius_coverage(targets_table(spark, asked), forecasts, ["id"], cell_capacity=capacity), "id")
     for row, (spot, first, last) in zip(found, asked, strict=True):
         in_range = [point for (hour, _), values in slots.items() if first <= hour <= last for point in values]
         near = [point for point in in_range if distance_km(spot, point) <= 300]
