@@ -124,6 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("question")
     sql.add_argument("--parameters", type=json.loads, default={}, help="a JSON object with the :named parameters")
 
+    advise = add("advise", "Judge one activity at one place and time.", command=_advise)
+    for name, kind in (("lat", float), ("lon", float), ("start", str), ("end", str), ("activity", str)):
+        advise.add_argument(name, type=kind)
+
     add("gate", "Check whether the history and the issued forecasts may be trusted.", command=_run_gate)
 
     for name, job in JOBS.items():
@@ -159,7 +163,9 @@ def _run_query(arguments: argparse.Namespace) -> int:
 def _answer_question(arguments: argparse.Namespace) -> int:
     spark = _session()
     questions.register_functions(spark)
-    tables = {name: read_table(spark, arguments.data, name) for name in TABLE_SCHEMAS if name in arguments.question.lower()}
+    tables = {
+        name: read_table(spark, arguments.data, name) for name in TABLE_SCHEMAS if name in arguments.question.lower()
+    }
     answer = questions.ask(arguments.question, tables | dimension_tables(spark), arguments.parameters)
     if not answer.success:
         raise JobError(f"{answer.error_type}: {answer.error}")
@@ -168,6 +174,13 @@ def _answer_question(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _advise(arguments: argparse.Namespace) -> int:
+    forecasts = read_table(_session(), arguments.data, "issued_forecasts")
+    advice = answers.advise(forecasts, arguments.lat, arguments.lon, arguments.start, arguments.end, arguments.activity)
+    print(json.dumps(advice, indent=2, ensure_ascii=False))
+    return 0
+
+
 def _run_gate(arguments: argparse.Namespace) -> int:
     gate = publishing.run_quality_gate(*read_tables(_session(), arguments.data, "weather_data", "issued_forecasts"))
     return 0 if gate.report["passed"] else 1

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fairsky.forecasting import arima
 from fairsky.forecasting.profiles import CYCLE, with_interval
-from fairsky.functions.times import hour_start
 from fairsky.functions.values import NOISE
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
 from fairsky.operators.partitioning import lookup_join
@@ -81,7 +80,9 @@ def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFra
 def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:
     """Forecast from `search_models`, putting the weekly and yearly cycles back."""
     steps = arima.forecast(models, horizon, confidence_level)
-    steps = steps.withColumn("forecast_value", F.expr(f"forecast_value + {WEEKLY.effect_sql()} + {YEARLY.effect_sql()}"))
+    steps = steps.withColumn(
+        "forecast_value", F.expr(f"forecast_value + {WEEKLY.effect_sql()} + {YEARLY.effect_sql()}")
+    )
     return with_interval(steps, confidence_level).select(*arima.FORECAST_COLUMNS)
 
 
@@ -114,13 +115,16 @@ def detect_cycles(panel: DataFrame) -> DataFrame:
         summary.append(F.expr(f"max(if(cycle = {place}, strength, NULL)) AS {cycle.name}_strength"))
         summary.append(F.expr(f"first(if(cycle = {place} AND {found}, effects, NULL), true) AS {cycle.name}_effects"))
     periods = ", ".join(f"nvl2({cycle.name}_effects, '{cycle.name}', NULL)" for cycle in CYCLES)
-    return by_cycle.groupBy(*SERIES).agg(*summary).withColumn("seasonal_periods", F.expr(f"array_compact(array({periods}))"))
+    by_series = by_cycle.groupBy(*SERIES).agg(*summary)
+    return by_series.withColumn("seasonal_periods", F.expr(f"array_compact(array({periods}))"))
 
 
 def _remove_cycles(panel: DataFrame, cycles: DataFrame) -> DataFrame:
     """Take the detected cycles out of every value, keeping the daily one aside in `<parameter>_daily`."""
     names = parameters_in(panel)
-    effects = [f"first(if(parameter = '{{p}}', {c.name}_effects, NULL), true) AS {{p}}_{c.name}_effects" for c in CYCLES]
+    effects = [
+        f"first(if(parameter = '{{p}}', {c.name}_effects, NULL), true) AS {{p}}_{c.name}_effects" for c in CYCLES
+    ]
     by_point = checkpointed(cycles.groupBy(*POINT).agg(*each_parameter(*effects, names=names)))
     remainder = " - ".join(["{p}", *(cycle.effect_sql("{p}_") for cycle in CYCLES)])
     columns = each_parameter(f"{remainder} AS {{p}}", DAILY.effect_sql("{p}_") + " AS {p}_daily", names=names)

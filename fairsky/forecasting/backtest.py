@@ -24,7 +24,8 @@ def series_backtest(weather: DataFrame, split: datetime) -> DataFrame:
     forecasts = arima.forecast(models.withColumn("steps", F.col("final_hour") - epoch_hour("last_ts")), "steps")
     return (
         forecasts.select(*SERIES, "hour", "forecast_value", LOWER, UPPER, usual_value().alias("baseline"))
-        .join(actual.hint("shuffle_hash"), [*SERIES, "hour"])
+        # Size estimates do not know that one model row became many, and could pick a broadcast.
+        .join(actual.hint("merge"), [*SERIES, "hour"])
         .select(*SERIES, hour_start("hour").alias("ts"), "actual", "forecast_value", LOWER, UPPER, "baseline")
     )
 

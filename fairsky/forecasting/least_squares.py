@@ -17,7 +17,12 @@ from fairsky.forecasting.arrays import to_lists, to_matrix
 
 
 def fit_linear_models(
-    rows: DataFrame, group: Sequence[str], features: Sequence[str], target: str, weight: str = "1", penalty: float = 1e-4
+    rows: DataFrame,
+    group: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    weight: str = "1",
+    penalty: float = 1e-4,
 ) -> DataFrame:
     """Per group: the `coefficients` (intercept first), `n_rows`, and the target's `mean`, `lowest` and `highest`.
 

@@ -39,7 +39,9 @@ def profile_forecast(
                 names=names,
             )
         )
-        .select(*POINT, "phase", parameter_rows(names, n="{p}_n", mean="{p}_mean", variance="{p}_variance", last="{p}_last"))
+        .select(
+            *POINT, "phase", parameter_rows(names, n="{p}_n", mean="{p}_mean", variance="{p}_variance", last="{p}_last")
+        )
         .groupBy(*SERIES)
         .agg(
             F.expr("sum(n) AS n_hours"),
@@ -59,7 +61,12 @@ def profile_forecast(
     return (
         spread(profiles)
         .withColumn("hour", F.expr(f"explode(sequence(last_hour + 1, last_hour + {horizon}))"))
-        .select(*SERIES, hour_start("hour").alias("forecast_timestamp"), usual_value().alias("forecast_value"), "standard_error")
+        .select(
+            *SERIES,
+            hour_start("hour").alias("forecast_timestamp"),
+            usual_value().alias("forecast_value"),
+            "standard_error",
+        )
         .transform(with_interval, confidence_level)
     )
 

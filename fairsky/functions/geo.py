@@ -48,6 +48,19 @@ def chord_km(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(half_angle) if half_angle < math.pi / 2 else 3 * EARTH_RADIUS_KM
 
 
+def in_bounding_box(lat: float, lon: float, radius_km: float) -> Column:
+    """A test on the columns `lat` and `lon` that keeps all within the radius and can be pushed into a scan."""
+    angle = radius_km / EARTH_RADIUS_KM + 1e-9
+    height = math.degrees(angle)
+    band = F.col("lat").between(lat - height, lat + height)
+    if abs(lat) + height >= 90:
+        return band
+    width = math.degrees(math.asin(min(math.sin(angle) / math.cos(math.radians(lat)), 1)))
+    across_date_line = lon - math.copysign(360, lon)
+    here, there = (F.col("lon").between(centre - width, centre + width) for centre in (lon, across_date_line))
+    return band & (here | there)
+
+
 def outline_edges(vertices: str) -> Column:
     """The edges of a closed outline, from an array of (lat, lon) vertices."""
     following = f"concat(slice({vertices}, 2, size({vertices})), slice({vertices}, 1, 1))"

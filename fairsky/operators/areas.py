@@ -12,7 +12,7 @@ from fairsky.functions.geo import EDGE_TOLERANCE_DEGREES, inside_outline, outlin
 from fairsky.functions.times import day_start, within_days
 from fairsky.functions.values import rounded, valid
 from fairsky.operators.forecast_table import valid_forecasts
-from fairsky.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread
+from fairsky.operators.partitioning import large_lookup_join, lookup_join, spread
 from fairsky.operators.ranking import with_descending_rank
 from fairsky.parameters import POINT
 from fairsky.session import checkpointed
@@ -64,7 +64,8 @@ def area_series(areas: DataFrame, grid: DataFrame, variable: str = "prectotcorr"
 def outline_means(areas: DataFrame, grid: DataFrame) -> DataFrame:
     """Per area with a drawn outline, the cells inside it and their mean weather over its period."""
     usable = "filter(boundary, v -> abs(v.lat) < double('inf') AND abs(v.lon) < double('inf'))"
-    outlines = areas.selectExpr("area_id", "start_date", "end_date", f"{usable} AS vertices").where("size(vertices) >= 3")
+    drawn = areas.selectExpr("area_id", "start_date", "end_date", f"{usable} AS vertices")
+    outlines = drawn.where("size(vertices) >= 3")
     margin = 2 * EDGE_TOLERANCE_DEGREES
     bounds = {f"{axis}_min": F.array_min(f"vertices.{axis}") - margin for axis in POINT}
     bounds |= {f"{axis}_max": F.array_max(f"vertices.{axis}") + margin for axis in POINT}
@@ -73,7 +74,8 @@ def outline_means(areas: DataFrame, grid: DataFrame) -> DataFrame:
     cells = checkpointed(inside.drop("edges"))
 
     averages = {"avg_precipitation": "prectotcorr", "avg_temperature": "t2m", "avg_wind": "ws10m"}
-    means = _archive_rows(cells, grid).groupBy("area_id").agg(*(F.avg(valid(v)).alias(name) for name, v in averages.items()))
+    by_area = _archive_rows(cells, grid).groupBy("area_id")
+    means = by_area.agg(*(F.avg(valid(variable)).alias(name) for name, variable in averages.items()))
     return (
         outlines.select("area_id")
         .join(cells.groupBy("area_id").agg(F.count("*").alias("n_cells")), "area_id", "left")
@@ -144,7 +146,6 @@ def _archive_rows(cells: DataFrame, grid: DataFrame) -> DataFrame:
         )
     )
     rows = grid.withColumn("period", F.expr(f"floor(unix_date(obs_date) / {_PERIOD_DAYS})"))
-    key = [*POINT, "period"]
     # The archive's keys are even; it is the areas that may crowd on a few cells.
-    joined = rows.join(F.broadcast(wanted), key) if fits_broadcast(wanted) else salted_join(wanted, rows, key, ["area_id"])
+    joined = large_lookup_join(wanted, rows, [*POINT, "period"], ["area_id"])
     return joined.where("obs_date BETWEEN start_date AND end_date")

@@ -70,7 +70,9 @@ def exceedance_probability(grid: DataFrame, days_around: int = 7) -> DataFrame:
         .withColumn("nearby", nearby)
         .groupBy(*POINT, F.expr(f"pmod(nearby, {_CALENDAR_DAYS}) AS calendar_day"))
         .agg(*_odds())
-        .selectExpr(*POINT, f"month({day}) AS month", f"day({day}) AS day_of_month", "n_days", *(f"p_{h}" for h in HAZARDS))
+        .selectExpr(
+            *POINT, f"month({day}) AS month", f"day({day}) AS day_of_month", "n_days", *(f"p_{h}" for h in HAZARDS)
+        )
     )
 
 
@@ -125,7 +127,9 @@ def extreme_heat(grid: DataFrame, percentile: int = 90) -> DataFrame:
     return (
         flagged.groupBy(*POINT, F.year("obs_date").alias("year"))
         .agg(F.expr("count(*) AS n_days"), F.expr("count_if(extreme) AS extreme_days"), F.expr(f"{run_ids} AS run_ids"))
-        .selectExpr("*", "extreme_days / n_days AS extreme_share", f"coalesce(array_max({run_lengths}), 0) AS longest_run")
+        .selectExpr(
+            "*", "extreme_days / n_days AS extreme_share", f"coalesce(array_max({run_lengths}), 0) AS longest_run"
+        )
         .drop("run_ids")
     )
 

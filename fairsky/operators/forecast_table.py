@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsky.functions.geo import haversine_km, in_bounding_box
 from fairsky.functions.times import epoch_hour, forecast_calendar
 from fairsky.functions.values import FILL_CUTOFF, finite, is_valid, rounded
 from fairsky.functions.wide import each_parameter
@@ -57,7 +58,8 @@ def with_lead_hours(forecasts: DataFrame) -> DataFrame:
     """Add `lead_hours`: the whole hours since the first row of the series, valid or not."""
     starts = checkpointed(forecasts.groupBy(*SERIES).agg(F.min("forecast_timestamp").alias("series_start")))
     lead = F.expr("(unix_seconds(forecast_timestamp) - unix_seconds(series_start)) div 3600")
-    return lookup_join(forecasts, starts, SERIES, ["forecast_timestamp"]).withColumn("lead_hours", lead).drop("series_start")
+    started = lookup_join(forecasts, starts, SERIES, ["forecast_timestamp"])
+    return started.withColumn("lead_hours", lead).drop("series_start")
 
 
 def for_display(forecasts: DataFrame, value_as: str) -> DataFrame:
@@ -66,6 +68,21 @@ def for_display(forecasts: DataFrame, value_as: str) -> DataFrame:
     return forecasts.withColumns({name: rounded(finite(figure)) for name, figure in figures.items()})
 
 
+def forecasts_near(
+    forecasts: DataFrame, lat: float, lon: float, radius_km: float, start: datetime, end: datetime
+) -> DataFrame:
+    """The valid rows around one place from `start` to `end` inclusive, with their `distance_km`.
+
+    The time range and a bounding box reach the scan, so only files near the place are read.
+    """
+    nearby = valid_forecasts(forecasts).where(in_bounding_box(lat, lon, radius_km))
+    return (
+        nearby.where(F.col("forecast_timestamp").between(start, end))
+        .withColumn("distance_km", haversine_km(f"({float(lat)}D)", f"({float(lon)}D)", "lat", "lon"))
+        .where(F.col("distance_km") <= radius_km)
+    )
+
+
 def point_sample(forecasts: DataFrame, lat: float, lon: float, since: datetime, limit: int = 30) -> DataFrame:
     """A point's first forecasts from `since` on, by parameter and time, for a look at a finished run."""
     rows = forecasts.where((F.col("lat") == lat) & (F.col("lon") == lon) & (F.col("forecast_timestamp") >= since))

@@ -18,7 +18,7 @@ from fairsky.functions.values import snap_to_zero
 from fairsky.functions.wide import each_parameter, parameter_rows
 from fairsky.operators.forecast_table import forecast_panel, valid_forecasts
 from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex
-from fairsky.operators.partitioning import fits_broadcast, lookup_join, salted_join, spread
+from fairsky.operators.partitioning import fits_broadcast, large_lookup_join, lookup_join, spread
 from fairsky.parameters import PARAMETER_NAMES, POINT
 from fairsky.session import checkpointed
 
@@ -106,7 +106,7 @@ class ForecastField:
         panel = self.panel.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
         if self._panel_is_small:
             return _by_hour(shares).join(F.broadcast(panel), _SITE_HOUR)
-        return salted_join(_by_hour(checkpointed(shares)), panel, _SITE_HOUR, keys)
+        return large_lookup_join(_by_hour(checkpointed(shares)), panel, _SITE_HOUR, keys)
 
 
 def long_forecast(hours: DataFrame, keys: Sequence[str], figures: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +131,9 @@ def daily_forecast_by_place(places: DataFrame, field: ForecastField) -> DataFram
     statistics = each_parameter(
         "count({p}) AS {p}_hours", "min({p}) AS {p}_min", "max({p}) AS {p}_max", "avg({p}) AS {p}_avg"
     )
-    rows = parameter_rows(name="name", n_hours="{p}_hours", min_value="{p}_min", max_value="{p}_max", avg_value="{p}_avg")
+    rows = parameter_rows(
+        name="name", n_hours="{p}_hours", min_value="{p}_min", max_value="{p}_max", avg_value="{p}_avg"
+    )
     return (
         hours.groupBy("place_id", "name", hour_date("hour").alias("forecast_date"))
         .agg(*statistics)
@@ -175,7 +177,9 @@ def radius_coverage(
     Targets that ask the same question are answered once. A point is counted in the first layer in which it
     has a row in range, which makes the number of distinct points a plain sum that whole cells can add to.
     """
-    rows = valid_forecasts(forecasts).select(*POINT, epoch_hour("forecast_timestamp").alias("hour"), F.expr("1 AS present"))
+    rows = valid_forecasts(forecasts).select(
+        *POINT, epoch_hour("forecast_timestamp").alias("hour"), F.expr("1 AS present")
+    )
     row_counts = {f"rows_{offset}": offset for offset in range(_LAYER_HOURS)}
     layers = _site_layers(
         rows,

@@ -124,7 +124,9 @@ class SiteIndex:
 
     def _in_nearby_cells(self, placed: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
         listed = self.sites.withColumn("cell", cell_of(cells.level_spanning(radius_km), SITE))
-        return lookup_join(cells.with_cells_in_reach(cells.as_boxes(placed), radius_km), listed, ["layer", "cell"], keys)
+        return lookup_join(
+            cells.with_cells_in_reach(cells.as_boxes(placed), radius_km), listed, ["layer", "cell"], keys
+        )
 
     def _shortlists(self, placed: DataFrame, levels: range, tile_level: int, k: int, radius_km: float) -> DataFrame:
         """For each *tile*, a cell that holds targets, the sites that may be among the nearest of any of them.
@@ -202,7 +204,9 @@ def _prune(pairs: DataFrame, k: int, radius_km: float) -> DataFrame:
     Going outward from the tile, a cell is *entered* at the least distance between their boxes and *passed*
     at the greatest. It is needless if, on entering it, all its slots have been offered by `k` passed cells.
     """
-    crossings = _boxes_in_reach(pairs, radius_km).selectExpr("*", "stack(2, least, 0L, greatest, slots) AS (at, offered)")
+    crossings = _boxes_in_reach(pairs, radius_km).selectExpr(
+        "*", "stack(2, least, 0L, greatest, slots) AS (at, offered)"
+    )
     outward = Window.partitionBy("layer", "tile").orderBy("at")
     return _with_filled_slots(crossings, outward, k).where(f"offered = 0 AND slots & wanted & ~filled_{k} != 0")
 

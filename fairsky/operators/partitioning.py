@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,61 +44,63 @@ def clustered(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence[
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure `frame` and tell whether it is within the session's broadcast threshold."""
-    limit = _bytes_in(frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit <= 0:
-        return False
-    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    limit = _broadcast_limit(frame.sparkSession)
+    return limit > 0 and frame.selectExpr(_total_bytes(frame)).first()[0] <= limit
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of many facts, whose keys may be very uneven, with a keyed table.
+    """Inner or left join of facts, whose keys may be very uneven, with a table that has few rows per key.
 
-    The lookup is broadcast if measured to be small; otherwise this is a `salted_join`. Either side may be
-    read twice, so checkpoint one that is costly to compute.
+    The lookup is broadcast if measured to be small; otherwise this is a `large_lookup_join`. Either side may
+    be read twice, so checkpoint one that is costly to compute.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, spread_by, how)
+    return large_lookup_join(facts, lookup, on, spread_by, how)
 
 
-def salted_join(
+def large_lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left shuffle join that splits the hot keys of `facts` by a hash of their `spread_by` columns.
+    """A `lookup_join` that does not broadcast the lookup. The result equals that of a plain join.
 
-    Only the lookup rows of hot keys are copied. The result equals that of a plain join.
+    One pass measures the facts and sketches their most frequent keys. Few facts are broadcast, which spares
+    the lookup a shuffle. Otherwise each hot key is salted by a hash of the facts' `spread_by` columns, and
+    only the lookup rows of those keys are copied.
     """
-    splits = _splits_per_key(facts, on)
-    if splits is None:
-        return facts.join(lookup, list(on), how)
-    salted = facts.withColumn("salt", F.pmod(F.hash(*spread_by), splits))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copied, [*on, "salt"], how).drop("salt")
-
+    spark, keys = facts.sparkSession, list(on)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    size, frequent = facts.selectExpr(_total_bytes(facts), f"approx_top_k({key_hash}, {_HOT_KEYS_TRACKED})").first()
+    if how == "inner" and size <= _broadcast_limit(spark):
+        return F.broadcast(facts).join(lookup, keys)
 
-def _splits_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts each key is split, found with a frequent-items sketch; None if no key is hot."""
-    spark = facts.sparkSession
     task_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    frequent = facts.selectExpr(f"approx_top_k({key_hash}, {_HOT_KEYS_TRACKED})").first()[0]
-    entries = [
-        f"{item}L, {min(math.ceil(rows / task_rows), task_count(spark))}" for item, rows in frequent if rows > task_rows
-    ]
-    return F.expr(f"coalesce(try_element_at(map({', '.join(entries)}), {key_hash}), 1)") if entries else None
+    most = task_count(spark)
+    hot = [f"{key}L, {min(math.ceil(rows / task_rows), most)}" for key, rows in frequent if rows > task_rows]
+    if hot:
+        splits = F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {key_hash}), 1)")
+        facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by), splits))
+        lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+        keys.append("salt")
+    return facts.join(lookup.hint("merge"), keys, how).drop("salt")
+
+
+def _total_bytes(frame: DataFrame) -> str:
+    """An aggregate for the size of a frame's rows. Fields of fixed width need not be read for it."""
 
+    def field_bytes(field: T.StructField) -> str:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return f"8L + coalesce(octet_length(`{field.name}`), 0)"
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return f"8L + coalesce(octet_length(to_json(`{field.name}`)), 0)"
+        return "8L"
 
-def _field_bytes(field: T.StructField) -> str:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return f"8L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return f"8L + coalesce(octet_length(to_json(`{field.name}`)), 0)"
-    return "8L"
+    return f"coalesce(sum({' + '.join(map(field_bytes, frame.schema))}), 0)"
 
 
-def _bytes_in(setting: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

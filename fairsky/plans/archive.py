@@ -26,12 +26,13 @@ MANIFEST_HEADER = "TsvHttpData-1.0"
 def write_manifest(objects: DataFrame, warehouse: Warehouse, folder: str, base_url: str) -> JobResult:
     """Write the sorted URLs of a folder's objects under a header. Read in name order, the parts form the list."""
     prefix = folder.removesuffix("/") + "/"
-    urls = objects.where(F.col("object_key").startswith(prefix)).select(F.concat(F.lit(base_url), "object_key").alias("line"))
+    url = F.concat(F.lit(base_url), "object_key").alias("line")
+    urls = objects.where(F.col("object_key").startswith(prefix)).select(url)
     object_count = urls.count()
     if not object_count:
         raise JobError(f"no object lies in {prefix}")
     numbered = with_rows_before(urls, F.asc("line"), F.lit(1)).selectExpr("rows_before + 2 AS line_no", "line")
-    header = warehouse.spark.range(1, 2, numPartitions=1).select(F.expr("id AS line_no"), F.lit(MANIFEST_HEADER).alias("line"))
+    header = warehouse.spark.sql("SELECT 1L AS line_no, ? AS line", [MANIFEST_HEADER])
     lines = header.unionByName(numbered)
     lines.orderBy("line_no").select("line").write.mode("overwrite").text(warehouse.path(MANIFEST))
     return finished("transfer manifest", lines, object_count=object_count)
@@ -39,7 +40,8 @@ def write_manifest(objects: DataFrame, warehouse: Warehouse, folder: str, base_u
 
 def extract_box_series(grid: DataFrame, warehouse: Warehouse, variable: str, box: Box, run_date: date) -> JobResult:
     """Write the daily mean of one variable in a box over the rolling window of the run date."""
-    series = warehouse.write(BOX_SERIES, box_series(grid, variable, box, *rolling_window(run_date)).sortWithinPartitions("ts"))
+    means = box_series(grid, variable, box, *rolling_window(run_date))
+    series = warehouse.write(BOX_SERIES, means.sortWithinPartitions("ts"))
     extent = series.selectExpr("count(*) AS row_count", "min(ts) AS first_ts", "max(ts) AS last_ts")
     return finished("box series", series, **records(extent)[0])
 

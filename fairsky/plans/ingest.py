@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.functions.times import rolling_window, utc_date, utc_month
@@ -15,7 +15,7 @@ from fairsky.operators.quality import panel_profile
 from fairsky.parameters import POINT, VALUE_COLUMNS
 from fairsky.plans.reporting import JobError, JobResult, finished, records
 from fairsky.sources import payloads as answers
-from fairsky.sources.merge import merge_by_month
+from fairsky.sources.merge import merge_by_month, replace_by_month
 from fairsky.sources.schemas import WEATHER_DATA, column_names
 from fairsky.sources.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ def load_weather_table(weather: DataFrame, warehouse: Warehouse) -> JobResult:
 def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the rolling panel with a history reduced to one row per point and hour."""
     rows = one_row_per_hour(weather).withColumns(_bookkeeping("kept", None))
-    panel = warehouse.write(ROLLING_TABLE, clustered(rows, ["month"], ["ts"]), ["month"])
+    panel = replace_by_month(warehouse, ROLLING_TABLE, rows, ["ts"])
     return finished("rolling panel start", panel, path=warehouse.path(ROLLING_TABLE))
 
 
@@ -107,19 +107,21 @@ def _parse_and_quarantine(
     return parsed
 
 
-def _bookkeeping(origin: str, run_date: date | None) -> dict:
+def _bookkeeping(origin: str, run_date: date | None) -> dict[str, Column]:
     return {"origin": F.lit(origin), "refreshed_on": F.lit(run_date).cast("date"), "month": utc_month("ts")}
 
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """An update replaces the whole stored row. Repeating a refresh leaves the rows it added 'added'."""
     key = list(answers.PANEL_KEY)
-    old, new = (rows.select(*key, F.struct(*updates.columns).alias(side)) for rows, side in ((stored, "old"), (updates, "new")))
+    whole_row = F.struct(*updates.columns)
+    old, new = stored.select(*key, whole_row.alias("old")), updates.select(*key, whole_row.alias("new"))
     origin = F.expr("""
         CASE WHEN new IS NULL OR old.refreshed_on = new.refreshed_on THEN old.origin
              WHEN old IS NULL THEN 'added' ELSE 'replaced' END
     """)
-    return old.join(new, key, "full").select(F.coalesce("new", "old").withField("origin", origin).alias("row")).select("row.*")
+    merged = F.coalesce("new", "old").withField("origin", origin).alias("merged")
+    return old.join(new, key, "full").select(merged).select("merged.*")
 
 
 def _months_of(warehouse: Warehouse, table: str) -> list[date]:

@@ -27,7 +27,9 @@ def publish_forecasts(forecasts: DataFrame, warehouse: Warehouse, horizon: int =
     table = warehouse.replace_table(PUBLISHED_TABLE, rows, layout)
     stored = warehouse.describe(PUBLISHED_TABLE, rows.schema)
     expected = forecasts.select(*POINT).distinct().count() * len(PARAMETERS) * horizon
-    return finished("forecast publishing", table, size_bytes=stored.size_bytes, row_count=stored.row_count, expected_rows=expected)
+    return finished(
+        "forecast publishing", table, size_bytes=stored.size_bytes, row_count=stored.row_count, expected_rows=expected
+    )
 
 
 def export_forecasts(forecasts: DataFrame, warehouse: Warehouse, source_table: str, lead_hours: int = 168) -> JobResult:
@@ -44,7 +46,10 @@ def run_quality_gate(weather: DataFrame, forecasts: DataFrame) -> JobResult:
     return finished("quality gate", checks, passed=not failed, failed_checks=failed)
 
 
-def report_stages(weather: DataFrame, forecasts: DataFrame, lat: float, lon: float, since: datetime) -> JobResult:
-    """Size and period of both tables, with a sample of one point's forecasts in the report."""
-    sample = records(point_sample(forecasts, lat, lon, since))
-    return finished("stage report", quality.stage_report(weather, forecasts), sample=sample)
+def report_stages(
+    weather: DataFrame, forecasts: DataFrame, since: datetime, point: tuple[float, float] | None = None
+) -> JobResult:
+    """Size and period of both tables. The report samples the forecasts of a point, by default the southernmost."""
+    point = point or forecasts.select(*POINT).orderBy(*POINT).first()
+    sample = records(point_sample(forecasts, *point, since)) if point else []
+    return finished("stage report", quality.stage_report(weather, forecasts), point=point, sample=sample)

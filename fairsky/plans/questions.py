@@ -88,4 +88,5 @@ def ask_all(
             F.lit(answer.error).cast("string").alias("error"),
         )
 
-    return reduce(DataFrame.unionByName, (record(name, ask(sql, tables, parameters)) for name, sql in questions.items()))
+    answered = [record(name, ask(sql, tables, parameters)) for name, sql in questions.items()]
+    return reduce(DataFrame.unionByName, answered)

@@ -15,7 +15,16 @@ from fairsky.session import checkpointed
 from fairsky.sources.tables import read_table, read_tables
 from fairsky.sources.warehouse import Warehouse
 
-_VERDICT = ("request_id", "status", "activity_class", "hours_assessed", "risk_level", "suitable", "confidence", "primary_concerns")
+_VERDICT = (
+    "request_id",
+    "status",
+    "activity_class",
+    "hours_assessed",
+    "risk_level",
+    "suitable",
+    "confidence",
+    "primary_concerns",
+)
 
 
 def activity_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,8 @@ def request_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request and parameter, the range of values and the hours that are beyond a limit."""
     judged = risk.judged_request_hours(*_requests_and_field(spark, data_dir))
-    return judged.groupBy("request_id").agg(assessment.forecast_summary()).select("request_id", F.inline("forecast_summary"))
+    summaries = judged.groupBy("request_id").agg(assessment.forecast_summary())
+    return summaries.select("request_id", F.inline("forecast_summary"))
 
 
 def peak_and_best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +90,9 @@ def advisor_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisor_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the advisor agrees with the rules, and how often it approves what is unsafe."""
-    replies, requests, forecasts = read_tables(spark, data_dir, "advisor_replies", "activity_requests", "issued_forecasts")
+    replies, requests, forecasts = read_tables(
+        spark, data_dir, "advisor_replies", "activity_requests", "issued_forecasts"
+    )
     answered = check_requests(requests).join(replies.select("request_id").distinct(), "request_id", "left_semi")
     return advisor.audit_verdicts(replies, assessment.assess(answered, ForecastField(forecasts)))
 

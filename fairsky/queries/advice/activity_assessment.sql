@@ -1,5 +1,7 @@
 -- uses: request_verdicts, alternative_time_slots
-WITH offers AS (SELECT request_id, list(slot_start ORDER BY slot_rank) AS starts FROM alternative_time_slots GROUP BY ALL)
+WITH offers AS (
+    SELECT request_id, list(slot_start ORDER BY slot_rank) AS starts FROM alternative_time_slots GROUP BY ALL
+)
 SELECT request_verdicts.* EXCLUDE (received_at), if(status = 'ok', coalesce(starts, []), NULL) AS alternative_starts,
        CASE risk_level
            WHEN 'low' THEN 'Go ahead: the forecast stays within the safe limits for this activity.'

@@ -5,7 +5,8 @@ WITH unsafe AS (
     FROM valid_requests
     WHERE request_id IN (SELECT request_id FROM judged_request_hours WHERE asked AND severity = 2)
 ), clear AS (
-    SELECT *, forecast_timestamp - to_hours(row_number() OVER (PARTITION BY request_id ORDER BY forecast_timestamp)) AS run
+    SELECT *,
+           forecast_timestamp - to_hours(row_number() OVER (PARTITION BY request_id ORDER BY forecast_timestamp)) AS run
     FROM judged_request_hours JOIN unsafe USING (request_id)
     WHERE complete AND severity = 0
 ), slots AS (

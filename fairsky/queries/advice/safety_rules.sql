@@ -14,7 +14,8 @@ WITH limits (activity_class, parameter, comparison, caution, unsafe) AS (
            ('general', 'temperature', '>', 28, NULL), ('general', 'temperature', '<', 20, NULL),
            ('general', 'precipitation', '>=', 0.5, NULL), ('general', 'wind', '>=', 10, NULL)
 )
-SELECT activity_class, parameter, severity, bound::DOUBLE AS threshold, if(comparison = '<', 'below', 'above') AS direction,
+SELECT activity_class, parameter, severity, bound::DOUBLE AS threshold,
+       if(comparison = '<', 'below', 'above') AS direction,
        CASE comparison WHEN '<' THEN '-inf'::DOUBLE WHEN '>' THEN threshold + 1e-7 ELSE threshold END AS low,
        if(comparison = '<', threshold - 1e-7, 'inf'::DOUBLE) AS high,
        activity_class = 'hiking' AND parameter = 'humidity' AS only_when_hot

@@ -1,4 +1,5 @@
 -- uses: clean_weather
 SELECT lat, lon, parameter, ts, value
 FROM clean_weather
-UNPIVOT INCLUDE NULLS (value FOR parameter IN (precipitation, temperature, wind, humidity, solar_radiation, cloud_cover))
+UNPIVOT INCLUDE NULLS
+    (value FOR parameter IN (precipitation, temperature, wind, humidity, solar_radiation, cloud_cover))

@@ -23,7 +23,8 @@ def daily_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each fetched answer, so that no failed fetch goes unnoticed."""
-    return payloads.payload_outcomes(payloads.parse_payloads(*read_tables(spark, data_dir, "api_payloads", "locations")))
+    answers, locations = read_tables(spark, data_dir, "api_payloads", "locations")
+    return payloads.payload_outcomes(payloads.parse_payloads(answers, locations))
 
 
 def payload_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:

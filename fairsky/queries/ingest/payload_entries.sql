@@ -9,7 +9,8 @@ WITH codes AS (
     FROM codes
 ), typed AS (
     SELECT * EXCLUDE (entry), entry.key || if(resolution = 'daily', '00', '') AS hour_key,
-           if(json_type(entry.value) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(entry.value AS DOUBLE), NULL) AS number
+           if(json_type(entry.value) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(entry.value AS DOUBLE), NULL)
+               AS number
     FROM entries
 )
 SELECT *, if(number > -900, number, NULL) AS value,

@@ -1,14 +1,17 @@
 """Bringing the forecast to the coordinates that people ask about."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsky.operators import assessment, interpolation, neighbours
-from fairsky.operators.forecast_table import UNCERTAINTY_FIGURES, valid_forecasts
+from fairsky.operators.forecast_table import UNCERTAINTY_FIGURES, forecasts_near, valid_forecasts
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.requests import REQUEST_KEY, check_requests, frequent_spots, request_targets
 from fairsky.parameters import POINT
 from fairsky.plans import answers
+from fairsky.queries.settings import AS_OF, HOME_POINT
 from fairsky.sources.tables import read_table, read_tables
 from fairsky.sources.warehouse import Warehouse
 
@@ -31,6 +34,14 @@ def place_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_place_searches(*tables, Warehouse.for_one_run(spark)).rows
 
 
+def home_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming week's forecasts within reach of the home point, the nearest first."""
+    forecasts, week = read_table(spark, data_dir, "issued_forecasts"), (AS_OF, AS_OF + timedelta(days=7))
+    nearby = forecasts_near(forecasts, *HOME_POINT, interpolation.SEARCH_RADIUS_KM, *week)
+    order = ["distance_km", "forecast_timestamp", "parameter", *POINT]
+    return nearby.select(*order, "forecast_value").orderBy(*order)
+
+
 def request_radius_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much forecast there is around each request."""
     return interpolation.radius_coverage(*_targets_and_forecasts(spark, data_dir), REQUEST_KEY)
@@ -40,7 +51,9 @@ def nearest_forecast_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's three nearest forecast points, however far away."""
     targets, forecasts = _targets_and_forecasts(spark, data_dir)
     points = valid_forecasts(forecasts).select(*POINT).distinct()
-    nearest = neighbours.nearest_points(targets.select("request_id", *POINT), points, REQUEST_KEY, interpolation.NEIGHBOURS)
+    nearest = neighbours.nearest_points(
+        targets.select("request_id", *POINT), points, REQUEST_KEY, interpolation.NEIGHBOURS
+    )
     ranked = nearest.selectExpr("request_id", "neighbour_rank", "site_lat AS lat", "site_lon AS lon", "distance_km")
     return ranked.withColumn("is_exact", F.col("distance_km") < interpolation.EXACT_MATCH_KM)
 

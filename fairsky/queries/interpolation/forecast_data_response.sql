@@ -2,7 +2,8 @@
 WITH series AS (
     SELECT request_id, parameter, count(*) FILTER (parameter = 'precipitation' AND forecast_value != 0) AS rain_hours,
            list({ts: forecast_timestamp, value: forecast_value, lower: prediction_interval_lower,
-                 upper: prediction_interval_upper, standard_error: standard_error} ORDER BY forecast_timestamp) AS points,
+                 upper: prediction_interval_upper, standard_error: standard_error}
+                ORDER BY forecast_timestamp) AS points,
            {parameter: parameter, n_values: count(*), min_value: round(min(forecast_value) + 1e-9, 2),
             max_value: round(max(forecast_value) + 1e-9, 2), avg_value: round(avg(forecast_value) + 1e-9, 2)} AS stats
     FROM request_hourly_forecast GROUP BY request_id, parameter

@@ -2,7 +2,8 @@
 WITH neighbours AS (
     SELECT request_id, km FROM request_distances JOIN valid_forecasts USING (lat, lon)
     WHERE km <= 300 AND forecast_timestamp BETWEEN start_ts AND end_ts
-    QUALIFY row_number() OVER (PARTITION BY request_id, forecast_timestamp, parameter ORDER BY round(km, 6), lat, lon) <= 3
+    QUALIFY row_number() OVER (PARTITION BY request_id, forecast_timestamp, parameter
+        ORDER BY round(km, 6), lat, lon) <= 3
 ), distances AS (
     SELECT request_id, min(km) AS near, max(km) AS far FROM neighbours GROUP BY ALL
 )

@@ -55,7 +55,8 @@ def series_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of all parameters at all points, from freshly stored models."""
     warehouse = Warehouse.for_one_run(spark)
-    training.store_series_models(arima.train_models(training_panel(_weather(spark, data_dir))), warehouse, PARAMETER_NAMES)
+    trained = arima.train_models(training_panel(_weather(spark, data_dir)))
+    training.store_series_models(trained, warehouse, PARAMETER_NAMES)
     return training.forecast_from_models(warehouse).rows
 
 
@@ -113,7 +114,8 @@ def regressor_request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature at each request's own coordinates by the shared model, however remote they are."""
     weather, requests = read_tables(spark, data_dir, "weather_data", "activity_requests")
     model = regressor.train_regressors(training_panel(weather, ["temperature"]))
-    hours = regressor.predict_for_targets(request_targets(check_requests(requests)), model, regressor.latest_hour(weather))
+    targets = request_targets(check_requests(requests))
+    hours = regressor.predict_for_targets(targets, model, regressor.latest_hour(weather))
     return hours.selectExpr(
         "request_id", "forecast_timestamp", "lat AS latitude", "lon AS longitude", "forecast_value AS temperature_c"
     )

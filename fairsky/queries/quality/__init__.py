@@ -16,7 +16,7 @@ def data_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and period of the raw table and of the forecast table."""
     tables = read_tables(spark, data_dir, "weather_data", "issued_forecasts")
-    return publishing.report_stages(*tables, *settings.HOME_POINT, settings.AS_OF).rows
+    return publishing.report_stages(*tables, settings.AS_OF).rows
 
 
 def table_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH counts (check_name, observed) AS (
     UNION ALL
     SELECT 'negative_precipitation', count(*) FROM weather_data WHERE precipitation_mm < 0
     UNION ALL
-    SELECT 'extreme_precipitation', count(*) FROM weather_data WHERE if(isnan(precipitation_mm), NULL, precipitation_mm) > 500
+    SELECT 'extreme_precipitation', count(*) FROM weather_data
+    WHERE if(isnan(precipitation_mm), NULL, precipitation_mm) > 500
     UNION ALL
     SELECT 'wrong_length_series', count(*)
     FROM (SELECT 1 FROM issued_forecasts GROUP BY lat, lon, parameter HAVING count(*) != 336)

@@ -61,7 +61,8 @@ def forecast_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' first week, as it comes back from the exported CSV files."""
-    return publishing.export_forecasts(_forecasts(spark, data_dir), Warehouse.for_one_run(spark), "issued_forecasts").rows
+    warehouse = Warehouse.for_one_run(spark)
+    return publishing.export_forecasts(_forecasts(spark, data_dir), warehouse, "issued_forecasts").rows
 
 
 def capped_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,9 @@ def area_rain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All parameters at each configured location for one morning slot."""
-    return outlooks.location_lookup(*read_tables(spark, data_dir, "locations", "issued_forecasts"), *settings.LOOKUP_SLOT)
+    return outlooks.location_lookup(
+        *read_tables(spark, data_dir, "locations", "issued_forecasts"), *settings.LOOKUP_SLOT
+    )
 
 
 def saturday_run_rain_risk(spark: SparkSession, data_dir: str) -> DataFrame:

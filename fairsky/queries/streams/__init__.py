@@ -32,6 +32,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers once all requests have arrived."""
     warehouse = Warehouse.for_one_run(spark)
-    arriving, forecasts = stream_table(spark, data_dir, "activity_requests"), read_table(spark, data_dir, "issued_forecasts")
+    arriving = stream_table(spark, data_dir, "activity_requests")
+    forecasts = read_table(spark, data_dir, "issued_forecasts")
     requests.assess_arriving_requests(arriving, forecasts, warehouse).awaitTermination()
     return requests.read_live_answers(warehouse)

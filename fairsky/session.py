@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives the loss of any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
     return frame.checkpoint()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,19 +27,19 @@ def merge_by_month(
     an interrupted copy from there before it does anything else, and skips a `change_id` that has just been
     applied. Rows are thus never lost, and never counted twice even if `merge` adds things up.
     """
-    staging = f"{name}_staging"
-    staged, published, this_change = (f"{staging}/_{state}" for state in ("staged", "published", f"change_{change_id}"))
+    staging, staged, published = _merge_files(name)
+    this_change = uuid.uuid4().hex if change_id is None else str(change_id)
 
-    def publish() -> None:
+    def publish(change: str) -> None:
         months = warehouse.read(staging, changes.schema)
         warehouse.write_partitions(name, clustered(months, ["month"], order_by), ["month"])
-        warehouse.mark(published)
+        warehouse.write_note(published, change)
 
-    if warehouse.exists(staged):
-        if not warehouse.exists(published):
-            publish()
-        if change_id is not None and warehouse.exists(this_change):
-            return
+    last_change = warehouse.read_note(staged)
+    if last_change and last_change != warehouse.read_note(published):
+        publish(last_change)
+    if last_change == this_change:
+        return
 
     merged = changes
     if warehouse.exists(name):
@@ -46,6 +47,17 @@ def merge_by_month(
         touched = [row.month for row in changes.select("month").distinct().collect()]
         merged = merge(warehouse.read(name, changes.schema).where(F.col("month").isin(touched)), changes)
     warehouse.write(staging, merged)
-    warehouse.mark(this_change)
-    warehouse.mark(staged)
-    publish()
+    warehouse.write_note(staged, this_change)
+    publish(this_change)
+
+
+def replace_by_month(warehouse: Warehouse, name: str, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Replace such a table as a whole, giving up any merge into it that was interrupted."""
+    _, staged, _ = _merge_files(name)
+    warehouse.write_note(staged, "")
+    return warehouse.write(name, clustered(rows, ["month"], order_by), ["month"])
+
+
+def _merge_files(name: str) -> tuple[str, str, str]:
+    """The merged rows, and the notes that say which change was last staged and which last published."""
+    return f"{name}_merge/rows", f"{name}_merge/staged", f"{name}_merge/published"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -51,10 +52,19 @@ class Warehouse:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
-    def mark(self, name: str) -> None:
-        """Create an empty marker file."""
+    def write_note(self, name: str, text: str) -> None:
+        """Replace a small text file in which a job records its progress."""
         file_system, path = self._locate(name)
-        file_system.create(path).close()
+        with closing(file_system.create(path)) as file:
+            file.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a note; empty if there is none."""
+        file_system, path = self._locate(name)
+        if not file_system.exists(path):
+            return ""
+        with closing(file_system.open(path)) as file:
+            return file.readAllBytes().decode()
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a dataset. One that is partitioned and may be empty needs its `schema`."""

@@ -41,8 +41,8 @@ def upsert_payloads(
         parsed = answers.parse_payloads(batch, locations)
         rejected = answers.rejected_payloads(parsed)
         if warehouse.exists(LIVE_QUARANTINE):
-            earlier = warehouse.read(LIVE_QUARANTINE, "payload_id bigint, batch bigint").where(F.col("batch") < batch_id)
-            rejected = rejected.join(earlier, "payload_id", "left_anti")
+            known = warehouse.read(LIVE_QUARANTINE, "payload_id bigint, batch bigint")
+            rejected = rejected.join(known.where(F.col("batch") < batch_id), "payload_id", "left_anti")
         warehouse.write(f"{LIVE_QUARANTINE}/batch={batch_id}", rejected)
         rows = answers.hourly_panel(parsed).withColumn("month", utc_month("ts"))
         merge_by_month(warehouse, LIVE_PANEL, rows, newest, ["ts"], batch_id)
@@ -68,8 +68,9 @@ def roll_up_readings(weather: DataFrame, warehouse: Warehouse, interval: str | N
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         columns = {f"{p.name}{suffix}": f"{p.column}{suffix}" for p in PARAMETERS for suffix in ("", "_readings")}
-        rows = hourly_means(batch).withColumnsRenamed(columns).withColumn("hour_start", hour_start("hour")).drop("hour")
-        merge_by_month(warehouse, HOURLY_ROLLUP, rows.withColumn("month", utc_month("hour_start")), add_up, ["hour_start"], batch_id)
+        hours = hourly_means(batch).withColumnsRenamed(columns).withColumn("hour_start", hour_start("hour"))
+        rows = hours.withColumn("month", utc_month("hour_start")).drop("hour")
+        merge_by_month(warehouse, HOURLY_ROLLUP, rows, add_up, ["hour_start"], batch_id)
 
     return start_stream(weather.drop("location_name"), warehouse, HOURLY_ROLLUP, write_batch, interval)
 

@@ -37,7 +37,8 @@ def assess_arriving_requests(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = checkpointed(check_requests(batch))
-        warehouse.write(f"{LIVE_QUARANTINE}/batch={batch_id}", checked.where("NOT valid").select(*batch.columns, "reason"))
+        rejected = checked.where("NOT valid").select(*batch.columns, "reason")
+        warehouse.write(f"{LIVE_QUARANTINE}/batch={batch_id}", rejected)
         warehouse.write(f"{LIVE_ANSWERS}/batch={batch_id}", assess(checked, field()).select(*answer_columns))
 
     return start_stream(requests.dropDuplicates(["request_id"]), warehouse, LIVE_ANSWERS, write_batch, interval)

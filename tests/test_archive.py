@@ -21,7 +21,9 @@ def cell(day, lat=0.0, lon=0.0, **values):
 @pytest.mark.parametrize("folder", ["a.z", "a.z/"])
 def test_the_manifest_lists_a_folder_in_code_point_order(spark, warehouse, folder):
     inside = ["a.z/é", "a.z/", "a.z/Z 1", "a.z/\U0001f327", "a.z/Ａ", "a.z/b"]
-    objects = table(spark, "store_objects", ({"object_key": key} for key in [*inside, "a.z", "a.z.old/b", "A.Z/b", "a_z/b"]))
+    objects = table(
+        spark, "store_objects", ({"object_key": key} for key in [*inside, "a.z", "a.z.old/b", "A.Z/b", "a_z/b"])
+    )
     result = archive.write_manifest(objects, warehouse, folder, "https://store.example/")
     expected = [archive.MANIFEST_HEADER, *(f"https://store.example/{key}" for key in sorted(inside))]
     assert written_lines(warehouse.path(archive.MANIFEST)) == expected
@@ -34,11 +36,23 @@ def test_the_manifest_lists_a_folder_in_code_point_order(spark, warehouse, folde
 def test_boxes_of_any_size_hold_what_brute_force_finds(spark, as_if_large):
     chance = random.Random(2)
     points = [(lat / 4, lon / 4) for lat in range(-6, 7) for lon in range(-6, 7)] + [(90.0, 180.0), (-90.0, -180.0)]
-    boxes = [(-INF, INF, -INF, INF), (0, 0, 0.25, 0.25), (1, -1, 0, 1), (0, NAN, 0, 1), (NAN, NAN, 0, 1), (None, 1, 0, 1), (95, 99, 0, 1)]
+    boxes = [
+        (-INF, INF, -INF, INF),
+        (0, 0, 0.25, 0.25),
+        (1, -1, 0, 1),
+        (0, NAN, 0, 1),
+        (NAN, NAN, 0, 1),
+        (None, 1, 0, 1),
+        (95, 99, 0, 1),
+    ]
     for _ in range(60):
-        lat, lon, height, width = chance.uniform(-2, 1), chance.uniform(-2, 1), *(10 ** chance.uniform(-1, 2.5) for _ in "hw")
+        lat, lon, height, width = chance.uniform(-2, 1), chance.uniform(-2, 1), *(
+            10 ** chance.uniform(-1, 2.5) for _ in "hw"
+        )
         boxes.append((lat, lat + height, lon, lon + width))
-    records = (dict(zip(("area_id", "lat_min", "lat_max", "lon_min", "lon_max"), (key, *box))) for key, box in enumerate(boxes))
+    records = (
+        dict(zip(("area_id", "lat_min", "lat_max", "lon_min", "lon_max"), (key, *box))) for key, box in enumerate(boxes)
+    )
     listed = table(spark, "lat double, lon double", ({"lat": lat, "lon": lon} for lat, lon in points))
     found = rows(areas.points_in_boxes(table(spark, "areas", records), listed), "area_id", "lat", "lon")
     assert [(row["area_id"], row["lat"], row["lon"]) for row in found] == [
@@ -63,10 +77,20 @@ def test_outlines_follow_the_even_odd_rule_and_keep_their_edges(spark, as_if_lar
         "too short": ([(0, 0), (4, 4), None], None),
     }
     records = [
-        {"area_id": key, "start_date": DAY, "end_date": DAY if key else None, "boundary": [v and {"lat": v[0], "lon": v[1]} for v in vertices]}
+        {
+            "area_id": key,
+            "start_date": DAY,
+            "end_date": DAY if key else None,
+            "boundary": [v and {"lat": v[0], "lon": v[1]} for v in vertices],
+        }
         for key, (vertices, _) in enumerate(outlines.values())
     ]
-    grid = [cell(DAY + timedelta(n), lat, lon, t2m=lat + 100.0 * n, ws10m=NAN) for lat in range(5) for lon in range(5) for n in (0, 1)]
+    grid = [
+        cell(DAY + timedelta(n), lat, lon, t2m=lat + 100.0 * n, ws10m=NAN)
+        for lat in range(5)
+        for lon in range(5)
+        for n in (0, 1)
+    ]
     means = rows(areas.outline_means(table(spark, "areas", records), table(spark, "grid_daily", grid)), "area_id")
     assert [row["n_cells"] for row in means] == [cells for _, cells in outlines.values() if cells is not None]
     assert (means[0]["avg_temperature"], means[4]["avg_temperature"], means[4]["avg_wind"]) == (None, 2, None)
@@ -84,7 +108,9 @@ def test_a_leap_day_counts_only_for_requests_that_span_one(spark):
     }
     asked = [request(key, (0.5, 0.5), start_time=start, end_time=end) for key, (start, end) in enumerate(periods)]
     checked = check_requests(table(spark, "activity_requests", [*asked, request(99, (40.0, 0.0))]))
-    odds = rows(climate.request_odds(checked, table(spark, "grid_daily", [cell(day, t2m=30.0) for day in days])), "request_id")
+    odds = rows(
+        climate.request_odds(checked, table(spark, "grid_daily", [cell(day, t2m=30.0) for day in days])), "request_id"
+    )
     assert [row["n_days"] for row in odds] == list(periods.values())
     assert [(row["p_hot"], row["p_wet"]) for row in (odds[0], odds[-1])] == [(1, None), (None, None)]
 
@@ -94,4 +120,5 @@ def test_a_heat_wave_ends_at_a_missing_date_and_at_new_year(spark):
     days = (date(2023, 12, 1) + timedelta(n) for n in range(62))
     grid = [cell(day, t2m=NAN if day == date(2024, 1, 3) else 40.0 if day in hot else 20.0) for day in days]
     years = by(climate.extreme_heat(table(spark, "grid_daily", grid)), "year")
-    assert {year: (row["extreme_days"], row["longest_run"]) for year, row in years.items()} == {2023: (2, 2), 2024: (3, 2)}
+    waves = {year: (row["extreme_days"], row["longest_run"]) for year, row in years.items()}
+    assert waves == {2023: (2, 2), 2024: (3, 2)}

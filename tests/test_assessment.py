@@ -108,13 +108,21 @@ def test_requests_without_data_get_a_failure_record(requests, forecasts, warehou
     assert (responses[2]["total_records"], responses[2]["rain_hours"]) == (12, 3)
     assert (responses[4]["total_records"], responses[4]["rain_hours"]) == (0, None)
     written = documents(warehouse.path(answers.FORECAST_DOCUMENTS), "request_id")
-    assert {key: document["success"] for key, document in written.items()} == {1: True, 2: True, 3: True, 4: False, 5: False}
+    assert {key: document["success"] for key, document in written.items()} == {
+        1: True,
+        2: True,
+        3: True,
+        4: False,
+        5: False,
+    }
     assert "300 km" in written[4]["error"]
     assert written[2]["summary_stats"]["wind"] == {"min": 2, "max": 2, "avg": 2, "count": 3}
 
 
 def test_a_slot_must_start_by_the_next_day_but_may_end_later(spark, forecasts):
-    checked = check_requests(table(spark, "activity_requests", [request(1, STATION, 0, 39), request(2, STATION, 0, 60)]))
+    checked = check_requests(
+        table(spark, "activity_requests", [request(1, STATION, 0, 39), request(2, STATION, 0, 60)])
+    )
     slots = rows(risk.alternative_slots(checked, ForecastField(forecasts)))
     assert slots == [{"request_id": 1, "slot_rank": 1, "slot_start": at(31), "slot_end": at(70)}]
 
@@ -132,6 +140,14 @@ def test_narratives_give_the_figures_behind_the_verdict(requests, forecasts):
     assert "300 km" in told[4]["advice"] and "coordinates" in told[6]["advice"]
 
 
+def test_a_single_question_is_answered_from_the_forecasts_around_it(forecasts):
+    advice = answers.advise(forecasts, 7.1, 125, "2025-10-01T18:00:00+08:00", "2025-10-01T20:00:00+08:00", "Trek")
+    assert (advice["activity_class"], advice["risk_level"]) == ("hiking", "high")
+    assert "2025-10-01 at 07:00 UTC" in advice["advice"]
+    with pytest.raises(ValueError, match="ISO"):
+        answers.advise(forecasts, *STATION, "tomorrow", "later", "Trek")
+
+
 def test_history_is_assessed_like_its_baseline_forecast(spark, small_data):
     baseline = profile_forecast(training_panel(read_table(spark, small_data, "weather_data")))
     issued = baseline.selectExpr("*", "0.9D AS confidence_level").toArrow()

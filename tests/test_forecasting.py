@@ -110,7 +110,8 @@ def test_hour_effects_are_the_least_squares_solution(spark):
         assert [effect is not None for effect in fit["hour_effects"]] == [phase in hours % 24 for phase in range(24)]
         assert sum(filter(None, fit["hour_effects"])) == pytest.approx(0, abs=1e-9)
         levels, left = design[:, 24:], y - [fit["hour_effects"][hour % 24] for hour in hours]
-        assert np.sqrt(np.mean((left - levels @ np.linalg.lstsq(levels, left)[0]) ** 2)) == pytest.approx(best, abs=1e-6)
+        reached = np.sqrt(np.mean((left - levels @ np.linalg.lstsq(levels, left)[0]) ** 2))
+        assert reached == pytest.approx(best, abs=1e-6)
 
 
 def test_order_search_recovers_simulated_processes(spark):
@@ -192,7 +193,9 @@ def test_series_models_hold_up_on_held_back_history(spark, small_data):
 def test_temperature_models_explain_most_of_the_variance(spark, small_data):
     series = long_series(training_panel(read_table(spark, small_data, "weather_data"), ["temperature"]))
     spreads = series.groupBy("lat", "lon", "parameter").agg(F.var_pop("value").alias("raw"))
-    trained = queries.series_model_training(spark, small_data).where("trained").join(spreads, ["lat", "lon", "parameter"])
+    trained = queries.series_model_training(spark, small_data).where("trained").join(
+        spreads, ["lat", "lon", "parameter"]
+    )
     assert trained.selectExpr("avg(int(variance <= raw / 2))").first()[0] >= 0.9
 
 
@@ -204,10 +207,14 @@ def test_shared_models_hold_up_on_held_back_history(spark, small_data):
 
 
 def test_outside_inputs_beat_the_usual_day(spark, small_data):
-    past = series_values(training_panel(read_table(spark, small_data, "weather_data"), ["temperature"], before=HOLDOUT_START))
+    past = series_values(
+        training_panel(read_table(spark, small_data, "weather_data"), ["temperature"], before=HOLDOUT_START)
+    )
     usual = past.groupBy("lat", "lon", utc_hour("ts").alias("phase")).agg(F.avg("value").alias("baseline"))
     compared = queries.exogenous_temperature_model(spark, small_data).withColumn("phase", utc_hour("ts"))
-    errors = compared.join(usual, ["lat", "lon", "phase"]).selectExpr("avg(abs(predicted - actual))", "avg(abs(baseline - actual))")
+    errors = compared.join(usual, ["lat", "lon", "phase"]).selectExpr(
+        "avg(abs(predicted - actual))", "avg(abs(baseline - actual))"
+    )
     model_error, baseline_error = errors.first()
     assert model_error <= baseline_error
 
@@ -225,7 +232,8 @@ def test_held_back_values_never_reach_a_prediction(spark, tiny_data, warehouse,
     shift = F.when(F.col("ts") >= HOLDOUT_START, 50).otherwise(0)
     changed = ["temperature_2m_c"] if method == "exogenous" else VALUE_COLUMNS
     original = predictions(weather)
-    assert original and predictions(weather.withColumns({c: F.col(c) + shift for c in changed})) == pytest.approx(original)
+    altered = predictions(weather.withColumns({column: F.col(column) + shift for column in changed}))
+    assert original and altered == pytest.approx(original)
 
 
 def test_the_shared_model_answers_every_valid_request_within_its_horizon(spark, tiny_data):

@@ -11,7 +11,7 @@ from fairsky.plans.reporting import JobError
 from fairsky.sources import payloads
 from fairsky.sources.dimensions import default_locations
 from fairsky.sources.warehouse import Warehouse
-from tests.building import INF, NAN, at, by, payload, reading, rows, table
+from tests.building import INF, NAN, at, payload, reading, rows, table
 
 RAIN = {"PRECTOTCORR": {"2025100100": 1.0}}
 
@@ -34,11 +34,15 @@ def test_each_answer_gets_the_first_outcome_that_applies(spark):
         (payload(8, {"PRECTOTCORR": '{"2025100100": 1}'}), ("no_data", 0, 0)),
         (payload(9, {"PRECTOTCORR": {}, "T2M": [1]}), ("accepted", 0, 0)),
         (payload(10, body=repeated_keys), ("accepted", 1, 1)),
-        (payload(11, {"PRECTOTCORR": {"20240229": 1, "20250229": 1, "2025100100": 1}}, resolution="daily"), ("accepted", 1, 2)),
+        (
+            payload(11, {"PRECTOTCORR": {"20240229": 1, "20250229": 1, "2025100100": 1}}, resolution="daily"),
+            ("accepted", 1, 2),
+        ),
     ]
     answers = [answer for answer, _ in cases]
     outcomes = rows(payloads.payload_outcomes(parse(spark, *answers, *answers)), "payload_id")
-    assert [(row["outcome"], row["n_records"], row["n_bad_keys"]) for row in outcomes] == [result for _, result in cases]
+    found = [(row["outcome"], row["n_records"], row["n_bad_keys"]) for row in outcomes]
+    assert found == [expected for _, expected in cases]
 
 
 def test_rain_decides_the_hours_and_only_numbers_are_readings(spark):
@@ -56,7 +60,8 @@ def test_rain_decides_the_hours_and_only_numbers_are_readings(spark):
 
 def test_the_newest_answer_supplies_the_whole_row(spark):
     full = {**RAIN, "T2M": {"2025100100": 20.0}}
-    answers = payload(9, full, fetched=1), payload(3, {"PRECTOTCORR": {"2025100100": 2}}, fetched=2), payload(2, full, fetched=2)
+    rain_only = {"PRECTOTCORR": {"2025100100": 2}}
+    answers = payload(9, full, fetched=1), payload(3, rain_only, fetched=2), payload(2, full, fetched=2)
     (row,) = rows(payloads.hourly_panel(parse(spark, *answers)))
     assert (row["payload_id"], row["precipitation_mm"], row["temperature_2m_c"]) == (3, 2.0, None)
 
@@ -77,7 +82,8 @@ def test_ingest_writes_sorted_snappy_files_and_keeps_them_if_a_rerun_fails(spark
     result = run(payload(1, two_hours), payload(2, RAIN, location_id=5), payload(3, body="{"), payload(3, body="{"))
     assert (result.report["row_count"], result.report["num_locations"]) == (3, 2)
     assert result.report["last_ts"] == "2025-10-01T01:00:00+00:00"
-    assert [(row["reason"], row["body"]) for row in rows(warehouse.read(ingest.HOURLY_QUARANTINE))] == [("malformed", "{")]
+    (rejected,) = rows(warehouse.read(ingest.HOURLY_QUARANTINE))
+    assert (rejected["reason"], rejected["body"]) == ("malformed", "{")
 
     with pytest.raises(JobError, match="no hourly payload"):
         run(payload(1, RAIN, http_status=503))
@@ -101,11 +107,15 @@ def test_a_refresh_survives_a_stop_halfway_and_can_be_repeated(spark, warehouse,
     davao, expired_hour = (7.07, 125.61), -4 * 8760
     stored = [reading(hour, davao, temperature=20.0) for hour in (expired_hour, -1000, 0, 2, 2.5)]
     ingest.start_rolling_panel(table(spark, "weather_data", stored), warehouse)
-    answers = table(spark, "api_payloads", [payload(1, {"PRECTOTCORR": {"2025100100": 1, "2025100101": 2, "2025110100": 3}})])
+    answers = table(
+        spark, "api_payloads", [payload(1, {"PRECTOTCORR": {"2025100100": 1, "2025100101": 2, "2025110100": 3}})]
+    )
 
     def refresh():
         panel = ingest.refresh_rolling_panel(answers, default_locations(spark), warehouse, date(2025, 11, 1)).rows
-        return [(row["ts"], row["precipitation_mm"], row["temperature_2m_c"], row["origin"]) for row in rows(panel, "ts")]
+        return [
+            (row["ts"], row["precipitation_mm"], row["temperature_2m_c"], row["origin"]) for row in rows(panel, "ts")
+        ]
 
     def lose_rows_and_stop(self, name, frame, partition_by, write=Warehouse.write_partitions):
         write(self, name, frame.limit(1), partition_by)
@@ -114,6 +124,11 @@ def test_a_refresh_survives_a_stop_halfway_and_can_be_repeated(spark, warehouse,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Warehouse, "write_partitions", lose_rows_and_stop)
         refresh()
-    expected = [(at(-1000), None, 20, "kept"), (at(0), 1, None, "replaced"), (at(1), 2, None, "added"), (at(2), None, 20, "kept")]
+    expected = [
+        (at(-1000), None, 20, "kept"),
+        (at(0), 1, None, "replaced"),
+        (at(1), 2, None, "added"),
+        (at(2), None, 20, "kept"),
+    ]
     assert refresh() == expected
     assert refresh() == expected

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from fairsky.operators.forecast_table import LOWER, UNCERTAINTY_FIGURES
+from fairsky.operators.forecast_table import LOWER, UNCERTAINTY_FIGURES, forecasts_near
 from fairsky.operators.interpolation import ForecastField, leave_one_out_errors, long_forecast, radius_coverage
 from fairsky.operators.neighbours import nearest_points
 from tests.building import INF, NAN, START, at, by, distance_km, forecast, rows, table
@@ -62,14 +62,22 @@ def patchy(spark):
                 if value is not None and -900 < value < INF:
                     slots[hour, parameter][point] = value
     spots = scatter(chance, 48) + points[:6] + [(48.0, 11.0)] * 24
-    asked = [(spot, first, first + chance.choice([-1, 0, 3, 9, 99999])) for spot in spots for first in [chance.randint(-6, 12)]]
+    asked = [
+        (spot, first, first + chance.choice([-1, 0, 3, 9, 99999]))
+        for spot in spots
+        for first in [chance.randint(-6, 12)]
+    ]
     return table(spark, "issued_forecasts", records), slots, asked
 
 
 @pytest.mark.parametrize(("radius_km", "capacity"), [(300, 1000), (300, 8), (math.inf, 1000), (math.inf, 8)])
 def test_nearest_points_match_brute_force(spark, radius_km, capacity):
     chance = random.Random(3)
-    ties = [(lat / 4, lon / 4) for lat in range(-2, 3) for lon in range(-2, 3)] + [(90.0, 0.0), (90.0, 90.0), (0.0, 180.0)]
+    ties = [(lat / 4, lon / 4) for lat in range(-2, 3) for lon in range(-2, 3)] + [
+        (90.0, 0.0),
+        (90.0, 90.0),
+        (0.0, 180.0),
+    ]
     points = scatter(chance, 240) + ties
     targets = scatter(chance, 120) + [(0.125, 0.125), (0.0, 0.0), (90.0, -45.0), (-90.0, 0.0), (0.0, -180.0)]
     found = nearest_points(
@@ -81,7 +89,8 @@ def test_nearest_points_match_brute_force(spark, radius_km, capacity):
         capacity,
     )
     assert [(row["id"], (row["site_lat"], row["site_lon"])) for row in rows(found, "id", "neighbour_rank")] == [
-        (place, point) for place, target in enumerate(targets) for point in nearest_by_brute_force(target, points, 3, radius_km)
+        (place, point)
+        for place, target in enumerate(targets) for point in nearest_by_brute_force(target, points, 3, radius_km)
     ]
 
 
@@ -125,6 +134,15 @@ def test_radius_coverage_matches_brute_force(spark, as_if_large, patchy, capacit
         assert [row["n_records"], row["n_points"], row["nearest_km"], row["furthest_km"]] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("radius_km", [0, 300, 9000])
+def test_the_bounding_box_loses_nothing_within_the_radius(patchy, radius_km):
+    forecasts, slots, _ = patchy
+    points = list(slots[0, "temperature"])
+    for place in (points[0], (0.0, 179.9), (1.0, -179.0), (89.0, 0.0), (86.5, 170.0)):
+        found = rows(forecasts_near(forecasts.where("parameter = 'temperature'"), *place, radius_km, at(0), at(0)))
+        assert {(row["lat"], row["lon"]) for row in found} == {p for p in points if distance_km(place, p) <= radius_km}
+
+
 def test_methods_and_missing_figures_at_known_places(spark):
     records = [
         forecast(0, DAVAO, "temperature", 30.0, prediction_interval_lower=NAN, standard_error=None),

@@ -33,7 +33,9 @@ def test_training_one_parameter_replaces_only_its_models(spark, warehouse):
 
 def test_retraining_leaves_one_model_per_series_also_when_repeated(spark, warehouse):
     spans = {"retrained": (0, 120), "unchanged": (0, 50), "created": (30, 120), "too_short": (70, 120)}
-    readings = [r for lat, (a, b) in enumerate(spans.values()) for r in history(WAVE[a:b], (float(lat), 0.0), first_hour=a)]
+    readings = [
+        r for lat, (a, b) in enumerate(spans.values()) for r in history(WAVE[a:b], (float(lat), 0.0), first_hour=a)
+    ]
     weather = table(spark, "weather_data", readings)
     training.store_series_models(arima.train_models(training_panel(weather, before=at(60))), warehouse, PARAMETER_NAMES)
 
@@ -48,7 +50,9 @@ def test_retraining_leaves_one_model_per_series_also_when_repeated(spark, wareho
 
 
 def test_the_shared_models_forecast_all_points_from_the_latest_hour(spark, warehouse):
-    weather = table(spark, "weather_data", [*history(WAVE), reading(3, (50.0, 8.0), wind=4.0), reading(130.5, (1.0, 1.0))])
+    weather = table(
+        spark, "weather_data", [*history(WAVE), reading(3, (50.0, 8.0), wind=4.0), reading(130.5, (1.0, 1.0))]
+    )
     result = training.forecast_with_regressors(weather, warehouse, horizon=2)
     forecasts = rows(result.rows)
     assert len(forecasts) == 2 * 3 * 2
@@ -85,14 +89,21 @@ def test_a_payload_run_restarts_from_what_earlier_stages_left(spark, warehouse):
 @pytest.mark.parametrize(("days", "expected_rows"), [(47, 0), (90, 7)])
 def test_an_archive_run_forecasts_the_days_after_the_last_value(spark, warehouse, days, expected_rows):
     values = [NAN, *WAVE[:days]]
-    cells = [{"obs_date": date(2025, 9, 30) - timedelta(age), "lat": 7.0, "lon": 125.0, "prectotcorr": v} for age, v in enumerate(values)]
+    cells = [
+        {"obs_date": date(2025, 9, 30) - timedelta(age), "lat": 7.0, "lon": 125.0, "prectotcorr": v}
+        for age, v in enumerate(values)
+    ]
     objects = table(spark, "store_objects", [{"object_key": key} for key in ("grid/a", "grid/b", "other/c")])
     box, run_date = Box(6, 8, 124, 126), date(2025, 10, 7)
     result = runs.run_from_archive(objects, table(spark, "grid_daily", cells), warehouse, "grid", "", box, run_date)
     ahead = rows(result.rows, "forecast_timestamp")
     assert [row["forecast_timestamp"] for row in ahead] == [at(24 * (day - 1)) for day in range(expected_rows)]
     for row in ahead:
-        assert (row["n_days"], row["manifest_urls"], row["history_mean"]) == (days, 2, pytest.approx(sum(WAVE[:days]) / days))
+        assert (row["n_days"], row["manifest_urls"], row["history_mean"]) == (
+            days,
+            2,
+            pytest.approx(sum(WAVE[:days]) / days),
+        )
         assert row[LOWER] < row["forecast_value"] < row[UPPER]
 
 
@@ -109,15 +120,22 @@ def test_csv_export_survives_the_round_trip(spark, warehouse):
         (at(167), *point, "temperature", 0.1 + 0.2, None, INF, "°C"),
         (at(200), *point, "solar_radiation", 1e-300, -INF, None, "W/m²"),
     ]
-    assert any(line.startswith("2025-10-07T23:00:00Z,") for line in written_lines(warehouse.path(publishing.CSV_EXPORT)))
+    assert any(
+        line.startswith("2025-10-07T23:00:00Z,") for line in written_lines(warehouse.path(publishing.CSV_EXPORT))
+    )
     (metadata,) = map(json.loads, written_lines(warehouse.path(f"{publishing.CSV_EXPORT}_metadata")))
     assert (metadata["units"]["wind"], metadata["source_table"]) == ("m/s", "issued")
     assert metadata["query_parameters"]["lead_hours"] == "168" and metadata["exported_at"]
 
 
 def test_publishing_replaces_the_table_and_reports_what_is_missing(spark, warehouse):
-    publishing.publish_forecasts(table(spark, "issued_forecasts", [forecast(99, (1.0, 1.0), "humidity", 1.0)]), warehouse)
-    records = [forecast(0, (1.0, 1.0), "wind", INF), forecast(24, (1.0, 1.0), "wind", -999.0, prediction_interval_lower=60.0)]
+    publishing.publish_forecasts(
+        table(spark, "issued_forecasts", [forecast(99, (1.0, 1.0), "humidity", 1.0)]), warehouse
+    )
+    records = [
+        forecast(0, (1.0, 1.0), "wind", INF),
+        forecast(24, (1.0, 1.0), "wind", -999.0, prediction_interval_lower=60.0),
+    ]
     result = publishing.publish_forecasts(table(spark, "issued_forecasts", records), warehouse)
     published = rows(result.rows, "forecast_timestamp")
     assert [(row["forecast_value"], row["uncertainty_margin"]) for row in published] == [(None, 25), (-999, -5)]
@@ -140,7 +158,8 @@ def test_the_command_line_chains_jobs_through_a_warehouse(spark, tiny_data, ware
     assert cli.main(["train", *where, "--target", "wind"]) == 0
     assert cli.main(["forecast", *where, "--horizon", "3"]) == 0
     assert cli.main(["export", *where, "--own-forecast"]) == 0
-    assert {line.split(",")[3] for line in written_lines(warehouse.path(publishing.CSV_EXPORT))} == {"parameter", "wind"}
+    exported = written_lines(warehouse.path(publishing.CSV_EXPORT))
+    assert {line.split(",")[3] for line in exported} == {"parameter", "wind"}
     assert cli.main(["gate", "--data", tiny_data]) == 1
     assert cli.main(["sql", "SELECT DISTINCT parameter FROM issued_forecasts", "--data", tiny_data]) == 0
     assert cli.main(["query", "weekly_rain_outlook", "--data", tiny_data]) == cli.main(["list"]) == 0

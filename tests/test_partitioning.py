@@ -19,6 +19,12 @@ def test_salting_splits_a_hot_key_and_changes_no_row(spark, as_if_large, how):
     assert rows(joined, "id", "detail") == rows(facts.join(lookup, "key", how), "id", "detail")
 
 
+def test_few_facts_are_brought_to_a_large_lookup(spark):
+    joined = lookup_join(spark.range(3), spark.range(5_000_000).selectExpr("id", "-id AS detail"), ["id"], ["id"])
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert [row["detail"] for row in rows(joined, "id")] == [0, -1, -2]
+
+
 def test_a_few_rows_of_long_text_are_too_large_to_broadcast(spark):
     assert fits_broadcast(spark.range(40).selectExpr("repeat('x', 10) AS text"))
     assert not fits_broadcast(spark.range(40).selectExpr("array(repeat('x', 1000000 + int(id))) AS texts"))

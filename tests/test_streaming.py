@@ -43,14 +43,19 @@ def test_a_late_older_answer_adds_hours_but_overwrites_none(spark, deliver, ware
     newer = payload(2, {"PRECTOTCORR": {"2025100100": None}}, fetched=5)
     older = payload(3, {"PRECTOTCORR": {"2025093023": 7, "2025100100": 8, "2025100101": 9}}, fetched=4)
     corrupt = payload(4, body="{")
-    panel.upsert_payloads(deliver("api_payloads", newer, corrupt), default_locations(spark), warehouse).awaitTermination()
-    panel.upsert_payloads(deliver("api_payloads", older, corrupt), default_locations(spark), warehouse).awaitTermination()
-    live = [(row["ts"], row["precipitation_mm"], row["payload_id"]) for row in rows(panel.read_live_panel(warehouse), "ts")]
+    for answer in (newer, older):
+        stream = deliver("api_payloads", answer, corrupt)
+        panel.upsert_payloads(stream, default_locations(spark), warehouse).awaitTermination()
+    live = [
+        (row["ts"], row["precipitation_mm"], row["payload_id"]) for row in rows(panel.read_live_panel(warehouse), "ts")
+    ]
     assert live == [(at(-1), 7, 3), (at(0), None, 2), (at(1), 9, 3)]
     assert [row["payload_id"] for row in rows(warehouse.read(panel.LIVE_QUARANTINE))] == [4]
 
 
-@pytest.mark.parametrize(("method", "name_ending"), [("write", "_staging"), ("write_partitions", ""), ("mark", "_published")])
+@pytest.mark.parametrize(
+    ("method", "name_ending"), [("write", "/rows"), ("write_partitions", ""), ("write_note", "/published")]
+)
 def test_the_rollup_counts_each_row_once_wherever_it_is_stopped(deliver, warehouse, monkeypatch, method, name_ending):
     stream = deliver("weather_data", reading(0, wind=1.0), reading(0.5, wind=2.0), reading(-9000, wind=NAN))
     panel.roll_up_readings(stream, warehouse).awaitTermination()
@@ -88,5 +93,9 @@ def test_each_request_is_answered_once(spark, deliver, warehouse, monkeypatch):
     deliver("activity_requests", invalid, sound, request(3, station, 50, 60))
     start().awaitTermination()
     answers = rows(requests.read_live_answers(warehouse), "request_id")
-    assert [(row["status"], row["risk_level"]) for row in answers] == [("ok", "low"), ("invalid", None), ("no_data", None)]
+    assert [(row["status"], row["risk_level"]) for row in answers] == [
+        ("ok", "low"),
+        ("invalid", None),
+        ("no_data", None),
+    ]
     assert [row["reason"] for row in rows(warehouse.read(requests.LIVE_QUARANTINE))] == ["bad_coordinates"]

@@ -15,7 +15,9 @@ from fairsky.sources.tables import read_table
 from tests.building import START, by, documents, rows, table
 from tests.comparing import run_sql
 
-SOUND = '{"assessment": {"suitable": true, "risk_level": "LOW"}, "forecast_summary": {"wind": {}}, "summary": "Go {now}."}'
+SOUND = json.dumps(
+    {"assessment": {"suitable": True, "risk_level": "LOW"}, "forecast_summary": {"wind": {}}, "summary": "Go {now}."}
+)
 REPLY_TEXTS = [
     SOUND,
     f"Sure {{really}}:\n```json\n{SOUND}\n```\nBye }}",
@@ -46,7 +48,8 @@ def read_by_brute_force(text):
             document = json.loads(re.search(pattern, text, re.DOTALL)[1])
         except (TypeError, ValueError):
             continue
-        verdict, section = document.get("assessment"), "forecast_summary" if "forecast_summary" in document else "forecast_data"
+        verdict = document.get("assessment")
+        section = "forecast_summary" if "forecast_summary" in document else "forecast_data"
         level, members = typed(verdict, "risk_level", str), typed(document, section, dict)
         return [
             *(source, typed(verdict, "suitable", bool), level and level.lower(), typed(document, "summary", str)),
@@ -61,7 +64,10 @@ def sections(parsed):
 
 
 def test_odd_replies_are_read_as_a_strict_json_parser_reads_them(spark, warehouse):
-    records = [{"reply_id": key, "request_id": 1, "replied_at": START, "reply_text": text} for key, text in enumerate(REPLY_TEXTS)]
+    records = [
+        {"reply_id": key, "request_id": 1, "replied_at": START, "reply_text": text}
+        for key, text in enumerate(REPLY_TEXTS)
+    ]
     parsed = answers.salvage_replies(table(spark, "advisor_replies", records + records[:2]), warehouse).rows
     assert parsed.count() == len(REPLY_TEXTS)
     assert sections(parsed) == dict(enumerate(map(read_by_brute_force, REPLY_TEXTS)))
@@ -79,14 +85,26 @@ def test_stored_replies_are_read_and_audited_as_by_brute_force(spark, small_data
     tally = Counter()
     for row in run_sql(equivalent_sql()["activity_assessment"], small_data).to_pylist():
         if row["status"] == "ok" and row["request_id"] in stated:
-            outcomes = {None: "n_no_verdict", True: "n_unsafe_approved", False: "n_safe_refused", row["suitable"]: "n_agree"}
-            tally.update((row["activity_class"], count) for count in ("n_requests", outcomes[stated[row["request_id"]]]))
+            outcomes = {
+                None: "n_no_verdict",
+                True: "n_unsafe_approved",
+                False: "n_safe_refused",
+                row["suitable"]: "n_agree",
+            }
+            tally.update(
+                (row["activity_class"], count) for count in ("n_requests", outcomes[stated[row["request_id"]]])
+            )
     audit = by(advice.advisor_verdict_audit(spark, small_data), "activity_class")
-    assert tally == Counter({(name, c): n for name, row in audit.items() for c, n in row.items() if c != "activity_class"})
+    assert tally == Counter(
+        {(name, c): n for name, row in audit.items() for c, n in row.items() if c != "activity_class"}
+    )
 
 
 def test_the_latest_reply_counts_even_without_a_verdict(spark):
-    records = [{"reply_id": key, "request_id": 1, "replied_at": START, "reply_text": text} for key, text in enumerate([SOUND, "Hm."])]
+    records = [
+        {"reply_id": key, "request_id": 1, "replied_at": START, "reply_text": text}
+        for key, text in enumerate([SOUND, "Hm."])
+    ]
     assessments = spark.sql("SELECT 1L AS request_id, 'ok' AS status, 'beach' AS activity_class, false AS suitable")
     (audit,) = rows(advisor.audit_verdicts(table(spark, "advisor_replies", records), assessments))
     assert (audit["n_requests"], audit["n_no_verdict"], audit["n_unsafe_approved"]) == (1, 1, 0)
@@ -95,20 +113,30 @@ def test_the_latest_reply_counts_even_without_a_verdict(spark):
 def test_place_search_is_a_literal_substring_match(spark, as_if_large, warehouse):
     names = ["Évian 100%", "Long Harbour East", "Long Harbour West", "a_b", "", *(f"Aaa Bay {n}" for n in range(30))]
     texts = ["ÉVIAN", "evian", "%", "_", "long harbour w", "HARBOUR", " bay", "", "aa", "x" * 5000, *["bay 2"] * 6]
-    searches = [{"search_id": key, "query_text": text, "max_results": [None, 1, 20][key % 3]} for key, text in enumerate(texts)]
+    searches = [
+        {"search_id": key, "query_text": text, "max_results": [None, 1, 20][key % 3]} for key, text in enumerate(texts)
+    ]
     refused = [{"search_id": -1}, {"search_id": -2, "query_text": "a", "max_results": 21}]
     places = table(spark, "places", ({"place_id": key, "name": name} for key, name in enumerate(names)))
-    found = answers.answer_place_searches(table(spark, "place_searches", searches * 2 + refused), places, warehouse).rows
+    typed = table(spark, "place_searches", searches * 2 + refused)
+    found = answers.answer_place_searches(typed, places, warehouse).rows
     for row, search in zip(rows(found, "search_id"), searches, strict=True):
         matches = [key for key, name in enumerate(names) if search["query_text"].lower() in name.lower()]
         shown = matches[: search["max_results"] or 5]
-        assert (row["match_count"], row["place_ids"], row["names"]) == (len(matches), shown, [names[key] for key in shown])
+        assert (row["match_count"], row["place_ids"], row["names"]) == (
+            len(matches),
+            shown,
+            [names[key] for key in shown],
+        )
     set_aside = rows(warehouse.read(answers.SEARCH_QUARANTINE), "search_id")
     assert [row["reason"] for row in set_aside] == ["limit_out_of_range", "missing_text"]
 
 
 def test_a_question_gives_its_first_rows_in_order_and_its_full_size(spark):
-    question = "WITH odd AS (SELECT * FROM numbers WHERE id % 2 = :rest) SELECT id, '{x}' AS text FROM odd ORDER BY id DESC;"
+    question = """
+        WITH odd AS (SELECT * FROM numbers WHERE id % 2 = :rest)
+        SELECT id, '{x}' AS text FROM odd ORDER BY id DESC;
+    """
     answer = questions.ask(question, {"numbers": spark.range(1000)}, {"rest": 1})
     assert (answer.success, answer.total_rows) == (True, 500)
     assert rows(answer.rows, "row_no") == [{"row_no": n + 1, "id": 999 - 2 * n, "text": "{x}"} for n in range(100)]
@@ -116,7 +144,13 @@ def test_a_question_gives_its_first_rows_in_order_and_its_full_size(spark):
 
 @pytest.mark.parametrize(
     "question",
-    ["SELEC 1", "SELECT nothing FROM numbers", "SELECT 1 / id FROM numbers", "SELECT :unset", "DROP TABLE IF EXISTS numbers"],
+    [
+        "SELEC 1",
+        "SELECT nothing FROM numbers",
+        "SELECT 1 / id FROM numbers",
+        "SELECT :unset",
+        "DROP TABLE IF EXISTS numbers",
+    ],
 )
 def test_faulty_sql_and_commands_give_an_error_record(spark, question):
     (record,) = rows(questions.ask_all({"faulty": question}, {"numbers": spark.range(3)}))
@@ -130,7 +164,9 @@ def test_questions_can_use_distances_and_the_fixed_tables(spark):
         "model": "SELECT parameter FROM parameter_registry WHERE model_name = 'solar_arima'",
         "rule": "SELECT threshold FROM safety_rules WHERE activity_class = 'event' AND severity = 2",
     }
-    found = {name: row["rows"] for name, row in by(questions.ask_all(asked, dimension_tables(spark)), "question").items()}
+    found = {
+        name: row["rows"] for name, row in by(questions.ask_all(asked, dimension_tables(spark)), "question").items()
+    }
     assert found == {
         "near": ['{"name":"Davao City, Philippines"}'],
         "model": ['{"parameter":"solar_radiation"}'],
