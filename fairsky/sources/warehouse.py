@@ -39,6 +39,10 @@ class Warehouse:
         name = f"fairsky_{uuid.uuid4().hex}"
         return cls(spark, f"{shared_folder(spark)}/{name}", name)
 
+    def section(self, name: str) -> Warehouse:
+        """A warehouse within this one, with a folder and a database of its own."""
+        return Warehouse(self.spark, self.path(name), f"{self.database}_{name}")
+
     def path(self, name: str) -> str:
         """The folder of a dataset."""
         return f"{self.root.rstrip('/')}/{name}"
