@@ -1,25 +1,24 @@
 """Forecasts for any coordinate, by inverse distance weighting of the nearest forecast points.
 
-Neighbours are chosen anew for every hour and parameter, since a point may lack some. To do that on few
-rows, hours are grouped in layers of eight, whose 48 hour-and-parameter slots fit one bit mask.
-
-A *target* is a row with key columns, `lat`, `lon`, and its `first_hour` and `last_hour` counted from 1970.
+Neighbours are chosen anew for every hour and parameter, since a point may lack some. See `layers` for what a
+target is and how that is done on few rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsky.functions.times import epoch_hour, hour_date, hour_start
+from fairsky.functions.times import hour_date, hour_start
 from fairsky.functions.values import snap_to_zero
 from fairsky.functions.wide import each_parameter, parameter_rows
-from fairsky.operators.forecast_table import forecast_panel, valid_forecasts
+from fairsky.operators.forecast_table import forecast_panel
+from fairsky.operators.layers import PARAMETER_BITS, TARGET_COLUMNS, ForecastPeriods, site_layers, split_into_hours
 from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex
-from fairsky.operators.partitioning import fits_broadcast, large_lookup_join, lookup_join, spread
-from fairsky.parameters import PARAMETER_NAMES, POINT
+from fairsky.operators.partitioning import fits_broadcast, large_lookup_join, spread
+from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 
 SEARCH_RADIUS_KM = 300.0
@@ -29,15 +28,8 @@ DISTANCE_POWER = 2
 # A forecast point this close is the target itself, and is copied rather than blended.
 EXACT_MATCH_KM = 0.01
 
-_LAYER_HOURS = 8
-_HOUR_BITS = len(PARAMETER_NAMES)
-_PARAMETER_BIT = {name: 1 << place for place, name in enumerate(PARAMETER_NAMES)}
-_TARGET_COLUMNS = ("lat", "lon", "first_hour", "last_hour")
 _SITE_HOUR = ["site_lat", "site_lon", "hour"]
 
-# An hour before any that a timestamp can hold; unlike null, it can serve as a join key.
-_NEVER = -(2**40)
-
 
 class ForecastField:
     """A forecast table prepared for interpolation, to be reused for any number of target sets.
@@ -48,17 +40,11 @@ class ForecastField:
     def __init__(self, forecasts: DataFrame, figures: Sequence[str] = (), cell_capacity: int = CELL_CAPACITY):
         self.figures = tuple(figures)
         self.panel = checkpointed(forecast_panel(forecasts, figures=figures))
-        present = F.expr(" + ".join(f"nvl2({name}, {bit}, 0)" for name, bit in _PARAMETER_BIT.items()))
-        self._index = SiteIndex(_site_layers(self.panel.withColumn("present", present)), cell_capacity)
-        self._span = _layer_span(self._index.sites)
+        present = " + ".join(f"nvl2({name}, {bit}, 0)" for name, bit in PARAMETER_BITS.items())
+        self._index = SiteIndex(site_layers(self.panel, present), cell_capacity)
+        self.periods = ForecastPeriods.of(self._index.sites)
         self._panel_is_small = fits_broadcast(self.panel)
 
-    def at_all_hours(self, points: DataFrame) -> DataFrame:
-        """Make targets of points, asking for the whole period of the forecast."""
-        first, last = self._span
-        hours = {"first_hour": first * _LAYER_HOURS, "last_hour": (last + 1) * _LAYER_HOURS - 1}
-        return points.withColumns({name: F.lit(hour).cast("bigint") for name, hour in hours.items()})
-
     def interpolate(
         self,
         targets: DataFrame,
@@ -75,8 +61,8 @@ class ForecastField:
         `nearest_km` and `furthest_km` of the neighbours, and whether any value is `interpolated` rather
         than an exact match. Further columns of `targets` are carried along.
         """
-        carried = [column for column in targets.columns if column in keys or column not in _TARGET_COLUMNS]
-        pairs = self._index.nearest(_target_layers(targets, self._span), keys, neighbours, radius_km, skip_own)
+        carried = [column for column in targets.columns if column in keys or column not in TARGET_COLUMNS]
+        pairs = self._index.nearest(self.periods.target_layers(targets), keys, neighbours, radius_km, skip_own)
         shares = _with_roles(pairs, keys).select(
             *carried, "site_lat", "site_lon", "distance_km", "layer", "slots", "copied", "blended"
         )
@@ -84,7 +70,7 @@ class ForecastField:
             f"{name}_weight": F.expr(
                 f"CASE WHEN copied & {bit} != 0 THEN 1 WHEN blended & {bit} != 0 THEN 1 / pow(distance_km, {power}) END"
             )
-            for name, bit in _PARAMETER_BIT.items()
+            for name, bit in PARAMETER_BITS.items()
         }
         columns = ["{p}", *(f"{{p}}_{figure}" for figure in self.figures)]
         means = [f"sum({{p}}_weight * {c}) / sum(nvl2({c}, {{p}}_weight, NULL)) AS {c}" for c in columns]
@@ -105,8 +91,8 @@ class ForecastField:
     def _with_forecasts(self, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
         panel = self.panel.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
         if self._panel_is_small:
-            return _by_hour(shares).join(F.broadcast(panel), _SITE_HOUR)
-        return large_lookup_join(_by_hour(checkpointed(shares)), panel, _SITE_HOUR, keys)
+            return split_into_hours(shares, "copied", "blended").join(F.broadcast(panel), _SITE_HOUR)
+        return large_lookup_join(split_into_hours(checkpointed(shares), "copied", "blended"), panel, _SITE_HOUR, keys)
 
 
 def long_forecast(hours: DataFrame, keys: Sequence[str], figures: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +113,7 @@ def long_forecast(hours: DataFrame, keys: Sequence[str], figures: Sequence[str]
 
 def daily_forecast_by_place(places: DataFrame, field: ForecastField) -> DataFrame:
     """Per place, date and parameter, the statistics of the interpolated hours."""
-    hours = field.interpolate(field.at_all_hours(places.select("place_id", "name", *POINT)), ["place_id"])
+    hours = field.interpolate(field.periods.as_targets(places.select("place_id", "name", *POINT)), ["place_id"])
     statistics = each_parameter(
         "count({p}) AS {p}_hours", "min({p}) AS {p}_min", "max({p}) AS {p}_max", "avg({p}) AS {p}_avg"
     )
@@ -144,11 +130,12 @@ def daily_forecast_by_place(places: DataFrame, field: ForecastField) -> DataFram
 
 def leave_one_out_errors(field: ForecastField) -> DataFrame:
     """Per series, how far its values are from what its neighbours alone would give."""
-    # Text keys keep their partitioning from step to step; Spark reshuffles floating-point keys for each window.
-    points = field.panel.select(*POINT).distinct().selectExpr("*", "concat(lat, ' ', lon) AS point", "struct(*) AS own")
-    estimates = field.interpolate(field.at_all_hours(points), ["point"], skip_own=True).select(
-        "own.*", "hour", *each_parameter("{p} AS {p}_estimate", "{p}_km")
-    )
+    # Whole-number keys keep their partitioning from step to step; Spark reshuffles floating-point keys per window.
+    ids = "monotonically_increasing_id() AS point_id", "lat AS own_lat", "lon AS own_lon"
+    points = checkpointed(field.panel.select(*POINT).distinct().selectExpr("*", *ids))
+    hours = field.interpolate(field.periods.as_targets(points), ["point_id"], skip_own=True)
+    own_point = F.expr("own_lat AS lat"), F.expr("own_lon AS lon")
+    estimates = hours.select(*own_point, "hour", *each_parameter("{p} AS {p}_estimate", "{p}_km"))
     errors = each_parameter(
         "count({p} - {p}_estimate) AS {p}_hours",
         "avg(abs({p} - {p}_estimate)) AS {p}_mae",
@@ -165,69 +152,6 @@ def leave_one_out_errors(field: ForecastField) -> DataFrame:
     )
 
 
-def radius_coverage(
-    targets: DataFrame,
-    forecasts: DataFrame,
-    keys: Sequence[str],
-    radius_km: float = SEARCH_RADIUS_KM,
-    cell_capacity: int = CELL_CAPACITY,
-) -> DataFrame:
-    """Per target, the valid forecast rows and points within the radius during its hours, and how far they are.
-
-    Targets that ask the same question are answered once. A point is counted in the first layer in which it
-    has a row in range, which makes the number of distinct points a plain sum that whole cells can add to.
-    """
-    rows = valid_forecasts(forecasts).select(
-        *POINT, epoch_hour("forecast_timestamp").alias("hour"), F.expr("1 AS present")
-    )
-    row_counts = {f"rows_{offset}": offset for offset in range(_LAYER_HOURS)}
-    layers = _site_layers(
-        rows,
-        F.expr("max(hour) AS latest_hour"),
-        *(F.expr(f"count_if(pmod(hour, {_LAYER_HOURS}) = {offset}) AS {name}") for name, offset in row_counts.items()),
-    )
-    previous = F.lag("latest_hour", default=_NEVER).over(Window.partitionBy(*POINT).orderBy("layer"))
-    index = SiteIndex(layers.withColumns({"previous_hour": previous, "points": F.expr("1L")}), cell_capacity)
-
-    targets = checkpointed(targets.select(*keys, *_TARGET_COLUMNS))
-    questions = _target_layers(checkpointed(targets.select(*_TARGET_COLUMNS).distinct()), _layer_span(index.sites))
-    in_range = " + ".join(f"bit_get(wanted, {offset * _HOUR_BITS}) * {name}" for name, offset in row_counts.items())
-    answers = (
-        index.within(questions, _TARGET_COLUMNS, radius_km, ["previous_hour"], ["points", *row_counts])
-        .groupBy(*_TARGET_COLUMNS)
-        .agg(
-            F.expr(f"sum({in_range}) AS n_records"),
-            F.expr("sum(if(previous_hour < first_hour, points, 0)) AS n_points"),
-            F.expr("min(distance_km) AS nearest_km"),
-            F.expr("max(distance_km) AS furthest_km"),
-        )
-    )
-    answered = lookup_join(targets, checkpointed(answers), _TARGET_COLUMNS, keys, "left")
-    return answered.drop(*_TARGET_COLUMNS).fillna(0, ["n_records", "n_points"])
-
-
-def _site_layers(hours: DataFrame, *more: Column) -> DataFrame:
-    """Per point and layer, the mask of slots, from each hour's mask of `present` parameters."""
-    slots = F.expr(f"bit_or(shiftleft(bigint(present), int(pmod(hour, {_LAYER_HOURS})) * {_HOUR_BITS})) AS slots")
-    return hours.groupBy(*POINT, F.expr(f"floor(hour / {_LAYER_HOURS}) AS layer")).agg(slots, *more)
-
-
-def _layer_span(sites: DataFrame) -> tuple[int, int]:
-    """The first and last layer with a forecast; an empty span if there is none."""
-    return tuple(sites.selectExpr("coalesce(min(layer), 0)", "coalesce(max(layer), -1)").first())
-
-
-def _target_layers(targets: DataFrame, span: tuple[int, int]) -> DataFrame:
-    """One row per target and layer, with the slots it has `wanted`. Years outside the span cost nothing."""
-    first = f"greatest(floor(first_hour / {_LAYER_HOURS}), {span[0]})"
-    last = f"least(floor(last_hour / {_LAYER_HOURS}), {span[1]})"
-    skipped = f"int(greatest(first_hour - layer * {_LAYER_HOURS}, 0))"
-    reached = f"int(least(last_hour + 1 - layer * {_LAYER_HOURS}, {_LAYER_HOURS}))"
-    wanted = f"shiftleft(1L, {reached} * {_HOUR_BITS}) - shiftleft(1L, {skipped} * {_HOUR_BITS})"
-    layers = f"if(first_hour <= last_hour AND {first} <= {last}, sequence({first}, {last}), NULL)"
-    return targets.selectExpr("*", f"explode({layers}) AS layer").withColumn("wanted", F.expr(wanted))
-
-
 def _with_roles(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mark the slots in which a neighbour is `copied` (it is alone or an exact match) or `blended`."""
     target = Window.partitionBy(*keys, "layer")
@@ -236,17 +160,3 @@ def _with_roles(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.withColumns({"shared": shared, "exact": exact}).selectExpr(
         "*", "nearest_slots & (exact | ~shared) AS copied", "slots & shared & ~exact AS blended"
     )
-
-
-def _by_hour(shares: DataFrame) -> DataFrame:
-    """Split each layer into the hours in which the neighbour counts, cutting the masks down to that hour."""
-    masks = {
-        mask: F.expr(f"shiftright({mask}, offset * {_HOUR_BITS}) & {(1 << _HOUR_BITS) - 1}")
-        for mask in ("slots", "copied", "blended")
-    }
-    return (
-        shares.selectExpr("*", f"explode(sequence(0, {_LAYER_HOURS - 1})) AS offset")
-        .withColumns({"hour": F.expr(f"layer * {_LAYER_HOURS} + offset"), **masks})
-        .where("slots != 0")
-        .drop("layer", "offset")
-    )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsky.operators import assessment, interpolation, neighbours
+from fairsky.operators import assessment, coverage, interpolation, neighbours
 from fairsky.operators.forecast_table import UNCERTAINTY_FIGURES, forecasts_near, valid_forecasts
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.requests import REQUEST_KEY, check_requests, frequent_spots, request_targets
@@ -44,7 +44,7 @@ def home_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_radius_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much forecast there is around each request."""
-    return interpolation.radius_coverage(*_targets_and_forecasts(spark, data_dir), REQUEST_KEY)
+    return coverage.radius_coverage(*_targets_and_forecasts(spark, data_dir), REQUEST_KEY)
 
 
 def nearest_forecast_points(spark: SparkSession, data_dir: str) -> DataFrame:

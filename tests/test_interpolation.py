@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from fairsky.operators.coverage import radius_coverage
 from fairsky.operators.forecast_table import LOWER, UNCERTAINTY_FIGURES, forecasts_near
-from fairsky.operators.interpolation import ForecastField, leave_one_out_errors, long_forecast, radius_coverage
+from fairsky.operators.interpolation import ForecastField, leave_one_out_errors, long_forecast
 from fairsky.operators.neighbours import nearest_points
 from tests.building import INF, NAN, START, at, by, distance_km, forecast, rows, table
 
@@ -159,6 +160,13 @@ def test_methods_and_missing_figures_at_known_places(spark):
     assert (midway["forecast_value"], midway[LOWER]) == pytest.approx((27.998153, 21))
 
 
+def test_years_without_any_forecast_make_no_rows(spark):
+    records = [forecast(hour, DAVAO, "wind", 1.0) for hour in (-500_000, 0, 9)]
+    field = ForecastField(table(spark, "issued_forecasts", records))
+    targets = targets_table(spark, [(DAVAO, -900_000, 900_000)])
+    assert field.periods.target_layers(targets).count() == field.interpolate(targets, ["id"]).count() == 3
+
+
 def test_an_empty_forecast_gives_no_hours(spark):
     field = ForecastField(table(spark, "issued_forecasts", []))
     assert field.interpolate(targets_table(spark, [(DAVAO, 0, 5)]), ["id"], math.inf).isEmpty()
