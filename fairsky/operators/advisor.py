@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.functions.json_text import json_members, json_object, json_scalar, keep_last_of_repeated_keys
+from fairsky.operators.partitioning import spread_scan
 
 UNPARSED = "none"
 
@@ -54,10 +55,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def audit_verdicts(replies: DataFrame, assessments: DataFrame) -> DataFrame:
     """Per activity class, how the advisor's latest verdicts compare with those of the rules.
 
-    Replies are reduced to their verdict before they are shuffled, so no text travels.
+    Replies are reduced to their verdict before they are grouped by request.
     """
     stated = (
-        parse_replies(replies)
+        parse_replies(spread_scan(replies))
         .groupBy("request_id")
         .agg(F.expr("max(struct(replied_at, reply_id, suitable)).suitable AS stated"))
     )
