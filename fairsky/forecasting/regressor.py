@@ -58,10 +58,13 @@ def latest_hour(weather: DataFrame) -> int | None:
     return weather.agg(F.max("ts").alias("ts")).select(epoch_hour("ts")).first()[0]
 
 
-def future_scaffold(weather: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
-    """Every point for each of the `horizon` hours after the table's latest, with its calendar inputs."""
+def future_scaffold(weather: DataFrame, horizon: int = HORIZON_HOURS, per_point: bool = False) -> DataFrame:
+    """Every point for each of the `horizon` hours after the table's latest, with its calendar inputs.
+
+    With `per_point`, a point that stopped reporting early goes on from its own latest hour instead.
+    """
     points = weather.groupBy(*POINT).agg(F.max("ts").alias("ts"))
-    origin = points.agg(F.max(epoch_hour("ts"))).scalar()
+    origin = epoch_hour("ts") if per_point else points.agg(F.max(epoch_hour("ts"))).scalar()
     return (
         spread(points.select(*POINT, origin.alias("origin")))
         .withColumn("hour_offset", F.expr(f"explode(sequence(1, {horizon}))"))

@@ -10,21 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+# These can only be set before a session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+_FALLBACK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("fairsky").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("fairsky").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _FALLBACK_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

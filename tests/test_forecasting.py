@@ -171,6 +171,13 @@ def test_the_thorough_search_finds_cycles_spikes_and_steps(spark):
     assert np.mean(abs(weekends[2000:] - [row["forecast_value"] for row in ahead])) < 1.2
 
 
+@pytest.mark.parametrize(("per_point", "hours"), [(False, [5, 5]), (True, [2, 5])])
+def test_the_scaffold_starts_after_the_latest_hour_of_the_table_or_the_point(spark, per_point, hours):
+    weather = table(spark, "weather_data", history([1.0] * 2, (0.0, 0.0)) + history([1.0] * 5, (1.0, 0.0)))
+    scaffold = rows(regressor.future_scaffold(weather, 1, per_point), "lat")
+    assert [row["forecast_timestamp"] for row in scaffold] == [at(hour) for hour in hours]
+
+
 def test_grouped_least_squares_matches_numpy(spark):
     data = np.random.default_rng(4).uniform(0.1, 2, size=(60, 4))
     records = [{"key": place % 2, **dict(zip("abwy", row))} for place, row in enumerate(data)]
