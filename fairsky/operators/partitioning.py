@@ -10,12 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fairsky.session import checkpointed
+
 # A join key is split once it has more rows than this session setting allows one task.
 HOT_KEY_ROWS_SETTING = "fairsky.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Keys beyond this many of the most frequent hold under 0.4% of the rows each and are left whole.
-_HOT_KEYS_TRACKED = 256
+# A sketch finds this many hot keys on the way; only if there are more are all keys counted.
+_HOT_KEYS_SKETCHED = 256
+
+# `spread` gives a task at most about this much of the stored input, since the step after it multiplies the rows.
+SPREAD_BYTES_SETTING = "fairsky.spread.inputBytes"
+DEFAULT_SPREAD_BYTES = 16 * 2**20
+
+# What Spark reports as the size of a source that cannot tell.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def task_count(spark: SparkSession) -> int:
@@ -27,8 +36,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all tasks, by `keys` if any, ahead of a step that makes much work out of few bytes.
 
     Adaptive execution sizes partitions by bytes, so on its own it would hand such a step to a few tasks.
+    Beyond one task per core, their number grows with the files and checkpoints that the frame is made from.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    spark = frame.sparkSession
+    by_size = math.ceil(_input_bytes(frame) / int(spark.conf.get(SPREAD_BYTES_SETTING, str(DEFAULT_SPREAD_BYTES))))
+    return frame.repartition(max(task_count(spark), by_size), *keys)
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
@@ -72,19 +84,41 @@ def large_lookup_join(
     """
     spark, keys = facts.sparkSession, list(on)
     key_hash = f"xxhash64({', '.join(keys)})"
-    size, frequent = facts.selectExpr(_total_bytes(facts), f"approx_top_k({key_hash}, {_HOT_KEYS_TRACKED})").first()
+    size, frequent = facts.selectExpr(_total_bytes(facts), f"approx_top_k({key_hash}, {_HOT_KEYS_SKETCHED})").first()
     if how == "inner" and size <= _broadcast_limit(spark):
         return F.broadcast(facts).join(lookup, keys)
 
     task_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most = task_count(spark)
-    hot = [f"{key}L, {min(math.ceil(rows / task_rows), most)}" for key, rows in frequent if rows > task_rows]
-    if hot:
-        splits = F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {key_hash}), 1)")
-        facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by), splits))
-        lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-        keys.append("salt")
-    return facts.join(lookup.hint("merge"), keys, how).drop("salt")
+    hot = [f"{key}L, {math.ceil(rows / task_rows)}" for key, rows in frequent if rows > task_rows]
+    if not hot:
+        return facts.join(lookup.hint("merge"), keys, how)
+    sides = [side.withColumn("key_hash", F.expr(key_hash)) for side in (facts, lookup)]
+    if len(hot) < _HOT_KEYS_SKETCHED:
+        wanted = F.expr(f"try_element_at(map({', '.join(hot)}), key_hash)")
+        facts, lookup = (side.withColumn("splits", wanted) for side in sides)
+    else:
+        counted = sides[0].groupBy("key_hash").agg(F.ceil(F.count("*") / task_rows).alias("splits"))
+        counted = checkpointed(counted.where("splits > 1"))
+        counted = F.broadcast(counted) if fits_broadcast(counted) else counted
+        facts, lookup = (side.join(counted, "key_hash", "left") for side in sides)
+    splits = F.expr(f"int(least(coalesce(splits, 1), {task_count(spark)}))")
+    facts = facts.withColumn("salt", F.pmod(F.hash(*spread_by), splits)).drop("key_hash", "splits")
+    lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), splits - 1))).drop("key_hash", "splits")
+    return facts.join(lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The stored size of what a frame reads. Unlike the optimizer's estimates, it does not multiply at joins."""
+    context, total = frame.sparkSession.sparkContext, 0
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() in ("LogicalRelation", "Range"):
+            total += int(str(leaf.computeStats().sizeInBytes())) % _UNKNOWN_SIZE
+        elif leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            path = context._jvm.org.apache.hadoop.fs.Path(leaf.rdd().getCheckpointFile().get())
+            total += path.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return total
 
 
 def _total_bytes(frame: DataFrame) -> str:

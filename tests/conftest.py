@@ -27,14 +27,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """Tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return data_folder("odd")
 
 
 @pytest.fixture
@@ -43,11 +57,30 @@ def warehouse(spark):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(settings):
     """Take the paths meant for large data: nothing counts as small, and a few rows make a key hot."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"})
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keep small shuffles spread over all their partitions, as large ones would be."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

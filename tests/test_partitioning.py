@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fairsky.operators.partitioning import fits_broadcast, lookup_join
+from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, fits_broadcast, lookup_join, spread, task_count
 from fairsky.operators.ranking import with_descending_rank, with_rows_before
+from fairsky.session import checkpointed
 from tests.building import rows, table
 
 
@@ -19,6 +20,21 @@ def test_salting_splits_a_hot_key_and_changes_no_row(spark, as_if_large, how):
     assert rows(joined, "id", "detail") == rows(facts.join(lookup, "key", how), "id", "detail")
 
 
+def test_hundreds_of_hot_keys_are_all_split(spark, as_if_large, many_partitions):
+    facts, lookup = spark.range(30_000).selectExpr("id", "id % 300 AS key"), spark.range(300).toDF("key")
+    joined = checkpointed(lookup_join(facts, lookup, ["key"], ["id"]).withColumn("task", F.spark_partition_id()))
+    per_key = rows(joined.groupBy("key").agg(F.count("*").alias("n_rows"), F.count_distinct("task").alias("n_tasks")))
+    assert len(per_key) == 300 and all(key["n_rows"] == 100 and key["n_tasks"] > 1 for key in per_key)
+
+
+def test_larger_inputs_are_spread_over_more_tasks(spark, warehouse, settings):
+    settings({SPREAD_BYTES_SETTING: "20000"})
+    few, many = (spark.range(count).selectExpr("xxhash64(id) AS noise") for count in (10, 100_000))
+    assert spread(checkpointed(few)).rdd.getNumPartitions() == task_count(spark)
+    for stored in (checkpointed(many), warehouse.write("many", many)):
+        assert spread(stored).rdd.getNumPartitions() >= 40
+
+
 def test_few_facts_are_brought_to_a_large_lookup(spark):
     joined = lookup_join(spark.range(3), spark.range(5_000_000).selectExpr("id", "-id AS detail"), ["id"], ["id"])
     assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
@@ -30,12 +46,8 @@ def test_a_few_rows_of_long_text_are_too_large_to_broadcast(spark):
     assert not fits_broadcast(spark.range(40).selectExpr("array(repeat('x', 1000000 + int(id))) AS texts"))
 
 
-def test_rows_are_counted_on_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        counted = rows(with_rows_before(spark.range(1000), F.desc("id"), F.lit(1)), "rows_before")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_rows_are_counted_on_across_partitions(spark, many_partitions):
+    counted = rows(with_rows_before(spark.range(1000), F.desc("id"), F.lit(1)), "rows_before")
     assert counted == [{"id": 999 - place, "rows_before": place} for place in range(1000)]
 
 
