@@ -32,7 +32,7 @@ _PATH = list(_BRANCHES)
 
 
 def merkle_trees(spark: SparkSession, replicas: Mapping[str, str]) -> list[DataFrame]:
-    """The trees of replicas, given as name: folder. Table d has the `replica`, path and `digest` of nodes at depth d."""
+    """The trees of replicas, given as name: folder. Table d has `replica`, path and `digest` for depth d."""
     records = (
         read_warc(spark, folder, with_content=False).drop("headers", "content").withColumn("replica", F.lit(name))
         for name, folder in replicas.items()

@@ -111,9 +111,7 @@ def _encode(vocabulary: PieceVocabulary, texts: list[str], keys: np.ndarray, k:
         "n_tokens": sizes[by_text[:-1]],
         "log_probs": list(log_probs),
         "log_inclusions": list(log_inclusions),
-        "round_trip": [
-            all(other == text for other in read_back[start:stop]) for text, start, stop in zip(texts, by_text, by_text[1:])
-        ],
+        "round_trip": [set(read_back[start:stop]) == {text} for text, start, stop in zip(texts, by_text, by_text[1:])],
     }
 
 
