@@ -12,37 +12,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.forecasting import arima
-from fairsky.forecasting.profiles import CYCLE, with_interval
+from fairsky.forecasting.profiles import CYCLE
 from fairsky.functions.values import NOISE
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
-from fairsky.operators.partitioning import lookup_join
+from fairsky.operators.partitioning import lookup_join, spread
 from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, POINT, SERIES
 from fairsky.session import checkpointed
 
 
 @dataclass(frozen=True)
 class Cycle:
-    """A cycle of `hours`, described by `phases` means. Values within `memory_hours` count as one piece of evidence."""
+    """A cycle of `hours`, cut into `parts` that each have their own mean for every hour of day.
+
+    The shape of the day can thus change through the year, as that of sunshine does.
+    """
 
     name: str
     hours: int
-    phases: int
-    memory_hours: int
+    parts: int
 
     @property
     def phase_sql(self) -> str:
-        return f"int(pmod(hour, {self.hours}) * {self.phases} div {self.hours})"
+        return f"int(pmod(hour, {self.hours}) * {self.parts} div {self.hours} * {CYCLE} + pmod(hour, {CYCLE}))"
 
     def effect_sql(self, prefix: str = "") -> str:
-        return f"coalesce({prefix}{self.name}_effects[{self.phase_sql}], 0)"
+        return f"coalesce(get({prefix}{self.name}_effects, {self.phase_sql}), 0)"
 
 
-DAILY = Cycle("daily", 24, 24, 1)
-WEEKLY = Cycle("weekly", 168, 7, 24)
-YEARLY = Cycle("yearly", 8766, 24, 24)
+DAILY = Cycle("daily", 24, 1)
+WEEKLY = Cycle("weekly", 168, 7)
+YEARLY = Cycle("yearly", 8766, 24)
 CYCLES = (DAILY, WEEKLY, YEARLY)
 
-# A cycle counts if it was seen twice and explains this many times the variance that chance would.
+# A cycle counts if the series spans it twice and it explains this many times the variance that chance would.
 CYCLE_EVIDENCE = 4
 
 # A spike stands this many standard deviations clear of both its neighbours.
@@ -78,40 +80,52 @@ def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFra
 
 
 def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """Forecast from `search_models`, putting the weekly and yearly cycles back."""
-    steps = arima.forecast(models, horizon, confidence_level)
-    steps = steps.withColumn(
-        "forecast_value", F.expr(f"forecast_value + {WEEKLY.effect_sql()} + {YEARLY.effect_sql()}")
-    )
-    return with_interval(steps, confidence_level).select(*arima.FORECAST_COLUMNS)
+    """Forecast from `search_models`, putting back the cycles that were found."""
+    cycles = " + ".join(cycle.effect_sql() for cycle in CYCLES)
+    return arima.forecast(models, horizon, confidence_level, cycles).select(*arima.FORECAST_COLUMNS)
 
 
 def detect_cycles(panel: DataFrame) -> DataFrame:
-    """Per series, the `seasonal_periods` found, each cycle's share of the variance and, if found, its effects."""
+    """Per series, the `seasonal_periods` found, each cycle's strength and, if found, its effects.
+
+    The daily cycle is measured against the series' mean, and the longer ones against its usual day. A strength is
+    the share that a cycle explains of the variance around that base.
+    """
     names = parameters_in(panel)
     phases = ", ".join(f"{place}, {cycle.phase_sql}" for place, cycle in enumerate(CYCLES))
-    same_cycle = Window.partitionBy(*SERIES, "cycle")
+    same_base = Window.partitionBy(*SERIES, "cycle", F.expr(f"if(cycle = 0, 0, phase % {CYCLE})"))
+    statistics = {
+        "n": "count({p})",
+        "mean": "avg({p})",
+        "variance": "var_pop({p})",
+        "first": "min(nvl2({p}, hour, NULL))",
+        "last": "max(nvl2({p}, hour, NULL))",
+    }
+    # Each known effect is preceded by a zero for every phase without values since the last known one.
+    padded = "array_append(array_repeat(0D, known.phase - coalesce(get(effects, i - 1).phase, -1) - 1), known.effect)"
     by_cycle = (
-        panel.selectExpr("*", f"stack({len(CYCLES)}, {phases}) AS (cycle, phase)")
+        spread(panel, *POINT)
+        .selectExpr("*", f"stack({len(CYCLES)}, {phases}) AS (cycle, phase)")
         .groupBy(*POINT, "cycle", "phase")
-        .agg(*each_parameter("count({p}) AS {p}_n", "avg({p}) AS {p}_mean", "var_pop({p}) AS {p}_var", names=names))
-        .select(*POINT, "cycle", "phase", parameter_rows(names, n="{p}_n", mean="{p}_mean", variance="{p}_var"))
+        .agg(*each_parameter(*(f"{sql} AS {{p}}_{name}" for name, sql in statistics.items()), names=names))
+        .select(*POINT, "cycle", "phase", parameter_rows(names, **{name: f"{{p}}_{name}" for name in statistics}))
         .where("n > 0")
-        .withColumn("effect", F.col("mean") - F.expr("sum(n * mean)").over(same_cycle) / F.sum("n").over(same_cycle))
+        .withColumn("effect", F.col("mean") - F.expr("sum(n * mean)").over(same_base) / F.sum("n").over(same_base))
         .groupBy(*SERIES, "cycle")
         .agg(
-            F.expr("sum(n) AS n"),
+            F.expr("max(last) - min(first) + 1 AS span"),
+            F.expr(f"(count(*) - if(cycle = 0, 1, size(collect_set(phase % {CYCLE})))) / sum(n) AS by_chance"),
             F.expr("sum(n * effect * effect) / sum(n) AS explained"),
             F.expr("sum(n * (effect * effect + variance)) / sum(n) AS total"),
-            F.expr("map_from_entries(collect_list(struct(phase, effect))) AS effects"),
+            F.expr("sort_array(collect_list(struct(phase, effect))) AS effects"),
         )
         .withColumn("strength", F.expr(f"if(total > {NOISE}, explained / total, 0)"))
-        .withColumn("effects", F.expr(f"transform(sequence(0, {CYCLE - 1}), phase -> try_element_at(effects, phase))"))
+        .withColumn("effects", F.expr(f"flatten(transform(effects, (known, i) -> {padded}))"))
     )
     summary = []
     for place, cycle in enumerate(CYCLES):
-        by_chance = f"{(cycle.phases - 1) * cycle.memory_hours} / n"
-        found = f"n >= {2 * cycle.hours} AND strength > least({CYCLE_EVIDENCE} * {by_chance}, 0.9)"
+        twice = 2 * (cycle.hours - cycle.hours % CYCLE)
+        found = f"span >= {twice} AND strength > least({CYCLE_EVIDENCE} * by_chance, 0.9)"
         summary.append(F.expr(f"max(if(cycle = {place}, strength, NULL)) AS {cycle.name}_strength"))
         summary.append(F.expr(f"first(if(cycle = {place} AND {found}, effects, NULL), true) AS {cycle.name}_effects"))
     periods = ", ".join(f"nvl2({cycle.name}_effects, '{cycle.name}', NULL)" for cycle in CYCLES)
@@ -120,14 +134,14 @@ def detect_cycles(panel: DataFrame) -> DataFrame:
 
 
 def _remove_cycles(panel: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Take the detected cycles out of every value, keeping the daily one aside in `<parameter>_daily`."""
+    """Take the detected cycles out of every value."""
     names = parameters_in(panel)
     effects = [
         f"first(if(parameter = '{{p}}', {c.name}_effects, NULL), true) AS {{p}}_{c.name}_effects" for c in CYCLES
     ]
     by_point = checkpointed(cycles.groupBy(*POINT).agg(*each_parameter(*effects, names=names)))
     remainder = " - ".join(["{p}", *(cycle.effect_sql("{p}_") for cycle in CYCLES)])
-    columns = each_parameter(f"{remainder} AS {{p}}", DAILY.effect_sql("{p}_") + " AS {p}_daily", names=names)
+    columns = each_parameter(f"{remainder} AS {{p}}", names=names)
     return lookup_join(panel, by_point, POINT, ["hour"]).select(*POINT, "hour", *columns)
 
 
@@ -141,12 +155,12 @@ def _replace_spikes(panel: DataFrame) -> DataFrame:
     )
     median = "greatest(least({p}_before, {p}_after), least(greatest({p}_before, {p}_after), {p}))"
     flagged = _derive(neighbours, spike=f"abs({{p}} - {median}) > {SPIKE_DEVIATIONS} * {{p}}_deviation + {NOISE}")
-    kept = f"if({{p}}_spike, {median}, {{p}}) AS {{p}}", "{p}_daily", "{p}_spike"
+    kept = f"if({{p}}_spike, {median}, {{p}}) AS {{p}}", "{p}_spike"
     return flagged.select(*POINT, "hour", *each_parameter(*kept, names=parameters_in(panel)))
 
 
 def _level_steps(panel: DataFrame) -> DataFrame:
-    """Lift what precedes a series' clearest step to the level after it, and put the daily cycle back.
+    """Lift what precedes a series' clearest step to the level after it.
 
     A gradual trend also separates the means of two sides, but a step does most of that from one value to the
     next. `<parameter>_step` holds its size at the hour where it occurs.
@@ -172,7 +186,7 @@ def _level_steps(panel: DataFrame) -> DataFrame:
     )
     steps = _derive(shifts, best=f"max(if({is_step}, struct({explained}, hour, {{p}}_shift AS shift), NULL)) {_WHOLE}")
     kept = (
-        "{p} + {p}_daily + if(hour < {p}_best.hour, {p}_best.shift, 0) AS {p}",
+        "{p} + if(hour < {p}_best.hour, {p}_best.shift, 0) AS {p}",
         "if(hour = {p}_best.hour, {p}_best.shift, NULL) AS {p}_step",
         "{p}_spike",
     )

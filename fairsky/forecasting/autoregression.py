@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsky.forecasting import arma
 from fairsky.forecasting.arima import roll_forward
 from fairsky.forecasting.moments import HAS_DYNAMICS, summarise_series
 from fairsky.forecasting.profiles import with_interval
@@ -26,15 +27,14 @@ def autoregressive_forecast(
     models = _with_best_order(panel, MAX_AR_ORDER).selectExpr(
         *SERIES,
         "profile",
-        "transform(recent, residual -> nanvl(residual, 0)) AS recent",
+        f"transform(slice(residuals, -{MAX_AR_ORDER}, {MAX_AR_ORDER}), residual -> nanvl(residual, 0)) AS recent",
         "phi AS ar",
         "cast(array() AS array<double>) AS ma",
-        "0 AS d",
         "sigma2 AS variance",
         "timestamp_seconds(last_hour * 3600) AS last_ts",
         "1 AS step_hours",
         f"{horizon} AS horizon",
-    )
+    ).withColumn("state", arma.final_state("ar", "ma", "0", "0", "recent"))
     value = snap_to_zero(F.col("forecast_value")).alias("forecast_value")
     forecasts = roll_forward(models).select(*SERIES, "forecast_timestamp", value, "standard_error")
     return with_interval(forecasts, confidence_level)

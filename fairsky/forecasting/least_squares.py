@@ -24,7 +24,7 @@ def fit_linear_models(
     weight: str = "1",
     penalty: float = 1e-4,
 ) -> DataFrame:
-    """Per group: the `coefficients` (intercept first), `n_rows`, and the target's `mean`, `lowest` and `highest`.
+    """Per group: the `coefficients` (intercept first), `n_rows`, and the target's `mean`.
 
     Features, target and weight are SQL expressions without nulls. Features should be of the order of 1,
     since all but the intercept are shrunk by the same `penalty`.
@@ -37,8 +37,10 @@ def fit_linear_models(
         moments = np.zeros((len(sums), size, size))
         moments[:, upper[0], upper[1]] = moments[:, upper[1], upper[0]] = to_matrix(sums)
         moments /= moments[:, :1, :1]
-        shrinkage = np.diag([0] + [penalty] * (size - 2))
-        return to_lists(np.linalg.solve(moments[:, :-1, :-1] + shrinkage, moments[:, :-1, -1:])[:, :, 0])
+        means = moments[:, 0, 1:]
+        covariances = moments[:, 1:-1, 1:] - means[:, :-1, None] * means[:, None, :]
+        slopes = np.linalg.solve(covariances[:, :, :-1] + penalty * np.eye(size - 2), covariances[:, :, -1:])[:, :, 0]
+        return to_lists(np.column_stack([means[:, -1] - (slopes * means[:, :-1]).sum(axis=1), slopes]))
 
     products = ", ".join(f"sum(weight * term_{i} * term_{j})" for i, j in zip(*upper))
     return (
@@ -48,8 +50,6 @@ def fit_linear_models(
             F.expr(f"array({products}) AS sums"),
             F.expr("count(*) AS n_rows"),
             F.expr(f"sum(weight * term_{size - 1}) / sum(weight) AS mean"),
-            F.expr(f"min(term_{size - 1}) AS lowest"),
-            F.expr(f"max(term_{size - 1}) AS highest"),
         )
         .withColumn("coefficients", F.arrow_udf(solve, "array<double>")("sums"))
         .drop("sums")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.functions.times import hour_start
@@ -12,7 +12,7 @@ from fairsky.functions.values import snap_to_zero
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
 from fairsky.operators.forecast_table import LOWER, UPPER
 from fairsky.operators.partitioning import spread
-from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, POINT, SERIES
+from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, NEVER_NEGATIVE, POINT, SERIES
 
 CYCLE = 24
 
@@ -76,6 +76,12 @@ def usual_value() -> Column:
     return F.expr(f"profile[int(pmod(hour, {CYCLE}))]")
 
 
+def physically_possible(prediction: Column) -> Column:
+    """Censor a prediction at zero if the row's `parameter` cannot be negative, as its training `mean` confirms."""
+    censored = F.col("parameter").isin(*NEVER_NEGATIVE) & (F.col("mean") >= 0)
+    return F.greatest(prediction, F.when(censored, 0.0))
+
+
 def with_interval(forecasts: DataFrame, confidence_level: float) -> DataFrame:
     """Add the bounds of the normal prediction interval at the given level."""
     if not 0 < confidence_level < 1:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.forecasting.least_squares import fit_linear_models, linear_prediction
+from fairsky.forecasting.profiles import physically_possible
 from fairsky.functions.times import epoch_hour, hour_date, hour_start
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
 from fairsky.operators.partitioning import spread
@@ -129,11 +130,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _by_parameter(models: DataFrame) -> Column:
     """The models, at most one for each of the six parameters, as a map that every task can consult."""
-    entries = F.expr("collect_list(struct(parameter, struct(coefficients, lowest, highest)))")
+    entries = F.expr("collect_list(struct(parameter, struct(coefficients, mean)))")
     return models.agg(F.map_from_entries(entries)).scalar()
 
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
-    """Predictions are held within the training range, since requests may lie far from any training point."""
-    held = F.least(F.greatest(linear_prediction(list(_FEATURES)), "lowest"), "highest")
-    return rows.select("*", "model.*").withColumn("forecast_value", held)
+    prediction = physically_possible(linear_prediction(list(_FEATURES)))
+    return rows.select("*", "model.*").withColumn("forecast_value", prediction)

@@ -37,6 +37,7 @@ PARAMETER_NAMES = tuple(parameter.name for parameter in PARAMETERS)
 VALUE_COLUMNS = tuple(parameter.column for parameter in PARAMETERS)
 UNITS = {parameter.name: parameter.unit for parameter in PARAMETERS}
 MODEL_NAMES = {parameter.name: parameter.model_name for parameter in PARAMETERS}
+NEVER_NEGATIVE = tuple(name for name in PARAMETER_NAMES if name != "temperature")
 
 POINT = ("lat", "lon")
 SERIES = ("lat", "lon", "parameter")

@@ -79,7 +79,7 @@ def auto_arima_search(spark: SparkSession, data_dir: str) -> DataFrame:
     models = automatic.search_models(training_panel(_weather(spark, data_dir))).where("trained")
     cycles = ["seasonal_periods", *(f"{cycle.name}_strength" for cycle in automatic.CYCLES)]
     repairs = ["n_missing_hours", "n_spikes", "step_ts", "step_size"]
-    fit = ["p", "d", "q", "seasonal_p", "ar", "ma", "variance", "aic", "n_candidates"]
+    fit = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "ar", "ma", "variance", "aic", "n_candidates"]
     return models.select(*SERIES, "n_hours", *cycles, *repairs, *fit)
 
 

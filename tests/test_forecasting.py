@@ -11,10 +11,12 @@ from fairsky.forecasting.least_squares import fit_linear_models
 from fairsky.functions.times import utc_hour
 from fairsky.operators.forecast_table import LOWER, UPPER
 from fairsky.operators.panel import long_series, series_values, training_panel
+from fairsky.operators.requests import check_requests
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.plans import training
 from fairsky.queries import models as queries
 from fairsky.queries.settings import HOLDOUT_START
+from fairsky.session import checkpointed
 from fairsky.sources.tables import read_table
 from tests.building import at, by, history, rows, table
 
@@ -139,10 +141,79 @@ def test_forecasts_of_odd_series_are_finite_ordered_and_ever_less_certain(spark)
         assert [row["forecast_timestamp"] for row in own] == [at(int(hours[-1]) + step) for step in range(1, 337)]
         errors = np.array([row["standard_error"] for row in own])
         assert np.isfinite(errors).all() and (np.diff(errors) >= 0).all()
-        assert all(y.min() <= row["forecast_value"] <= y.max() for row in own)
+        assert all(y.min() - np.ptp(y) <= row["forecast_value"] <= y.max() + np.ptp(y) for row in own)
         np.testing.assert_allclose([row[UPPER] - row["forecast_value"] for row in own], 1.645 * errors, rtol=1e-3)
 
 
+def test_a_model_with_a_long_memory_starts_from_its_whole_history(spark):
+    values = with_gaps(simulate(3000, ma=-0.97), lambda hour: hour in (1000, 2960))
+    models = arima.train_models(panel_of(spark, values), max_order=1)
+    (model,) = rows(models)
+    assert (model["p"], model["d"], model["ma"]) == (0, 0, pytest.approx([-0.95], abs=0.04))
+    error = 0.0
+    for hour, value in enumerate(values):
+        error = 0.0 if value is None else value - model["profile"][hour % 24] - model["ma"][0] * error
+    expected = model["profile"][3000 % 24] + model["ma"][0] * error
+    assert rows(arima.forecast(models, 1))[0]["forecast_value"] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_warming_series_may_forecast_a_new_high(spark):
+    warming = simulate(605, ar=0.9) + 0.2 * np.maximum(np.arange(605) - 500, 0)
+    ahead = rows(arima.forecast(arima.train_models(panel_of(spark, warming)), 24))
+    assert max(row["forecast_value"] for row in ahead) > warming.max()
+
+
+def test_seasonal_terms_and_differences_are_recovered(spark):
+    def process(ar, ma, seed):
+        shocks, values = np.random.default_rng(seed).normal(size=9000), np.zeros(9000)
+        for now in range(25, 9000):
+            values[now] = shocks[now] + sum(weight * values[now - lag] for lag, weight in ar.items())
+            values[now] += sum(weight * shocks[now - lag] for lag, weight in ma.items())
+        return values
+
+    series = process({1: 0.5, 24: 0.6, 25: -0.3}, {}, 1), process({1: 0.5}, {24: 0.5}, 2), process({24: 1}, {1: 0.4}, 3)
+    models = checkpointed(arima.train_models(panel_of(spark, *series), max_order=1, seasonal=True))
+    first, second, third = rows(models, "lat")
+    assert [first["ar"][lag - 1] for lag in (1, 24, 25)] == pytest.approx([0.5, 0.6, -0.3], abs=0.05)
+    assert (second["seasonal_q"], second["ma"][23]) == (1, pytest.approx(0.5, abs=0.05))
+    assert [model["seasonal_d"] for model in (first, second, third)] == [0, 0, 1]
+    assert [model["variance"] for model in (first, second, third)] == pytest.approx([1, 1, 1], abs=0.06)
+    ahead = [row["forecast_value"] for row in rows(arima.forecast(models.where("lat = 2"), 48), "hour")]
+    assert ahead[25:] == pytest.approx(series[2][-23:], abs=0.2)
+
+
+def test_sunshine_keeps_its_dark_nights_and_its_seasonal_peak(spark):
+    hours = np.arange(2 * 8760 + 336)
+    daylight = np.maximum(np.sin((hours % 24 - 6) * np.pi / 12), 0)
+    clear_sky = daylight * (400 - 200 * np.cos(hours * 2 * np.pi / 8766))
+    measured = clear_sky * np.random.default_rng(0).uniform(0.8, 1.2, len(hours))
+    readings = history(with_gaps(measured[:-336], lambda hour: hour % 7 == 3), parameter="solar_radiation")
+    panel = training_panel(table(spark, "weather_data", readings), ["solar_radiation"])
+    models = checkpointed(automatic.search_models(panel))
+    assert rows(models)[0]["seasonal_periods"] == ["daily", "yearly"]
+    thorough, plain = (
+        np.array([row["forecast_value"] for row in rows(frame, "forecast_timestamp")])
+        for frame in (automatic.forecast(models), arima.forecast(arima.train_models(panel)))
+    )
+    assert min(thorough.min(), plain.min()) >= 0 and thorough[daylight[-336:] == 0].max() < 5
+    assert thorough.max() == pytest.approx(clear_sky[-336:].max(), rel=0.15)
+    assert abs(thorough - measured[-336:]).mean() < abs(plain - measured[-336:]).mean() / 2
+
+
+def test_the_thorough_models_do_as_well_as_the_plain_ones_on_held_back_history(spark, small_data):
+    weather, names = read_table(spark, small_data, "weather_data"), ["temperature", "humidity", "solar_radiation"]
+    past = training_panel(weather, names, before=HOLDOUT_START)
+    actual = series_values(training_panel(weather, names, since=HOLDOUT_START))
+
+    def errors(forecasts):
+        pairs = forecasts.withColumnRenamed("forecast_timestamp", "ts").join(actual, ["lat", "lon", "parameter", "ts"])
+        return dict(pairs.groupBy("parameter").agg(F.expr("avg(abs(forecast_value - value))")).collect())
+
+    thorough = errors(automatic.forecast(automatic.search_models(past)))
+    plain = errors(arima.forecast(arima.train_models(past)))
+    assert all(thorough[name] <= 1.02 * plain[name] for name in names), (thorough, plain)
+
+
 def test_series_with_different_horizons_share_a_batch(spark):
     models = arima.train_models(panel_of(spark, *(simulate(100, ar=0.9, seed=seed) for seed in range(24))))
     mixed = by(arima.forecast(models.withColumn("steps", F.expr("int(lat) * 2 + 1")), "steps"), "lat", "hour")
@@ -248,7 +319,13 @@ def test_the_shared_model_answers_every_valid_request_within_its_horizon(spark,
     lowest, highest = training_panel(weather).selectExpr("min(temperature)", "max(temperature)").first()
     origin = regressor.latest_hour(weather)
     predicted = rows(queries.regressor_request_forecast(spark, tiny_data))
-    assert predicted and all(lowest <= row["temperature_c"] <= highest for row in predicted)
-    assert all(origin < row["forecast_timestamp"].timestamp() / 3600 <= origin + 336 for row in predicted)
+    assert np.mean([2 * lowest - highest <= row["temperature_c"] <= 2 * highest - lowest for row in predicted]) >= 0.99
+    asked = rows(check_requests(read_table(spark, tiny_data, "activity_requests")).where("valid"))
+    assert sorted((row["request_id"], row["forecast_timestamp"].timestamp()) for row in predicted) == sorted(
+        (request["request_id"], hour * 3600)
+        for request in asked
+        for hour in range(origin + 1, origin + 337)
+        if request["start_ts"].timestamp() <= hour * 3600 <= request["end_ts"].timestamp()
+    )
     spots = {(row["latitude"], row["longitude"], row["forecast_timestamp"], row["temperature_c"]) for row in predicted}
     assert len(spots) == len({spot[:3] for spot in spots})
