@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate, chain, count
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -15,14 +17,17 @@ from pyspark.sql import functions as F
 
 from fairsky.functions.geo import haversine_sql
 from fairsky.plans.reporting import log, with_iso_times
+from fairsky.plans.sql_guard import RefusedQuestion, check_confined
 from fairsky.session import checkpointed
 
-ROW_CAP = 100
+PAGE_ROWS = 100
+
+_QUOTED_OR_SEMICOLON = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|;""", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Answer:
-    """The first rows of a result, numbered in `row_no`, and its full size; or what went wrong."""
+    """The rows of a result, numbered in `row_no`, and its full size; or what went wrong."""
 
     elapsed_ms: int
     rows: DataFrame | None = None
@@ -43,24 +48,30 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def ask(
-    question: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None, row_cap: int = ROW_CAP
+    question: str,
+    tables: Mapping[str, DataFrame],
+    parameters: Mapping[str, Any] | None = None,
+    row_cap: int | None = None,
 ) -> Answer:
-    """Run a query with `:named` parameters over the given tables. Times come back as ISO text.
+    """Run a query with `:named` parameters over the given tables, and nothing else; see `sql_guard`.
 
-    The text becomes the body of a WITH clause that names the tables. That leaves the session's views alone,
-    and makes anything but a query, such as a DROP or INSERT, a syntax error.
+    All rows are returned unless a `row_cap` asks for the first page only. Times come back as ISO text, and a column
+    whose name is taken gets a number, as in `ts_2`. The text becomes the body of a WITH clause that names the
+    tables, which leaves the session's views alone.
     """
     spark = next(iter(tables.values())).sparkSession
+    body = _QUOTED_OR_SEMICOLON.sub(lambda found: found[1] or " ", question)
     views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    template = f"WITH {views} (\n{body.replace('{', '{{').replace('}', '}}')}\n)"
     started = time.monotonic()
     try:
-        result = spark.sql(f"WITH {views} (\n{body}\n)", dict(parameters or {}), **tables)
-        first = with_iso_times(result.limit(row_cap).coalesce(1))
-        rows = checkpointed(first.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*"))
-        shown = rows.count()
-        outcome = {"rows": rows, "total_rows": shown if shown < row_cap else result.count()}
-    except (PySparkException, Py4JJavaError) as error:
+        check_confined(spark, template.format(**{name: name for name in tables}), tables)
+        register_functions(spark)
+        result = spark.sql(template, dict(parameters or {}), **tables)
+        named = with_iso_times(result.toDF(*_distinct_names(result.columns)))
+        rows, shown = _numbered(named if row_cap is None else named.limit(row_cap))
+        outcome = {"rows": rows, "total_rows": result.count() if shown == row_cap else shown}
+    except (PySparkException, Py4JJavaError, RefusedQuestion) as error:
         outcome = {"error_type": type(error).__name__, "error": str(error).strip().split("\n\t")[0]}
     answer = Answer(round((time.monotonic() - started) * 1000), **outcome)
     log.info("question answered in %d ms: %s", answer.elapsed_ms, answer.error or f"{answer.total_rows} rows")
@@ -70,23 +81,43 @@ def ask(
 def ask_all(
     questions: Mapping[str, str], tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """One record per named question: its first `rows` as JSON texts and its size, or its error."""
-    spark = next(iter(tables.values())).sparkSession
+    """Every result row of every named question, as JSON text in `row`.
+
+    A question that fails or finds nothing has one record, without a `row_no`.
+    """
+    one_row = next(iter(tables.values())).sparkSession.range(1, numPartitions=1)
 
-    def record(name: str, answer: Answer) -> DataFrame:
-        if answer.success:
-            texts = answer.rows.selectExpr("row_no", "to_json(struct(* EXCEPT (row_no))) AS text")
-            rows = texts.selectExpr("sort_array(collect_list(struct(row_no, text))).text AS rows")
-        else:
-            rows = spark.sql("SELECT cast(NULL AS array<string>) AS rows")
+    def answer_rows(name: str, answer: Answer) -> DataFrame:
+        rows = one_row.selectExpr("bigint(NULL) AS row_no", "string(NULL) AS row")
+        if answer.total_rows:
+            rows = answer.rows.selectExpr("row_no", "to_json(struct(* EXCEPT (row_no))) AS row")
         return rows.select(
             F.lit(name).alias("question"),
             F.lit(answer.success).alias("success"),
             F.lit(answer.total_rows).cast("bigint").alias("total_rows"),
-            "rows",
+            "row_no",
+            "row",
             F.lit(answer.error_type).cast("string").alias("error_type"),
             F.lit(answer.error).cast("string").alias("error"),
         )
 
-    answered = [record(name, ask(sql, tables, parameters)) for name, sql in questions.items()]
+    answered = [answer_rows(name, ask(sql, tables, parameters)) for name, sql in questions.items()]
     return reduce(DataFrame.unionByName, answered)
+
+
+def _distinct_names(columns: list[str]) -> list[str]:
+    names = ["row_no"]
+    for column in columns:
+        options = chain([column], (f"{column}_{number}" for number in count(2)))
+        names.append(next(option for option in options if option.lower() not in map(str.lower, names)))
+    return names[1:]
+
+
+def _numbered(result: DataFrame) -> tuple[DataFrame, int]:
+    """Number rows in the order they have, and count them. Only one count per partition is fetched."""
+    # An increasing id holds the partition's number above the row's place in it.
+    stored = checkpointed(result.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
+    part, place = F.shiftright("id", 33).cast("int"), F.col("id") % 2**33
+    sizes = dict(stored.groupBy(part).count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    return stored.select((F.lit(before)[part] + place + 1).alias("row_no"), "row.*"), before[-1]

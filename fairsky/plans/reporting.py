@@ -34,7 +34,8 @@ def finished(job: str, rows: DataFrame, **report: Any) -> JobResult:
 
 def with_iso_times(frame: DataFrame) -> DataFrame:
     """The same rows with every timestamp as ISO text in UTC."""
-    return frame.withColumns({name: iso_text(f"`{name}`") for name, kind in frame.dtypes if kind == "timestamp"})
+    times = [name for name, kind in frame.dtypes if kind == "timestamp"]
+    return frame.withColumns({name: iso_text(f"`{name.replace('`', '``')}`") for name in times})
 
 
 def records(summary: DataFrame) -> list[dict[str, Any]]:

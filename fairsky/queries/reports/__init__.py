@@ -67,14 +67,15 @@ def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of next week's rain, and how many rows there are in all."""
-    answer = questions.ask(WEEK_WITH_INTERVALS, {"issued_forecasts": _forecasts(spark, data_dir)}, _QUESTION_PARAMETERS)
+    tables = {"issued_forecasts": _forecasts(spark, data_dir)}
+    answer = questions.ask(WEEK_WITH_INTERVALS, tables, _QUESTION_PARAMETERS, questions.PAGE_ROWS)
     if not answer.success:
         raise JobError(answer.error)
-    return answer.rows.withColumn("total_rows", F.lit(answer.total_rows).cast("bigint"))
+    return answer.rows.withColumns({"row_no": F.expr("int(row_no)"), "total_rows": F.expr(f"{answer.total_rows}L")})
 
 
 def adhoc_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to the standing SQL questions; `plans.questions.ask_all` takes any others."""
+    """All rows that answer the standing SQL questions; `plans.questions.ask_all` takes any others."""
     tables = {name: read_table(spark, data_dir, name) for name in ("weather_data", "issued_forecasts")}
     return questions.ask_all(STANDING_QUESTIONS, tables, _QUESTION_PARAMETERS)
 

@@ -137,7 +137,7 @@ def test_a_question_gives_its_first_rows_in_order_and_its_full_size(spark):
         WITH odd AS (SELECT * FROM numbers WHERE id % 2 = :rest)
         SELECT id, '{x}' AS text FROM odd ORDER BY id DESC;
     """
-    answer = questions.ask(question, {"numbers": spark.range(1000)}, {"rest": 1})
+    answer = questions.ask(question, {"numbers": spark.range(1000)}, {"rest": 1}, row_cap=100)
     assert (answer.success, answer.total_rows) == (True, 500)
     assert rows(answer.rows, "row_no") == [{"row_no": n + 1, "id": 999 - 2 * n, "text": "{x}"} for n in range(100)]
 
@@ -154,19 +154,53 @@ def test_a_question_gives_its_first_rows_in_order_and_its_full_size(spark):
 )
 def test_faulty_sql_and_commands_give_an_error_record(spark, question):
     (record,) = rows(questions.ask_all({"faulty": question}, {"numbers": spark.range(3)}))
-    assert not record["success"] and record["error"] and record["error_type"] and record["rows"] is None
+    assert not record["success"] and record["error"] and record["error_type"] and record["row"] is None
+
+
+def test_all_rows_of_an_answer_come_back_in_order(spark):
+    asked = {"all": "SELECT id FROM numbers WHERE id NOT BETWEEN 200 AND 699", "none": "SELECT 1 WHERE false"}
+    *found, nothing = rows(questions.ask_all(asked, {"numbers": spark.range(0, 1500, 1, 8)}), "question", "row_no")
+    ids = [*range(200), *range(700, 1500)]
+    assert [(row["row_no"], json.loads(row["row"])["id"]) for row in found] == list(enumerate(ids, start=1))
+    assert (found[0]["total_rows"], nothing["total_rows"], nothing["success"]) == (1000, 0, True)
+
+
+@pytest.mark.parametrize(
+    "question",
+    [
+        "SELECT * FROM text.`/some/file`",
+        "SELECT (SELECT count(*) FROM private_view)",
+        "SELECT * FROM (WITH private_view AS (SELECT 1) SELECT 1), private_view",
+        "SELECT * FROM IDENTIFIER('private' || '_view')",
+        "SELECT * FROM IDENTIFIER('private_view')",
+        "SELECT TRANSFORM(id) USING 'cat' AS copy FROM numbers",
+        "SELECT 1) UNION (SELECT REFLECT('java.lang.Math', 'abs', 1)",
+        "SELECT * FROM VALUES (try_reflect('java.lang.Math', 'abs', 1))",
+        "SELECT rank() OVER w FROM numbers WINDOW w AS (ORDER BY java_method('java.lang.Math', 'abs', 1))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', 1)",
+    ],
+)
+def test_questions_cannot_reach_beyond_their_tables(spark, question):
+    spark.range(1).createOrReplaceTempView("private_view")
+    assert questions.ask(question, {"numbers": spark.range(3)}).error_type == "RefusedQuestion"
+
+
+def test_clashing_names_semicolons_and_comments_do_no_harm(spark):
+    times = "timestamp_seconds(0) AS ts, timestamp_seconds(60) AS ts"
+    question = f"SELECT 'reflect(a); -- b' AS row_no, {times} FROM numbers /* it's; fine */; -- the end; really"
+    (row,) = rows(questions.ask(question, {"numbers": spark.range(1)}).rows)
+    assert list(row) == ["row_no", "row_no_2", "ts", "ts_2"]
+    assert list(row.values()) == [1, "reflect(a); -- b", "1970-01-01T00:00:00+00:00", "1970-01-01T00:01:00+00:00"]
 
 
 def test_questions_can_use_distances_and_the_fixed_tables(spark):
-    questions.register_functions(spark)
     asked = {
         "near": "SELECT name FROM default_locations WHERE distance_km(lat, lon, 6.987, 125.273) <= 300",
         "model": "SELECT parameter FROM parameter_registry WHERE model_name = 'solar_arima'",
         "rule": "SELECT threshold FROM safety_rules WHERE activity_class = 'event' AND severity = 2",
     }
-    found = {
-        name: row["rows"] for name, row in by(questions.ask_all(asked, dimension_tables(spark)), "question").items()
-    }
+    answered = rows(questions.ask_all(asked, dimension_tables(spark)))
+    found = {name: [row["row"] for row in answered if row["question"] == name] for name in asked}
     assert found == {
         "near": ['{"name":"Davao City, Philippines"}'],
         "model": ['{"parameter":"solar_radiation"}'],
@@ -177,4 +211,6 @@ def test_questions_can_use_distances_and_the_fixed_tables(spark):
 def test_all_standing_questions_have_answers(spark, tiny_data):
     answered = rows(reports.adhoc_sql_answers(spark, tiny_data))
     assert {row["question"] for row in answered} == reports.STANDING_QUESTIONS.keys()
-    assert all(row["success"] and 0 < len(row["rows"]) == min(row["total_rows"], 100) for row in answered)
+    sizes = Counter(row["question"] for row in answered)
+    assert all(row["row"] and row["total_rows"] == sizes[row["question"]] for row in answered)
+    assert max(sizes.values()) > 100
