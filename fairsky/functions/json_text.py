@@ -1,16 +1,14 @@
-"""Strict reading of JSON held in text columns."""
+"""Strict reading of JSON held in text columns.
+
+A document with repeated keys is readable only in a session that allows them; see `session.allow_repeated_json_keys`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of repeated JSON keys win. By default Spark rejects such a document as a whole."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def json_object(text: str) -> Column:
     """The text as a variant if it is exactly one standard JSON object, else null.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairsky.functions.json_text import json_members, json_object, json_scalar, keep_last_of_repeated_keys
+from fairsky.functions.json_text import json_members, json_object, json_scalar
 from fairsky.operators.partitioning import spread_scan
 
 UNPARSED = "none"
@@ -23,7 +23,6 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A reply without usable JSON has the source 'none' and its whole text as the summary.
     """
-    keep_last_of_repeated_keys(replies.sparkSession)
     # The atomic group commits to the first opening, which keeps the search linear in the length of the text.
     candidates = {
         source: F.regexp_extract("reply_text", rf"(?s)\A(?>.*?{before}(?=\{{))(\{{.*\}}){after}", 1)

@@ -15,7 +15,7 @@ from fairsky.operators.quality import panel_profile
 from fairsky.parameters import POINT, VALUE_COLUMNS
 from fairsky.plans.reporting import JobError, JobResult, finished, records
 from fairsky.sources import payloads as answers
-from fairsky.sources.merge import merge_by_month, replace_by_month
+from fairsky.sources.merge import MergedTable
 from fairsky.sources.schemas import WEATHER_DATA, column_names
 from fairsky.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ DAILY_QUARANTINE = "rejected_daily_payloads"
 
 WEATHER_TABLE_SCHEMA = f"{WEATHER_DATA}, month date"
 _PREVIEW_ROWS = 5
-_ROLLING_SCHEMA = f"{WEATHER_DATA}, origin string, refreshed_on date, month date"
+_ROLLING_SCHEMA = f"{WEATHER_DATA}, origin string, refreshed_on date"
 
 
 def ingest_hourly(payloads: DataFrame, locations: DataFrame, warehouse: Warehouse) -> JobResult:
@@ -73,42 +73,37 @@ def load_weather_table(weather: DataFrame, warehouse: Warehouse) -> JobResult:
 def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the rolling panel with a history reduced to one row per point and hour."""
     rows = one_row_per_hour(weather).withColumns(_bookkeeping("kept", None))
-    panel = replace_by_month(warehouse, ROLLING_TABLE, rows, ["ts"])
+    panel = MergedTable(warehouse, ROLLING_TABLE, "ts").replace(rows)
     return finished("rolling panel start", panel, path=warehouse.path(ROLLING_TABLE))
 
 
 def refresh_rolling_panel(payloads: DataFrame, locations: DataFrame, warehouse: Warehouse, run_date: date) -> JobResult:
     """Upsert newly fetched hours into the rolling panel and drop the months that have left its window.
 
-    Only months with updates are rewritten. Expired months are dropped from the catalog table; their files
-    are left to the storage's own retention rules. `origin` tells what this refresh did to each row.
+    Only partitions with updates are rewritten. `origin` tells what this refresh did to each row.
     """
     first, last = rolling_window(run_date)
     parsed = _parse_and_quarantine(payloads, locations, warehouse, "hourly", HOURLY_QUARANTINE)
     updates = answers.hourly_panel(parsed).drop(*answers.VERSION).withColumns(_bookkeeping("added", run_date))
-    merge_by_month(warehouse, ROLLING_TABLE, updates.where(F.col("month").between(first, last)), _upsert, ["ts"])
-
-    warehouse.attach_table(ROLLING_TABLE, _ROLLING_SCHEMA, ["month"])
-    table = warehouse.table_name(ROLLING_TABLE)
-    expired = [month for month in _months_of(warehouse, ROLLING_TABLE) if not first <= month <= last]
-    if expired:
-        warehouse.spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (month = '{m}')" for m in expired))
+    table = MergedTable(warehouse, ROLLING_TABLE, "ts")
+    table.merge(updates.where(utc_date("ts").between(first, last)), _upsert)
+    expired = table.keep_months(first, last, _ROLLING_SCHEMA)
 
     origin = F.when(F.col("refreshed_on") == run_date, F.col("origin")).otherwise("kept").alias("origin")
-    panel = warehouse.spark.table(table).select(*column_names(WEATHER_DATA), origin)
+    panel = table.read(_ROLLING_SCHEMA).select(*column_names(WEATHER_DATA), origin)
     return finished("monthly refresh", panel, first_date=first, last_date=last, expired_months=expired)
 
 
 def _parse_and_quarantine(
     payloads: DataFrame, locations: DataFrame, warehouse: Warehouse, resolution: str, quarantine: str
 ) -> DataFrame:
-    parsed = answers.parse_payloads(payloads.where(F.col("resolution") == resolution), locations)
+    parsed = answers.parse_once(payloads.where(F.col("resolution") == resolution), locations)
     warehouse.write(quarantine, answers.rejected_payloads(parsed))
     return parsed
 
 
 def _bookkeeping(origin: str, run_date: date | None) -> dict[str, Column]:
-    return {"origin": F.lit(origin), "refreshed_on": F.lit(run_date).cast("date"), "month": utc_month("ts")}
+    return {"origin": F.lit(origin), "refreshed_on": F.lit(run_date).cast("date")}
 
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairsky.plans import ingest
 from fairsky.queries import settings
+from fairsky.session import allow_repeated_json_keys
 from fairsky.sources import payloads
 from fairsky.sources.tables import read_table, read_tables
 from fairsky.sources.warehouse import Warehouse
@@ -11,25 +12,25 @@ from fairsky.sources.warehouse import Warehouse
 
 def hourly_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed weather panel made from all hourly answers; the newest answer supplies each hour."""
-    tables = read_tables(spark, data_dir, "api_payloads", "locations")
+    tables = _answers_and_locations(spark, data_dir)
     return ingest.ingest_hourly(*tables, Warehouse.for_one_run(spark)).rows
 
 
 def daily_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's daily precipitation, made from the daily answers."""
-    tables = read_tables(spark, data_dir, "api_payloads", "locations")
+    tables = _answers_and_locations(spark, data_dir)
     return ingest.ingest_daily(*tables, Warehouse.for_one_run(spark)).rows
 
 
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each fetched answer, so that no failed fetch goes unnoticed."""
-    answers, locations = read_tables(spark, data_dir, "api_payloads", "locations")
+    answers, locations = _answers_and_locations(spark, data_dir)
     return payloads.payload_outcomes(payloads.parse_payloads(answers, locations))
 
 
 def payload_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the hourly answers delivered, including codes for which the panel has no column."""
-    answers, locations = read_tables(spark, data_dir, "api_payloads", "locations")
+    answers, locations = _answers_and_locations(spark, data_dir)
     return payloads.hourly_readings(payloads.parse_payloads(answers, locations, drop_repeats=True))
 
 
@@ -40,7 +41,11 @@ def weather_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-year panel after a monthly refresh, with what the refresh did to each row."""
-    weather, answers, locations = read_tables(spark, data_dir, "weather_data", "api_payloads", "locations")
+    answers, locations = _answers_and_locations(spark, data_dir)
     warehouse = Warehouse.for_one_run(spark)
-    ingest.start_rolling_panel(weather, warehouse)
+    ingest.start_rolling_panel(read_table(spark, data_dir, "weather_data"), warehouse)
     return ingest.refresh_rolling_panel(answers, locations, warehouse, settings.REFRESH_DATE).rows
+
+
+def _answers_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    return read_tables(allow_repeated_json_keys(spark), data_dir, "api_payloads", "locations")

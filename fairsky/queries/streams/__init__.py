@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairsky.session import allow_repeated_json_keys
 from fairsky.sources.tables import read_table, stream_table
 from fairsky.sources.warehouse import Warehouse
 from fairsky.streaming import panel, requests
@@ -9,7 +10,7 @@ from fairsky.streaming import panel, requests
 
 def stream_payload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live panel once all answers have arrived."""
-    warehouse = Warehouse.for_one_run(spark)
+    warehouse = Warehouse.for_one_run(allow_repeated_json_keys(spark))
     payloads, locations = stream_table(spark, data_dir, "api_payloads"), read_table(spark, data_dir, "locations")
     panel.upsert_payloads(payloads, locations, warehouse).awaitTermination()
     return panel.read_live_panel(warehouse)
@@ -26,7 +27,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's status once all readings have arrived."""
     warehouse = Warehouse.for_one_run(spark)
     panel.monitor_quality(stream_table(spark, data_dir, "weather_data"), warehouse).awaitTermination()
-    return warehouse.read(panel.POINT_STATUS)
+    return panel.read_point_status(warehouse)
 
 
 def stream_request_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

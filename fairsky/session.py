@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # These can only be set before a session starts.
 _START_SETTINGS = {
@@ -32,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _FALLBACK_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
+    return allow_repeated_json_keys(spark)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> SparkSession:
+    """Let the last of repeated JSON keys win, unless the session's owner has chosen to reject such documents."""
+    spark.conf.set(_REPEATED_KEYS_SETTING, spark.conf.get(_REPEATED_KEYS_SETTING, "true"))
     return spark
 
 

@@ -1,63 +1,124 @@
-"""Merging changes into a Parquet table that is partitioned by `month`."""
+"""Merging changes into a Parquet table at a cost that follows the change, not the table.
+
+The table is partitioned by `period`, a few days within one month, and by `bucket`, a hash of the point. A merge
+reads and rewrites only the partitions that its rows fall into.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fairsky.functions.times import utc_date
 from fairsky.operators.partitioning import clustered
+from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 from fairsky.sources.warehouse import Warehouse
 
+# These session settings shape new tables; a table keeps the layout it began with. One day and thousands of buckets
+# suit the largest tables. By default there is a bucket for every two cores.
+PERIOD_DAYS_SETTING = "fairsky.merge.periodDays"
+POINT_BUCKETS_SETTING = "fairsky.merge.pointBuckets"
+DEFAULT_PERIOD_DAYS = 16
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A warehouse dataset with rows per point and, if it has a `time` column, per time."""
+
+    warehouse: Warehouse
+    name: str
+    time: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return ["period", "bucket"] if self.time else ["bucket"]
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The table's rows, without its partition columns."""
+        return self.warehouse.read(self.name, schema).drop(*self.partition_columns)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the table as a whole, giving up any merge into it that was interrupted."""
+        self.warehouse.write_note(self._file("staged"), "")
+        self.warehouse.write(self.name, self._in_order(self._placed(rows)), self.partition_columns)
+        return self.read(rows.schema)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: int | None = None
+    ) -> None:
+        """Replace the partitions that `changes` touches with `combine(stored rows, changes)`, all of the same columns.
+
+        Replacing a partition is not atomic, so the merged rows are first written aside. A later call finishes an
+        interrupted copy from there before it does anything else, and skips a `change_id` that has just been
+        applied. Rows are thus never lost, and never counted twice even if `combine` adds things up.
+        """
+        warehouse, this_change = self.warehouse, uuid.uuid4().hex if change_id is None else str(change_id)
+
+        def publish(change: str) -> None:
+            staged = self._placed(warehouse.read(self._file("rows"), changes.schema))
+            warehouse.write_partitions(self.name, self._in_order(staged), self.partition_columns)
+            warehouse.write_note(self._file("published"), change)
+
+        last_change = warehouse.read_note(self._file("staged"))
+        if last_change and last_change != warehouse.read_note(self._file("published")):
+            publish(last_change)
+        if last_change == this_change:
+            return
+
+        merged = changes
+        if warehouse.exists(self.name):
+            changes = checkpointed(changes)
+            merged = combine(self._touched_by(changes), changes)
+        warehouse.write(self._file("rows"), merged)
+        warehouse.write_note(self._file("staged"), this_change)
+        publish(this_change)
+
+    def keep_months(self, first: date, last: date, schema: str) -> list[date]:
+        """Remove the rows of all other months from the dataset and from its catalog table; return those months.
+
+        As in a table format, the removal is a change of metadata. The files are left to the storage's retention rules.
+        """
+        self.warehouse.restrict(self.name, f"period BETWEEN DATE '{first}' AND DATE '{last}'")
+        stored = self.warehouse.partitions(self.name, self.partition_columns)
+        live = [part for part in stored if str(first) <= part["period"] <= str(last)]
+        full_schema = f"{schema}, period date, bucket int"
+        self.warehouse.attach_table(self.name, full_schema, self.partition_columns, partitions=live)
+        months = {date.fromisoformat(part["period"]).replace(day=1) for part in stored}
+        return sorted(month for month in months if not first <= month <= last)
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the changes' partitions, of which the layout and the calendar bound the number."""
+        touched = self._placed(changes).select(*self.partition_columns).distinct().collect()
+        folders = ("/".join([self.name, *(f"{key}={value}" for key, value in row.asDict().items())]) for row in touched)
+        paths = [self.warehouse.path(folder) for folder in folders if self.warehouse.exists(folder)]
+        return self.warehouse.spark.read.schema(changes.schema).parquet(*paths) if paths else changes.limit(0)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        period_days, buckets = self._layout()
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*POINT), F.lit(buckets)).cast("int"))
+        if not self.time:
+            return rows
+        day = utc_date(self.time)
+        return rows.withColumn("period", F.date_sub(day, (F.day(day) - 1) % period_days))
+
+    def _in_order(self, placed: DataFrame) -> DataFrame:
+        return clustered(placed, self.partition_columns, [self.time] if self.time else POINT)
+
+    def _layout(self) -> list[int]:
+        spark, note = self.warehouse.spark, self._file("layout")
+        if not self.warehouse.read_note(note):
+            days = spark.conf.get(PERIOD_DAYS_SETTING, str(DEFAULT_PERIOD_DAYS))
+            buckets = spark.conf.get(POINT_BUCKETS_SETTING, str(-(-spark.sparkContext.defaultParallelism // 2)))
+            self.warehouse.write_note(note, json.dumps([int(days), int(buckets)]))
+        return json.loads(self.warehouse.read_note(note))
 
-def merge_by_month(
-    warehouse: Warehouse,
-    name: str,
-    changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    order_by: Sequence[str],
-    change_id: int | None = None,
-) -> None:
-    """Replace the months that `changes` touches with `merge(stored rows, changes)`; both have the same columns.
-
-    Replacing a partition is not atomic, so the merged months are first written aside. A later call finishes
-    an interrupted copy from there before it does anything else, and skips a `change_id` that has just been
-    applied. Rows are thus never lost, and never counted twice even if `merge` adds things up.
-    """
-    staging, staged, published = _merge_files(name)
-    this_change = uuid.uuid4().hex if change_id is None else str(change_id)
-
-    def publish(change: str) -> None:
-        months = warehouse.read(staging, changes.schema)
-        warehouse.write_partitions(name, clustered(months, ["month"], order_by), ["month"])
-        warehouse.write_note(published, change)
-
-    last_change = warehouse.read_note(staged)
-    if last_change and last_change != warehouse.read_note(published):
-        publish(last_change)
-    if last_change == this_change:
-        return
-
-    merged = changes
-    if warehouse.exists(name):
-        changes = checkpointed(changes)
-        touched = [row.month for row in changes.select("month").distinct().collect()]
-        merged = merge(warehouse.read(name, changes.schema).where(F.col("month").isin(touched)), changes)
-    warehouse.write(staging, merged)
-    warehouse.write_note(staged, this_change)
-    publish(this_change)
-
-
-def replace_by_month(warehouse: Warehouse, name: str, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Replace such a table as a whole, giving up any merge into it that was interrupted."""
-    _, staged, _ = _merge_files(name)
-    warehouse.write_note(staged, "")
-    return warehouse.write(name, clustered(rows, ["month"], order_by), ["month"])
-
-
-def _merge_files(name: str) -> tuple[str, str, str]:
-    """The merged rows, and the notes that say which change was last staged and which last published."""
-    return f"{name}_merge/rows", f"{name}_merge/staged", f"{name}_merge/published"
+    def _file(self, name: str) -> str:
+        return f"{self.name}_merge/{name}"

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairsky.functions.json_text import json_number, json_object, keep_last_of_repeated_keys
+from fairsky.functions.json_text import json_number, json_object
 from fairsky.functions.times import parse_hour_key, utc_date
 from fairsky.functions.values import valid
 from fairsky.functions.wide import translate
 from fairsky.operators.partitioning import lookup_join, spread_scan
 from fairsky.parameters import EXTRA_CODE_COLUMNS, PARAMETERS, VALUE_COLUMNS
+from fairsky.session import checkpointed
 
 ACCEPTED = "accepted"
 PANEL_KEY = ("ts", "lat", "lon")
@@ -35,7 +36,6 @@ def parse_payloads(payloads: DataFrame, locations: DataFrame, drop_repeats: bool
     Dropping repeated deliveries shuffles the bodies. Only `hourly_readings` needs it; the other readers
     absorb repeats after they have reduced the data.
     """
-    keep_last_of_repeated_keys(payloads.sparkSession)
     points = locations.selectExpr("location_id", "lat", "lon", "name AS location_name")
     answers = spread_scan(payloads, "payload_id")
     answers = answers.distinct() if drop_repeats else answers
@@ -51,7 +51,15 @@ def parse_payloads(payloads: DataFrame, locations: DataFrame, drop_repeats: bool
              WHEN series['{LEADING_CODE}'] IS NULL THEN 'no_data'
              ELSE '{ACCEPTED}' END
     """)
-    return documents.withColumn("series", series).withColumn("outcome", outcome).drop("document")
+    numbers = F.transform_values("series", lambda _, entries: F.transform_values(entries, lambda _, v: json_number(v)))
+    typed = {"outcome": outcome, "time_keys": F.map_keys(F.col("series")[LEADING_CODE]), "series": numbers}
+    return documents.withColumn("series", series).withColumns(typed).drop("document")
+
+
+def parse_once(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+    """`parse_payloads`, stored for several readers. Only rejected answers keep their body."""
+    parsed = parse_payloads(payloads, locations).drop("time_keys")
+    return checkpointed(parsed.withColumn("body", F.when(F.col("outcome") != ACCEPTED, F.col("body"))))
 
 
 def accepted_payloads(parsed: DataFrame, resolution: str) -> DataFrame:
@@ -68,7 +76,7 @@ def rejected_payloads(parsed: DataFrame) -> DataFrame:
 
 def payload_outcomes(parsed: DataFrame) -> DataFrame:
     """Each answer once, with its outcome and how many of its time keys are real times and how many are not."""
-    keys = F.when(F.col("outcome") == ACCEPTED, F.map_keys(F.col("series")[LEADING_CODE])).otherwise(F.array())
+    keys = F.when(F.col("outcome") == ACCEPTED, F.col("time_keys")).otherwise(F.array())
     records = F.size(F.filter(keys, lambda key: _time_of(key).isNotNull())).cast("bigint")
     counted = parsed.withColumn("n_records", records).withColumn("n_bad_keys", F.size(keys) - F.col("n_records"))
     return counted.select("payload_id", "location_id", "outcome", "n_records", "n_bad_keys").distinct()
@@ -76,11 +84,11 @@ def payload_outcomes(parsed: DataFrame) -> DataFrame:
 
 def hourly_panel(parsed: DataFrame) -> DataFrame:
     """The wide panel: per point and hour, the whole row of the newest answer, followed by its `VERSION`."""
-    hours = F.transform_values(F.col("series")[LEADING_CODE], lambda _, entry: F.array(json_number(entry)))
+    hours = F.transform_values(F.col("series")[LEADING_CODE], lambda _, entry: F.array(entry))
     for parameter in PARAMETERS[1:]:
-        entries = F.expr(f"coalesce(series['{parameter.code}'], cast(map() AS map<string, variant>))")
+        entries = F.expr(f"coalesce(series['{parameter.code}'], cast(map() AS map<string, double>))")
         # An hour that the leading code lacks has no array to append to and stays null.
-        hours = F.map_zip_with(hours, entries, lambda _, row, entry: F.array_append(row, json_number(entry)))
+        hours = F.map_zip_with(hours, entries, lambda _, row, entry: F.array_append(row, entry))
     rows = (
         accepted_payloads(parsed, "hourly")
         .select("lat", "lon", "location_name", *VERSION, F.explode(hours).alias("key", "entries"))
@@ -96,7 +104,7 @@ def daily_precipitation(parsed: DataFrame) -> DataFrame:
     rows = (
         accepted_payloads(parsed, "daily")
         .select("location_id", "lat", "lon", "resolution", *VERSION, F.explode(F.col("series")[LEADING_CODE]))
-        .withColumns({"ts": _time_of(F.col("key")), "value": json_number(F.col("value"))})
+        .withColumn("ts", _time_of(F.col("key")))
         .where("ts IS NOT NULL")
         .withColumns({"obs_date": utc_date("ts"), "precipitation_mm": valid("value")})
         .select("location_id", "obs_date", "lat", "lon", "precipitation_mm", *VERSION)
@@ -113,7 +121,7 @@ def hourly_readings(parsed: DataFrame) -> DataFrame:
         .select("payload_id", "location_id", F.explode("series").alias("code", "entries"))
         .withColumn("column_name", column_name)
         .select("payload_id", "location_id", "code", "column_name", F.explode("entries"))
-        .withColumns({"ts": parse_hour_key(F.col("key")), "value": json_number(F.col("value"))})
+        .withColumn("ts", parse_hour_key(F.col("key")))
         .where("ts IS NOT NULL")
         .select("payload_id", "code", "ts", "location_id", "column_name", valid("value").alias("value"))
     )

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairsky.session import shared_folder
 
+# Spark leaves this file when it writes a dataset as a whole.
+_CREATION_MARK = "_SUCCESS"
+_RESTRICTION = "_live_partitions"
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -22,7 +27,8 @@ class TableInfo:
     row_count: int
     size_bytes: int
     schema: str
-    modified_at: datetime
+    created_at: datetime | None
+    modified_at: datetime | None
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,8 @@ class Warehouse:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a dataset. One that is partitioned and may be empty needs its `schema`."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        rows, condition = reader.parquet(self.path(name)), self.read_note(f"{name}/{_RESTRICTION}")
+        return rows.where(condition) if condition and rows.inputFiles() else rows
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a dataset and return it as read back."""
@@ -83,6 +90,8 @@ class Warehouse:
     def write_partitions(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which `frame` has rows and leave the others as they are."""
         _replacing(frame, partition_by, "dynamic").parquet(self.path(name))
+        if not self.exists(f"{name}/{_CREATION_MARK}"):
+            self.write_note(f"{name}/{_CREATION_MARK}", "")
 
     def write_json(self, name: str, documents: DataFrame) -> None:
         """Replace a dataset of JSON documents, one per line."""
@@ -94,29 +103,59 @@ class Warehouse:
         _replacing(frame, partition_by, "static").saveAsTable(self.table_name(name), path=self._uri(name))
         return self.spark.table(self.table_name(name)).select(*frame.columns)
 
-    def attach_table(self, name: str, schema: str, partition_by: Sequence[str] = (), folder: str | None = None) -> None:
-        """Make files that are already written known to the catalog as a table, with all their partitions."""
+    def attach_table(
+        self,
+        name: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        folder: str | None = None,
+        partitions: Sequence[Mapping[str, str]] = (),
+    ) -> None:
+        """Make files that are already written known to the catalog as a table with exactly these `partitions`."""
         self._create_database()
         table, location = self.table_name(name), _quoted(self._uri(folder or name))
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet {layout} LOCATION {location}")
         if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+            listed = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
+            known = {_partition_sql(_partition_values(row.partition.split("/"))) for row in listed}
+            wanted = set(map(_partition_sql, partitions))
+            if known - wanted:
+                self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(known - wanted)}")
+            if wanted - known:
+                self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(wanted - known)}")
         self.spark.catalog.refreshTable(table)
 
-    def describe(self, name: str, schema: StructType | str | None = None) -> TableInfo:
-        """Row count, size, schema and time of the last change of a dataset."""
-        file_system, path = self._locate(name)
-        stored = self.read(name, schema)
-        modified_ms = file_system.getFileStatus(path).getModificationTime()
-        return TableInfo(
-            name=name,
-            row_count=stored.count(),
-            size_bytes=file_system.getContentSummary(path).getLength(),
-            schema=stored.schema.simpleString(),
-            modified_at=datetime.fromtimestamp(modified_ms / 1000, timezone.utc),
+    def partitions(self, name: str, partition_by: Sequence[str]) -> list[dict[str, str]]:
+        """The values of a dataset's partition folders."""
+        file_system, pattern = self._locate("/".join([name, *(f"{column}=*" for column in partition_by)]))
+        folders = (status.getPath().toString() for status in file_system.globStatus(pattern))
+        return [_partition_values(folder.split("/")[-len(partition_by) :]) for folder in folders]
+
+    def restrict(self, name: str, condition: str) -> None:
+        """Until a dataset is replaced, let it consist only of the partitions that meet a SQL condition."""
+        self.write_note(f"{name}/{_RESTRICTION}", condition)
+
+    def storage_facts(self, name: str) -> DataFrame:
+        """One row with the `size_bytes` of a dataset's data files, and when it was `created_at` and `modified_at`.
+
+        File systems record no creation time, so it is known only where a job left its mark on making the dataset.
+        """
+        file_system, mark = self._locate(f"{name}/{_CREATION_MARK}")
+        marked_ms = file_system.getFileStatus(mark).getModificationTime() if file_system.exists(mark) else None
+        marked = F.timestamp_millis(F.lit(marked_ms).cast("bigint"))
+        files = self.spark.read.format("binaryFile").load(self.path(name), recursiveFileLookup=True)
+        return files.agg(
+            F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
+            F.when(marked.isNotNull(), F.least(marked, F.min("modificationTime"))).alias("created_at"),
+            F.coalesce(F.max("modificationTime"), marked).alias("modified_at"),
         )
 
+    def describe(self, name: str, schema: StructType | str | None = None) -> TableInfo:
+        """Row count, schema, size and times of a dataset."""
+        stored, (facts,) = self.read(name, schema), self.storage_facts(name).toArrow().to_pylist()
+        return TableInfo(name=name, row_count=stored.count(), schema=stored.schema.simpleString(), **facts)
+
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self._uri(''))}")
 
@@ -136,5 +175,13 @@ def _replacing(frame: DataFrame, partition_by: Sequence[str], overwrite_mode: st
     return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
 
 
+def _partition_values(folders: Sequence[str]) -> dict[str, str]:
+    return dict(folder.split("=", 1) for folder in folders)
+
+
+def _partition_sql(values: Mapping[str, str]) -> str:
+    return "PARTITION (" + ", ".join(f"{column} = {_quoted(value)}" for column, value in values.items()) + ")"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """Keeping the weather tables current.
 
 Rows count however late they come, so no watermark could ever release state held per point and hour. The
-tables themselves are the state instead: each batch is merged into the months that it touches.
+tables themselves are the state instead: each batch is merged into the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairsky.functions.json_text import keep_last_of_repeated_keys
-from fairsky.functions.times import hour_start, utc_month
+from fairsky.functions.times import hour_start
 from fairsky.functions.wide import each_parameter
 from fairsky.operators.panel import hourly_means
 from fairsky.operators.quality import point_status
 from fairsky.parameters import PARAMETERS, POINT, VALUE_COLUMNS
 from fairsky.sources import payloads as answers
-from fairsky.sources.merge import merge_by_month
+from fairsky.sources.merge import MergedTable
 from fairsky.sources.schemas import VALUE_FIELDS, WEATHER_DATA
 from fairsky.sources.warehouse import Warehouse
-from fairsky.streaming.runner import start_stream
+from fairsky.streaming.runner import not_yet_written, start_stream
 
 LIVE_PANEL = "live_panel"
 LIVE_QUARANTINE = "live_rejected_payloads"
@@ -32,27 +31,23 @@ def upsert_payloads(
     payloads: DataFrame, locations: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Merge arriving hourly answers into the live panel. Each hour keeps its newest answer, in any order."""
-    keep_last_of_repeated_keys(payloads.sparkSession)
 
     def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return answers.newest_rows(stored.unionByName(arrived), answers.PANEL_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = answers.parse_payloads(batch, locations)
+        parsed = answers.parse_once(batch, locations)
         rejected = answers.rejected_payloads(parsed)
-        if warehouse.exists(LIVE_QUARANTINE):
-            known = warehouse.read(LIVE_QUARANTINE, "payload_id bigint, batch bigint")
-            rejected = rejected.join(known.where(F.col("batch") < batch_id), "payload_id", "left_anti")
+        rejected = not_yet_written(rejected, "payload_id", warehouse, LIVE_QUARANTINE, batch_id)
         warehouse.write(f"{LIVE_QUARANTINE}/batch={batch_id}", rejected)
-        rows = answers.hourly_panel(parsed).withColumn("month", utc_month("ts"))
-        merge_by_month(warehouse, LIVE_PANEL, rows, newest, ["ts"], batch_id)
+        MergedTable(warehouse, LIVE_PANEL, "ts").merge(answers.hourly_panel(parsed), newest, batch_id)
 
     return start_stream(payloads.where("resolution = 'hourly'"), warehouse, LIVE_PANEL, write_batch, interval)
 
 
 def read_live_panel(warehouse: Warehouse) -> DataFrame:
     """The live panel, with the payload that supplied each row."""
-    return warehouse.read(LIVE_PANEL, f"{WEATHER_DATA}, payload_id bigint").drop("month")
+    return MergedTable(warehouse, LIVE_PANEL, "ts").read(f"{WEATHER_DATA}, payload_id bigint")
 
 
 def roll_up_readings(weather: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -62,15 +57,14 @@ def roll_up_readings(weather: DataFrame, warehouse: Warehouse, interval: str | N
         templates = "try_divide(sum({p} * {p}_readings), sum({p}_readings)) AS {p}", "sum({p}_readings) AS {p}_readings"
         return (
             stored.unionByName(arrived)
-            .groupBy(*POINT, "hour_start", "month")
+            .groupBy(*POINT, "hour_start")
             .agg(F.sum("n_rows").alias("n_rows"), *each_parameter(*templates, names=VALUE_COLUMNS))
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         columns = {f"{p.name}{suffix}": f"{p.column}{suffix}" for p in PARAMETERS for suffix in ("", "_readings")}
         hours = hourly_means(batch).withColumnsRenamed(columns).withColumn("hour_start", hour_start("hour"))
-        rows = hours.withColumn("month", utc_month("hour_start")).drop("hour")
-        merge_by_month(warehouse, HOURLY_ROLLUP, rows, add_up, ["hour_start"], batch_id)
+        MergedTable(warehouse, HOURLY_ROLLUP, "hour_start").merge(hours.drop("hour"), add_up, batch_id)
 
     return start_stream(weather.drop("location_name"), warehouse, HOURLY_ROLLUP, write_batch, interval)
 
@@ -78,13 +72,22 @@ def roll_up_readings(weather: DataFrame, warehouse: Warehouse, interval: str | N
 def read_hourly_rollup(warehouse: Warehouse) -> DataFrame:
     """The hourly means, with the number of rows behind each hour."""
     schema = f"lat double, lon double, hour_start timestamp, n_rows bigint, {VALUE_FIELDS}"
-    return warehouse.read(HOURLY_ROLLUP, schema).drop("month")
+    return MergedTable(warehouse, HOURLY_ROLLUP, "hour_start").read(schema)
 
 
 def monitor_quality(weather: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Rewrite each point's status after every batch. The running counts are state: one small row per point."""
+    """Upsert the status of the points that each batch changes. The running counts are one small state row per point."""
 
-    def write_batch(status: DataFrame, _: int) -> None:
-        warehouse.write(POINT_STATUS, status)
+    def updated(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, list(POINT), "anti").unionByName(changed)
 
-    return start_stream(point_status(weather), warehouse, POINT_STATUS, write_batch, interval, "complete")
+    def write_batch(changed: DataFrame, _: int) -> None:
+        MergedTable(warehouse, POINT_STATUS).merge(changed, updated)
+
+    return start_stream(point_status(weather), warehouse, POINT_STATUS, write_batch, interval, "update")
+
+
+def read_point_status(warehouse: Warehouse) -> DataFrame:
+    """Each point's latest status."""
+    counts = "row_count bigint, last_ts timestamp, missing_count bigint, negative_count bigint, extreme_count bigint"
+    return MergedTable(warehouse, POINT_STATUS).read(f"lat double, lon double, {counts}, passed boolean")

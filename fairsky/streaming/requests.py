@@ -13,7 +13,7 @@ from fairsky.operators.requests import check_requests
 from fairsky.session import checkpointed
 from fairsky.sources.schemas import column_names
 from fairsky.sources.warehouse import Warehouse
-from fairsky.streaming.runner import start_stream
+from fairsky.streaming.runner import not_yet_written, start_stream
 
 LIVE_ANSWERS = "live_answers"
 LIVE_QUARANTINE = "live_rejected_requests"
@@ -29,19 +29,19 @@ def assess_arriving_requests(
 ) -> StreamingQuery:
     """Answer each request once, against a forecast table that is prepared once per start of the stream.
 
-    The ids seen are kept as state, because a request may be delivered again at any later time. Each batch
+    A request may be delivered again at any later time, so each batch is checked against the earlier answers. It
     owns one folder of the output and replaces it when replayed.
     """
     field = cache(lambda: ForecastField(forecasts))
     answer_columns = column_names(_ANSWER_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = checkpointed(check_requests(batch))
+        checked = checkpointed(check_requests(not_yet_written(batch, "request_id", warehouse, LIVE_ANSWERS, batch_id)))
         rejected = checked.where("NOT valid").select(*batch.columns, "reason")
         warehouse.write(f"{LIVE_QUARANTINE}/batch={batch_id}", rejected)
         warehouse.write(f"{LIVE_ANSWERS}/batch={batch_id}", assess(checked, field()).select(*answer_columns))
 
-    return start_stream(requests.dropDuplicates(["request_id"]), warehouse, LIVE_ANSWERS, write_batch, interval)
+    return start_stream(requests, warehouse, LIVE_ANSWERS, write_batch, interval)
 
 
 def read_live_answers(warehouse: Warehouse) -> DataFrame:

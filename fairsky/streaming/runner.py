@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairsky.operators.partitioning import lookup_join
+from fairsky.session import checkpointed
 from fairsky.sources.warehouse import Warehouse
 
 
@@ -26,3 +29,18 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.path(f"{table}_progress")).start()
+
+
+def not_yet_written(rows: DataFrame, key: str, warehouse: Warehouse, table: str, batch_id: int) -> DataFrame:
+    """The rows whose whole-number `key` no earlier batch has written to `<table>/batch=<id>`.
+
+    The table stands in for state, which could never be released. Only its key column is read, only from files
+    that overlap the batch's range of keys, and it is not shuffled unless the batch is large.
+    """
+    if not warehouse.exists(table):
+        return rows
+    rows = checkpointed(rows)
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    written = warehouse.read(table, f"{key} bigint, batch bigint")
+    nearby = written.where((F.col("batch") < batch_id) & F.col(key).between(lowest, highest))
+    return rows.join(lookup_join(nearby, rows.select(key).distinct(), [key], [key]), key, "anti")

@@ -79,7 +79,6 @@ def test_distances_hold_across_date_line_pole_and_antipode(spark):
 
 
 def test_a_text_is_a_json_object_only_as_a_whole(spark):
-    json_text.keep_last_of_repeated_keys(spark)
     # The faulty texts are made up for the test.
     faulty = [None, "", "[1]", '"{}"', '{"a":1} x', "{}{}", "{},{}", "{}]", "{},1]", '{"a":1,}', "{'a':1}", '{"a":NaN}']
     expected = {' {"a": 1}\n': '{"a":1}', '{"a":1,"a":2}': '{"a":2}', **dict.fromkeys(faulty)}

@@ -132,3 +132,5 @@ def test_a_refresh_survives_a_stop_halfway_and_can_be_repeated(spark, warehouse,
     ]
     assert refresh() == expected
     assert refresh() == expected
+    for stored in (warehouse.read(ingest.ROLLING_TABLE), spark.table(warehouse.table_name(ingest.ROLLING_TABLE))):
+        assert [row["ts"] for row in rows(stored, "ts")] == [ts for ts, *_ in expected]

@@ -1,10 +1,13 @@
 """Streams give the batch result whatever the order, batching and restarts. The corrupt answer is made up."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fairsky.sources.dimensions import default_locations
+from fairsky.sources.merge import PERIOD_DAYS_SETTING, POINT_BUCKETS_SETTING
 from fairsky.sources.tables import stream_table
 from fairsky.sources.warehouse import Warehouse
 from fairsky.streaming import panel, requests
@@ -70,10 +73,27 @@ def test_the_rollup_counts_each_row_once_wherever_it_is_stopped(deliver, warehou
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "counted"),
+    [(panel.roll_up_readings, panel.HOURLY_ROLLUP, "n_rows"), (panel.monitor_quality, panel.POINT_STATUS, "row_count")],
+)
+def test_one_late_row_rewrites_one_small_partition(deliver, warehouse, settings, job, name, counted):
+    def files_after(*readings):
+        job(deliver("weather_data", *readings), warehouse).awaitTermination()
+        return set(Path(warehouse.path(name)).rglob("*.parquet"))
+
+    settings({PERIOD_DAYS_SETTING: "1", POINT_BUCKETS_SETTING: "4"})
+    before = files_after(*(reading(hour, (float(lat), 0.0), wind=1.0) for hour in range(72) for lat in range(20)))
+    settings({PERIOD_DAYS_SETTING: "31", POINT_BUCKETS_SETTING: "1"})
+    after = files_after(reading(30, (5.0, 0.0), wind=3.0))
+    assert len(before) >= 4 and len(before - after) == len(after - before) == 1
+    assert sum(row[counted] for row in rows(warehouse.read(name))) == 72 * 20 + 1
+
+
 def test_the_monitor_keeps_counting_across_restarts(deliver, warehouse):
     def status_after(*readings):
         panel.monitor_quality(deliver("weather_data", *readings), warehouse).awaitTermination()
-        (status,) = rows(warehouse.read(panel.POINT_STATUS))
+        (status,) = rows(panel.read_point_status(warehouse))
         return [status[column] for column in ("row_count", "last_ts", "missing_count", "negative_count", "passed")]
 
     assert status_after(reading(5, precipitation=-999.0), reading(4, precipitation=600.0)) == [2, at(5), 1, 0, True]
