@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.functions.geo import haversine_km, in_bounding_box
 from fairsky.functions.times import epoch_hour, forecast_calendar
 from fairsky.functions.values import FILL_CUTOFF, finite, is_valid, rounded
 from fairsky.functions.wide import each_parameter
-from fairsky.operators.partitioning import lookup_join
 from fairsky.parameters import PARAMETER_NAMES, POINT, SERIES
-from fairsky.session import checkpointed
 
 LOWER = "prediction_interval_lower"
 UPPER = "prediction_interval_upper"
@@ -56,10 +54,9 @@ def forecast_panel(
 
 def with_lead_hours(forecasts: DataFrame) -> DataFrame:
     """Add `lead_hours`: the whole hours since the first row of the series, valid or not."""
-    starts = checkpointed(forecasts.groupBy(*SERIES).agg(F.min("forecast_timestamp").alias("series_start")))
-    lead = F.expr("(unix_seconds(forecast_timestamp) - unix_seconds(series_start)) div 3600")
-    started = lookup_join(forecasts, starts, SERIES, ["forecast_timestamp"])
-    return started.withColumn("lead_hours", lead).drop("series_start")
+    seconds = F.unix_seconds("forecast_timestamp")
+    elapsed = seconds - F.min(seconds).over(Window.partitionBy(*SERIES))
+    return forecasts.withColumn("lead_hours", F.floor(elapsed / 3600))
 
 
 def for_display(forecasts: DataFrame, value_as: str) -> DataFrame:

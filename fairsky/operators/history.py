@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.functions.times import epoch_hour, utc_month
 from fairsky.functions.wide import each_parameter, parameter_rows
 from fairsky.operators.panel import valid_readings
-from fairsky.operators.partitioning import lookup_join
 from fairsky.parameters import POINT, SERIES
-from fairsky.session import checkpointed
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.
 _DISTINCT_SKETCH_BITS = 14
@@ -25,13 +23,15 @@ def recent_average(weather: DataFrame, parameter: str, as_of: datetime, days: in
 
 
 def record_highs(weather: DataFrame) -> DataFrame:
-    """Per series, the highest valid reading, when it was first and last seen, and at how many times."""
-    readings = valid_readings(weather)
-    records = checkpointed(readings.groupBy(*POINT).agg(*each_parameter("max({p}) AS {p}_record")))
+    """Per series, the highest valid reading, when it was first and last seen, and at how many times.
+
+    Spark applies the rank filter in each task too, so only a task's own records are shuffled.
+    """
+    readings = valid_readings(weather).select(*POINT, "ts", parameter_rows(record_value="{p}"))
     return (
-        lookup_join(readings, records, POINT, ["ts"])
-        .select(*POINT, "ts", parameter_rows(record_value="if({p} = {p}_record, {p}, NULL)"))
-        .where("record_value IS NOT NULL")
+        readings.where("record_value IS NOT NULL")
+        .withColumn("place", F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("record_value"))))
+        .where("place = 1")
         .distinct()
         .groupBy(*SERIES, "record_value")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("times_reached"))

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from fairsky.operators.forecast_table import with_lead_hours
 from fairsky.queries import history, interpolation, reports
 from fairsky.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder
+from fairsky.sources.tables import read_table
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
@@ -37,3 +39,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_data, capsys, que
     scan = dict(re.findall(r"^(PushedFilters|ReadSchema): (.*)$", capsys.readouterr().out, re.MULTILINE))
     assert all(f"GreaterThanOrEqual({column}," in scan["PushedFilters"] for column in filtered)
     assert unread not in scan["ReadSchema"]
+
+
+def test_records_and_lead_hours_take_one_scan(spark, tiny_data, as_if_large):
+    lead_hours = with_lead_hours(read_table(spark, tiny_data, "issued_forecasts"))
+    for result in (history.record_highs(spark, tiny_data), lead_hours):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Scan ") == 1 and "Join" not in plan
