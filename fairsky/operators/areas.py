@@ -5,15 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.functions.geo import EDGE_TOLERANCE_DEGREES, inside_outline, outline_edges
 from fairsky.functions.times import day_start, within_days
 from fairsky.functions.values import rounded, valid
+from fairsky.functions.wide import each_parameter
 from fairsky.operators.forecast_table import valid_forecasts
-from fairsky.operators.partitioning import large_lookup_join, lookup_join, spread
+from fairsky.operators.partitioning import lookup_join, spread
 from fairsky.operators.ranking import with_descending_rank
+from fairsky.operators.tiles import cover_with_tiles, rows_by_tile
 from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 
@@ -22,7 +24,8 @@ SERIES_COLUMNS = {"prectotcorr": "prectotcorr_mm", "t2m": "t2m_c", "ws10m": "ws1
 
 _BOX = ("lat_min", "lat_max", "lon_min", "lon_max")
 _TILE_DEGREES = tuple(4.0**power for power in range(-3, 5))
-_PERIOD_DAYS = 128
+_BLOCK_GROWTH = 8
+_BLOCK_DAYS = tuple(_BLOCK_GROWTH**power for power in range(4))
 
 
 @dataclass(frozen=True)
@@ -49,41 +52,74 @@ def box_series(grid: DataFrame, variable: str, box: Box, first: date, last: date
 
 def area_series(areas: DataFrame, grid: DataFrame, variable: str = "prectotcorr") -> DataFrame:
     """`box_series` for every area's own box and period, in one pass over the archive's values."""
-    cells = points_in_boxes(areas.select("area_id", *_BOX, "start_date", "end_date"), _grid_cells(grid))
+    all_cells = grid_cells(grid)
+    cells = points_in_boxes(areas.select("area_id", *_BOX, "start_date", "end_date"), all_cells.select(*POINT))
+    cover, value = cover_with_tiles(cells, all_cells), valid(variable)
+    daily = rows_by_tile(grid, cover, all_cells).groupBy("tile", F.unix_date("obs_date").alias("day"))
+    daily = daily.agg(F.count("*").alias("n_rows"), F.count(value).alias("n_valid"), F.sum(value).alias("total"))
+    asked = _within_archive(cover, all_cells).selectExpr("area_id", "tile", "explode(sequence(first, stop - 1)) AS day")
     return (
-        _archive_rows(cells, grid)
-        .groupBy("area_id", "obs_date")
+        lookup_join(asked, checkpointed(daily), ["tile", "day"], ["area_id"])
+        .groupBy("area_id", F.date_from_unix_date("day").alias("obs_date"))
         .agg(
-            F.count("*").alias("n_cells"),
-            F.count(valid(variable)).alias("n_valid"),
-            F.avg(valid(variable)).alias(SERIES_COLUMNS[variable]),
+            F.sum("n_rows").alias("n_cells"),
+            F.sum("n_valid").alias("n_valid"),
+            F.try_divide(F.sum("total"), F.sum("n_valid")).alias(SERIES_COLUMNS[variable]),
         )
     )
 
 
 def outline_means(areas: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per area with a drawn outline, the cells inside it and their mean weather over its period."""
-    usable = "filter(boundary, v -> abs(v.lat) < double('inf') AND abs(v.lon) < double('inf'))"
-    drawn = areas.selectExpr("area_id", "start_date", "end_date", f"{usable} AS vertices")
-    outlines = drawn.where("size(vertices) >= 3")
-    margin = 2 * EDGE_TOLERANCE_DEGREES
-    bounds = {f"{axis}_min": F.array_min(f"vertices.{axis}") - margin for axis in POINT}
-    bounds |= {f"{axis}_max": F.array_max(f"vertices.{axis}") + margin for axis in POINT}
-    boxes = outlines.withColumns({**bounds, "edges": outline_edges("vertices")}).drop("vertices")
-    inside = points_in_boxes(boxes, _grid_cells(grid)).where(inside_outline("lat", "lon", "edges"))
-    cells = checkpointed(inside.drop("edges"))
+    """Per area with a drawn outline, the cells inside it and their mean weather over its period.
 
+    Like its cells into tiles, an area's period is cut into a few aligned blocks of days whose sums all areas share.
+    """
+    all_cells, outlines = grid_cells(grid), drawn_outlines(areas)
+    cover = cover_with_tiles(cells_in_outlines(outlines, all_cells), all_cells)
     averages = {"avg_precipitation": "prectotcorr", "avg_temperature": "t2m", "avg_wind": "ws10m"}
-    by_area = _archive_rows(cells, grid).groupBy("area_id")
-    means = by_area.agg(*(F.avg(valid(variable)).alias(name) for name, variable in averages.items()))
+    sums = {f"{name}_total": F.sum(valid(variable)) for name, variable in averages.items()}
+    sums |= {f"{name}_count": F.count(valid(variable)) for name, variable in averages.items()}
+    every_length = F.explode(F.lit(list(_BLOCK_DAYS)))
+    blocks = (
+        rows_by_tile(grid, cover, all_cells)
+        .groupBy("tile", "obs_date")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("days", every_length)
+        .groupBy("tile", "days", F.expr("floor(unix_date(obs_date) / days) AS block"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+    asked = _within_archive(cover, all_cells).withColumn("days", every_length)
+    asked = asked.select("area_id", "tile", "days", F.explode(_leftover_blocks()).alias("block"))
+    by_area = lookup_join(asked, checkpointed(blocks), ["tile", "days", "block"], ["area_id"]).groupBy("area_id")
+    means = by_area.agg(*each_parameter("try_divide(sum({p}_total), sum({p}_count)) AS {p}", names=list(averages)))
     return (
         outlines.select("area_id")
-        .join(cells.groupBy("area_id").agg(F.count("*").alias("n_cells")), "area_id", "left")
+        .join(cover.groupBy("area_id").agg(F.sum("n_cells").alias("n_cells")), "area_id", "left")
         .join(means, "area_id", "left")
         .fillna(0, ["n_cells"])
     )
 
 
+def grid_cells(grid: DataFrame) -> DataFrame:
+    """The archive's cells, each with its `oldest` and `newest` date."""
+    return checkpointed(grid.groupBy(*POINT).agg(F.min("obs_date").alias("oldest"), F.max("obs_date").alias("newest")))
+
+
+def drawn_outlines(areas: DataFrame) -> DataFrame:
+    """The id, period and usable `vertices` of each area that has at least three."""
+    usable = "filter(boundary, v -> abs(v.lat) < double('inf') AND abs(v.lon) < double('inf'))"
+    return areas.selectExpr("area_id", "start_date", "end_date", f"{usable} AS vertices").where("size(vertices) >= 3")
+
+
+def cells_in_outlines(outlines: DataFrame, all_cells: DataFrame) -> DataFrame:
+    """The id and period of `drawn_outlines`, with the point of each cell inside or on the edge."""
+    margin = 2 * EDGE_TOLERANCE_DEGREES
+    bounds = {f"{axis}_min": F.array_min(f"vertices.{axis}") - margin for axis in POINT}
+    bounds |= {f"{axis}_max": F.array_max(f"vertices.{axis}") + margin for axis in POINT}
+    boxes = outlines.withColumns({**bounds, "edges": outline_edges("vertices")}).drop("vertices")
+    return points_in_boxes(boxes, all_cells.select(*POINT)).where(inside_outline("lat", "lon", "edges")).drop("edges")
+
+
 def rain_comparison(areas: DataFrame, forecasts: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """The coming days' forecast rain per area, ranked from the wettest. Hours are summed per point first."""
     points = (
@@ -132,20 +168,20 @@ def points_in_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _grid_cells(grid: DataFrame) -> DataFrame:
-    return checkpointed(grid.groupBy(*POINT).agg(F.min("obs_date").alias("oldest"), F.max("obs_date").alias("newest")))
+def _within_archive(cover: DataFrame, all_cells: DataFrame) -> DataFrame:
+    """Add the `first` day and the `stop` after the last, counted from 1970, that a period shares with the archive."""
+    oldest, newest = all_cells.selectExpr("unix_date(min(oldest))", "unix_date(max(newest))").fillna(0).first()
+    limits = f"greatest(unix_date(start_date), {oldest}) AS first", f"least(unix_date(end_date), {newest}) + 1 AS stop"
+    return spread(cover.where("start_date <= end_date").selectExpr("*", *limits).where("first < stop"), "area_id")
 
 
-def _archive_rows(cells: DataFrame, grid: DataFrame) -> DataFrame:
-    """The archive rows of each area's cells within its period, joined on cell and block of dates."""
-    first = f"floor(unix_date(greatest(start_date, oldest)) / {_PERIOD_DAYS})"
-    last = f"floor(unix_date(least(end_date, newest)) / {_PERIOD_DAYS})"
-    wanted = checkpointed(
-        cells.where("start_date <= end_date AND start_date <= newest AND end_date >= oldest").selectExpr(
-            "area_id", "start_date", "end_date", *POINT, f"explode(sequence({first}, {last})) AS period"
-        )
-    )
-    rows = grid.withColumn("period", F.expr(f"floor(unix_date(obs_date) / {_PERIOD_DAYS})"))
-    # The archive's keys are even; it is the areas that may crowd on a few cells.
-    joined = large_lookup_join(wanted, rows, [*POINT, "period"], ["area_id"])
-    return joined.where("obs_date BETWEEN start_date AND end_date")
+def _leftover_blocks() -> Column:
+    """The blocks of so many `days` that lie within a period, but not within one of its next longer blocks."""
+
+    def between(start: str, stop: str) -> str:
+        return f"if({start} < {stop}, sequence({start}, {stop} - 1), array())"
+
+    start, stop, longer = "ceil(first / days)", "floor(stop / days)", f"(days * {_BLOCK_GROWTH})"
+    inner = f"ceil(first / {longer}) * {_BLOCK_GROWTH}", f"floor(stop / {longer}) * {_BLOCK_GROWTH}"
+    ends = f"concat({between(start, inner[0])}, {between(inner[1], stop)})"
+    return F.expr(f"if(days < {_BLOCK_DAYS[-1]} AND {inner[0]} < {inner[1]}, {ends}, {between(start, stop)})")

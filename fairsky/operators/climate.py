@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from fairsky.functions.times import SATURDAY
 from fairsky.functions.values import is_valid, snap_to_zero, valid
 from fairsky.functions.wide import each_parameter, parameter_rows
+from fairsky.operators.areas import cells_in_outlines, drawn_outlines, grid_cells
 from fairsky.operators.interpolation import SEARCH_RADIUS_KM
 from fairsky.operators.neighbours import nearest_points
 from fairsky.operators.partitioning import lookup_join, spread
 from fairsky.operators.requests import REQUEST_KEY
+from fairsky.operators.tiles import cover_with_tiles, rows_by_tile
 from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 
@@ -23,6 +25,9 @@ VARIABLES = ("prectotcorr", "t2m", "ws10m")
 # A day has a hazard if the variable exceeds the threshold: 80 °F, half an inch of rain, 15 mph.
 HAZARDS = {"hot": ("t2m", 26.67), "wet": ("prectotcorr", 12.7), "windy": ("ws10m", 6.7056)}
 
+# What spoils a trip: over 95 °F, under 40 °F, over an inch of rain.
+TRIP_HAZARDS = {"hot": "t2m > 35", "cold": "t2m < 4.44", "wet": "prectotcorr > 25.4"}
+
 # Good market weather: at most a quarter inch of rain, and 60 to 85 °F.
 GOOD_MARKET_DAY = "prectotcorr <= 6.35D AND t2m BETWEEN 15.56D AND 29.44D"
 
@@ -145,8 +150,7 @@ def request_odds(checked: DataFrame, grid: DataFrame, radius_km: float = SEARCH_
         "int(floor(unix_seconds(end_ts) / 86400)) AS last_day",
     )
     nearest = nearest_points(targets, tallies.select(*POINT).distinct(), REQUEST_KEY, 1, radius_km)
-    dates = f"sequence(first_day, least(last_day, first_day + {_EVERY_DAY_WITHIN}))"
-    calendar_days = f"array_distinct(transform({dates}, day -> {_calendar_day('date_from_unix_date(day)')}))"
+    calendar_days = _calendar_days("first_day", "last_day")
     asked = checkpointed(nearest).selectExpr(
         "request_id", "site_lat AS lat", "site_lon AS lon", "distance_km", f"explode({calendar_days}) AS calendar_day"
     )
@@ -157,6 +161,43 @@ def request_odds(checked: DataFrame, grid: DataFrame, radius_km: float = SEARCH_
     )
 
 
+def trip_odds(areas: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per drawn outline and calendar day of its period, the odds of `TRIP_HAZARDS` and the means over all years."""
+    all_cells = grid_cells(grid)
+    outlines = drawn_outlines(areas).where("start_date <= end_date")
+    cover = cover_with_tiles(cells_in_outlines(outlines, all_cells), all_cells)
+    measures = {f"p_{name}": F.expr(f"int({test})") for name, test in TRIP_HAZARDS.items()}
+    measures |= {"avg_temperature": F.col("t2m"), "avg_precipitation": F.col("prectotcorr")}
+    tallies = (
+        rows_by_tile(grid.withColumns({variable: valid(variable) for variable in VARIABLES}), cover, all_cells)
+        .withColumns(measures)
+        .groupBy("tile", F.expr(f"{_calendar_day('obs_date')} AS calendar_day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.collect_set(F.year("obs_date")).alias("years"),
+            *each_parameter("sum({p}) AS {p}_total", "count({p}) AS {p}_count", names=list(measures)),
+        )
+    )
+    calendar_days = _calendar_days("unix_date(start_date)", "unix_date(end_date)")
+    asked = spread(cover, "area_id").selectExpr("area_id", "tile", f"explode({calendar_days}) AS calendar_day")
+    day = F.expr(f"date_add(DATE '{_LEAP_YEAR}-01-01', calendar_day)")
+    return (
+        lookup_join(asked, checkpointed(tallies), ["tile", "calendar_day"], ["area_id"])
+        .groupBy("area_id", F.month(day).alias("month"), F.day(day).alias("day_of_month"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(years))))) AS n_years"),
+            *each_parameter("try_divide(sum({p}_total), sum({p}_count)) AS {p}", names=list(measures)),
+        )
+    )
+
+
+def _calendar_days(first_day: str, last_day: str) -> str:
+    """SQL for the distinct calendar days from one day, counted from 1970, to another."""
+    days = f"sequence({first_day}, least({last_day}, {first_day} + {_EVERY_DAY_WITHIN}))"
+    return f"array_distinct(transform({days}, day -> {_calendar_day('date_from_unix_date(day)')}))"
+
+
 def _calendar_day(day: str) -> str:
     """SQL for a date's place, from 0, in a calendar that has 29 February."""
     return f"dayofyear(make_date({_LEAP_YEAR}, month({day}), day({day}))) - 1"

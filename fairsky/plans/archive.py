@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from fairsky.functions.times import rolling_window
 from fairsky.operators.areas import Box, area_series, box_series
-from fairsky.operators.climate import daily_climatology
+from fairsky.operators.climate import TRIP_HAZARDS, daily_climatology, trip_odds
 from fairsky.operators.ranking import with_rows_before
 from fairsky.plans.reporting import JobError, JobResult, finished, records
+from fairsky.session import checkpointed
+from fairsky.sources.exports import write_csv
 from fairsky.sources.warehouse import Warehouse
 
 MANIFEST = "transfer_manifest"
 BOX_SERIES = "box_series"
 AREA_SERIES = "area_series"
 CLIMATOLOGY_TABLE = "day_of_year_climatology"
+TRIP_ODDS_CSV = "trip_odds_csv"
+TRIP_CONDITIONS = "trip_conditions"
 
 # The first line of a URL list, as transfer services expect it.
 MANIFEST_HEADER = "TsvHttpData-1.0"
@@ -56,3 +60,15 @@ def store_climatology(grid: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the table of typical conditions per cell and calendar day."""
     table = warehouse.replace_table(CLIMATOLOGY_TABLE, daily_climatology(grid))
     return finished("climatology", table, table=warehouse.table_name(CLIMATOLOGY_TABLE))
+
+
+def export_trip_odds(areas: DataFrame, grid: DataFrame, warehouse: Warehouse) -> JobResult:
+    """Export each outline's day-by-day odds as CSV, and write its average conditions over those days as a report."""
+    odds = checkpointed(trip_odds(areas, grid))
+    units = {f"p_{name}": "share from 0 to 1" for name in TRIP_HAZARDS}
+    units |= {"avg_temperature": "°C", "avg_precipitation": "mm/day"}
+    thresholds = {f"{name}_threshold": test for name, test in TRIP_HAZARDS.items()}
+    write_csv(odds, warehouse, TRIP_ODDS_CSV, units, "grid_daily", thresholds)
+    means = (F.avg(measure).alias(measure) for measure in units)
+    warehouse.write(TRIP_CONDITIONS, odds.groupBy("area_id").agg(F.count("*").alias("n_days"), *means))
+    return finished("trip odds", odds, path=warehouse.path(TRIP_ODDS_CSV), conditions=warehouse.path(TRIP_CONDITIONS))

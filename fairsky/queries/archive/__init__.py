@@ -40,6 +40,12 @@ def area_polygon_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.outline_means(*read_tables(spark, data_dir, "areas", "grid_daily"))
 
 
+def area_trip_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outline and each day of its trip, how often it was hot, cold or very wet there in past years."""
+    tables = read_tables(spark, data_dir, "areas", "grid_daily")
+    return archive.export_trip_odds(*tables, Warehouse.for_one_run(spark)).rows
+
+
 def day_of_year_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is typical for each cell on each day of the year."""
     return archive.store_climatology(read_table(spark, data_dir, "grid_daily"), Warehouse.for_one_run(spark)).rows

@@ -1,4 +1,4 @@
-"""Forecasts as CSV files that other tools can read without knowing this library."""
+"""Results as CSV files that other tools can read without knowing this library."""
 
 from __future__ import annotations
 
@@ -23,14 +23,25 @@ _CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "timeZone": "UTC", "timesta
 def write_forecast_csv(
     forecasts: DataFrame, warehouse: Warehouse, name: str, source_table: str, query_parameters: Mapping[str, object]
 ) -> None:
-    """Replace the CSV files under `name`, and beside them a JSON document that says what they hold."""
+    """Export forecasts with their units; see `write_csv`."""
     bounds = [without_nan(bound).alias(bound) for bound in ("prediction_interval_lower", "prediction_interval_upper")]
     unit = translate("parameter", UNITS).alias("unit")
     rows = forecasts.select("forecast_timestamp", "lat", "lon", "parameter", "forecast_value", *bounds, unit)
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(warehouse.path(name))
+    write_csv(rows, warehouse, name, UNITS, source_table, query_parameters)
+
 
+def write_csv(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    units: Mapping[str, str],
+    source_table: str,
+    query_parameters: Mapping[str, object],
+) -> None:
+    """Replace the CSV files under `name`, and beside them a JSON document that says what they hold."""
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(warehouse.path(name))
     metadata = warehouse.spark.range(1, numPartitions=1).select(
-        _text_fields(UNITS).alias("units"),
+        _text_fields(units).alias("units"),
         F.lit(source_table).alias("source_table"),
         _text_fields(query_parameters).alias("query_parameters"),
         F.lit(datetime.now(timezone.utc)).alias("exported_at"),
