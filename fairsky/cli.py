@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fairsky.functions.times import midnight
 from fairsky.operators.areas import Box
 from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS
-from fairsky.plans import answers, archive, ingest, publishing, questions, runs, training
+from fairsky.plans import answers, archive, ingest, inventory, publishing, questions, runs, training
 from fairsky.plans.reporting import JobError, log
 from fairsky.queries.catalog import all_queries
 from fairsky.session import build_session
@@ -48,6 +48,7 @@ JOBS = {
     "manifest": Job(archive.write_manifest, ("store_objects",), ("folder", "base_url")),
     "box-series": Job(archive.extract_box_series, ("grid_daily",), ("variable", "box", "run_date")),
     "area-series": Job(archive.extract_area_series, ("areas", "grid_daily")),
+    "trip-odds": Job(archive.export_trip_odds, ("areas", "grid_daily")),
     "climatology": Job(archive.store_climatology, ("grid_daily",)),
     "train": Job(training.train_series_models, _WEATHER, ("target",)),
     "retrain": Job(training.retrain_series_models, _WEATHER, ("before",)),
@@ -59,6 +60,7 @@ JOBS = {
     "assess": Job(answers.assess_requests, _REQUESTS),
     "salvage-replies": Job(answers.salvage_replies, ("advisor_replies",)),
     "run-payloads": Job(runs.run_from_payloads, _PAYLOADS, ("start_at", "horizon")),
+    "run-verdicts": Job(runs.run_to_verdicts, ("weather_data", "activity_requests"), ("start_at",)),
     "run-archive": Job(
         runs.run_from_archive, ("store_objects", "grid_daily"), ("folder", "base_url", "box", "run_date", "start_at")
     ),
@@ -123,11 +125,19 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", "Answer a SQL question about the input tables.", command=_answer_question)
     sql.add_argument("question")
     sql.add_argument("--parameters", type=json.loads, default={}, help="a JSON object with the :named parameters")
+    sql.add_argument("--output", help="write all rows here as Parquet rather than show the first page")
 
     advise = add("advise", "Judge one activity at one place and time.", command=_advise)
     for name, kind in (("lat", float), ("lon", float), ("start", str), ("end", str), ("activity", str)):
         advise.add_argument(name, type=kind)
 
+    call = add("forecast-at", "Give the interpolated forecast for one place and time range.", command=_forecast_at)
+    for name, kind in (("name", str), ("lat", float), ("lon", float), ("start", str), ("end", str)):
+        call.add_argument(name, type=kind)
+
+    describe = add("describe", "Describe tables of an input or warehouse folder.", command=_describe)
+    describe.add_argument("tables", nargs="+")
+
     add("gate", "Check whether the history and the issued forecasts may be trusted.", command=_run_gate)
 
     for name, job in JOBS.items():
@@ -162,14 +172,17 @@ def _run_query(arguments: argparse.Namespace) -> int:
 
 def _answer_question(arguments: argparse.Namespace) -> int:
     spark = _session()
-    questions.register_functions(spark)
     tables = {
         name: read_table(spark, arguments.data, name) for name in TABLE_SCHEMAS if name in arguments.question.lower()
     }
-    answer = questions.ask(arguments.question, tables | dimension_tables(spark), arguments.parameters)
+    row_cap = None if arguments.output else questions.PAGE_ROWS
+    answer = questions.ask(arguments.question, tables | dimension_tables(spark), arguments.parameters, row_cap)
     if not answer.success:
         raise JobError(f"{answer.error_type}: {answer.error}")
-    answer.rows.show(questions.ROW_CAP, truncate=False)
+    if arguments.output:
+        answer.rows.write.parquet(arguments.output)
+    else:
+        answer.rows.show(row_cap, truncate=False)
     print(f"{answer.total_rows} rows in all, {answer.elapsed_ms} ms")
     return 0
 
@@ -181,6 +194,21 @@ def _advise(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _forecast_at(arguments: argparse.Namespace) -> int:
+    forecasts = read_table(_session(), arguments.data, "issued_forecasts")
+    place = arguments.name, arguments.lat, arguments.lon
+    answer = answers.forecast_at(forecasts, *place, arguments.start, arguments.end)
+    print(json.dumps(answer, indent=2, default=str, ensure_ascii=False))
+    return int(answer["status"] != "ok")
+
+
+def _describe(arguments: argparse.Namespace) -> int:
+    folder = Warehouse(_session(), arguments.data, "inputs")
+    described = inventory.describe_tables(folder, arguments.tables).toArrow().to_pylist()
+    print(json.dumps(described, indent=2, default=str, ensure_ascii=False))
+    return int(any(table["error"] for table in described))
+
+
 def _run_gate(arguments: argparse.Namespace) -> int:
     gate = publishing.run_quality_gate(*read_tables(_session(), arguments.data, "weather_data", "issued_forecasts"))
     return 0 if gate.report["passed"] else 1

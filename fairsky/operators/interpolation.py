@@ -6,18 +6,21 @@ target is and how that is done on few rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairsky.functions.geo import position_km
 from fairsky.functions.times import hour_date, hour_start
 from fairsky.functions.values import snap_to_zero
 from fairsky.functions.wide import each_parameter, parameter_rows
+from fairsky.operators import cells
 from fairsky.operators.forecast_table import forecast_panel
 from fairsky.operators.layers import PARAMETER_BITS, TARGET_COLUMNS, ForecastPeriods, site_layers, split_into_hours
 from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex
-from fairsky.operators.partitioning import fits_broadcast, large_lookup_join, spread
+from fairsky.operators.partitioning import fits_broadcast, large_lookup_join, lookup_join, spread
 from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 
@@ -28,23 +31,44 @@ DISTANCE_POWER = 2
 # A forecast point this close is the target itself, and is copied rather than blended.
 EXACT_MATCH_KM = 0.01
 
+# Places are shared once there are fewer of them than this share of the targets.
+_SHARING_PAYS_BELOW = 0.75
+_MARGIN_HOURS = 48
 _SITE_HOUR = ["site_lat", "site_lon", "hour"]
 
 
 class ForecastField:
     """A forecast table prepared for interpolation, to be reused for any number of target sets.
 
-    `figures` names the columns to interpolate besides the value, such as the interval bounds.
+    `figures` names the columns to interpolate besides the value, such as the interval bounds. With `share_places`,
+    each distinct place and hour is interpolated once for all targets there. That costs a further shuffle, and
+    changes no result.
     """
 
-    def __init__(self, forecasts: DataFrame, figures: Sequence[str] = (), cell_capacity: int = CELL_CAPACITY):
-        self.figures = tuple(figures)
+    def __init__(
+        self,
+        forecasts: DataFrame,
+        figures: Sequence[str] = (),
+        cell_capacity: int = CELL_CAPACITY,
+        share_places: bool = False,
+    ):
+        self.figures, self.share_places = tuple(figures), share_places
         self.panel = checkpointed(forecast_panel(forecasts, figures=figures))
         present = " + ".join(f"nvl2({name}, {bit}, 0)" for name, bit in PARAMETER_BITS.items())
         self._index = SiteIndex(site_layers(self.panel, present), cell_capacity)
         self.periods = ForecastPeriods.of(self._index.sites)
         self._panel_is_small = fits_broadcast(self.panel)
 
+    @classmethod
+    def around(
+        cls, targets: DataFrame, forecasts: DataFrame, figures: Sequence[str] = (), radius_km: float = SEARCH_RADIUS_KM
+    ) -> ForecastField:
+        """Prepare only what these targets, and alternatives to them on the same or the next day, can draw on."""
+        extent = "min(first_hour)", "max(last_hour)", "count(*)", "approx_count_distinct(xxhash64(lat, lon))"
+        first, last, n_targets, n_places = targets.selectExpr(*extent).fillna(0).first()
+        nearby = forecasts_in_reach(forecasts, targets, radius_km, first - _MARGIN_HOURS, last + _MARGIN_HOURS)
+        return cls(nearby, figures, share_places=n_places < _SHARING_PAYS_BELOW * n_targets)
+
     def interpolate(
         self,
         targets: DataFrame,
@@ -62,7 +86,18 @@ class ForecastField:
         than an exact match. Further columns of `targets` are carried along.
         """
         carried = [column for column in targets.columns if column in keys or column not in TARGET_COLUMNS]
-        pairs = self._index.nearest(self.periods.target_layers(targets), keys, neighbours, radius_km, skip_own)
+        layers = self.periods.target_layers(targets)
+        if not self.share_places:
+            return self._blend(self._index.nearest(layers, keys, neighbours, radius_km, skip_own), keys, carried, power)
+
+        layers, place = checkpointed(layers.withColumn("place", F.concat_ws(" ", *POINT))), ["place"]
+        places = layers.groupBy(*place, *POINT, "layer").agg(F.bit_or("wanted").alias("wanted"))
+        hours = self._blend(self._index.nearest(places, place, neighbours, radius_km, skip_own), place, place, power)
+        asked = split_into_hours(layers.selectExpr(*carried, *place, "layer", "wanted AS slots")).drop("slots")
+        answered = lookup_join(asked, checkpointed(hours), [*place, "hour"], keys)
+        return spread(answered.select(*carried, *hours.drop(*place).columns), *keys)
+
+    def _blend(self, pairs: DataFrame, keys: Sequence[str], carried: Sequence[str], power: float) -> DataFrame:
         shares = _with_roles(pairs, keys).select(
             *carried, "site_lat", "site_lon", "distance_km", "layer", "slots", "copied", "blended"
         )
@@ -95,6 +130,20 @@ class ForecastField:
         return large_lookup_join(split_into_hours(checkpointed(shares), "copied", "blended"), panel, _SITE_HOUR, keys)
 
 
+def forecasts_in_reach(forecasts: DataFrame, points: DataFrame, radius_km: float, first: int, last: int) -> DataFrame:
+    """The forecasts from one numbered hour to another that lie in a cell within the radius of some point.
+
+    The time range reaches the scan. The cells are hundreds of kilometres wide, so there are a few thousand at most.
+    """
+    timely = forecasts.where(F.col("forecast_timestamp").between(hour_start(str(first)), hour_start(str(last))))
+    if math.isinf(radius_km):
+        return timely
+    reach, position = max(radius_km, SEARCH_RADIUS_KM), position_km("lat", "lon")
+    nearby = cells.with_cells_in_reach(cells.as_boxes(points.select(*POINT).withColumns(position)), reach)
+    placed = timely.withColumns(position).withColumn("cell", cells.cell_of(cells.level_spanning(reach)))
+    return placed.join(F.broadcast(nearby.select("cell").distinct()), "cell", "semi").select(*forecasts.columns)
+
+
 def long_forecast(hours: DataFrame, keys: Sequence[str], figures: Sequence[str] = ()) -> DataFrame:
     """Interpolated hours as one row per parameter, with the method by which each value was found."""
     method = (

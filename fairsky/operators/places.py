@@ -14,6 +14,7 @@ MAX_RESULTS = 20
 
 # Names are indexed by their fragments of up to this many characters.
 _FRAGMENT_LENGTH = 8
+_PLACE = ("place_id", "name", "lat", "lon", "place_type")
 
 
 def check_searches(searches: DataFrame) -> DataFrame:
@@ -26,7 +27,23 @@ def check_searches(searches: DataFrame) -> DataFrame:
 
 
 def suggest_places(checked: DataFrame, places: DataFrame) -> DataFrame:
-    """Per servable search, how many names contain its text in any case, and the first of them by id.
+    """Per servable search, how many names contain its text in any case, and the first of them by id."""
+    return _matches(checked, places).selectExpr(
+        "search_id",
+        "coalesce(match_count, 0) AS match_count",
+        "coalesce(found.place_id, array()) AS place_ids",
+        "coalesce(found.name, array()) AS names",
+    )
+
+
+def suggest_points(checked: DataFrame, places: DataFrame) -> DataFrame:
+    """The places of `suggest_places` as ranked rows, with the coordinates that a forecast request needs."""
+    ranked = _matches(checked, places).selectExpr("search_id", "match_count", "posexplode(found) AS (earlier, place)")
+    return ranked.selectExpr("search_id", "earlier + 1 AS suggestion_rank", "place.*", "match_count")
+
+
+def _matches(checked: DataFrame, places: DataFrame) -> DataFrame:
+    """Each servable search with its `match_count` and the places `found`, both null if there are none.
 
     Each distinct text is looked up once. It meets only the names that contain its opening fragment, and
     those are then tested against the whole text.
@@ -36,22 +53,18 @@ def suggest_places(checked: DataFrame, places: DataFrame) -> DataFrame:
         f"flatten(transform(sequence(1, length(lowered) + 1), start -> "
         f"transform(sequence(0, {_FRAGMENT_LENGTH}), size -> substring(lowered, start, size))))"
     )
-    index = places.selectExpr("place_id", "name", "lower(name) AS lowered").selectExpr(
+    index = places.selectExpr(*_PLACE, "lower(name) AS lowered").selectExpr(
         "*", f"explode(array_distinct({fragments})) AS fragment"
     )
     texts = searches.select("text").distinct().withColumn("fragment", F.substring("text", 1, _FRAGMENT_LENGTH))
     candidates = lookup_join(texts, checkpointed(index), ["fragment"], ["text"])
-    matches = candidates.where("contains(lowered, text)").select("text", "place_id", "name")
+    matches = candidates.where("contains(lowered, text)").select("text", *_PLACE)
 
     leading = (
         top_rows_per_group(matches, ["text"], ["place_id"], MAX_RESULTS, "place")
         .groupBy("text")
-        .agg(F.expr("sort_array(collect_list(struct(place_id, name))) AS found"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("found"))
     )
     answers = matches.groupBy("text").agg(F.count("*").alias("match_count")).join(leading, "text")
-    return lookup_join(searches, checkpointed(answers), ["text"], ["search_id"], "left").selectExpr(
-        "search_id",
-        "coalesce(match_count, 0) AS match_count",
-        "coalesce(slice(found.place_id, 1, max_results), array()) AS place_ids",
-        "coalesce(slice(found.name, 1, max_results), array()) AS names",
-    )
+    answered = lookup_join(searches, checkpointed(answers), ["text"], ["search_id"], "left")
+    return answered.withColumn("found", F.slice("found", 1, "max_results"))

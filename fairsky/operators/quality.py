@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsky.functions.times import utc_date
-from fairsky.functions.values import FILL_CUTOFF, without_nan
+from fairsky.functions.times import epoch_hour, utc_date
+from fairsky.functions.values import FILL_CUTOFF, valid, without_nan
 from fairsky.functions.wide import each_parameter, parameter_rows
-from fairsky.operators.panel import valid_readings
+from fairsky.operators.panel import training_panel, valid_readings
+from fairsky.operators.partitioning import lookup_join
 from fairsky.parameters import HORIZON_HOURS, PARAMETER_NAMES, POINT, SERIES
+from fairsky.session import checkpointed
 
 # The lowest and highest physically reasonable reading; None means no limit.
 PLAUSIBLE_RANGES = {
@@ -25,6 +27,10 @@ PLAUSIBLE_RANGES = {
 TOO_MANY_EXTREMES = 10
 MIN_HISTORY_DAYS = 730
 
+# A forecast is judged against its history only if that has this many values.
+MIN_HISTORY_HOURS = 48
+_SAME_VALUE = 1e-6
+
 
 def quality_checks(
     weather: DataFrame, forecasts: DataFrame, rain_column: str = "precipitation_mm", horizon: int = HORIZON_HOURS
@@ -131,6 +137,42 @@ def forecast_validity(forecasts: DataFrame, locations: DataFrame, horizon: int =
     )
 
 
+def forecast_plausibility(forecasts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per forecast series, whether it is flat or far outside the range that its point had seen before it began."""
+    value = valid("forecast_value")
+    # A series has at most one value per hour of its horizon, so its list stays short.
+    series = forecasts.groupBy(*SERIES).agg(
+        F.min(epoch_hour("forecast_timestamp")).alias("start"), F.collect_list(value).alias("forecasts")
+    )
+    series = checkpointed(series.where("size(forecasts) > 0"))
+    starts = series.groupBy(*POINT).agg(*each_parameter("min(if(parameter = '{p}', start, NULL)) AS {p}_start"))
+    seen = (f"{name}(if(hour < {{p}}_start, {{p}}, NULL)) AS {{p}}_{name}" for name in ("count", "min", "max"))
+    history = (
+        lookup_join(training_panel(weather), checkpointed(starts), POINT, ["hour"])
+        .groupBy(*POINT)
+        .agg(*each_parameter(*seen))
+        .select(*POINT, parameter_rows(n_history="{p}_count", history_min="{p}_min", history_max="{p}_max"))
+    )
+    known, width = f"n_history >= {MIN_HISTORY_HOURS}", "(history_max - history_min)"
+    outlying = f"greatest(history_min - {width} - value, value - (history_max + {width})) > {_SAME_VALUE}"
+    flat = f"size(forecasts) > 1 AND array_min(forecasts) = array_max(forecasts) AND {width} > {_SAME_VALUE}"
+    verdict = f"""CASE WHEN NOT {known} THEN 'short_history' WHEN n_outliers > 0 THEN 'unrealistic'
+                       WHEN is_flat THEN 'flat' ELSE 'plausible' END"""
+    return (
+        series.join(history, list(SERIES), "left")
+        .selectExpr(
+            *SERIES,
+            "bigint(size(forecasts)) AS n_forecasts",
+            "coalesce(n_history, 0) AS n_history",
+            "history_min",
+            "history_max",
+            f"if({known}, bigint(size(filter(forecasts, value -> {outlying}))), NULL) AS n_outliers",
+            f"if({known}, {flat}, NULL) AS is_flat",
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column, with its place, its type and its counts of null, NaN and fill values."""
 

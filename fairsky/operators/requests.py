@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.functions.geo import on_globe
@@ -10,18 +12,29 @@ from fairsky.functions.safety import activity_class
 from fairsky.functions.times import epoch_hour, next_full_hour, parse_iso_time
 
 REQUEST_KEY = ("request_id",)
-REQUIRED_FIELDS = ("location_name", "latitude", "longitude", "start_time", "end_time", "activity_type")
+CALL_FIELDS = ("location_name", "latitude", "longitude", "start_time", "end_time")
+REQUIRED_FIELDS = (*CALL_FIELDS, "activity_type")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its parsed times, its `activity_class`, and whether it is `valid` or why not."""
-    missing = F.expr(" OR ".join(f"{field} IS NULL" for field in REQUIRED_FIELDS))
-    reason = (
-        F.when(missing, "missing_field")
+    return _checked(requests, _fault(REQUIRED_FIELDS).when(F.expr("end_ts <= start_ts"), "end_not_after_start"))
+
+
+def check_forecast_calls(calls: DataFrame) -> DataFrame:
+    """`check_requests` for calls that want only the forecast: they need no activity, and any time range will do."""
+    return _checked(calls.withColumn("activity_type", F.lit(None).cast("string")), _fault(CALL_FIELDS))
+
+
+def _fault(required: Sequence[str]) -> Column:
+    return (
+        F.when(F.expr(" OR ".join(f"{field} IS NULL" for field in required)), "missing_field")
         .when(~on_globe("latitude", "longitude"), "bad_coordinates")
         .when(F.expr("start_ts IS NULL OR end_ts IS NULL"), "bad_time")
-        .when(F.expr("end_ts <= start_ts"), "end_not_after_start")
     )
+
+
+def _checked(requests: DataFrame, reason: Column) -> DataFrame:
     times = F.struct(parse_iso_time("start_time").alias("start_ts"), parse_iso_time("end_time").alias("end_ts"))
     return (
         requests.distinct()

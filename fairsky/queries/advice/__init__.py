@@ -9,9 +9,9 @@ from fairsky.operators import advisor, assessment, good_weather, narrative, risk
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel
 from fairsky.operators.requests import check_requests
-from fairsky.plans import answers
+from fairsky.plans import answers, runs
 from fairsky.queries import settings
-from fairsky.session import checkpointed
+from fairsky.session import allow_repeated_json_keys, checkpointed
 from fairsky.sources.tables import read_table, read_tables
 from fairsky.sources.warehouse import Warehouse
 
@@ -69,6 +69,24 @@ def activity_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.selectExpr(*_VERDICT, "alternatives.slot_start AS alternative_starts", "recommendation")
 
 
+def models_to_verdicts_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts and chart data from the library's own forecast, by way of every stage from the history on."""
+    tables = read_tables(spark, data_dir, "weather_data", "activity_requests")
+    point = "struct(series.parameter, point.ts, point.value, point.lower, point.upper)"
+    return runs.run_to_verdicts(*tables, Warehouse.for_one_run(spark)).rows.selectExpr(
+        "request_id",
+        "status",
+        "activity_class",
+        "hours_assessed",
+        "confidence",
+        "risk_level",
+        "suitable",
+        "primary_concerns",
+        "alternatives.slot_start AS alternative_starts",
+        f"flatten(transform(forecasts, series -> transform(series.points, point -> {point}))) AS chart_data",
+    )
+
+
 def history_to_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts without any issued forecast, from each point's usual day."""
     weather, requests = read_tables(spark, data_dir, "weather_data", "activity_requests")
@@ -78,23 +96,23 @@ def history_to_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisor_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict as advice in words, with the figures behind it."""
-    checked, field = _requests_and_field(spark, data_dir)
-    return narrative.narratives(checkpointed(checked), field)
+    return narrative.narratives(*_requests_and_field(spark, data_dir))
 
 
 def advisor_reply_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What can be read from each of the advisor's replies."""
-    parsed = answers.salvage_replies(read_table(spark, data_dir, "advisor_replies"), Warehouse.for_one_run(spark)).rows
+    replies = read_table(allow_repeated_json_keys(spark), data_dir, "advisor_replies")
+    parsed = answers.salvage_replies(replies, Warehouse.for_one_run(spark)).rows
     return parsed.select("reply_id", "source", "suitable", "risk_level", "summary", "n_parameters", "complete")
 
 
 def advisor_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the advisor agrees with the rules, and how often it approves what is unsafe."""
     replies, requests, forecasts = read_tables(
-        spark, data_dir, "advisor_replies", "activity_requests", "issued_forecasts"
+        allow_repeated_json_keys(spark), data_dir, "advisor_replies", "activity_requests", "issued_forecasts"
     )
-    answered = check_requests(requests).join(replies.select("request_id").distinct(), "request_id", "left_semi")
-    return advisor.audit_verdicts(replies, assessment.assess(answered, ForecastField(forecasts)))
+    checked = checkpointed(check_requests(requests).join(replies.select("request_id").distinct(), "request_id", "semi"))
+    return advisor.audit_verdicts(replies, assessment.assess(checked, assessment.request_field(checked, forecasts)))
 
 
 def safe_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +132,5 @@ def best_weekend_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests_and_field(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ForecastField]:
     requests, forecasts = read_tables(spark, data_dir, "activity_requests", "issued_forecasts")
-    return check_requests(requests), ForecastField(forecasts)
+    checked = checkpointed(check_requests(requests))
+    return checked, assessment.request_field(checked, forecasts)

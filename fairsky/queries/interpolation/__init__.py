@@ -1,17 +1,19 @@
 """Bringing the forecast to the coordinates that people ask about."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsky.operators import assessment, coverage, interpolation, neighbours
+from fairsky.operators import assessment, coverage, interpolation, neighbours, places
 from fairsky.operators.forecast_table import UNCERTAINTY_FIGURES, forecasts_near, valid_forecasts
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.requests import REQUEST_KEY, check_requests, frequent_spots, request_targets
 from fairsky.parameters import POINT
 from fairsky.plans import answers
 from fairsky.queries.settings import AS_OF, HOME_POINT
+from fairsky.session import checkpointed
 from fairsky.sources.tables import read_table, read_tables
 from fairsky.sources.warehouse import Warehouse
 
@@ -34,6 +36,18 @@ def place_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_place_searches(*tables, Warehouse.for_one_run(spark)).rows
 
 
+def place_suggestion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each suggested place with its coordinates and type, ready to become a forecast request."""
+    searches, gazetteer = read_tables(spark, data_dir, "place_searches", "places")
+    return places.suggest_points(places.check_searches(searches), gazetteer)
+
+
+def raw_forecast_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's interpolated forecast and how it came about, whatever its activity."""
+    tables = read_tables(spark, data_dir, "activity_requests", "issued_forecasts")
+    return answers.answer_forecast_calls(*tables).drop("error")
+
+
 def home_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming week's forecasts within reach of the home point, the nearest first."""
     forecasts, week = read_table(spark, data_dir, "issued_forecasts"), (AS_OF, AS_OF + timedelta(days=7))
@@ -61,14 +75,15 @@ def nearest_forecast_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's own forecast, by hour and parameter."""
     targets, forecasts = _targets_and_forecasts(spark, data_dir)
-    hours = ForecastField(forecasts, UNCERTAINTY_FIGURES).interpolate(targets, REQUEST_KEY)
+    hours = ForecastField.around(targets, forecasts, UNCERTAINTY_FIGURES).interpolate(targets, REQUEST_KEY)
     return interpolation.long_forecast(hours, REQUEST_KEY, UNCERTAINTY_FIGURES)
 
 
 def interpolation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each request's forecast had to travel, and what that means for trusting it."""
     targets, forecasts = _targets_and_forecasts(spark, data_dir)
-    return assessment.summarise_hours(ForecastField(forecasts).interpolate(targets, REQUEST_KEY)).select(
+    hours = ForecastField.around(targets, forecasts).interpolate(targets, REQUEST_KEY)
+    return assessment.summarise_hours(hours).select(
         "request_id",
         "total_records",
         "interpolation_used",
@@ -84,7 +99,9 @@ def interpolation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbounded_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rough answer, with warnings, even for requests far from every forecast point."""
     requests, forecasts = read_tables(spark, data_dir, "activity_requests", "issued_forecasts")
-    return assessment.summarise_at_any_distance(check_requests(requests), ForecastField(forecasts))
+    checked = checkpointed(check_requests(requests))
+    field = ForecastField.around(request_targets(checked), forecasts, radius_km=math.inf)
+    return assessment.summarise_at_any_distance(checked, field)
 
 
 def forecast_data_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +123,8 @@ def forecast_data_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ready daily forecast for each place in the gazetteer."""
-    places, forecasts = read_tables(spark, data_dir, "places", "issued_forecasts")
-    return interpolation.daily_forecast_by_place(places, ForecastField(forecasts))
+    gazetteer, forecasts = read_tables(spark, data_dir, "places", "issued_forecasts")
+    return interpolation.daily_forecast_by_place(gazetteer, ForecastField(forecasts))
 
 
 def idw_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +134,4 @@ def idw_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _targets_and_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests, forecasts = read_tables(spark, data_dir, "activity_requests", "issued_forecasts")
-    return request_targets(check_requests(requests)), forecasts
+    return checkpointed(request_targets(check_requests(requests))), forecasts

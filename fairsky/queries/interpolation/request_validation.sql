@@ -15,6 +15,8 @@ WITH requests AS (
     SELECT r.request_id, s.instant AS start_ts, e.instant AS end_ts,
            CASE WHEN location_name || start_time || end_time || activity_type IS NULL OR latitude + longitude IS NULL
                     THEN 'missing_field'
+                -- Range tests can be answered from file statistics, which leave NaN out.
+                WHEN isnan(latitude + longitude) THEN 'bad_coordinates'
                 WHEN NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) THEN 'bad_coordinates'
                 WHEN start_ts IS NULL OR end_ts IS NULL THEN 'bad_time'
                 WHEN end_ts <= start_ts THEN 'end_not_after_start' END AS reason

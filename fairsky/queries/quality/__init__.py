@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairsky.operators import panel, quality, summaries
-from fairsky.plans import publishing
+from fairsky.plans import inventory, publishing
 from fairsky.queries import settings
+from fairsky.sources.schemas import TABLE_SCHEMAS
 from fairsky.sources.tables import read_table, read_tables
+from fairsky.sources.warehouse import Warehouse
 
 
 def data_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +55,13 @@ def forecast_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the issued forecasts compare with what then happened, by parameter and lead day."""
     return summaries.verification_scores(*read_tables(spark, data_dir, "issued_forecasts", "weather_data"))
+
+
+def forecast_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecasts are flat or far outside their point's history, and so call for retraining."""
+    return quality.forecast_plausibility(*read_tables(spark, data_dir, "issued_forecasts", "weather_data"))
+
+
+def table_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each input table's columns, row count, size and times, as it is stored."""
+    return inventory.describe_tables(Warehouse(spark, data_dir, "inputs"), TABLE_SCHEMAS).drop("error")

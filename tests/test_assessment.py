@@ -140,6 +140,17 @@ def test_narratives_give_the_figures_behind_the_verdict(requests, forecasts):
     assert "300 km" in told[4]["advice"] and "coordinates" in told[6]["advice"]
 
 
+def test_advice_admits_the_hours_and_parameters_it_could_not_judge(spark):
+    known = [forecast(hour, STATION, name, value) for hour in (0, 1) for name, value in FAIR.items()]
+    field = ForecastField(table(spark, "issued_forecasts", [*known, forecast(10, STATION, "cloud_cover", 50.0)]))
+    asked = [request(1, STATION, 0, 1), request(2, STATION, 0, 4), request(3, STATION, 9.5, 10.5)]
+    told = rows(narratives(check_requests(table(spark, "activity_requests", asked)), field), "request_id")
+    assert [row["risk_level"] for row in told] == ["low"] * 3
+    assert [row["advice"].startswith("Go ahead") for row in told] == [True, False, False]
+    assert told[1]["advice"].endswith("Not judged for lack of a forecast: 3 of the 5 hours.")
+    assert told[2]["advice"].endswith("temperature or precipitation or wind in 1 of the 1 hours.")
+
+
 def test_a_single_question_is_answered_from_the_forecasts_around_it(forecasts):
     advice = answers.advise(forecasts, 7.1, 125, "2025-10-01T18:00:00+08:00", "2025-10-01T20:00:00+08:00", "Trek")
     assert (advice["activity_class"], advice["risk_level"]) == ("hiking", "high")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,16 +12,21 @@ from fairsky.operators.areas import Box
 from fairsky.operators.forecast_table import LOWER, UPPER
 from fairsky.operators.panel import training_panel
 from fairsky.parameters import PARAMETER_NAMES
-from fairsky.plans import publishing, runs, training
+from fairsky.plans import archive, ingest, inventory, publishing, runs, training
+from fairsky.queries import advice, models
+from fairsky.queries.catalog import equivalent_sql
 from fairsky.sources.dimensions import default_locations
-from tests.building import INF, NAN, at, by, forecast, history, payload, reading, rows, table, written_lines
+from tests.building import INF, NAN, at, by, forecast, history, payload, reading, request, rows, table, written_lines
+from tests.comparing import assert_same_rows, run_sql
 
 WAVE = [20 + hour % 24 / 4 + hour * 7 % 11 / 5 for hour in range(120)]
 
 
 def test_training_one_parameter_replaces_only_its_models(spark, warehouse):
     both = table(spark, "weather_data", history(WAVE) + history(WAVE, parameter="wind"))
-    assert len(training.train_series_models(both, warehouse).report["sample_forecast"]) == 10
+    sample = training.train_series_models(both, warehouse).report["sample_forecast"]
+    assert len(sample) == 10
+    assert all(row["confidence_interval_lower"] < row["forecast_value"] < row[UPPER] for row in sample)
     evaluation = training.train_series_models(table(spark, "weather_data", history(WAVE[:47])), warehouse, "T2M").rows
     assert [(row["model_name"], row["trained"]) for row in rows(evaluation)] == [("temperature_arima", False)]
 
@@ -86,6 +92,70 @@ def test_a_payload_run_restarts_from_what_earlier_stages_left(spark, warehouse):
     assert rows(restarted.rows, "parameter", "forecast_timestamp") == unbroken
 
 
+def test_a_verdict_run_restarts_from_what_earlier_stages_left(spark, warehouse):
+    weather = table(spark, "weather_data", history(WAVE) + history([25.0] * 120, parameter="wind"))
+    asked = table(spark, "activity_requests", [request(1, (7.0, 125.0), 120, 121), request(2, (99.0, 0.0))])
+    unbroken = rows(runs.run_to_verdicts(weather, asked, warehouse).rows, "request_id")
+    assert [(row["risk_level"], row["primary_concerns"]) for row in unbroken] == [("high", ["wind"]), (None, None)]
+    restarted = runs.run_to_verdicts(weather.limit(0), asked, warehouse, start_at="forecast")
+    assert (rows(restarted.rows, "request_id"), restarted.report["stages"]) == (unbroken, ["forecast", "assess"])
+
+
+def test_the_verdict_run_judges_by_the_unified_forecast(spark, tiny_data):
+    issued = {"issued_forecasts": models.unified_forecast(spark, tiny_data).toArrow()}
+    result, sql = advice.models_to_verdicts_run(spark, tiny_data), equivalent_sql()
+    verdicts = result.drop("chart_data").toArrow()
+    assert_same_rows(verdicts, run_sql(sql["activity_assessment"], tiny_data, **issued).select(verdicts.column_names))
+    charts = result.selectExpr("request_id", "inline(chart_data)").toArrow()
+    hours = run_sql(sql["request_hourly_forecast"], tiny_data, **issued)
+    hours = hours.select(["request_id", "parameter", "forecast_timestamp", "forecast_value", LOWER, UPPER])
+    assert_same_rows(charts, hours.rename_columns(charts.column_names))
+
+
+def test_stored_autoregressions_and_the_daily_quarantine_hold_what_was_reported(spark, warehouse):
+    fitted = training.store_autoregressions(table(spark, "weather_data", history(WAVE)), warehouse)
+    (stored,) = rows(warehouse.read(training.AR_COEFFICIENTS))
+    assert [stored] == rows(fitted.rows) and len(stored["phi"]) == stored["p"] > 0
+
+    fetched = [payload(1, {"PRECTOTCORR": {"20251001": 2}}), payload(2, {"T2M": {}}), payload(3, http_status=500)]
+    daily = table(spark, "api_payloads", [answer | {"resolution": "daily"} for answer in fetched * 2] + [payload(4)])
+    assert ingest.ingest_daily(daily, default_locations(spark), warehouse).rows.count() == 1
+    rejected = rows(warehouse.read(ingest.DAILY_QUARANTINE), "payload_id")
+    assert [(row["reason"], row["body"]) for row in rejected] == [
+        ("no_data", fetched[1]["body"]),
+        ("http_error", fetched[2]["body"]),
+    ]
+
+
+def test_tables_are_described_as_stored_and_unknown_ones_get_an_error(spark, warehouse):
+    frame = spark.range(5).selectExpr("array(id) AS ids", "int(id % 2) AS part")
+    warehouse.write("full", frame, ["part"])
+    warehouse.replace_table("hollow", frame.limit(0), ["part"])
+    names = ["full", "hollow", "unknown"]
+    full, hollow, unknown = described = rows(inventory.describe_tables(warehouse, names), "table_name")
+    fields = [tuple(field.values()) for field in full["fields"]]
+    assert fields == [("ids", "array", "REPEATED"), ("part", "int", "NULLABLE")]
+    assert (full["row_count"], hollow["row_count"], hollow["fields"]) == (5, 0, full["fields"])
+    assert full["size_bytes"] == sum(file.stat().st_size for file in Path(warehouse.path("full")).rglob("*.parquet"))
+    assert full["created_at"] <= full["modified_at"] <= hollow["created_at"]
+    assert (full["error"], unknown["error"], unknown["row_count"]) == (None, "there is no table unknown", None)
+    assert rows(inventory.describe_tables(warehouse, names), "table_name") == described
+
+
+def test_trip_odds_are_exported_with_their_thresholds_and_averages(spark, warehouse):
+    days = {date(2020, 2, 29): 36.0, date(2024, 2, 29): 35.0, date(2021, 3, 1): 4.0, date(2021, 3, 2): 9.0}
+    grid = table(spark, "grid_daily", [{"obs_date": day, "lat": 1.0, "lon": 1.0, "t2m": t} for day, t in days.items()])
+    outline = [{"lat": lat, "lon": lon} for lat, lon in ((0.0, 0.0), (3.0, 0.0), (0.0, 3.0))]
+    trip = {"area_id": 1, "boundary": outline, "start_date": date(2028, 2, 28), "end_date": date(2028, 3, 1)}
+    archive.export_trip_odds(table(spark, "areas", [trip]), grid, warehouse)
+    lines = set(written_lines(warehouse.path(archive.TRIP_ODDS_CSV)))
+    assert len(lines) == 3 and {"1,2,29,2,2,0.5,0.0,,35.5,", "1,3,1,1,1,0.0,1.0,,4.0,"} < lines
+    (metadata,) = map(json.loads, written_lines(warehouse.path(f"{archive.TRIP_ODDS_CSV}_metadata")))
+    assert metadata["query_parameters"]["cold_threshold"] == "t2m < 4.44"
+    (conditions,) = rows(warehouse.read(archive.TRIP_CONDITIONS))
+    assert (conditions["n_days"], conditions["avg_temperature"]) == (2, 19.75)
+
+
 @pytest.mark.parametrize(("days", "expected_rows"), [(47, 0), (90, 7)])
 def test_an_archive_run_forecasts_the_days_after_the_last_value(spark, warehouse, days, expected_rows):
     values = [NAN, *WAVE[:days]]
@@ -160,6 +230,9 @@ def test_the_command_line_chains_jobs_through_a_warehouse(spark, tiny_data, ware
     assert cli.main(["export", *where, "--own-forecast"]) == 0
     exported = written_lines(warehouse.path(publishing.CSV_EXPORT))
     assert {line.split(",")[3] for line in exported} == {"parameter", "wind"}
+    assert cli.main(["assess", *where, "--own-forecast"]) == 0
+    assert cli.main(["describe", training.FORECAST_TABLE, "--data", warehouse.root]) == 0
+    assert cli.main(["forecast-at", "Nowhere", "99", "0", "2025-10-01", "2025-10-02", "--data", tiny_data]) == 1
     assert cli.main(["gate", "--data", tiny_data]) == 1
     assert cli.main(["sql", "SELECT DISTINCT parameter FROM issued_forecasts", "--data", tiny_data]) == 0
     assert cli.main(["query", "weekly_rain_outlook", "--data", tiny_data]) == cli.main(["list"]) == 0
