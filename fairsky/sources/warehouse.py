@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,20 @@ class Warehouse:
         return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a frame in a new folder under the shared one, which is removed again on leaving.
+
+    Loops carry their state in such tables. A checkpoint would hand on its size estimate, which every join squares.
+    """
+    warehouse, names = Warehouse.for_one_run(spark), map(str, count())
+    file_system, own_folder = warehouse._locate("")
+    try:
+        yield lambda frame: warehouse.write(next(names), frame)
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def _replacing(frame: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
     writer = frame.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)

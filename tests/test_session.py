@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +11,7 @@ from fairsky.operators.forecast_table import with_lead_hours
 from fairsky.queries import history, interpolation, reports
 from fairsky.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder
 from fairsky.sources.tables import read_table
+from fairsky.sources.warehouse import scratch_tables
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
@@ -46,3 +48,11 @@ def test_records_and_lead_hours_take_one_scan(spark, tiny_data, as_if_large):
     for result in (history.record_highs(spark, tiny_data), lead_hours):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Scan ") == 1 and "Join" not in plan
+
+
+def test_scratch_tables_are_gone_after_use_and_nothing_else_is(spark, warehouse):
+    kept = warehouse.write("kept", spark.range(3))
+    with scratch_tables(spark) as store:
+        files = [Path(urlparse(file).path) for file in store(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
