@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsky.session import checkpointed
+from fairsky.sources.warehouse import scratch_tables
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -15,10 +16,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     that adaptive execution can split the hub's edges over several tasks.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges = checkpointed(edges.distinct())
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.withColumnRenamed("other", "root")
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges.distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(_large_star(edges)))
+        return checkpointed(edges.withColumnRenamed("other", "root"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -38,8 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    tied = _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other")
-    return checkpointed(tied.distinct())
+    return _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -18,6 +18,7 @@ from fairsky.llm.frames import digest, numbered, whole_text
 from fairsky.llm.words import offsets_of
 from fairsky.operators.partitioning import large_lookup_join
 from fairsky.session import checkpointed
+from fairsky.sources.warehouse import scratch_tables
 
 MAX_STEPS = 8
 
@@ -62,22 +63,15 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, n_shards: int, max_steps
     dealt = numbered(degrees, [], [F.xxhash64("node"), "node"], "turn")
     labels = checkpointed(dealt.select("node", "degree", (F.col("turn") % n_shards).cast("int").alias("shard")))
     load = _even_shares(labels.count(), n_shards)
-    for step in range(max_steps):
-        movers = _movers(edges, labels, step)
-        wanted = np.zeros((n_shards, n_shards), np.int64)
-        for shard, target, count in movers.groupBy("shard", "target").count().collect():
-            wanted[shard, target] = count
-        quotas = move_quotas(wanted, capacity - load)
-        if not quotas.any():
-            break
-        if (quotas < wanted).any():
-            queued = numbered(movers, ["shard", "target"], [F.desc("gain"), "node"], "turn")
-            movers = queued.where(F.col("turn") < F.lit(quotas.ravel())[F.col("shard") * n_shards + F.col("target")])
-        moved = labels.join(movers.select("node", "target"), "node", "left")
-        labels = checkpointed(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
-        load += quotas.sum(axis=0) - quotas.sum(axis=1)
-
-    linked = numbered(labels.select("node", "shard"), ["shard"], ["node"], "slot")
+    with scratch_tables(nodes.sparkSession) as store:
+        for step in range(max_steps):
+            movers, quotas = _admitted(_movers(edges, labels, step), capacity - load)
+            if not quotas.any():
+                break
+            moved = labels.join(movers.select("node", "target"), "node", "left")
+            labels = store(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
+            load += quotas.sum(axis=0) - quotas.sum(axis=1)
+        linked = numbered(labels.select("node", "shard"), ["shard"], ["node"], "slot")
     return linked.union(_fill(nodes.select("node").join(labels, "node", "anti"), load, capacity))
 
 
@@ -125,6 +119,18 @@ def _movers(edges: DataFrame, labels: DataFrame, step: int) -> DataFrame:
     return checkpointed(free.select("node", "shard", "target", "gain"))
 
 
+def _admitted(movers: DataFrame, room: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Those movers between each two shards that gain most and fit the quota, and the quotas."""
+    wanted = np.zeros((len(room), len(room)), np.int64)
+    for shard, target, count in movers.groupBy("shard", "target").count().collect():
+        wanted[shard, target] = count
+    quotas = move_quotas(wanted, room)
+    if (quotas == wanted).all():
+        return movers, quotas
+    queued = numbered(movers, ["shard", "target"], [F.desc("gain"), "node"], "turn")
+    return queued.where(F.col("turn") < F.lit(quotas.ravel())[F.col("shard") * len(room) + F.col("target")]), quotas
+
+
 def _fill(nodes: DataFrame, load: np.ndarray, capacity: np.ndarray) -> DataFrame:
     """Deal nodes, in hash order so that sizes mix evenly, to the slots that are still free."""
     room_before, turn = offsets_of(capacity - load), F.col("turn")

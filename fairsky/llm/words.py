@@ -16,6 +16,7 @@ import pyarrow as pa
 # The first four Unicode planes hold all letters and digits.
 _LETTERS_END = 0x40000
 _BASE = 0x9E3779B97F4A7C15
+_USUAL_LENGTH = 1 << 20
 
 
 class Words(NamedTuple):
@@ -85,13 +86,17 @@ def shingle_hashes(texts: Sequence[str | None], width: int) -> tuple[np.ndarray,
 
 def _word_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Polynomial hashes modulo 2^64, taken over the whole array and then shifted back to each word's start."""
-    powers, inverses = _powers(len(codes).bit_length())
+    powers, inverses = _usual_powers() if len(codes) <= _USUAL_LENGTH else _powers(len(codes))
     return mix(np.add.reduceat(codes * powers[: len(codes)], starts) * inverses[starts])
 
 
+def _powers(count: int) -> list[np.ndarray]:
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))]
+
+
 @cache
-def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(1 << log_size, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+def _usual_powers() -> list[np.ndarray]:
+    return _powers(_USUAL_LENGTH)
 
 
 @cache
