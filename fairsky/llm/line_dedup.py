@@ -17,6 +17,7 @@ from fairsky.llm.frames import DOCUMENT_KEY, digest, document_key, keyed_rows
 from fairsky.llm.suffix_array import longest_earlier_matches, prefix_ranks
 from fairsky.operators.partitioning import large_lookup_join
 from fairsky.session import checkpointed
+from fairsky.sources.warehouse import scratch_tables
 
 # Shorter runs, such as a lone "}" or "Yes.", repeat by chance and stay.
 MIN_RUN_CHARS = 50
@@ -75,15 +76,14 @@ def _rewritten(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 def _stretches(docs: DataFrame) -> DataFrame:
     """Each unbroken stretch of lines that occur more than once: their `symbols`, `line_nos` and `sizes`."""
     in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no")
+    trimmed = F.transform(F.split("text", "\n"), lambda line, number: F.struct(number, F.btrim(line, F.lit(_BLANKS))))
+    filled = F.filter(trimmed.cast("array<struct<line_no: int, content: string>>"), lambda line: line.content != "")
     lines = checkpointed(
         docs.select(*document_key(), "text")
-        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
-        .where("line != ''")
-        .select(*DOCUMENT_KEY, "line_no", F.length("line").alias("size"), digest(F.col("line")).alias("line"))
-        .withColumns({"at": F.dense_rank().over(in_document), "previous": F.lag("line_no", 1, -1).over(in_document)})
-        .where("line_no != previous")
-        .drop("previous")
+        .select(*DOCUMENT_KEY, F.posexplode(filled).alias("at", "entry"))
+        .withColumns({"size": F.length("entry.content"), "line": digest(F.col("entry.content"))})
+        .select(*DOCUMENT_KEY, "at", "entry.line_no", "size", "line")
+        .distinct()
     )
     repeated = lines.groupBy("line").count().where("count > 1")
     line_ids = checkpointed(repeated.select("line", F.monotonically_increasing_id().alias("symbol")))
@@ -101,8 +101,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
 def _later_runs(stretches: DataFrame) -> DataFrame:
     """The maximal runs with an earlier occurrence: document key, first_line, last_line, depth (lines) and chars."""
     firsts = checkpointed(stretches.groupBy("sequence").agg(F.min("origin").alias("first")))
-    stretches = checkpointed(stretches.join(firsts, "sequence").withColumn("first", F.expr("origin = first")))
-    copies = stretches.where("NOT first").selectExpr(
+    stretches = checkpointed(stretches.join(firsts.hint("merge"), "sequence"))
+    copies = stretches.where("origin != first").selectExpr(
         *DOCUMENT_KEY,
         "line_nos[0] AS first_line",
         "element_at(line_nos, -1) AS last_line",
@@ -110,17 +110,18 @@ def _later_runs(stretches: DataFrame) -> DataFrame:
         "aggregate(sizes, 0L, (total, size) -> total + size) AS chars",
     )
 
-    lines = _in_corpus_order(stretches.where("first"))
-    matches = longest_earlier_matches(prefix_ranks(lines))
+    lines = _in_corpus_order(stretches.where("origin = first"))
     in_sequence = Window.partitionBy(F.col("place") + F.col("remaining")).orderBy("place")
-    lines = checkpointed(
-        lines.join(matches, "place", "left")
-        .withColumn("maximal", F.col("depth") >= F.coalesce(F.lag("depth").over(in_sequence), F.lit(0)))
-        .withColumn("chars_so_far", F.sum("size").over(in_sequence))
-    )
+    with scratch_tables(lines.sparkSession) as store:
+        matches = longest_earlier_matches(prefix_ranks(lines, store), store)
+        lines = checkpointed(
+            lines.join(matches.hint("merge"), "place", "left")
+            .withColumn("maximal", F.col("depth") >= F.coalesce(F.lag("depth").over(in_sequence), F.lit(0)))
+            .withColumn("chars_so_far", F.sum("size").over(in_sequence))
+        )
     ends = lines.selectExpr("place AS end", "line_no AS last_line", "chars_so_far AS chars_at_end")
     starts = lines.where("maximal").withColumn("end", F.expr("place + depth - 1"))
-    found = starts.join(ends, "end").selectExpr(
+    found = starts.join(ends.hint("merge"), "end").selectExpr(
         *DOCUMENT_KEY, "line_no AS first_line", "last_line", "depth", "chars_at_end - chars_so_far + size AS chars"
     )
     return found.union(copies)

@@ -9,60 +9,75 @@ splits such a join, so no task has to hold all suffixes with that prefix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.session import checkpointed
 
+# One split of the intervals settles this many binary digits of their depths.
+_LEVELS_PER_SPLIT = 4
+
 
-def prefix_ranks(symbols: DataFrame) -> list[DataFrame]:
+def prefix_ranks(symbols: DataFrame, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Prefix doubling (Manber and Myers, 1993): table k ranks the suffixes by their first 2^k symbols.
 
     Ranks keep the order but are not consecutive. The last table, sorted by `rank`, is the suffix array; only equal
-    suffixes tie in it.
+    suffixes tie in it. `store` materialises each table.
     """
-    longest = symbols.agg(F.max("remaining")).first()[0] or 0
-    in_sequence = Window.partitionBy(F.col("place") + F.col("remaining")).orderBy("place")
-    levels = [symbols.select("place", "remaining", "rank")]
-    while (width := 2 ** (len(levels) - 1)) < longest:
-        halves = levels[-1].withColumnRenamed("rank", "head")
-        halves = halves.withColumn("tail", F.lead("head", width, -1).over(in_sequence))
-        names = halves.select("head", "tail").distinct().orderBy("head", "tail")
+    levels, undecided = [symbols.select("place", "remaining", "rank")], True
+    while undecided:
+        width = 2 ** (len(levels) - 1)
+        halves = levels[-1].select("place", "remaining", F.col("rank").alias("head"), _rank_ahead(width).alias("tail"))
+        ties = ((F.count("*") > 1) & (F.max("remaining") > 2 * width)).alias("undecided")
+        names = halves.groupBy("head", "tail").agg(ties).orderBy("head", "tail")
         names = checkpointed(names.withColumn("rank", F.monotonically_increasing_id()))
-        levels.append(checkpointed(halves.join(names, ["head", "tail"]).select("place", "remaining", "rank")))
+        ranked = halves.join(names.hint("merge"), ["head", "tail"])
+        levels.append(store(ranked.select("place", "remaining", "rank")))
+        undecided = not names.where("undecided").isEmpty()
     return levels
 
 
-def longest_earlier_matches(levels: list[DataFrame]) -> DataFrame:
+def longest_earlier_matches(levels: list[DataFrame], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For each `place` that has one, the `depth` of the longest prefix that an earlier suffix shares.
 
     That is the depth of the deepest longest-common-prefix interval of the suffix array in which the suffix is not
     the earliest. Suffixes that tie in the array form the innermost intervals. The others are found from the top
-    down, by splitting intervals on blocks of 2^k, 2^(k-1), ... 1 further symbols (Apostolico et al., 1988).
+    down, by splitting intervals on ever shorter blocks of further symbols (Apostolico et al., 1988).
     """
     suffixes = levels[-1]
     distinct = checkpointed(suffixes.groupBy("rank").agg(F.min("place").alias("first")))
-    copies = suffixes.join(distinct, "rank").where("place > first").selectExpr("place", "remaining AS depth")
+    copies = suffixes.join(distinct.hint("merge"), "rank").where("place > first")
     members = distinct.selectExpr("first AS place", "-1L AS earliest", "0 AS depth")
-    for level in reversed(range(len(levels) - 1)):
-        members = _split_intervals(members, levels[level], 2**level)
-    return members.where("depth > 0").select("place", "depth").union(copies)
+    for level in reversed(range(0, len(levels) - 1, _LEVELS_PER_SPLIT)):
+        members = store(_split_intervals(members, levels[level], 2**level))
+    return members.where("depth > 0").select("place", "depth").union(copies.select("place", "remaining"))
+
+
+def _rank_ahead(distance: int) -> Column:
+    """The rank so many symbols on in the same sequence; past its end, -1, which sorts first."""
+    return F.lead("rank", distance, -1).over(Window.partitionBy(F.col("place") + F.col("remaining")).orderBy("place"))
 
 
 def _split_intervals(members: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
-    """Move each suffix `width` symbols deeper if an earlier one of its interval goes on in the same way.
+    """Move each suffix deeper by as many blocks of `width` symbols as it shares with an earlier one of its interval.
 
     An interval is named by its `depth` and its `earliest` suffix. That suffix is itself a member of a shallower
     interval, so it is added to this one as a witness.
     """
+    coming = F.array(*(_rank_ahead(block * width) for block in range(2**_LEVELS_PER_SPLIT - 1)))
+    whole = F.slice(coming, 1, F.expr(f"int(remaining div {width})")).alias("blocks")
+    blocks = ranks.select(F.col("place").alias("ahead"), whole).where("size(blocks) > 0")
     witnesses = members.where("depth > 0").selectExpr("earliest AS place", "earliest", "depth").distinct()
-    blocks = ranks.where(F.col("remaining") >= width).selectExpr("place AS ahead", "rank")
-    probed = members.union(witnesses).withColumn("ahead", F.col("place") + F.col("depth"))
-    probed = checkpointed(probed.join(blocks, "ahead", "left").drop("ahead"))
-    child, going_on = ["earliest", "depth", "rank"], probed.where("rank IS NOT NULL")
-    firsts = checkpointed(going_on.groupBy(*child).agg(F.min("place").alias("first")))
-    moved = going_on.where("place != earliest").join(firsts, child).selectExpr(
-        "place", "if(place > first, first, earliest) AS earliest", f"depth + if(place > first, {width}, 0) AS depth"
+    probes = checkpointed(
+        members.union(witnesses)
+        .withColumn("ahead", F.col("place") + F.col("depth"))
+        .join(blocks.hint("merge"), "ahead")
+        .selectExpr(*members.columns, "explode(transform(blocks, (_, last) -> slice(blocks, 1, last + 1))) AS way")
     )
-    ended = probed.where("rank IS NULL AND place != earliest").select("place", "earliest", "depth")
-    return moved.union(ended)
+    child = ["earliest", "depth", "way"]
+    firsts = probes.groupBy(*child).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    moves = probes.join(checkpointed(firsts).hint("merge"), child).where("place > first")
+    options = members.union(moves.selectExpr("place", "first", f"depth + size(way) * {width}")).groupBy("place")
+    return options.agg(F.max_by("earliest", "depth").alias("earliest"), F.max("depth").alias("depth"))

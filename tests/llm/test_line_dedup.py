@@ -6,6 +6,7 @@ import pytest
 
 from fairsky.llm.line_dedup import dedup_lines, drop_repeated_lines
 from fairsky.llm.suffix_array import longest_earlier_matches, prefix_ranks
+from fairsky.session import checkpointed
 from tests.building import table
 from tests.llm.corpus import corpus, in_any_order, prose, with_clashing_columns
 
@@ -33,7 +34,7 @@ def test_ranks_sort_the_suffixes_and_intervals_give_the_longest_earlier_match(sp
     sequences = [tuple(chance.choices(range(2), k=chance.randint(1, 16))) for _ in range(30)] + [(1,) * 16] * 2
     suffixes = {17 * number + at: own[at:] for number, own in enumerate(sequences) for at in range(len(own))}
     symbols = [{"place": place, "remaining": len(rest), "rank": rest[0]} for place, rest in suffixes.items()]
-    levels = prefix_ranks(table(spark, "place long, remaining int, rank long", symbols))
+    levels = prefix_ranks(table(spark, "place long, remaining int, rank long", symbols), checkpointed)
 
     ranked = sorted({(row.rank, suffixes[row.place]) for row in levels[-1].collect()})
     assert [suffix for _, suffix in ranked] == sorted(set(suffixes.values()))
@@ -42,12 +43,12 @@ def test_ranks_sort_the_suffixes_and_intervals_give_the_longest_earlier_match(sp
         place: max((common_prefix(own, other) for earlier, other in suffixes.items() if earlier < place), default=0)
         for place, own in suffixes.items()
     }
-    found = longest_earlier_matches(levels).collect()
+    found = longest_earlier_matches(levels, checkpointed).collect()
     assert in_any_order(found) == in_any_order(pair for pair in depths.items() if pair[1])
 
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(12, 1), (0, 4)])
-def test_deletions_match_brute_force(spark, as_if_large, min_chars, min_lines):
+def test_deletions_match_brute_force(spark, as_if_large, many_partitions, min_chars, min_lines):
     chance = random.Random(min_chars)
     lines = ["a", "bb", " bb\r", "ccc", "a line that is long", "", " "]
     texts = [
@@ -73,5 +74,10 @@ def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     )
 
 
+def test_a_line_repeated_many_thousand_times_stays_once(spark):
+    (row,) = dedup_lines(corpus(spark, ["again\n" * 20_000 + "end"])).collect()
+    assert (row.text, row.n_removed, list(map(tuple, row.runs))) == ("again\nend", 19_999, [(1, 19_999)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(corpus(spark, [])).isEmpty()
