@@ -22,6 +22,9 @@ from fairsky.sources.warehouse import scratch_tables
 
 MAX_STEPS = 8
 
+# The parts of a very large group leave some of their shard to the small groups that gather there.
+_STAR_SHARE = 0.75
+
 
 def shard_documents(
     docs: DataFrame, n_shards: int, links: DataFrame | None = None, max_steps: int = MAX_STEPS
@@ -37,9 +40,7 @@ def shard_documents(
     facts = [F.octet_length(text).cast("long").alias("n_bytes"), F.crc32(text).alias("text_crc32")]
     rows = checkpointed(docs.select("doc_id", *facts, digest(text).alias("digest")))
     rows = checkpointed(numbered(rows, [], ["doc_id", "digest"], "node"))
-    groups = rows.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("copies"))
-    stars = large_lookup_join(rows, checkpointed(groups.where("copies > 1")), ["digest"], ["node"])
-    edges = stars.selectExpr("node", "other", "1 / (copies - 1) AS weight")
+    edges = _links_between_copies(rows, _even_shares(rows.count(), n_shards).max(initial=1))
     if links is not None:
         nodes = checkpointed(rows.groupBy("doc_id").agg(F.min("node").alias("node")))
         given = links.select("doc_id", "other_id", "weight").join(nodes, "doc_id")
@@ -53,8 +54,6 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, n_shards: int, max_steps
 
     Edges have no direction and must join given nodes. Loops and edges without a positive weight are ignored.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
     edges = edges.where("node != other AND weight > 0").selectExpr("node", "other", "double(weight) AS weight")
     edges = checkpointed(edges.union(edges.select("other", "node", "weight")))
     capacity = _even_shares(nodes.count(), n_shards)
@@ -72,7 +71,7 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, n_shards: int, max_steps
             labels = store(moved.select("node", "degree", F.coalesce("target", "shard").alias("shard")))
             load += quotas.sum(axis=0) - quotas.sum(axis=1)
         linked = numbered(labels.select("node", "shard"), ["shard"], ["node"], "slot")
-    return linked.union(_fill(nodes.select("node").join(labels, "node", "anti"), load, capacity))
+    return linked.union(_fill(nodes.select("node").join(linked, "node", "anti"), load, capacity))
 
 
 def move_quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -88,7 +87,20 @@ def move_quotas(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
     return swaps + one_way
 
 
+def _links_between_copies(rows: DataFrame, shard_rows: int) -> DataFrame:
+    """Link copies to the first of them. A group too large for a shard forms several such stars that each fit one."""
+    groups = checkpointed(rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
+    n_stars = F.expr(f"if(copies > {shard_rows}, ceil(copies / {_STAR_SHARE * shard_rows}D), 1)")
+    copies = large_lookup_join(rows.select("node", "digest"), groups, ["digest"], ["node"])
+    copies = checkpointed(copies.withColumn("star", F.pmod(F.xxhash64("node"), n_stars)))
+    hubs = checkpointed(copies.groupBy("digest", "star").agg(F.min("node").alias("other")))
+    stars = large_lookup_join(copies, hubs, ["digest", "star"], ["node"])
+    return stars.selectExpr("node", "other", "1 / (copies - 1) AS weight")
+
+
 def _even_shares(total: int, n_shards: int) -> np.ndarray:
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
     return total // n_shards + (np.arange(n_shards) < total % n_shards)
 
 

@@ -31,7 +31,7 @@ def test_copies_stay_together_while_a_hot_group_is_split(spark, as_if_large):
     for row in placed:
         shards[texts[row.doc_id]][row.shard] += 1
     assert all(len(shards[f"group {group}"]) == 1 for group in range(20))
-    assert max(shards["hot"].values()) > 50
+    assert sum(count for _, count in shards["hot"].most_common(4)) > 160
 
 
 def test_full_shards_exchange_documents_to_cut_fewer_links(spark):
