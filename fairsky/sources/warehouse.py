@@ -86,7 +86,8 @@ class Warehouse:
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a dataset and return it as read back."""
         _replacing(frame, partition_by, "static").parquet(self.path(name))
-        return self.read(name, frame.schema).select(*frame.columns)
+        stored = self.read(name, frame.schema)
+        return stored.select(*frame.columns) if partition_by else stored
 
     def write_partitions(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which `frame` has rows and leave the others as they are."""
