@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairsky.functions.times import epoch_hour, utc_month
 from fairsky.functions.wide import each_parameter, parameter_rows
 from fairsky.operators.panel import valid_readings
+from fairsky.operators.partitioning import spread_scan
 from fairsky.parameters import POINT, SERIES
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.
@@ -27,7 +28,7 @@ def record_highs(weather: DataFrame) -> DataFrame:
 
     Spark applies the rank filter in each task too, so only a task's own records are shuffled.
     """
-    readings = valid_readings(weather).select(*POINT, "ts", parameter_rows(record_value="{p}"))
+    readings = spread_scan(valid_readings(weather)).select(*POINT, "ts", parameter_rows(record_value="{p}"))
     return (
         readings.where("record_value IS NOT NULL")
         .withColumn("place", F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("record_value"))))
