@@ -29,7 +29,7 @@ def ship_library(spark: SparkSession) -> None:
         return
     package, packed = Path(__file__).resolve().parents[1], io.BytesIO()
     if package.is_dir():
-        with zipfile.ZipFile(packed, "w") as archive:
+        with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
         address = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
