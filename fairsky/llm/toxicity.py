@@ -30,6 +30,9 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 1 << 18
 _CLASS_SHARES = (0.75, 0.25)
 
+# A text's distinct n-gram buckets, and weights in proportion to their counts.
+Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,15 +83,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Other labels, null ids and texts without words are left out. Repeated rows count once, and an id with both
     labels is toxic. Without examples of both classes, the model gives every text the same score.
     """
-    bags, targets = [], []
-    for batch in _sample(docs, labels, training).to_batches(256):
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            grams = _subwords(fold_words([text]).codes, training.bucket_bits)
-            buckets, counts = np.unique(np.concatenate([found[real] for found, real in grams]), return_counts=True)
-            if len(buckets):
-                bags.append((buckets, counts.astype(np.min_scalar_type(counts.max()))))
-                targets.append(toxic)
-    return _fit(bags, np.array(targets, int), training)
+    bags, targets = _bags(_sample(docs, labels, training), training.bucket_bits)
+    pa.default_memory_pool().release_unused()
+    return _fit(bags, targets, training)
 
 
 def score_documents(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
@@ -114,8 +111,26 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         drawn = fitting.orderBy(F.xxhash64(*DOCUMENT_KEY)).limit(int(share * training.max_documents)).toArrow()
         chosen.append(drawn.filter(np.cumsum(drawn["n_bytes"].to_numpy(), dtype=np.int64) <= room))
     keys = docs.sparkSession.createDataFrame(pa.concat_tables(chosen))
-    texts = docs.select(*document_key(), "text").join(F.broadcast(keys), DOCUMENT_KEY).distinct()
-    return texts.toArrow().sort_by([(name, "ascending") for name in DOCUMENT_KEY])
+    return docs.select(*document_key(), "text").join(F.broadcast(keys), DOCUMENT_KEY).distinct().toArrow()
+
+
+def _bags(sample: pa.Table, bucket_bits: int) -> tuple[list[Bag], np.ndarray]:
+    """The bag and label of each text that has words, in an order that depends on the documents alone.
+
+    All bags lie in two large arrays, whose memory goes back to the system as soon as training ends.
+    """
+    most = (_LONGEST_GRAM - _SHORTEST_GRAM + 1) * sum(sample["n_bytes"].to_pylist())
+    all_buckets, all_weights = np.empty(most, np.uint32), np.empty(most, np.float16)
+    bags, targets, used = [], [], 0
+    for row in np.lexsort([sample[name].to_numpy() for name in reversed(DOCUMENT_KEY)]):
+        grams = _subwords(fold_words([sample["text"][row].as_py()]).codes, bucket_bits)
+        buckets, counts = np.unique(np.concatenate([found[real] for found, real in grams]), return_counts=True)
+        if len(buckets):
+            own, used = slice(used, used + len(buckets)), used + len(buckets)
+            all_buckets[own], all_weights[own] = buckets, counts / counts.max()
+            bags.append((all_buckets[own], all_weights[own]))
+            targets.append(sample["toxic"][row].as_py())
+    return bags, np.array(targets, int)
 
 
 def _subwords(codes: np.ndarray, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -147,7 +162,7 @@ def _toxic_share(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _fit(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, training: Training) -> SubwordClassifier:
+def _fit(bags: list[Bag], targets: np.ndarray, training: Training) -> SubwordClassifier:
     """Adagrad on the cross-entropy, one document at a time."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
@@ -177,7 +192,7 @@ def _fit(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, trainin
     return SubwordClassifier(embeddings, weights, biases)
 
 
-def _learning_rates(bags: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, n_buckets: int) -> np.ndarray:
+def _learning_rates(bags: list[Bag], targets: np.ndarray, n_buckets: int) -> np.ndarray:
     """Let an n-gram learn the faster, the more surely it is confined to toxic documents.
 
     A few insults are a tiny share of a long text's mean. At one rate for all, the model would sooner memorise the
