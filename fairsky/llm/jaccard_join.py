@@ -46,7 +46,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.999
+    recall: float = 0.9999
     bucket_sets: int = 512
     block_bytes: int = 4_000_000
     seed: int = 0
@@ -111,10 +111,10 @@ def _join(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame, Dat
     )
     sets = checkpointed(sets.orderBy("doc_order", "digest").withColumn("set_id", F.monotonically_increasing_id()))
 
-    # Half of the allowed misses go to the splitting, and half to the comparison of sketches.
-    miss_rate = (1 - join.recall) / 2
+    # Nearly all allowed misses go to the splitting, since a lenient comparison of sketches costs little.
+    miss_rate, sketch_miss_rate = 0.99 * (1 - join.recall), 0.01 * (1 - join.recall)
     leaves = leaf_buckets(sets.where("sketch IS NOT NULL"), join.threshold, miss_rate, join.bucket_sets, join.seed)
-    compare = partial(_compare_sketches, least_agreement(join.threshold, miss_rate))
+    compare = partial(_compare_sketches, least_agreement(join.threshold, sketch_miss_rate))
     tiles = _bucket_tiles(leaves, _blocks(leaves, sets, join), join.bucket_sets)
     fields = "low_block long, high_block long, lefts array<long>, rights array<long>, pairs binary"
     candidates = checkpointed(map_rows(tiles, compare, fields).distinct())
@@ -137,11 +137,14 @@ def _blocks(leaves: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _bucket_tiles(leaves: DataFrame, blocks: DataFrame, bucket_sets: int) -> DataFrame:
-    """One row of `members` per leaf; a large leaf is cut into slices and has one row per pair of slices."""
+    """One row of `members` per leaf; a large leaf is cut into slices and has one row per pair of slices.
+
+    A slice is made of whole blocks, so all of a leaf's candidates between two blocks are packed together.
+    """
     return (
         leaves.join(blocks, "set_id")
         .withColumn("n_slices", F.ceil(F.col("size") / bucket_sets))
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("n_slices")))
+        .withColumn("slice", F.pmod("block", "n_slices"))
         .withColumn("other", F.explode(F.expr("sequence(0, n_slices - 1)")))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .transform(spread, "path", "low", "high")

@@ -59,7 +59,7 @@ def test_pairs_exactly_at_the_threshold_are_found_and_those_below_are_not(spark)
     cut = [base.rsplit(" ", 20 + number % 2)[0] for number, base in enumerate(bases)]
     found = similar_pairs(corpus(spark, bases + cut)).collect()
     assert set(map(tuple, found)) <= {(number, number + 300, 0.8) for number in range(0, 300, 2)}
-    assert len(found) >= 149
+    assert len(found) == 150
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
