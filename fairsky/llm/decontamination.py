@@ -203,7 +203,8 @@ def _windows(zones: DataFrame, sizes: list, zone_size: int, top_weight: int, thr
     listed = ", ".join(f"struct({length} AS length, {weight * share}D AS needed)" for length, weight in sizes)
     reachable = f"filter(array({listed}), size -> size.needed <= element_at(sums, -1)[{_LANE_BITS}])"
     last_word = "least(start_word + length - 1 - places[0], size(hits_up_to) - 1)"
-    *votes, weight = (F.col("after")[lane] - F.col("before")[lane] for lane in range(_LANE_BITS + 1))
+    votes = [f"votes_{counter}" for counter in range(_LANE_BITS)]
+    *counted, weight = (F.get("after", counter) - F.get("before", counter) for counter in range(_LANE_BITS + 1))
     misses = F.expr("least(length, text_length - start_word) - (stop - first)")
     return (
         zones.withColumn("sizes", F.expr(reachable))
@@ -215,7 +216,9 @@ def _windows(zones: DataFrame, sizes: list, zone_size: int, top_weight: int, thr
         .withColumn("hit_weight", weight)
         .withColumn("window_weight", F.col("hit_weight") + misses * top_weight)
         .where(F.col("hit_weight") >= F.greatest("needed", F.col("window_weight") * share))
-        .withColumn("fingerprint", _fingerprint(votes, F.col("hit_weight")))
+        # As a generator, the counting gets a generated method of its own; one for all is too large to be compiled.
+        .select("*", F.inline(F.array(F.struct(*counted))).alias(*votes))
+        .withColumn("fingerprint", _fingerprint(list(map(F.col, votes)), F.col("hit_weight")))
         .select(*_ZONE, "start_word", "length", "first", "stop", "window_weight", "fingerprint")
     )
 
