@@ -68,10 +68,10 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
             }
         )
 
-    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)))
-    fields = "dimension int, shard long, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
-    key = ["dimension", "shard"]
-    return checkpointed(spread(sharded, *key).groupBy(*key).applyInArrow(build_shard, fields))
+    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)).cast("int"))
+    fields = "dimension int, shard int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
+    one_task_each = sharded.repartitionById(n_shards, "shard")
+    return checkpointed(one_task_each.groupBy("dimension", "shard").applyInArrow(build_shard, fields))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 64) -> DataFrame:
@@ -134,7 +134,7 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Proposer) ->
         "vec_id AS query_id",
         "asked",
         "size(asked) AS dimension",
-        f"explode(sequence(0L, {last_shard}L)) AS shard",
+        f"explode(sequence(0, {last_shard})) AS shard",
         f"pmod(hash(vec_id), {n_blocks}) AS block",
     )
     paired = spread(shards, *key).groupBy(*key).cogroup(spread(blocks, *key).groupBy(*key))
