@@ -1,7 +1,8 @@
 """A toxicity classifier on bags of subwords (Joulin et al., 2017; Bojanowski et al., 2017).
 
 A text is the mean of the embeddings of its words' hashed character n-grams, and a linear softmax classifies that
-mean. A misspelt word that training never saw still shares most of its n-grams with the right spelling.
+mean. A misspelt word that training never saw still shares most of its n-grams with the right spelling. Every bag
+also holds some zero vectors, or in a text of a few words one n-gram shared with an insult would decide alone.
 
 Embeddings and softmax are trained together on a sample of bounded size. Scoring covers every whole text and needs
 no shuffle.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,19 @@ from fairsky.session import checkpointed
 REJECT_SCORE = 0.7
 
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 6
+# The zero vectors in every bag: as many as some thirty words have n-grams.
+_NEUTRAL_GRAMS = 500
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 1 << 18
 _CLASS_SHARES = (0.75, 0.25)
 
-# A text's distinct n-gram buckets, and weights in proportion to their counts.
-Bag = tuple[np.ndarray, np.ndarray]
+
+class Bag(NamedTuple):
+    """A text's distinct n-gram buckets. Times `scale`, their `weights` are their shares of the mean."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    scale: np.float32
 
 
 @dataclass(frozen=True)
@@ -128,7 +137,8 @@ def _bags(sample: pa.Table, bucket_bits: int) -> tuple[list[Bag], np.ndarray]:
         if len(buckets):
             own, used = slice(used, used + len(buckets)), used + len(buckets)
             all_buckets[own], all_weights[own] = buckets, counts / counts.max()
-            bags.append((all_buckets[own], all_weights[own]))
+            scale = np.float32(counts.max() / (counts.sum() + _NEUTRAL_GRAMS))
+            bags.append(Bag(all_buckets[own], all_weights[own], scale))
             targets.append(sample["toxic"][row].as_py())
     return bags, np.array(targets, int)
 
@@ -154,7 +164,7 @@ def _scores(texts: Sequence[str | None], margins: np.ndarray, bias: float) -> np
         sums[: len(real)] += margins.take(buckets) * real
         counts[: len(real)] += real
     sums, counts = (np.add.reduceat(values, words.text_starts[:-1], dtype=float) for values in (sums, counts))
-    return np.where(counts > 0, _toxic_share(sums / np.maximum(counts, 1) + bias), 0.0)
+    return np.where(counts > 0, _toxic_share(sums / (counts + _NEUTRAL_GRAMS) + bias), 0.0)
 
 
 def _toxic_share(margin: np.ndarray) -> np.ndarray:
@@ -175,8 +185,8 @@ def _fit(bags: list[Bag], targets: np.ndarray, training: Training) -> SubwordCla
     embedding_sums, weight_sums, bias_sum = np.full_like(rates, 1e-12), np.full_like(weights, 1e-3), 1e-3
     epochs = max(training.epochs, training.min_updates // len(bags))
     for example in np.concatenate([random.permutation(len(bags)) for _ in range(epochs)]):
-        buckets, counts = bags[example]
-        shares, rows = counts / counts.sum(dtype=np.float32), embeddings.take(buckets, axis=0)
+        buckets, counts, scale = bags[example]
+        shares, rows = counts.astype(np.float32) * scale, embeddings.take(buckets, axis=0)
         mean = shares @ rows
         miss = _toxic_share(np.diff(mean @ weights + biases)[0]) - int(targets[example])
         if abs(miss) < 1e-3:
@@ -199,8 +209,8 @@ def _learning_rates(bags: list[Bag], targets: np.ndarray, n_buckets: int) -> np.
     harmless words around them.
     """
     holders = np.zeros((2, n_buckets), np.float32)
-    for (buckets, _), target in zip(bags, targets):
-        holders[target, buckets] += 1
+    for bag, target in zip(bags, targets):
+        holders[target, bag.buckets] += 1
     prior, prior_documents = holders[1].sum() / holders.sum(), 4
     toxic_share = (holders[1] + prior_documents * prior) / (holders.sum(axis=0) + prior_documents)
     return 1000 * (np.maximum(toxic_share - prior, 0) / (1 - prior)) ** 4

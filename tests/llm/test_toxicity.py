@@ -37,6 +37,11 @@ def test_unseen_misspellings_are_caught(spark, model):
     assert [score >= 0.7 for score in found] == [True] * 4 + [False] * 2
 
 
+def test_a_short_text_needs_more_than_a_syllable_of_an_insult(spark, model):
+    found = scores(spark, model, ["snap", "jump", "blip", INSULTS[0], f"you {INSULTS[1]}"])
+    assert [score >= 0.7 for score in found] == [False] * 3 + [True] * 2
+
+
 def test_the_whole_of_a_long_text_counts_and_its_neighbours_do_not(spark, model):
     long, tirade = prose(100_000, 901), f" {INSULTS[0]}" * 5000
     texts = [long, long + tirade, f"{tirade} {long}", None, "", "?"]
