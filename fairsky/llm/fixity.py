@@ -5,6 +5,7 @@ offsets, those ranges within 4 MiB and within 256 MiB, then the file, a shelf of
 more than a few thousand children for archives of up to millions of files.
 
 Equal roots end the audit. Otherwise each level is compared only below the nodes that differed on the level above.
+Trees can be stored, so that each replica is hashed where it lies and can later be held against its own past.
 """
 
 from __future__ import annotations
@@ -33,11 +34,8 @@ _PATH = list(_BRANCHES)
 
 def merkle_trees(spark: SparkSession, replicas: Mapping[str, str]) -> list[DataFrame]:
     """The trees of replicas, given as name: folder. Table d has `replica`, path and `digest` for depth d."""
-    records = (
-        read_warc(spark, folder, with_content=False).drop("headers", "content").withColumn("replica", F.lit(name))
-        for name, folder in replicas.items()
-    )
-    leaves = reduce(DataFrame.union, records).withColumns({name: F.expr(rule) for name, rule in _BRANCHES.items()})
+    records = _side_by_side({name: read_warc(spark, folder, with_content=False) for name, folder in replicas.items()})
+    leaves = records.drop("headers", "content").withColumns({name: F.expr(rule) for name, rule in _BRANCHES.items()})
     levels = [checkpointed(leaves)]
     for depth in reversed(range(len(_PATH))):
         children = F.to_json(F.sort_array(F.collect_list(F.struct(_PATH[depth], "digest"))))
@@ -60,18 +58,53 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str]) -> DataFram
     return _findings(differing_leaves(levels, len(replicas)), list(replicas))
 
 
+def store_tree(spark: SparkSession, archive: str, folder: str) -> str | None:
+    """Hash an archive, keep its tree in a new `folder`, and return the root's digest; None if it has no records.
+
+    Each level is sorted by path, so that a descent can skip the parts of it that hold other shelves.
+    """
+    levels = merkle_trees(spark, {"": archive})
+    # The root comes last, so a tree that has one is complete.
+    for depth in reversed(range(len(levels))):
+        levels[depth].drop("replica").orderBy(*_PATH[:depth], "digest").write.parquet(f"{folder}/depth_{depth}")
+    return levels[0].agg(F.max("digest")).first()[0]
+
+
+def audit_trees(spark: SparkSession, trees: Mapping[str, str]) -> DataFrame:
+    """`audit_replicas` on the trees of `store_tree`, given as name: folder. No archive is read.
+
+    Name an earlier tree of an archive first, and the result is what has happened to that archive since. This also
+    finds damage that has spread to every replica.
+    """
+    if len(trees) < 2:
+        raise ValueError("an audit needs at least two trees")
+    levels = [
+        _side_by_side({name: spark.read.parquet(f"{folder}/depth_{depth}") for name, folder in trees.items()})
+        for depth in range(len(_PATH) + 1)
+    ]
+    return _findings(differing_leaves(levels, len(trees)), list(trees))
+
+
 def differing_leaves(levels: Sequence[DataFrame], n_replicas: int) -> DataFrame:
-    """Descend from the roots along the nodes that some replica lacks or hashes differently."""
+    """Descend from the roots along the nodes that some replica lacks or hashes differently.
+
+    The differing shelves, 1,024 at most, become a filter that reaches the scans of stored trees.
+    """
     differs = ((F.count("*") < n_replicas) | (F.min("digest") != F.max("digest"))).alias("differs")
     if not levels[0].agg(differs).first()[0]:
         return levels[-1].limit(0)
-    nodes = levels[1]
-    for depth, below in enumerate([*levels[2:], levels[-1]], start=1):
+    shelves = [row.shelf for row in levels[1].groupBy("shelf").agg(differs).where("differs").collect()]
+    nodes, *lower = (level.where(F.col("shelf").isin(shelves)) for level in levels[2:])
+    for depth, below in enumerate([*lower, lower[-1]], start=2):
         suspects = checkpointed(nodes.groupBy(*_PATH[:depth]).agg(differs).where("differs").drop("differs"))
         nodes = lookup_join(below, suspects, _PATH[:depth], ["digest"])
     return checkpointed(nodes)
 
 
+def _side_by_side(frames: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (frame.withColumn("replica", F.lit(name)) for name, frame in frames.items()))
+
+
 def _findings(leaves: DataFrame, names: list[str]) -> DataFrame:
     """Judge the differing leaves. No window or group here holds more than one file's records."""
     same_record = Window.partitionBy("file", "digest")

@@ -1,4 +1,4 @@
-"""Writing and reading WARC archives (ISO 28500) in the usual form of one gzip member per record.
+"""WARC archives (ISO 28500). They are written with one gzip member per record, and read also plain.
 
 Files are streamed record by record, one task per file. The reader accounts for every byte: what is not a sound
 record becomes a damaged range, and reading resumes at the next sound record.
@@ -6,12 +6,13 @@ record becomes a damaged range, and reading resumes at the next sound record.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import chain
 from typing import BinaryIO, NamedTuple
@@ -26,8 +27,11 @@ from fairsky.llm.tasks import full_address, map_rows
 
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
+_PLAIN_START = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 13
+_MAX_HEAD_BYTES = 1 << 20
+_BLOCK_HASHES = ("md5", "sha1", "sha256", "sha512")
 _NOT_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -73,10 +77,11 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
 
 
 def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
-    """One row per record or damaged range of the `*.warc.gz` files under a folder.
+    """One row per record or damaged range of the `*.warc.gz` and `*.warc` files under a folder.
 
     Columns: file (relative to the folder), offset, length, digest, sound, record_id, url, headers (names in lower
-    case) and content. The last two are null without `with_content`.
+    case) and content. The last two are null without `with_content`. A compressed record is sound if it is whole and
+    its gzip checksum holds; a plain one if it is whole and matches its block digest, where it states one.
     """
     address = full_address(spark, folder)
 
@@ -85,12 +90,12 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
         for file in files:
             file_system, path = FileSystem.from_uri(file["uri"])
             with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as stream:
-                for offset, length, digest, headers, content in scan_records(stream):
+                for offset, length, digest, headers, content in scan_records(stream, path.endswith(".gz")):
                     named = ((headers or {}).get(name) for name in ("warc-record-id", "warc-target-uri"))
                     rest = (headers, content) if with_content else (None, None)
                     yield path[len(root) + 1 :], offset, length, digest, headers is not None, *named, *rest
 
-    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     fields = (
         "file string, offset long, length long, digest string, sound boolean, record_id string, url string, "
         "headers map<string, string>, content binary"
@@ -98,11 +103,12 @@ def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> Da
     return map_rows(listing.select(F.col("_metadata.file_path").alias("uri")), read_files, fields)
 
 
-def scan_records(stream: BinaryIO) -> Iterator[Record]:
+def scan_records(stream: BinaryIO, compressed: bool = True) -> Iterator[Record]:
     """Cut a seekable archive into sound records and the damaged ranges between them."""
+    record_at, start_mark = (_compressed_record_at, _GZIP_START) if compressed else (_plain_record_at, _PLAIN_START)
     size, offset = stream.seek(0, io.SEEK_END), 0
     while offset < size:
-        record = _record_at(stream, offset) or _damage_from(stream, offset)
+        record = record_at(stream, offset) or _damage_from(stream, offset, record_at, start_mark)
         yield record
         offset += record.length
 
@@ -123,7 +129,7 @@ def _format(page: dict, record_id: uuid.UUID, date: str) -> bytes:
     return head.encode() + _BLANK_LINE + content + _BLANK_LINE
 
 
-def _record_at(stream: BinaryIO, offset: int) -> Record | None:
+def _compressed_record_at(stream: BinaryIO, offset: int) -> Record | None:
     """The record at an offset, if its gzip checksum holds and it is one whole WARC record."""
     stream.seek(offset)
     unzip, digest, parts, length = zlib.decompressobj(_GZIP), hashlib.sha256(), [], 0
@@ -138,22 +144,71 @@ def _record_at(stream: BinaryIO, offset: int) -> Record | None:
         digest.update(stored[:used])
         length += used
     head, _, rest = b"".join(parts).partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    content = rest.removesuffix(_BLANK_LINE)
-    if not version.startswith("WARC/") or headers.get("content-length") != str(len(content)):
+    headers, content = _headers_of(head), rest.removesuffix(_BLANK_LINE)
+    if _content_length(headers) != len(content):
         return None
     return Record(offset, length, digest.hexdigest(), headers, content)
 
 
-def _damage_from(stream: BinaryIO, offset: int) -> Record:
+def _plain_record_at(stream: BinaryIO, offset: int) -> Record | None:
+    """The uncompressed record at an offset. Its end is checked first, so a damaged length makes no long read."""
+    stream.seek(offset)
+    head = bytearray(stream.read(len(_PLAIN_START)))
+    if head != _PLAIN_START:
+        return None
+    while not head.endswith(_BLANK_LINE):
+        if not (line := stream.readline(_MAX_HEAD_BYTES - len(head))):
+            return None
+        head += line
+    headers = _headers_of(head.removesuffix(_BLANK_LINE))
+    if (size := _content_length(headers)) is None:
+        return None
+    start = offset + len(head)
+    try:
+        stream.seek(start + size)
+    except OSError:
+        if start + size <= stream.seek(0, io.SEEK_END):
+            raise
+    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        return None
+    stream.seek(start)
+    if not _matches_block_digest(headers, content := stream.read(size)):
+        return None
+    stored = head + content + _BLANK_LINE
+    return Record(offset, len(stored), hashlib.sha256(stored).hexdigest(), headers, content)
+
+
+def _headers_of(head: bytes) -> dict[str, str]:
+    """The named fields of a record's head; none unless it starts with a version line."""
+    _, *lines = head.decode(errors="replace").split("\r\n")
+    fields = (line.partition(":") for line in lines if head.startswith(_PLAIN_START))
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
+
+
+def _content_length(headers: dict[str, str]) -> int | None:
+    stated = headers.get("content-length", "")
+    return int(stated) if re.fullmatch("[0-9]{1,18}", stated) else None
+
+
+def _matches_block_digest(headers: dict[str, str], content: bytes) -> bool:
+    """Digests are stated in base 16 or base 32. One that is absent or of an unknown kind counts as matched."""
+    algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
+    if algorithm not in _BLOCK_HASHES:
+        return True
+    actual = hashlib.new(algorithm, content).digest()
+    return stated.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+
+
+def _damage_from(
+    stream: BinaryIO, offset: int, record_at: Callable[[BinaryIO, int], Record | None], start_mark: bytes
+) -> Record:
     """The range from an offset up to the next sound record or the end of the file."""
     digest, end = hashlib.sha256(), offset
-    while end == offset or not _record_at(stream, end):
+    while end == offset or not record_at(stream, end):
         stream.seek(end)
-        if not (stored := stream.read(_READ_BYTES + len(_GZIP_START))):
+        if not (stored := stream.read(_READ_BYTES + len(start_mark))):
             break
-        found = stored.find(_GZIP_START, 1)
+        found = stored.find(start_mark, 1)
         skipped = stored[: _READ_BYTES if found < 0 else found]
         digest.update(skipped)
         end += len(skipped)

@@ -1,6 +1,8 @@
 """WARC round trips, and audits of replicas. The pages and all damage to them are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 import shutil
 from datetime import datetime, timezone
@@ -9,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairsky.llm.fixity import audit_replicas, differing_leaves, merkle_trees
+from fairsky.llm.fixity import audit_replicas, audit_trees, differing_leaves, merkle_trees, store_tree
 from fairsky.llm.warc import read_warc, scan_records, write_warc
 from tests.building import table
 from tests.llm.corpus import in_any_order, prose, with_clashing_columns
@@ -28,6 +30,12 @@ def record(content):
     return gzip.compress(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(content), content), 0, mtime=0)
 
 
+def plain_record(content):
+    stated = base64.b32encode(hashlib.sha1(content).digest())
+    head = b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d" % (stated, len(content))
+    return b"%s\r\n\r\n%s\r\n\r\n" % (head, content)
+
+
 def audit(spark, folder, **replicas):
     for name, files in replicas.items():
         (folder / name).mkdir()
@@ -63,6 +71,43 @@ def test_the_scan_accounts_for_every_byte_and_finds_the_records_after_damage(sta
     assert records[-1].content == b"x" and sum(r.length for r in records) == len(damaged)
 
 
+@settings(database=None, deadline=None)
+@given(st.integers(0, 300), st.integers(0, 80), st.binary(max_size=20) | st.just(b"WARC/" * 2000))
+def test_the_scan_of_a_plain_archive_accounts_for_every_byte(start, n_lost, junk):
+    whole = b"".join(map(plain_record, (b"a", b"b", b"c")))
+    damaged = whole[:start] + junk + whole[start + n_lost :] + plain_record(b"x")
+    records = list(scan_records(io.BytesIO(damaged), compressed=False))
+    assert [r.offset for r in records] == [0, *(r.offset + r.length for r in records[:-1])]
+    assert records[-1].content == b"x" and sum(r.length for r in records) == len(damaged)
+
+
+def test_plain_archives_are_read_beside_compressed_ones(spark, tmp_path):
+    nested, changed = plain_record(b"inner"), plain_record(b"right").replace(b"right", b"wrong")
+    too_long = plain_record(b"y").replace(b"Length: 1", b"Length: 99999999999")
+    parts = [plain_record(nested), changed, plain_record(b""), too_long, plain_record(b"z"), plain_record(b"cut")[:-5]]
+    (tmp_path / "p.warc").write_bytes(b"".join(parts))
+    (tmp_path / "q.warc.gz").write_bytes(A)
+    records = read_warc(spark, str(tmp_path)).orderBy("file", "offset").collect()
+    assert [row.content for row in records] == [nested, None, b"", None, b"z", None, b"a"]
+    assert [row.length for row in records] == list(map(len, [*parts, A]))
+
+
+def test_a_stored_tree_shows_what_has_happened_to_an_archive(spark, tmp_path):
+    archive, trees = tmp_path / "archive", {name: str(tmp_path / name) for name in ("then", "now")}
+    archive.mkdir()
+    (archive / "p.warc.gz").write_bytes(A + B + C)
+    (archive / "q.warc.gz").write_bytes(A)
+    root = store_tree(spark, str(archive), trees["then"])
+    assert audit_trees(spark, dict.fromkeys("ab", trees["then"])).isEmpty()
+
+    (archive / "p.warc.gz").write_bytes(A + BROKEN)
+    assert store_tree(spark, str(archive), trees["now"]) != root
+    assert set(map(tuple, audit_trees(spark, trees).select("file", "offset", "replica", "status").collect())) == {
+        ("p.warc.gz", len(A), "now", "damaged"),
+        ("p.warc.gz", 2 * len(A), "now", "missing"),
+    }
+
+
 def test_one_flipped_bit_is_traced_to_its_record(spark, tmp_path):
     rows = [(number, f"http://example.org/{number}", prose(300, number)) for number in range(600)]
     victim = write_pages(spark, tmp_path / "first", rows).where("offset > 70000").first()
@@ -98,3 +143,5 @@ def test_empty_archives_agree_with_each_other_only(spark, tmp_path):
     assert write_pages(spark, tmp_path / "none", []).isEmpty()
     assert audit_replicas(spark, dict.fromkeys("ab", str(tmp_path / "none"))).isEmpty()
     assert audit(spark, tmp_path, one={}, two={"p": [A]}) == {("p", 0, "one", "missing", "two")}
+    assert store_tree(spark, str(tmp_path / "none"), str(tmp_path / "tree")) is None
+    assert audit_trees(spark, dict.fromkeys("ab", str(tmp_path / "tree"))).isEmpty()
