@@ -2,10 +2,17 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. All but the last return
 the columns they were given, whatever their names. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+keeps each stage's result in OUTPUT_DIR. Run again after a failure, it goes on from the last finished stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairsky.llm.decontamination import drop_contaminated
@@ -14,8 +21,11 @@ from fairsky.llm.line_dedup import drop_repeated_lines
 from fairsky.llm.piece_sampling import sample_segmentations
 from fairsky.llm.queries import PIECE_MODEL_FILE, corpus_table, tokenizer_file, toxicity_model
 from fairsky.llm.toxicity import drop_toxic
+from fairsky.session import build_session
 from fairsky.sources.warehouse import Warehouse
 
+_FINISHED = "_finished"
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `labels` finds toxic. Null and empty texts stay; repeated rows fare alike."""
@@ -53,7 +63,42 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back by the next stage."""
-    warehouse, docs = Warehouse.for_one_run(spark), corpus_table(spark, sf_dir, "documents")
+    return resume(Warehouse.for_one_run(spark), sf_dir)
+
+
+def resume(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Apply the stages that have not yet finished in a warehouse, which must serve this one input only.
+
+    Every attempt writes a folder of its own and counts only once it is complete, so nothing is ever overwritten.
+    """
+    docs = corpus_table(warehouse.spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = warehouse.write(name, stage(spark, docs, sf_dir))
+        if finished := finished_output(warehouse, name):
+            docs = warehouse.read(finished)
+        else:
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            docs = warehouse.write(attempt, stage(warehouse.spark, docs, sf_dir))
+            warehouse.write_note(f"{name}/{_FINISHED}", attempt)
     return docs
+
+
+def finished_output(warehouse: Warehouse, stage_name: str) -> str:
+    """The dataset of a warehouse that holds a stage's result; empty if the stage has not finished there."""
+    return warehouse.read_note(f"{stage_name}/{_FINISHED}")
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the shared folder for the stages' results")
+    arguments = parser.parse_args()
+    warehouse = Warehouse(build_session(), arguments.output_dir)
+    resume(warehouse, arguments.data_dir)
+    for name, _ in STAGES:
+        output = finished_output(warehouse, name)
+        print(f"{name}: {warehouse.read(output).count()} rows in {warehouse.path(output)}")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fairsky.llm import queries
 from fairsky.llm.piece_sampling import decoded
+from fairsky.sources.warehouse import Warehouse
 from tests.building import table
 from tests.llm.corpus import corpus, edited, in_any_order, prose, with_clashing_columns
 
@@ -41,3 +42,18 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     text = decoded(spark, F.col("segmentations")[0], queries.tokenizer_file(queries.PIECE_MODEL_FILE))
     expected = [*clean, (302, own), (305, ""), planted[7]] * filled
     assert in_any_order(encoded.select("doc_id", text).collect()) == in_any_order(expected)
+
+
+def test_a_failed_run_goes_on_from_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, ["text"], [], [])
+    warehouse = Warehouse(spark, str(tmp_path / "output"))
+
+    def resume_with(*rewrites):
+        stages = [lambda spark, docs, folder, sql=sql: docs.withColumn("text", F.expr(sql)) for sql in rewrites]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.resume(warehouse, str(tmp_path)).first().text
+
+    with pytest.raises(Exception, match="stopped midway"):
+        resume_with("upper(text)", "text || raise_error('stopped midway')")
+    assert resume_with("'not run again'", "text || '!'") == "TEXT!"
+    assert resume_with("'not run again'", "'nor this'") == "TEXT!"
