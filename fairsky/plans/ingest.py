@@ -35,12 +35,17 @@ def ingest_hourly(payloads: DataFrame, locations: DataFrame, warehouse: Warehous
 
     If no answer is usable the job fails, and an earlier panel stays as it is.
     """
+    panel = write_hourly_panel(payloads, locations, warehouse)
+    return finished("hourly ingest", panel, **records(panel_profile(panel))[0])
+
+
+def write_hourly_panel(payloads: DataFrame, locations: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`ingest_hourly` without its report."""
     parsed = _parse_and_quarantine(payloads, locations, warehouse, "hourly", HOURLY_QUARANTINE)
     if answers.accepted_payloads(parsed, "hourly").isEmpty():
         raise JobError(f"no hourly payload was accepted; see {warehouse.path(HOURLY_QUARANTINE)}")
     rows = answers.hourly_panel(parsed).drop(*answers.VERSION)
-    panel = warehouse.write(PANEL_FILES, rows.orderBy("location_name", "ts"))
-    return finished("hourly ingest", panel, **records(panel_profile(panel))[0])
+    return warehouse.write(PANEL_FILES, rows.orderBy("location_name", "ts"))
 
 
 def ingest_daily(payloads: DataFrame, locations: DataFrame, warehouse: Warehouse) -> JobResult:
@@ -54,8 +59,7 @@ def load_weather_table(weather: DataFrame, warehouse: Warehouse) -> JobResult:
 
     Partitions are months and files are sorted by time, so a range of dates is read without the rest.
     """
-    rows = null_invalid_readings(weather.select(*column_names(WEATHER_DATA))).withColumn("month", utc_month("ts"))
-    table = warehouse.replace_table(WEATHER_TABLE, clustered(rows, ["month"], ["ts"]), ["month"])
+    table = replace_weather_table(weather, warehouse)
     nulls = " + ".join(f"count_if({column} IS NULL)" for column in VALUE_COLUMNS)
     by_date = table.groupBy(utc_date("ts").alias("obs_date")).agg(
         F.expr("count(*) AS row_count"),
@@ -70,6 +74,12 @@ def load_weather_table(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     return finished("weather table load", by_date, **described, preview=records(preview))
 
 
+def replace_weather_table(weather: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`load_weather_table` without its summary and report; returns the table itself."""
+    rows = null_invalid_readings(weather.select(*column_names(WEATHER_DATA))).withColumn("month", utc_month("ts"))
+    return warehouse.replace_table(WEATHER_TABLE, clustered(rows, ["month"], ["ts"]), ["month"])
+
+
 def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the rolling panel with a history reduced to one row per point and hour."""
     rows = one_row_per_hour(weather).withColumns(_bookkeeping("kept", None))

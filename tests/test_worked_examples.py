@@ -32,6 +32,16 @@ def grid(spark, days):
     return table(spark, "grid_daily", [{"obs_date": day, "lat": 1.0, "lon": 1.0, "t2m": t2m} for day, t2m in days])
 
 
+def test_one_aggregation_gives_the_parameter_and_the_day_summaries(spark):
+    issued = winds(spark, {0: NAN, 1: 2.0, 23: 4.0, 24: 9.0, 48: NAN})
+    issued = issued.union(table(spark, "issued_forecasts", [forecast(1, (7.0, 0.0), "wind", 9.0)]))
+    whole, daily = summaries.parameter_and_day_summaries(issued)
+    assert values(whole, "num_forecasts num_lats num_locations num_valid avg_value") == [(6, 1, 2, 4, 6)]
+    assert [(row["n_valid"], row["avg_value"]) for row in rows(daily, "forecast_date")] == [(3, 5), (1, 9), (0, None)]
+    assert rows(whole) == rows(summaries.parameter_summary(issued))
+    assert rows(daily, "forecast_date") == rows(summaries.calendar_day_summary(issued), "forecast_date")
+
+
 def test_lead_days_count_from_the_first_row_even_if_it_is_invalid(spark):
     issued = winds(spark, {0: NAN, 1: 5.0, 23: 58.0, 24: 4.0, 25: 9.0, 100: 1.0})
     observed = [reading(hour, wind=wind) for hour, wind in ((0, 1.0), (1, 1.0), (1.5, 3.0), (23, 62.0), (24, 4.0))]
