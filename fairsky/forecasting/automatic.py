@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
 from fairsky.forecasting import arima
+from fairsky.forecasting.moments import Cleaning
 from fairsky.forecasting.profiles import CYCLE
+from fairsky.functions.times import hour_start
 from fairsky.functions.values import NOISE
-from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
-from fairsky.operators.partitioning import lookup_join, spread
-from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS, POINT, SERIES
-from fairsky.session import checkpointed
+from fairsky.parameters import CONFIDENCE_LEVEL, HORIZON_HOURS
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,11 @@ class Cycle:
     def phase_sql(self) -> str:
         return f"int(pmod(hour, {self.hours}) * {self.parts} div {self.hours} * {CYCLE} + pmod(hour, {CYCLE}))"
 
-    def effect_sql(self, prefix: str = "") -> str:
-        return f"coalesce(get({prefix}{self.name}_effects, {self.phase_sql}), 0)"
+    def phases(self, hours: np.ndarray) -> np.ndarray:
+        return hours % self.hours * self.parts // self.hours * CYCLE + hours % CYCLE
+
+    def effect_sql(self) -> str:
+        return f"coalesce(get({self.name}_effects, {self.phase_sql}), 0)"
 
 
 DAILY = Cycle("daily", 24, 1)
@@ -53,30 +55,15 @@ SPIKE_DEVIATIONS = 6
 # A step must explain at least this share of the variance that the cycles leave.
 STEP_SHARE = 0.5
 
-_TIMELINE = "PARTITION BY lat, lon ORDER BY hour"
-_EARLIER = f"OVER ({_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_WHOLE = f"OVER ({_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+_CYCLE_FIELDS = ", ".join(f"{cycle.name}_strength double, {cycle.name}_effects array<double>" for cycle in CYCLES)
+_REPAIR_FIELDS = "n_missing_hours bigint, n_spikes bigint, step_hour bigint, step_size double"
 
 
 def search_models(panel: DataFrame, max_order: int = arima.MAX_ORDER) -> DataFrame:
     """A model row per series, with its `seasonal_periods`, what was cleaned, and the best seasonal order."""
-    names = parameters_in(panel)
-    panel = checkpointed(panel.select(*POINT, "hour", *names))
-    cycles = checkpointed(detect_cycles(panel))
-    cleaned = checkpointed(_level_steps(_replace_spikes(_remove_cycles(panel, cycles))))
-    totals = each_parameter(
-        "max(nvl2({p}, hour, NULL)) - min(nvl2({p}, hour, NULL)) + 1 - count({p}) AS {p}_missing",
-        "count_if({p}_spike) AS {p}_spikes",
-        "timestamp_seconds(max(nvl2({p}_step, hour, NULL)) * 3600) AS {p}_step_ts",
-        "max({p}_step) AS {p}_step",
-        names=names,
-    )
-    rows = parameter_rows(
-        names, n_missing_hours="{p}_missing", n_spikes="{p}_spikes", step_ts="{p}_step_ts", step_size="{p}_step"
-    )
-    repairs = cleaned.groupBy(*POINT).agg(*totals).select(*POINT, rows)
-    models = arima.train_models(cleaned, max_order=max_order, seasonal=True)
-    return models.join(cycles, list(SERIES)).join(repairs, list(SERIES))
+    cleaning = Cleaning(_clean, f"{_CYCLE_FIELDS}, seasonal_periods array<string>, {_REPAIR_FIELDS}")
+    models = arima.train_models(panel, max_order=max_order, seasonal=True, cleaning=cleaning)
+    return models.withColumn("step_hour", hour_start("step_hour")).withColumnRenamed("step_hour", "step_ts")
 
 
 def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:
@@ -85,115 +72,68 @@ def forecast(models: DataFrame, horizon: int = HORIZON_HOURS, confidence_level:
     return arima.forecast(models, horizon, confidence_level, cycles).select(*arima.FORECAST_COLUMNS)
 
 
-def detect_cycles(panel: DataFrame) -> DataFrame:
-    """Per series, the `seasonal_periods` found, each cycle's strength and, if found, its effects.
+def _clean(hours: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Take the cycles, spikes and step out of a series, in the task that goes on to summarise it."""
+    cycles = _detect_cycles(hours, values)
+    values, n_spikes = _replace_spikes(_remove_cycles(hours, values, cycles))
+    values, step = _level_step(hours, values)
+    return values, cycles | step | {"n_missing_hours": hours[-1] - hours[0] + 1 - len(hours), "n_spikes": n_spikes}
+
+
+def _detect_cycles(hours: np.ndarray, values: np.ndarray) -> dict:
+    """The `seasonal_periods` found, each cycle's strength and, if found, its effects.
 
     The daily cycle is measured against the series' mean, and the longer ones against its usual day. A strength is
     the share that a cycle explains of the variance around that base.
     """
-    names = parameters_in(panel)
-    phases = ", ".join(f"{place}, {cycle.phase_sql}" for place, cycle in enumerate(CYCLES))
-    same_base = Window.partitionBy(*SERIES, "cycle", F.expr(f"if(cycle = 0, 0, phase % {CYCLE})"))
-    statistics = {
-        "n": "count({p})",
-        "mean": "avg({p})",
-        "variance": "var_pop({p})",
-        "first": "min(nvl2({p}, hour, NULL))",
-        "last": "max(nvl2({p}, hour, NULL))",
-    }
-    # Each known effect is preceded by a zero for every phase without values since the last known one.
-    padded = "array_append(array_repeat(0D, known.phase - coalesce(get(effects, i - 1).phase, -1) - 1), known.effect)"
-    by_cycle = (
-        spread(panel, *POINT)
-        .selectExpr("*", f"stack({len(CYCLES)}, {phases}) AS (cycle, phase)")
-        .groupBy(*POINT, "cycle", "phase")
-        .agg(*each_parameter(*(f"{sql} AS {{p}}_{name}" for name, sql in statistics.items()), names=names))
-        .select(*POINT, "cycle", "phase", parameter_rows(names, **{name: f"{{p}}_{name}" for name in statistics}))
-        .where("n > 0")
-        .withColumn("effect", F.col("mean") - F.expr("sum(n * mean)").over(same_base) / F.sum("n").over(same_base))
-        .groupBy(*SERIES, "cycle")
-        .agg(
-            F.expr("max(last) - min(first) + 1 AS span"),
-            F.expr(f"(count(*) - if(cycle = 0, 1, size(collect_set(phase % {CYCLE})))) / sum(n) AS by_chance"),
-            F.expr("sum(n * effect * effect) / sum(n) AS explained"),
-            F.expr("sum(n * (effect * effect + variance)) / sum(n) AS total"),
-            F.expr("sort_array(collect_list(struct(phase, effect))) AS effects"),
-        )
-        .withColumn("strength", F.expr(f"if(total > {NOISE}, explained / total, 0)"))
-        .withColumn("effects", F.expr(f"flatten(transform(effects, (known, i) -> {padded}))"))
-    )
-    summary = []
-    for place, cycle in enumerate(CYCLES):
-        twice = 2 * (cycle.hours - cycle.hours % CYCLE)
-        found = f"span >= {twice} AND strength > least({CYCLE_EVIDENCE} * by_chance, 0.9)"
-        summary.append(F.expr(f"max(if(cycle = {place}, strength, NULL)) AS {cycle.name}_strength"))
-        summary.append(F.expr(f"first(if(cycle = {place} AND {found}, effects, NULL), true) AS {cycle.name}_effects"))
-    periods = ", ".join(f"nvl2({cycle.name}_effects, '{cycle.name}', NULL)" for cycle in CYCLES)
-    by_series = by_cycle.groupBy(*SERIES).agg(*summary)
-    return by_series.withColumn("seasonal_periods", F.expr(f"array_compact(array({periods}))"))
-
-
-def _remove_cycles(panel: DataFrame, cycles: DataFrame) -> DataFrame:
+    found, deviations, n_bases = {"seasonal_periods": []}, values - values.mean(), 1
+    for cycle in CYCLES:
+        phases = cycle.phases(hours)
+        counts = np.bincount(phases)
+        effects = np.bincount(phases, deviations) / np.maximum(counts, 1)
+        total = np.mean(deviations**2)
+        strength = counts @ effects**2 / len(values) / total if total > NOISE else 0.0
+        by_chance = (np.count_nonzero(counts) - n_bases) / len(values)
+        seen_twice = hours[-1] - hours[0] + 1 >= 2 * (cycle.hours - cycle.hours % CYCLE)
+        found[f"{cycle.name}_strength"] = strength
+        if seen_twice and strength > min(CYCLE_EVIDENCE * by_chance, 0.9):
+            found["seasonal_periods"].append(cycle.name)
+            found[f"{cycle.name}_effects"] = effects
+        if cycle.hours == CYCLE:
+            deviations, n_bases = deviations - effects[phases], np.count_nonzero(counts)
+    return found
+
+
+def _remove_cycles(hours: np.ndarray, values: np.ndarray, cycles: dict) -> np.ndarray:
     """Take the detected cycles out of every value."""
-    names = parameters_in(panel)
-    effects = [
-        f"first(if(parameter = '{{p}}', {c.name}_effects, NULL), true) AS {{p}}_{c.name}_effects" for c in CYCLES
-    ]
-    by_point = checkpointed(cycles.groupBy(*POINT).agg(*each_parameter(*effects, names=names)))
-    remainder = " - ".join(["{p}", *(cycle.effect_sql("{p}_") for cycle in CYCLES)])
-    columns = each_parameter(f"{remainder} AS {{p}}", names=names)
-    return lookup_join(panel, by_point, POINT, ["hour"]).select(*POINT, "hour", *columns)
-
-
-def _replace_spikes(panel: DataFrame) -> DataFrame:
-    """Replace each `<parameter>_spike` by its nearer neighbour. At either end, the mean is the other neighbour."""
-    neighbours = _derive(
-        panel,
-        before=f"coalesce(last({{p}}, true) {_EARLIER}, avg({{p}}) {_WHOLE})",
-        after=f"coalesce(lead({{p}}) IGNORE NULLS OVER ({_TIMELINE}), avg({{p}}) {_WHOLE})",
-        deviation=f"stddev_pop({{p}}) {_WHOLE}",
-    )
-    median = "greatest(least({p}_before, {p}_after), least(greatest({p}_before, {p}_after), {p}))"
-    flagged = _derive(neighbours, spike=f"abs({{p}} - {median}) > {SPIKE_DEVIATIONS} * {{p}}_deviation + {NOISE}")
-    kept = f"if({{p}}_spike, {median}, {{p}}) AS {{p}}", "{p}_spike"
-    return flagged.select(*POINT, "hour", *each_parameter(*kept, names=parameters_in(panel)))
-
-
-def _level_steps(panel: DataFrame) -> DataFrame:
-    """Lift what precedes a series' clearest step to the level after it.
-
-    A gradual trend also separates the means of two sides, but a step does most of that from one value to the
-    next. `<parameter>_step` holds its size at the hour where it occurs.
+    for cycle in CYCLES:
+        if cycle.name in cycles["seasonal_periods"]:
+            values = values - cycles[f"{cycle.name}_effects"][cycle.phases(hours)]
+    return values
+
+
+def _replace_spikes(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Replace each spike by its nearer neighbour, and count them. At either end, the mean is the other neighbour."""
+    padded = np.concatenate([[values.mean()], values, [values.mean()]])
+    before, after = padded[:-2], padded[2:]
+    median = values.clip(np.minimum(before, after), np.maximum(before, after))
+    spikes = abs(values - median) > SPIKE_DEVIATIONS * values.std() + NOISE
+    return np.where(spikes, median, values), spikes.sum()
+
+
+def _level_step(hours: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Lift what precedes a series' clearest step to the level after it, and tell the step's hour and size.
+
+    A gradual trend also separates the means of two sides, but a step does most of that from one value to the next.
     """
-    sides = _derive(
-        panel,
-        n=f"count({{p}}) {_WHOLE}",
-        mean=f"avg({{p}}) {_WHOLE}",
-        variance=f"var_pop({{p}}) {_WHOLE}",
-        n_before=f"count({{p}}) {_EARLIER}",
-        mean_before=f"avg({{p}}) {_EARLIER}",
-        previous=f"last({{p}}, true) {_EARLIER}",
-    )
-    shifts = _derive(
-        sides,
-        n_after="{p}_n - {p}_n_before",
-        shift="try_divide(({p}_mean - {p}_mean_before) * {p}_n, {p}_n - {p}_n_before)",
-    )
-    explained = "pow(try_divide({p}_shift, {p}_n), 2) * {p}_n_before * {p}_n_after"
-    is_step = (
-        f"least({{p}}_n_before, {{p}}_n_after) >= {CYCLE} AND {explained} > {STEP_SHARE} * {{p}}_variance + {NOISE} "
-        "AND try_divide({p} - {p}_previous, {p}_shift) > 0.5"
-    )
-    steps = _derive(shifts, best=f"max(if({is_step}, struct({explained}, hour, {{p}}_shift AS shift), NULL)) {_WHOLE}")
-    kept = (
-        "{p} + if(hour < {p}_best.hour, {p}_best.shift, 0) AS {p}",
-        "if(hour = {p}_best.hour, {p}_best.shift, NULL) AS {p}_step",
-        "{p}_spike",
-    )
-    return steps.select(*POINT, "hour", *each_parameter(*kept, names=parameters_in(panel)))
-
-
-def _derive(panel: DataFrame, **templates: str) -> DataFrame:
-    """Add a column `<parameter>_<name>` for each parameter and named SQL template."""
-    named = (f"{sql} AS {{p}}_{name}" for name, sql in templates.items())
-    return panel.select("*", *each_parameter(*named, names=parameters_in(panel)))
+    n, n_before = len(values), np.arange(CYCLE, len(values) - CYCLE + 1)
+    pairs = n_before * (n - n_before)
+    shifts = (values.mean() - values).cumsum()[n_before - 1] * n / pairs
+    explained = (shifts / n) ** 2 * pairs
+    sudden = (values[n_before] - values[n_before - 1]) * np.sign(shifts) > 0.5 * abs(shifts)
+    steps = np.flatnonzero(sudden & (explained > STEP_SHARE * values.var() + NOISE))[::-1]
+    if not len(steps):
+        return values, {}
+    best = steps[explained[steps].argmax()]
+    hour, shift = hours[n_before[best]], shifts[best]
+    return values + shift * (hours < hour), {"step_hour": hour, "step_size": shift}

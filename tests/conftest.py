@@ -1,6 +1,8 @@
 """One Spark session for all tests, deliberately not in UTC so that any reliance on the session zone shows."""
 
 import os
+import uuid
+from types import SimpleNamespace
 
 import pytest
 
@@ -84,3 +86,23 @@ def as_if_large(settings):
 def many_partitions(settings):
     """Keep small shuffles spread over all their partitions, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def work(spark):
+    """A function that builds and computes a frame, and tells its rows and how many were shuffled on the way."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(build):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            result = build().toArrow()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, ids))
+        return SimpleNamespace(result=result, shuffled_rows=sum(stage.shuffleWriteRecords() for stage in stages))
+
+    return measure
