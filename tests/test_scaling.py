@@ -2,7 +2,7 @@
 
 import pytest
 
-from fairsky.forecasting import automatic
+from fairsky.forecasting import arima, automatic
 from fairsky.operators.panel import training_panel
 from fairsky.parameters import VALUE_COLUMNS
 from tests.building import START
@@ -26,3 +26,9 @@ def weather(spark, warehouse):
 def test_cleaning_a_series_takes_no_shuffle_of_its_own(weather, work):
     done = work(lambda: automatic.forecast(automatic.search_models(training_panel(weather))))
     assert done.shuffled_rows < 3 * POINTS * HOURS
+
+
+def test_the_order_search_shuffles_neither_candidates_nor_histories(weather, work):
+    models = arima.train_models(training_panel(weather), seasonal=True)
+    done = work(lambda: models)
+    assert done.shuffled_rows == 0 and min(done.result["n_candidates"].to_pylist()) > 10
