@@ -1,8 +1,10 @@
 """What a task holds and what is shuffled stay small as the tables grow. All rows are made up."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fairsky.forecasting import arima, automatic
+from fairsky.forecasting import arima, arma, automatic
 from fairsky.operators.panel import training_panel
 from fairsky.parameters import VALUE_COLUMNS
 from tests.building import START
@@ -32,3 +34,15 @@ def test_the_order_search_shuffles_neither_candidates_nor_histories(weather, wor
     models = arima.train_models(training_panel(weather), seasonal=True)
     done = work(lambda: models)
     assert done.shuffled_rows == 0 and min(done.result["n_candidates"].to_pylist()) > 10
+
+
+def test_long_histories_are_unpacked_a_few_at_a_time():
+    lengths, unpacked = [30_000, 50] * 100, []
+
+    def measure(histories):
+        unpacked.append(len(histories.flatten()))
+        return histories.value_lengths()
+
+    routine = arma._in_groups(measure, lambda histories: histories.value_lengths())
+    assert routine(pa.array([np.zeros(length) for length in lengths])).to_pylist() == lengths
+    assert max(unpacked) <= 2**20
