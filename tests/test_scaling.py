@@ -5,12 +5,15 @@ import pyarrow as pa
 import pytest
 
 from fairsky.forecasting import arima, arma, automatic
+from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel
 from fairsky.parameters import VALUE_COLUMNS
-from tests.building import START
+from tests.building import START, forecast, table
+from tests.comparing import assert_same_rows
 
 POINTS, HOURS = 10, 600
 FIRST_HOUR = int(START.timestamp()) // 3600
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -46,3 +49,24 @@ def test_long_histories_are_unpacked_a_few_at_a_time():
     routine = arma._in_groups(measure, lambda histories: histories.value_lengths())
     assert routine(pa.array([np.zeros(length) for length in lengths])).to_pylist() == lengths
     assert max(unpacked) <= 2**20
+
+
+def town(spark, n_points, n_targets, n_hours):
+    """Forecasts and targets that all lie within reach of each other."""
+    records = [forecast(h, (7 + n / 97, 125.0), "wind", n + h / 7) for n in range(n_points) for h in range(n_hours)]
+    hours = f"{FIRST_HOUR}L AS first_hour", f"{FIRST_HOUR + n_hours - 1}L AS last_hour"
+    targets = spark.range(n_targets).selectExpr("id", "7 + id / 1000D AS lat", "125.1D AS lon", *hours)
+    return table(spark, "issued_forecasts", records), targets
+
+
+def test_forecasts_are_not_shuffled_once_per_target_and_hour(spark, settings, work):
+    forecasts, targets = town(spark, 3, 200, 96)
+
+    def peaks():
+        return ForecastField(forecasts).interpolate(targets, ["id"]).groupBy("id").max("wind")
+
+    expected = peaks().toArrow()
+    settings(NO_BROADCASTS)
+    done = work(peaks)
+    assert_same_rows(done.result, expected)
+    assert done.shuffled_rows < 3 * 200 * 96
