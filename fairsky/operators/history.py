@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.functions.times import epoch_hour, utc_month
-from fairsky.functions.wide import each_parameter, parameter_rows
+from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
 from fairsky.operators.panel import valid_readings
 from fairsky.operators.partitioning import spread_scan
 from fairsky.parameters import POINT, SERIES
@@ -16,6 +21,8 @@ from fairsky.parameters import POINT, SERIES
 # 2^14 registers give a standard error of 0.8% in 8 KB per sketch.
 _DISTINCT_SKETCH_BITS = 14
 
+_BATCHES_AT_ONCE = 16
+
 
 def recent_average(weather: DataFrame, parameter: str, as_of: datetime, days: int = 7) -> DataFrame:
     """Per point, the number and mean of a parameter's valid readings since `days` days before `as_of`."""
@@ -26,9 +33,10 @@ def recent_average(weather: DataFrame, parameter: str, as_of: datetime, days: in
 def record_highs(weather: DataFrame) -> DataFrame:
     """Per series, the highest valid reading, when it was first and last seen, and at how many times.
 
-    Spark applies the rank filter in each task too, so only a task's own records are shuffled.
+    Only the `record_contenders` are sorted and ranked.
     """
-    readings = spread_scan(valid_readings(weather)).select(*POINT, "ts", parameter_rows(record_value="{p}"))
+    contenders = record_contenders(spread_scan(valid_readings(weather)))
+    readings = contenders.select(*POINT, "ts", parameter_rows(record_value="{p}"))
     return (
         readings.where("record_value IS NOT NULL")
         .withColumn("place", F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("record_value"))))
@@ -39,6 +47,29 @@ def record_highs(weather: DataFrame) -> DataFrame:
     )
 
 
+def record_contenders(readings: DataFrame) -> DataFrame:
+    """Wide readings without the values below one that their task has already seen at the same point.
+
+    A task streams its rows and keeps only the highs of each point, where ranking would first sort them all.
+    """
+    names, point = parameters_in(readings), list(POINT)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            rows = pa.Table.from_batches(chunk)
+            seen = pa.concat_tables([*earlier, rows.select([*point, *names])])
+            highs = seen.group_by(point, use_threads=False).aggregate([(name, "max") for name in names])
+            earlier = [highs.select([*point, *(f"{name}_max" for name in names)]).rename_columns(seen.column_names)]
+            met = rows.join(highs, point, use_threads=False)
+            beaten = {name: pc.less(met[name], met[f"{name}_max"]).fill_null(False) for name in names}
+            kept = {name: pc.if_else(beaten[name], None, met[name]) for name in names}
+            pruned = pa.table({column: kept.get(column, met[column]) for column in rows.column_names})
+            yield from pruned.filter(reduce(pc.or_, map(pc.is_valid, kept.values()))).to_batches()
+
+    return readings.mapInArrow(prune, readings.schema)
+
+
 def reading_percentiles(weather: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per series, the 10th, 50th and 90th percentile of all valid readings, from mergeable sketches."""
     sketch = f"percentile_approx({{p}}, array(0.1, 0.5, 0.9), {round(1 / rank_error)}) AS {{p}}"

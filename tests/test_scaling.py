@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 
 from fairsky.forecasting import arima, arma, automatic
+from fairsky.operators import history
 from fairsky.operators.interpolation import ForecastField
-from fairsky.operators.panel import training_panel
+from fairsky.operators.panel import training_panel, valid_readings
 from fairsky.parameters import VALUE_COLUMNS
-from tests.building import START, forecast, table
+from tests.building import START, at, forecast, reading, rows, table
 from tests.comparing import assert_same_rows
 
 POINTS, HOURS = 10, 600
@@ -70,3 +71,12 @@ def test_forecasts_are_not_shuffled_once_per_target_and_hour(spark, settings, wo
     done = work(peaks)
     assert_same_rows(done.result, expected)
     assert done.shuffled_rows < 3 * 200 * 96
+
+
+def test_only_readings_that_may_be_records_are_ranked(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    values = [(0, 9.0), *((hour, hour % 7 * 1.0) for hour in range(1, 200)), (200, 9.0), (200, 9.0)]
+    weather = table(spark, "weather_data", (reading(hour, wind=value) for hour, value in values)).coalesce(1)
+    assert [row["wind"] for row in rows(history.record_contenders(valid_readings(weather)))] == [9.0] * 3
+    (record,) = rows(history.record_highs(weather))
+    assert (record["first_ts"], record["last_ts"], record["times_reached"]) == (at(0), at(200), 2)
