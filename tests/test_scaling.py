@@ -9,6 +9,7 @@ from fairsky.operators import history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel, valid_readings
 from fairsky.parameters import VALUE_COLUMNS
+from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
 from tests.building import START, at, forecast, reading, rows, table
 from tests.comparing import assert_same_rows
 
@@ -80,3 +81,12 @@ def test_only_readings_that_may_be_records_are_ranked(spark, settings):
     assert [row["wind"] for row in rows(history.record_contenders(valid_readings(weather)))] == [9.0] * 3
     (record,) = rows(history.record_highs(weather))
     assert (record["first_ts"], record["last_ts"], record["times_reached"]) == (at(0), at(200), 2)
+
+
+def test_many_documents_are_compressed_and_read_back_the_same(spark, weather, warehouse, settings):
+    warehouse.write_json("plain", weather)
+    settings({PLAIN_JSON_BYTES_SETTING: "1000"})
+    warehouse.write_json("packed", weather)
+    plain, packed = (warehouse.storage_facts(name).first().size_bytes for name in ("plain", "packed"))
+    assert packed < plain / 3
+    assert_same_rows(*(spark.read.json(warehouse.path(name)).toArrow() for name in ("packed", "plain")))
