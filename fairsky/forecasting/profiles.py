@@ -29,7 +29,8 @@ def profile_forecast(
     """
     names = parameters_in(panel)
     profiles = (
-        panel.groupBy(*POINT, F.expr(f"int(pmod(hour, {CYCLE})) AS phase"))
+        spread(panel.select(*POINT, "hour", *names), *POINT)
+        .groupBy(*POINT, F.expr(f"int(pmod(hour, {CYCLE})) AS phase"))
         .agg(
             *each_parameter(
                 "count({p}) AS {p}_n",

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairsky.forecasting import arima, arma, automatic
+from fairsky.forecasting import arima, arma, automatic, profiles
 from fairsky.operators import history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel, valid_readings
@@ -90,3 +90,9 @@ def test_many_documents_are_compressed_and_read_back_the_same(spark, weather, wa
     plain, packed = (warehouse.storage_facts(name).first().size_bytes for name in ("plain", "packed"))
     assert packed < plain / 3
     assert_same_rows(*(spark.read.json(warehouse.path(name)).toArrow() for name in ("packed", "plain")))
+
+
+def test_the_usual_day_is_summed_where_its_point_lies(weather):
+    plan = profiles.profile_forecast(training_panel(weather))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert not any("phase" in line or "parameter" in line for line in shuffles)
