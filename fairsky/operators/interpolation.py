@@ -20,7 +20,7 @@ from fairsky.operators import cells
 from fairsky.operators.forecast_table import forecast_panel
 from fairsky.operators.layers import PARAMETER_BITS, TARGET_COLUMNS, ForecastPeriods, site_layers, split_into_hours
 from fairsky.operators.neighbours import CELL_CAPACITY, SiteIndex
-from fairsky.operators.partitioning import batched_lookup_join, fits_broadcast, lookup_join, spread
+from fairsky.operators.partitioning import UNPACKED, batched_lookup_join, fits_broadcast, lookup_join, spread
 from fairsky.parameters import PARAMETER_NAMES, POINT
 from fairsky.session import checkpointed
 
@@ -53,7 +53,7 @@ class ForecastField:
         share_places: bool = False,
     ):
         self.figures, self.share_places = tuple(figures), share_places
-        panel = forecast_panel(forecasts, figures=figures)
+        panel = forecast_panel(spread(forecasts, *POINT, growth=UNPACKED), figures=figures)
         present = " + ".join(f"nvl2({name}, {bit}, 0)" for name, bit in PARAMETER_BITS.items())
         # Values and figures are packed apart, so that a reader of the values alone does not carry the figures.
         parts = {"values": PARAMETER_NAMES, "figures": panel.drop(*POINT, "hour", *PARAMETER_NAMES).columns}

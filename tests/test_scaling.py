@@ -8,6 +8,7 @@ from fairsky.forecasting import arima, arma, automatic, profiles
 from fairsky.operators import history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel, valid_readings
+from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
 from tests.building import START, at, forecast, reading, rows, table
@@ -96,3 +97,9 @@ def test_the_usual_day_is_summed_where_its_point_lies(weather):
     plan = profiles.profile_forecast(training_panel(weather))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange" in line]
     assert not any("phase" in line or "parameter" in line for line in shuffles)
+
+
+def test_a_larger_forecast_table_is_prepared_in_more_tasks(spark, warehouse, settings):
+    forecasts = warehouse.write("forecasts", town(spark, 40, 1, 160)[0])
+    settings({SPREAD_BYTES_SETTING: "8000"})
+    assert ForecastField(forecasts).panel.rdd.getNumPartitions() > task_count(spark)
