@@ -65,13 +65,13 @@ def series_values(panel: DataFrame) -> DataFrame:
     return series.select(*SERIES, hour_start("hour").alias("ts"), "value", "n_readings")
 
 
-def one_row_per_hour(weather: DataFrame) -> DataFrame:
-    """Reduce readings to hourly means while keeping the columns of the weather table."""
+def one_row_per_hour(weather: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Reduce readings to hourly means while keeping the weather table's columns, and `carried` ones of each hour."""
     means = [F.avg(valid(column)).alias(column) for column in VALUE_COLUMNS]
     return (
-        weather.groupBy(*POINT, epoch_hour("ts").alias("hour"))
+        weather.groupBy(*carried, *POINT, epoch_hour("ts").alias("whole_hour"))
         .agg(F.max("location_name").alias("location_name"), *means)
-        .select(hour_start("hour").alias("ts"), *POINT, "location_name", *VALUE_COLUMNS)
+        .select(hour_start("whole_hour").alias("ts"), *POINT, "location_name", *VALUE_COLUMNS, *carried)
     )
 
 

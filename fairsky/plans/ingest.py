@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsky.functions.times import rolling_window, utc_date, utc_month
 from fairsky.operators.panel import null_invalid_readings, one_row_per_hour
-from fairsky.operators.partitioning import clustered
+from fairsky.operators.partitioning import UNPACKED, clustered, spread
 from fairsky.operators.quality import panel_profile
 from fairsky.parameters import POINT, VALUE_COLUMNS
 from fairsky.plans.reporting import JobError, JobResult, finished, records
@@ -82,8 +83,12 @@ def replace_weather_table(weather: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def start_rolling_panel(weather: DataFrame, warehouse: Warehouse) -> JobResult:
     """Replace the rolling panel with a history reduced to one row per point and hour."""
-    rows = one_row_per_hour(weather).withColumns(_bookkeeping("kept", None))
-    panel = MergedTable(warehouse, ROLLING_TABLE, "ts").replace(rows)
+
+    def by_hour(readings: DataFrame, carried: Sequence[str]) -> DataFrame:
+        return one_row_per_hour(readings, carried).withColumns(_bookkeeping("kept", None))
+
+    readings = weather.select(*column_names(WEATHER_DATA))
+    panel = MergedTable(warehouse, ROLLING_TABLE, "ts").replace(readings, by_hour)
     return finished("rolling panel start", panel, path=warehouse.path(ROLLING_TABLE))
 
 
@@ -118,15 +123,20 @@ def _bookkeeping(origin: str, run_date: date | None) -> dict[str, Column]:
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """An update replaces the whole stored row. Repeating a refresh leaves the rows it added 'added'."""
-    key = list(answers.PANEL_KEY)
-    whole_row = F.struct(*updates.columns)
-    old, new = stored.select(*key, whole_row.alias("old")), updates.select(*key, whole_row.alias("new"))
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(updates.withColumn("is_new", F.lit(True)))
+    same_key = Window.partitionBy("point_day", *answers.PANEL_KEY)
+    versions = {
+        "old": F.expr("first(if(is_new, NULL, struct(origin, refreshed_on)), true)").over(same_key),
+        "updated": F.bool_or("is_new").over(same_key),
+    }
     origin = F.expr("""
-        CASE WHEN new IS NULL OR old.refreshed_on = new.refreshed_on THEN old.origin
+        CASE WHEN NOT is_new OR old.refreshed_on = refreshed_on THEN old.origin
              WHEN old IS NULL THEN 'added' ELSE 'replaced' END
     """)
-    merged = F.coalesce("new", "old").withField("origin", origin).alias("merged")
-    return old.join(new, key, "full").select(merged).select("merged.*")
+    # A whole number keeps its partitioning in the window; Spark would reshuffle floating-point keys.
+    together = spread(both.withColumn("point_day", F.hash(*POINT, utc_date("ts"))), "point_day", growth=UNPACKED)
+    merged = together.withColumns(versions).where("is_new OR NOT updated").withColumn("origin", origin)
+    return merged.select(*updates.columns)
 
 
 def _months_of(warehouse: Warehouse, table: str) -> list[date]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairsky.functions.times import utc_date
-from fairsky.operators.partitioning import clustered
+from fairsky.functions.times import epoch_hour, utc_date
+from fairsky.operators.partitioning import UNPACKED, clustered, tasks_for
 from fairsky.parameters import POINT
 from fairsky.session import checkpointed
 from fairsky.sources.warehouse import Warehouse
@@ -45,11 +45,24 @@ class MergedTable:
         """The table's rows, without its partition columns."""
         return self.warehouse.read(self.name, schema).drop(*self.partition_columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table as a whole, giving up any merge into it that was interrupted."""
+    def replace(
+        self, rows: DataFrame, by_hour: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    ) -> DataFrame:
+        """Replace the table as a whole, giving up any merge into it that was interrupted.
+
+        `by_hour(rows, columns)` may first aggregate the rows within each point and hour. If it also groups by
+        those columns and keeps them, it shares the one shuffle that arranges the files.
+        """
+        if by_hour:
+            ranges = [*self.partition_columns, "hour"]
+            placed = self._placed(rows).withColumn("hour", epoch_hour(self.time))
+            reduced = by_hour(placed.repartitionByRange(tasks_for(rows, UNPACKED), *ranges), ranges).drop("hour")
+            arranged = reduced.sortWithinPartitions(*self.partition_columns, self.time)
+        else:
+            arranged = self._in_order(self._placed(rows))
         self.warehouse.write_note(self._file("staged"), "")
-        self.warehouse.write(self.name, self._in_order(self._placed(rows)), self.partition_columns)
-        return self.read(rows.schema)
+        self.warehouse.write(self.name, arranged, self.partition_columns)
+        return self.read(arranged.drop(*self.partition_columns).schema)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: int | None = None

@@ -10,6 +10,7 @@ from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import training_panel, valid_readings
 from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
+from fairsky.plans import ingest
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
 from tests.building import START, at, forecast, reading, rows, table
 from tests.comparing import assert_same_rows
@@ -103,3 +104,8 @@ def test_a_larger_forecast_table_is_prepared_in_more_tasks(spark, warehouse, set
     forecasts = warehouse.write("forecasts", town(spark, 40, 1, 160)[0])
     settings({SPREAD_BYTES_SETTING: "8000"})
     assert ForecastField(forecasts).panel.rdd.getNumPartitions() > task_count(spark)
+
+
+def test_the_rolling_panel_is_reduced_and_arranged_in_one_shuffle(weather, warehouse, work):
+    done = work(lambda: ingest.start_rolling_panel(weather, warehouse).rows)
+    assert done.shuffled_rows == done.result.num_rows == POINTS * HOURS
