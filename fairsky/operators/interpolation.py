@@ -97,12 +97,13 @@ class ForecastField:
         """
         carried = [column for column in targets.columns if column in keys or column not in TARGET_COLUMNS]
         layers = self.periods.target_layers(targets)
+        nearest = self._index.nearest if self._panel_is_small else self._index.nearest_by_point
         if not self.share_places:
-            return self._blend(self._index.nearest(layers, keys, neighbours, radius_km, skip_own), keys, carried, power)
+            return self._blend(nearest(layers, keys, neighbours, radius_km, skip_own), keys, carried, power)
 
         layers, place = checkpointed(layers.withColumn("place", F.concat_ws(" ", *POINT))), ["place"]
         places = layers.groupBy(*place, *POINT, "layer").agg(F.bit_or("wanted").alias("wanted"))
-        hours = self._blend(self._index.nearest(places, place, neighbours, radius_km, skip_own), place, place, power)
+        hours = self._blend(nearest(places, place, neighbours, radius_km, skip_own), place, place, power)
         asked = split_into_hours(layers.selectExpr(*carried, *place, "layer", "wanted AS slots")).drop("slots")
         answered = lookup_join(asked, checkpointed(hours), [*place, "hour"], keys)
         return spread(answered.select(*carried, *hours.drop(*place).columns), *keys)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,8 +73,49 @@ class SiteIndex:
             pairs = pairs.where("site_lat != lat OR site_lon != lon")
         outward = Window.partitionBy(*keys, "layer").orderBy("closeness", "site_lat", "site_lon")
         ordered = _with_filled_slots(pairs.withColumn("closeness", millionths("distance_km")), outward, k)
-        masks = f"offered & ~filled_{k} AS slots", "offered & ~filled_1 AS nearest_slots"
-        return ordered.selectExpr(*targets.columns, *_FOUND, *masks).where("slots != 0")
+        return ordered.selectExpr(*targets.columns, *_FOUND, *_won_slots(k)).where("slots != 0")
+
+    def nearest_by_point(
+        self, targets: DataFrame, keys: Sequence[str], k: int, radius_km: float = math.inf, skip_own: bool = False
+    ) -> DataFrame:
+        """The pairs of `nearest`, from one search per target in place of one per target and layer.
+
+        The `2k` points nearest to a target fill nearly all its slots. Where they leave one open and a further point
+        is in reach, that layer of the target is searched in full, so the result is exact.
+        """
+        points, index, fillable = self._by_point
+        own, further = [column for column in targets.columns if column not in ("layer", "wanted")], 2 * k + 1
+        once = targets.groupBy(*own).agg(F.expr("collect_list(struct(layer, wanted)) AS asked"))
+        near = index.nearest(once.selectExpr("*", "0L AS layer", "1L AS wanted"), keys, further, radius_km, skip_own)
+        offers = "transform(asked, a -> struct(a.layer, a.wanted, a.wanted & nvl(by_layer[a.layer], 0) AS offered))"
+        offered = lookup_join(checkpointed(near.select(*own, *_FOUND, "asked")), points, _FOUND[:2], keys)
+        offered = spread(offered.selectExpr(*own, *_FOUND, f"{offers} AS offers"), *keys)
+        pairs = offered.select(*own, *_FOUND, F.inline("offers")).withColumn("closeness", millionths("distance_km"))
+
+        outward = Window.partitionBy(*keys, "layer").orderBy("closeness", "site_lat", "site_lon")
+        whole = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        open_beyond = (F.row_number().over(outward) == further) & F.expr(f"wanted & fillable & ~filled_{k} != 0")
+        tried = checkpointed(
+            _with_filled_slots(pairs.join(F.broadcast(fillable), "layer"), outward, k)
+            .withColumn("open_beyond", open_beyond)
+            .withColumn("unsettled", F.bool_or("open_beyond").over(whole))
+            .selectExpr(*targets.columns, *_FOUND, *_won_slots(k), "unsettled", "open_beyond")
+            .where("if(unsettled, open_beyond, slots != 0)")
+        )
+        settled = tried.where("NOT unsettled").drop("unsettled", "open_beyond")
+        rest = tried.where("unsettled").select(*targets.columns)
+        if rest.isEmpty():
+            return settled
+        return settled.unionByName(self.nearest(checkpointed(rest), keys, k, radius_km, skip_own))
+
+    @cached_property
+    def _by_point(self) -> tuple[DataFrame, SiteIndex, DataFrame]:
+        """The points with their slots `by_layer`, a one-layer index of them, and each layer's `fillable` slots."""
+        by_layer = F.expr("map_from_entries(collect_list(struct(layer, slots))) AS by_layer")
+        points = checkpointed(self.sites.groupBy("site_lat", "site_lon").agg(by_layer))
+        places = points.selectExpr("site_lat AS lat", "site_lon AS lon", "0L AS layer", "1L AS slots")
+        fillable = checkpointed(self.sites.groupBy("layer").agg(F.bit_or("slots").alias("fillable")))
+        return points, SiteIndex(places, self._capacity), fillable
 
     def within(
         self, targets: DataFrame, keys: Sequence[str], radius_km: float, traits: Sequence[str], counts: Sequence[str]
@@ -192,6 +233,10 @@ def _with_filled_slots(rows: DataFrame, order: WindowSpec, k: int) -> DataFrame:
     return rows
 
 
+def _won_slots(k: int) -> tuple[str, str]:
+    return f"offered & ~filled_{k} AS slots", "offered & ~filled_1 AS nearest_slots"
+
+
 def _boxes_in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
     """The pairs of boxes that may hold a match, with the `least` and the `greatest` distance between them."""
     bounded = pairs.selectExpr("*", f"{LEAST_CHORD} AS least", f"{GREATEST_CHORD} + {_TIE_MARGIN_KM} AS greatest")

@@ -12,7 +12,7 @@ from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.plans import ingest
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
-from tests.building import START, at, forecast, reading, rows, table
+from tests.building import INF, START, at, forecast, reading, rows, table
 from tests.comparing import assert_same_rows
 
 POINTS, HOURS = 10, 600
@@ -109,3 +109,13 @@ def test_a_larger_forecast_table_is_prepared_in_more_tasks(spark, warehouse, set
 def test_the_rolling_panel_is_reduced_and_arranged_in_one_shuffle(weather, warehouse, work):
     done = work(lambda: ingest.start_rolling_panel(weather, warehouse).rows)
     assert done.shuffled_rows == done.result.num_rows == POINTS * HOURS
+
+
+def test_neighbours_are_searched_once_for_all_hours_and_rare_values_are_still_found(spark, settings, work):
+    forecasts, targets = town(spark, 40, 300, 160)
+    forecasts = forecasts.union(table(spark, "issued_forecasts", [forecast(5, (30.0, 125.0), "humidity", 61.0)]))
+    settings(NO_BROADCASTS)
+    field = ForecastField(forecasts)
+    done = work(lambda: field.interpolate(targets, ["id"], INF).groupBy("id").max("humidity"))
+    assert done.result["max(humidity)"].to_pylist() == [61.0] * 300
+    assert done.shuffled_rows < 40 * 300 * 160 / 8 / 2
