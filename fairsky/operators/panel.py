@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fairsky.functions.times import epoch_hour, hour_start
 from fairsky.functions.values import valid
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
-from fairsky.operators.partitioning import spread
+from fairsky.operators.partitioning import UNPACKED, spread
 from fairsky.parameters import PARAMETER_NAMES, PARAMETERS, POINT, SERIES, VALUE_COLUMNS
 
 TRAINING_START = datetime(2022, 1, 1, tzinfo=timezone.utc)
@@ -36,9 +36,13 @@ def valid_readings(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -
 
 
 def hourly_means(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -> DataFrame:
-    """The hourly panel of mean valid readings, with their number in `<parameter>_readings`, and `n_rows`."""
+    """The hourly panel of mean valid readings, with their number in `<parameter>_readings`, and `n_rows`.
+
+    Most hours have one reading, so aggregating in the scan would save little and hold a whole split in memory.
+    """
     means = each_parameter("try_divide(sum({p}), count({p})) AS {p}", "count({p}) AS {p}_readings", names=names)
-    hours = valid_readings(weather, names).groupBy(*POINT, epoch_hour("ts").alias("hour"))
+    readings = valid_readings(weather, names).select(*POINT, epoch_hour("ts").alias("hour"), *names)
+    hours = spread(readings, *POINT, "hour", growth=UNPACKED).groupBy(*POINT, "hour")
     return hours.agg(F.expr("count(*) AS n_rows"), *means)
 
 

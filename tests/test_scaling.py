@@ -119,3 +119,8 @@ def test_neighbours_are_searched_once_for_all_hours_and_rare_values_are_still_fo
     done = work(lambda: field.interpolate(targets, ["id"], INF).groupBy("id").max("humidity"))
     assert done.result["max(humidity)"].to_pylist() == [61.0] * 300
     assert done.shuffled_rows < 40 * 300 * 160 / 8 / 2
+
+
+def test_a_longer_history_is_reduced_to_hours_in_more_tasks(spark, weather, settings):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    assert training_panel(weather).rdd.getNumPartitions() > 2 * task_count(spark)
