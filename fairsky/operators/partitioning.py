@@ -28,6 +28,7 @@ UNPACKED = 4
 
 # What Spark reports as the size of a source that cannot tell.
 _UNKNOWN_SIZE = 2**63 - 1
+_SPLIT_BYTES = 128 * 2**20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -153,6 +154,9 @@ def input_bytes(frame: DataFrame) -> int:
         elif leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
             path = context._jvm.org.apache.hadoop.fs.Path(leaf.rdd().getCheckpointFile().get())
             total += path.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+        elif leaf.nodeName() == "LogicalRDD" and (size := int(str(leaf.computeStats().sizeInBytes())) % _UNKNOWN_SIZE):
+            # A stream's batch only has the estimate of the plan behind it, which a join may have inflated.
+            total += min(size, leaf.rdd().getNumPartitions() * _SPLIT_BYTES)
     return total
 
 

@@ -7,11 +7,12 @@ import pytest
 from fairsky.forecasting import arima, arma, automatic, profiles
 from fairsky.operators import history
 from fairsky.operators.interpolation import ForecastField
-from fairsky.operators.panel import training_panel, valid_readings
+from fairsky.operators.panel import hourly_means, training_panel, valid_readings
 from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.plans import ingest
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
+from fairsky.streaming.runner import start_stream
 from tests.building import INF, START, at, forecast, reading, rows, table
 from tests.comparing import assert_same_rows
 
@@ -124,3 +125,14 @@ def test_neighbours_are_searched_once_for_all_hours_and_rare_values_are_still_fo
 def test_a_longer_history_is_reduced_to_hours_in_more_tasks(spark, weather, settings):
     settings({SPREAD_BYTES_SETTING: "40000"})
     assert training_panel(weather).rdd.getNumPartitions() > 2 * task_count(spark)
+
+
+def test_a_larger_batch_of_a_stream_is_rolled_up_in_more_tasks(spark, weather, warehouse, settings):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    arriving, tasks = spark.readStream.schema(weather.schema).parquet(warehouse.path("readings")), []
+
+    def count_tasks(batch, _):
+        tasks.append(hourly_means(batch).rdd.getNumPartitions())
+
+    start_stream(arriving, warehouse, "counted", count_tasks).awaitTermination()
+    assert len(tasks) == 1 and 2 * task_count(spark) < tasks[0] < 200
