@@ -13,7 +13,7 @@ from fairsky.functions.times import day_start, within_days
 from fairsky.functions.values import rounded, valid
 from fairsky.functions.wide import each_parameter
 from fairsky.operators.forecast_table import valid_forecasts
-from fairsky.operators.partitioning import lookup_join, spread
+from fairsky.operators.partitioning import UNPACKED, lookup_join, spread
 from fairsky.operators.ranking import with_descending_rank
 from fairsky.operators.tiles import cover_with_tiles, rows_by_tile
 from fairsky.parameters import POINT
@@ -80,13 +80,18 @@ def outline_means(areas: DataFrame, grid: DataFrame) -> DataFrame:
     sums = {f"{name}_total": F.sum(valid(variable)) for name, variable in averages.items()}
     sums |= {f"{name}_count": F.count(valid(variable)) for name, variable in averages.items()}
     every_length = F.explode(F.lit(list(_BLOCK_DAYS)))
-    blocks = (
-        rows_by_tile(grid, cover, all_cells)
+    daily = (
+        spread(rows_by_tile(grid, cover, all_cells), "tile", "obs_date", growth=2 * UNPACKED)
         .groupBy("tile", "obs_date")
         .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("longest_block", F.expr(f"floor(unix_date(obs_date) / {_BLOCK_DAYS[-1]})"))
+    )
+    blocks = (
+        spread(daily, "tile", "longest_block", growth=UNPACKED)
         .withColumn("days", every_length)
-        .groupBy("tile", "days", F.expr("floor(unix_date(obs_date) / days) AS block"))
+        .groupBy("tile", "longest_block", "days", F.expr("floor(unix_date(obs_date) / days) AS block"))
         .agg(*(F.sum(name).alias(name) for name in sums))
+        .drop("longest_block")
     )
     asked = _within_archive(cover, all_cells).withColumn("days", every_length)
     asked = asked.select("area_id", "tile", "days", F.explode(_leftover_blocks()).alias("block"))

@@ -1,11 +1,13 @@
 """What a task holds and what is shuffled stay small as the tables grow. All rows are made up."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fairsky.forecasting import arima, arma, automatic, profiles
-from fairsky.operators import history
+from fairsky.operators import areas, history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import hourly_means, training_panel, valid_readings
 from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
@@ -136,3 +138,13 @@ def test_a_larger_batch_of_a_stream_is_rolled_up_in_more_tasks(spark, weather, w
 
     start_stream(arriving, warehouse, "counted", count_tasks).awaitTermination()
     assert len(tasks) == 1 and 2 * task_count(spark) < tasks[0] < 200
+
+
+def test_blocks_of_days_are_summed_without_shuffling_each_length(spark, many_partitions, work):
+    days = "date_from_unix_date(int(id * 64)) AS obs_date"
+    grid = spark.range(1000).selectExpr(days, "1D AS lat", "1D AS lon", "2D AS prectotcorr", "3D AS t2m", "4D AS ws10m")
+    corners = [{"lat": lat, "lon": lon} for lat, lon in ((0.0, 0.0), (0.0, 5.0), (5.0, 0.0))]
+    area = {"area_id": 1, "boundary": corners, "start_date": date(1970, 1, 1), "end_date": date(2100, 1, 1)}
+    done = work(lambda: areas.outline_means(table(spark, "areas", [area]), grid))
+    assert list(done.result.to_pylist()[0].values()) == [1, 1, 2.0, 3.0, 4.0]
+    assert done.shuffled_rows < 2500
