@@ -12,10 +12,10 @@ from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import hourly_means, training_panel, valid_readings
 from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
-from fairsky.plans import ingest
+from fairsky.plans import answers, ingest
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
 from fairsky.streaming.runner import start_stream
-from tests.building import INF, START, at, forecast, reading, rows, table
+from tests.building import INF, START, at, forecast, reading, request, rows, table
 from tests.comparing import assert_same_rows
 
 POINTS, HOURS = 10, 600
@@ -148,3 +148,17 @@ def test_blocks_of_days_are_summed_without_shuffling_each_length(spark, many_par
     done = work(lambda: areas.outline_means(table(spark, "areas", [area]), grid))
     assert list(done.result.to_pylist()[0].values()) == [1, 1, 2.0, 3.0, 4.0]
     assert done.shuffled_rows < 2500
+
+
+@pytest.fixture
+def asked(spark):
+    """Requests and the forecasts that answer them."""
+    requests = table(spark, "activity_requests", (request(n, (7 + n / 1000, 125.1), 0, 47) for n in range(100)))
+    return requests, town(spark, 3, 1, 48)[0]
+
+
+def test_an_assessment_shuffles_each_hour_once_and_not_once_per_neighbour(asked, warehouse, settings, work):
+    settings(NO_BROADCASTS)
+    done = work(lambda: answers.assess_requests(*asked, warehouse).rows)
+    assert done.result["hours_assessed"].to_pylist() == [48] * 100
+    assert done.shuffled_rows < 2 * 3 * 100 * 48
