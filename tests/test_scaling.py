@@ -162,3 +162,10 @@ def test_an_assessment_shuffles_each_hour_once_and_not_once_per_neighbour(asked,
     done = work(lambda: answers.assess_requests(*asked, warehouse).rows)
     assert done.result["hours_assessed"].to_pylist() == [48] * 100
     assert done.shuffled_rows < 2 * 3 * 100 * 48
+
+
+def test_forecast_calls_shuffle_each_hour_once_and_not_once_per_neighbour(asked, settings, work):
+    settings(NO_BROADCASTS)
+    done = work(lambda: answers.answer_forecast_calls(*asked))
+    assert done.result["total_records"].to_pylist() == [48] * 100
+    assert done.shuffled_rows < 3 * 100 * 48
