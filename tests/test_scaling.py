@@ -169,3 +169,11 @@ def test_forecast_calls_shuffle_each_hour_once_and_not_once_per_neighbour(asked,
     done = work(lambda: answers.answer_forecast_calls(*asked))
     assert done.result["total_records"].to_pylist() == [48] * 100
     assert done.shuffled_rows < 3 * 100 * 48
+
+
+def test_charts_are_attached_once_and_in_tasks_that_follow_their_size(spark, asked, warehouse, settings, work):
+    settings({SPREAD_BYTES_SETTING: "3000"})
+    charted = answers.assess_requests(*asked, warehouse, with_charts=True).rows
+    done = work(lambda: charted)
+    assert [len(row["forecasts"][0]["points"]) for row in done.result.to_pylist()] == [48] * 100
+    assert done.shuffled_rows == 0 and charted.rdd.getNumPartitions() > task_count(spark)
