@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairsky.forecasting import arima, arma, automatic, profiles
+from fairsky.forecasting import arima, arma, automatic, autoregression, profiles
 from fairsky.operators import areas, history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import hourly_means, training_panel, valid_readings
@@ -177,3 +177,9 @@ def test_charts_are_attached_once_and_in_tasks_that_follow_their_size(spark, ask
     done = work(lambda: charted)
     assert [len(row["forecasts"][0]["points"]) for row in done.result.to_pylist()] == [48] * 100
     assert done.shuffled_rows == 0 and charted.rdd.getNumPartitions() > task_count(spark)
+
+
+def test_autoregressions_of_a_longer_history_take_more_tasks(spark, weather, settings):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    result = autoregression.select_autoregressions(training_panel(weather))
+    assert result.rdd.getNumPartitions() > 2 * task_count(spark)
