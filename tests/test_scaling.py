@@ -1,5 +1,6 @@
 """What a task holds and what is shuffled stay small as the tables grow. All rows are made up."""
 
+import re
 from datetime import date
 
 import numpy as np
@@ -183,3 +184,10 @@ def test_autoregressions_of_a_longer_history_take_more_tasks(spark, weather, set
     settings({SPREAD_BYTES_SETTING: "40000"})
     result = autoregression.select_autoregressions(training_panel(weather))
     assert result.rdd.getNumPartitions() > 2 * task_count(spark)
+
+
+def test_autoregressive_forecasts_reduce_a_longer_history_in_more_tasks(spark, weather, settings):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    plan = autoregression.autoregressive_forecast(training_panel(weather))._jdf.queryExecution().executedPlan()
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan.toString())
+    assert min(map(int, tasks)) > 2 * task_count(spark)
