@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairsky.forecasting import arima, arma, automatic, autoregression, moments, profiles
+from fairsky.forecasting import arima, arma, automatic, autoregression, moments, profiles, series_fits
 from fairsky.operators import areas, history
 from fairsky.operators.interpolation import ForecastField
 from fairsky.operators.panel import hourly_means, training_panel, valid_readings
@@ -197,3 +197,9 @@ def test_stationarity_tests_of_a_longer_history_take_more_tasks(spark, weather,
     settings({SPREAD_BYTES_SETTING: "40000"})
     result = moments.stationarity(moments.summarise_series(training_panel(weather)))
     assert result.rdd.getNumPartitions() > 2 * task_count(spark)
+
+
+def test_decompositions_of_a_longer_history_take_more_tasks(spark, weather, settings):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    result = series_fits.level_and_cycle(training_panel(weather))
+    assert result.rdd.getNumPartitions() > 2 * task_count(spark)
