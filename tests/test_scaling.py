@@ -14,9 +14,9 @@ from fairsky.operators.panel import hourly_means, training_panel, valid_readings
 from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.plans import answers, ingest
-from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING
+from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING, Warehouse
 from fairsky.streaming.runner import start_stream
-from tests.building import INF, START, at, forecast, reading, request, rows, table
+from tests.building import INF, NAN, START, at, documents, forecast, reading, request, rows, table
 from tests.comparing import assert_same_rows
 
 POINTS, HOURS = 10, 600
@@ -180,6 +180,45 @@ def test_charts_are_attached_once_and_in_tasks_that_follow_their_size(spark, ask
     assert done.shuffled_rows == 0 and charted.rdd.getNumPartitions() > task_count(spark)
 
 
+def test_charts_reach_their_documents_without_a_shuffle(asked, warehouse, settings, work, monkeypatch):
+    settings(NO_BROADCASTS)
+    written = []
+    monkeypatch.setattr(Warehouse, "write_json", lambda _, name, frame: written.append(work(lambda: frame)))
+    answers.assess_requests(*asked, warehouse)
+    assert [(done.result.num_rows, done.shuffled_rows) for done in written] == [(100, 0)]
+
+
+def test_a_prepared_field_sends_only_the_forecasts_that_are_asked_for(spark, settings, work):
+    settings(NO_BROADCASTS)
+    field, targets = ForecastField(town(spark, 10, 1, 800)[0]), town(spark, 1, 1, 8)[1]
+    expected = field.interpolate(targets, ["id"]).toArrow()
+    done = work(lambda: field.interpolate(targets, ["id"]))
+    assert_same_rows(done.result, expected)
+    assert done.result.num_rows == 8 and done.shuffled_rows < 10 * 800 / 8 / 2
+
+
+def test_odd_requests_and_forecasts_find_each_other_without_broadcasts(spark, warehouse, settings):
+    settings(NO_BROADCASTS)
+    issued = [
+        forecast(0, (0.0, 9.0), "wind", 1.0),
+        forecast(1, (-0.0, 9.0), "wind", 2.0),
+        forecast(1, (-0.0, 9.0), "wind", 2.0),
+        forecast(2, (0.0, 9.0), "wind", NAN),
+        forecast(3, (0.0, 9.0), None, 4.0),
+        forecast(3, (None, 9.0), "wind", 5.0),
+        forecast(3, (0.0, 9.0), "wind", 6.0, forecast_timestamp=None),
+    ]
+    sound = request(1, (0.0, 9.0), 0, 3)
+    odd = [sound, sound, {**sound, "location_name": ""}, {**sound, "request_id": None}, request(2, (None, 9.0))]
+    tables = table(spark, "activity_requests", odd), table(spark, "issued_forecasts", issued)
+    assessed = rows(answers.assess_requests(*tables, warehouse).rows, "status")
+    outcomes = [(row["request_id"], row["status"]) for row in assessed]
+    assert outcomes == [(2, "invalid"), (None, "no_data"), (1, "ok"), (1, "ok")]
+    (document,) = documents(warehouse.path(answers.ASSESSMENT_DOCUMENTS), "request_id").values()
+    assert [point["value"] for point in document["chart_data"]["forecasts"]["wind"]] == [1.0, 1.0, 2.0, 2.0]
+    assert answers.assess_requests(table(spark, "activity_requests", []), tables[1], warehouse).rows.isEmpty()
+
+
 def test_autoregressions_of_a_longer_history_take_more_tasks(spark, weather, settings):
     settings({SPREAD_BYTES_SETTING: "40000"})
     result = autoregression.select_autoregressions(training_panel(weather))

@@ -9,7 +9,7 @@ import pytest
 
 from fairsky.operators.forecast_table import with_lead_hours
 from fairsky.queries import history, interpolation, reports
-from fairsky.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder
+from fairsky.session import SHARED_FOLDER_SETTING, checkpointed, checkpointed_in_place, shared_folder
 from fairsky.sources.tables import read_table
 from fairsky.sources.warehouse import scratch_tables
 
@@ -21,6 +21,15 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert set(folder.glob("*/rdd-*")) - before and kept.count() == 10
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_checkpoint_in_place_keeps_its_partitioning_and_the_session_settings(spark, settings, work, adaptive):
+    settings({"spark.sql.adaptive.enabled": adaptive})
+    kept = checkpointed_in_place(spark.range(100).repartition(9, "id"))
+    done = work(lambda: kept.groupBy("id").count())
+    assert (done.result.num_rows, done.shuffled_rows) == (100, 0)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
