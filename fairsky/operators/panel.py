series_gap_fill: shuffle readings once, by point

Symptom: series_gap_fill wrote and read 478 MB of shuffle for 59 MB of input.
Evidence: Readings were shuffled by point and hour for their means (226 MB), and nearly as many hours again by point for the window (252 MB). Only very dense points need the first step.
Fix: Sketch the dense points and reduce only those to hours first. All other readings go straight to their point's task, where one sort serves both the means and the filling. Other users of the hourly panel keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1070 -> 822 s, shuffle 5.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.39 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 4770 -> 3575 s, shuffle 34.43 -> 12.79 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 8.31 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 949 -> 805 s, shuffle 5.15 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.40 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from fairsky.functions.times import epoch_hour, hour_start
 from fairsky.functions.values import valid
 from fairsky.functions.wide import each_parameter, parameter_rows, parameters_in
-from fairsky.operators.partitioning import UNPACKED, spread
+from fairsky.operators.partitioning import UNPACKED, has_hot_key, spread, tasks_for
 from fairsky.parameters import PARAMETER_NAMES, PARAMETERS, POINT, SERIES, VALUE_COLUMNS
 
 TRAINING_START = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
+# A 64-bit hash of one double is one-to-one, and unlike the double it keeps its partitioning from window to window.
+POINT_KEY = ("lat_key", "lon_key")
+
 _MASK_HOURS = 48
 
 
@@ -35,15 +38,14 @@ def valid_readings(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -
     return weather.select("ts", *POINT, *readings)
 
 
-def hourly_means(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES) -> DataFrame:
+def hourly_means(weather: DataFrame, names: Sequence[str] = PARAMETER_NAMES, by_point: bool = False) -> DataFrame:
     """The hourly panel of mean valid readings, with their number in `<parameter>_readings`, and `n_rows`.
 
     Most hours have one reading, so aggregating in the scan would save little and hold a whole split in memory.
+    With `by_point`, it also has the `POINT_KEY`, over which a window by hour needs no further shuffle or sort.
     """
-    means = each_parameter("try_divide(sum({p}), count({p})) AS {p}", "count({p}) AS {p}_readings", names=names)
     readings = valid_readings(weather, names).select(*POINT, epoch_hour("ts").alias("hour"), *names)
-    hours = spread(readings, *POINT, "hour", growth=UNPACKED).groupBy(*POINT, "hour")
-    return hours.agg(F.expr("count(*) AS n_rows"), *means)
+    return _means_by_point(readings, names) if by_point else _means_by_hour(readings, names)
 
 
 def training_panel(
@@ -51,10 +53,11 @@ def training_panel(
     names: Sequence[str] = PARAMETER_NAMES,
     since: datetime = TRAINING_START,
     before: datetime | None = None,
+    by_point: bool = False,
 ) -> DataFrame:
     """The hourly panel that models learn from; both limits should be full hours."""
     period = weather.where(F.col("ts") >= since)
-    return hourly_means(period if before is None else period.where(F.col("ts") < before), names)
+    return hourly_means(period if before is None else period.where(F.col("ts") < before), names, by_point)
 
 
 def long_series(panel: DataFrame, **extra: str) -> DataFrame:
@@ -121,9 +124,11 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
     """Every hour from a series' first value to its last, with gaps bridged by straight lines.
 
     Each value emits the hours since its predecessor, which one sort of the wide rows finds for all parameters.
+    A panel that was built `by_point` is filled where it lies.
     """
     names = parameters_in(panel)
-    earlier = Window.partitionBy(*POINT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    point = POINT_KEY if set(POINT_KEY) <= set(panel.columns) else POINT
+    earlier = Window.partitionBy(*point).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     previous = {f"{name}_before": F.expr(f"last({name}, true)").over(earlier) for name in names}
     previous |= {f"{name}_seen": F.expr(f"last(nvl2({name}, hour, NULL), true)").over(earlier) for name in names}
     bridge = "previous_value + (value - previous_value) * (grid_hour - previous_hour) / (hour - previous_hour)"
@@ -137,3 +142,34 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
             F.expr("grid_hour != hour AS filled"),
         )
     )
+
+
+def _means_by_hour(readings: DataFrame, names: Sequence[str]) -> DataFrame:
+    means = each_parameter("try_divide(sum({p}), count({p})) AS {p}", "count({p}) AS {p}_readings", names=names)
+    hours = spread(readings, *POINT, "hour", growth=UNPACKED).groupBy(*POINT, "hour")
+    return hours.agg(F.expr("count(*) AS n_rows"), *means)
+
+
+def _means_by_point(readings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Readings go straight to their point's task; only points with too many for that are reduced to hours first.
+
+    The means are taken by a window, which shares its sort with later ones; grouping would hold hash tables beside it.
+    """
+    dense = has_hot_key(readings, POINT)
+    counts = F.expr("1L AS n_rows"), *each_parameter("nvl2({p}, 1L, 0L) AS {p}_readings", names=names)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    single = readings.where(~dense).select("*", *counts).withColumns({axis: F.col(axis) + 0.0 for axis in POINT})
+    rows = _means_by_hour(readings.where(dense), names).unionByName(single)
+
+    keys = {key: F.xxhash64(axis) for key, axis in zip(POINT_KEY, POINT)}
+    in_order = Window.partitionBy(*POINT_KEY).orderBy("hour")
+    same_hour = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = {name: F.avg(name).over(same_hour) for name in names}
+    totals |= {count: F.sum(count).over(same_hour) for count in ("n_rows", *(f"{name}_readings" for name in names))}
+    return (
+        rows.repartition(tasks_for(readings, UNPACKED), *keys.values())
+        .withColumns(keys)
+        .withColumns({**totals, "first_of_hour": F.row_number().over(in_order) == F.rank().over(in_order)})
+        .where("first_of_hour")
+        .drop("first_of_hour")
+    )

@@ -81,6 +81,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit > 0 and frame.selectExpr(_total_bytes(frame)).first()[0] <= limit
 
 
+def has_hot_key(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Sketch the frame's keys, and give a test for those with too many rows for one task.
+
+    All rows of a key get the same answer. If there are more hot keys than the sketch lists, all keys count as hot.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    task_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    (frequent,) = frame.selectExpr(f"approx_top_k({key_hash}, {_HOT_KEYS_SKETCHED})").first()
+    hot = [key for key, rows in frequent if rows > task_rows]
+    return F.expr(key_hash).isin(hot) if 0 < len(hot) < _HOT_KEYS_SKETCHED else F.lit(bool(hot))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ def training_series_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training series without holes, for tools that need a value at every hour."""
-    return panel.fill_gaps(panel.training_panel(read_table(spark, data_dir, "weather_data")))
+    return panel.fill_gaps(panel.training_panel(read_table(spark, data_dir, "weather_data"), by_point=True))
 
 
 def recent_week_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from fairsky.forecasting import arima, arma, automatic, autoregression, moments, profiles, series_fits
 from fairsky.operators import areas, history
 from fairsky.operators.interpolation import ForecastField
-from fairsky.operators.panel import hourly_means, training_panel, valid_readings
-from fairsky.operators.partitioning import SPREAD_BYTES_SETTING, task_count
+from fairsky.operators.panel import POINT_KEY, fill_gaps, hourly_means, training_panel, valid_readings
+from fairsky.operators.partitioning import HOT_KEY_ROWS_SETTING, SPREAD_BYTES_SETTING, task_count
 from fairsky.parameters import VALUE_COLUMNS
 from fairsky.plans import answers, ingest
 from fairsky.sources.warehouse import PLAIN_JSON_BYTES_SETTING, Warehouse
@@ -130,6 +130,39 @@ def test_a_longer_history_is_reduced_to_hours_in_more_tasks(spark, weather, sett
     assert training_panel(weather).rdd.getNumPartitions() > 2 * task_count(spark)
 
 
+def test_gaps_are_filled_with_one_shuffle_in_tasks_that_follow_the_history(spark, weather, settings, work):
+    settings({SPREAD_BYTES_SETTING: "40000"})
+    filled = fill_gaps(training_panel(weather, by_point=True))
+    assert filled._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert work(lambda: filled).shuffled_rows == POINTS * HOURS
+    assert filled.rdd.getNumPartitions() > 2 * task_count(spark)
+
+
+def test_only_a_dense_point_is_reduced_to_hours_before_it_goes_to_one_task(spark, weather, settings, work):
+    settings({HOT_KEY_ROWS_SETTING: str(2 * HOURS)})
+    repeats = weather.where("lat = 0").crossJoin(spark.range(9)).drop("id")
+    filled = fill_gaps(training_panel(weather.union(repeats), by_point=True))
+    done = work(lambda: filled)
+    assert done.shuffled_rows == (POINTS + 9) * HOURS + HOURS
+    assert_same_rows(done.result, fill_gaps(training_panel(weather)).toArrow())
+
+
+@pytest.mark.parametrize("hot_key_rows", ["0", "2", "100"])
+def test_a_panel_by_point_treats_odd_readings_like_any_panel(spark, settings, hot_key_rows):
+    settings({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    readings = [
+        *(reading(hour, (0.0, 1.0), wind=wind) for hour, wind in ((0, 1.0), (0, 1.0), (0.5, 4.0), (1, NAN), (9, 5.0))),
+        *(reading(hour, point, wind=3.0) for hour in (0, 4) for point in ((-0.0, 1.0), (None, 2.0), (2.0, None))),
+        {**reading(0, wind=1.0), "ts": None},
+        reading(3),
+    ]
+    weather = table(spark, "weather_data", readings)
+    plain, by_point = training_panel(weather), training_panel(weather, by_point=True)
+    for expected, actual in ((plain, by_point.drop(*POINT_KEY)), (fill_gaps(plain), fill_gaps(by_point))):
+        assert sorted(map(repr, rows(actual))) == sorted(map(repr, rows(expected)))
+    assert fill_gaps(training_panel(weather.limit(0), by_point=True)).isEmpty()
+
+
 def test_a_larger_batch_of_a_stream_is_rolled_up_in_more_tasks(spark, weather, warehouse, settings):
     settings({SPREAD_BYTES_SETTING: "40000"})
     arriving, tasks = spark.readStream.schema(weather.schema).parquet(warehouse.path("readings")), []
