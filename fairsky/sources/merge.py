@@ -51,13 +51,13 @@ class MergedTable:
         """Replace the table as a whole, giving up any merge into it that was interrupted.
 
         `by_hour(rows, columns)` may first aggregate the rows within each point and hour. If it also groups by
-        those columns and keeps them, it shares the one shuffle that arranges the files.
+        those columns and keeps them, it shares the one shuffle and the sort that arrange the files.
         """
         if by_hour:
             ranges = [*self.partition_columns, "hour"]
             placed = self._placed(rows).withColumn("hour", epoch_hour(self.time))
-            reduced = by_hour(placed.repartitionByRange(tasks_for(rows, UNPACKED), *ranges), ranges).drop("hour")
-            arranged = reduced.sortWithinPartitions(*self.partition_columns, self.time)
+            reduced = by_hour(placed.repartitionByRange(tasks_for(rows, UNPACKED), *ranges), ranges)
+            arranged = reduced.sortWithinPartitions(*ranges).drop("hour")
         else:
             arranged = self._in_order(self._placed(rows))
         self.warehouse.write_note(self._file("staged"), "")

@@ -103,6 +103,33 @@ def test_loading_replaces_the_whole_table(spark, warehouse):
     assert [row["ts"] for row in result.report["preview"]] == [at(hour).isoformat() for hour in (0, 0, 800)]
 
 
+def test_the_rolling_panel_is_written_in_the_order_in_which_it_was_reduced(spark, warehouse, monkeypatch):
+    plans = []
+
+    def note_plan(self, name, frame, partition_by, write=Warehouse.write):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(self, name, frame, partition_by)
+
+    monkeypatch.setattr(Warehouse, "write", note_plan)
+    stored = [reading(hour, (float(lat), 0.0), wind=1.0) for hour in range(40, 0, -1) for lat in range(5)]
+    ingest.start_rolling_panel(table(spark, "weather_data", stored), warehouse)
+    parts = Path(warehouse.path(ingest.ROLLING_TABLE)).rglob("*.parquet")
+    times = [pq.ParquetFile(part).read()["ts"].to_pylist() for part in parts]
+    assert sum(map(len, times)) == 200 and all(of_file == sorted(of_file) for of_file in times)
+    assert "Sort [" not in plans[0].partition("Aggregate")[0]
+
+
+def test_the_rolling_panel_starts_from_repeated_null_or_no_readings(spark, warehouse):
+    def start(*readings):
+        panel = ingest.start_rolling_panel(table(spark, "weather_data", readings), warehouse).rows
+        return [(row["ts"], row["lat"], row["windspeed_10m_ms"]) for row in rows(panel, "windspeed_10m_ms")]
+
+    repeated = [reading(0, wind=1.0), reading(0, wind=1.0), reading(0.5, name=None, wind=4.0)]
+    keyless = [reading(1, (None, 0.0), wind=5.0), {**reading(0, wind=6.0), "ts": None}]
+    assert start(*repeated, *keyless) == [(at(0), 7.0, 2.0), (at(1), None, 5.0), (None, 7.0, 6.0)]
+    assert start() == []
+
+
 def test_a_refresh_survives_a_stop_halfway_and_can_be_repeated(spark, warehouse, monkeypatch):
     davao, expired_hour = (7.07, 125.61), -4 * 8760
     stored = [reading(hour, davao, temperature=20.0) for hour in (expired_hour, -1000, 0, 2, 2.5)]
